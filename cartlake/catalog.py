@@ -16,6 +16,7 @@ AREAS = (
     "orders",
     "quality",
     "sketches",
+    "models",
     "steps",
 )
 

@@ -16,9 +16,13 @@ _FRAGMENTS = Path(__file__).parent
 def sql_for(query: Callable) -> str | None:
     """The SQL statement of a named query, or None if its result cannot be stated exactly."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return _expand(path) if path.exists() else None
+    return expand(_read(path)) if path.exists() else None
 
 
-def _expand(path: Path) -> str:
-    text = path.read_text(encoding="utf-8").rstrip()
-    return re.sub(r"\$([a-z_]+)", lambda name: _expand(_FRAGMENTS / f"{name[1]}.sql"), text)
+def expand(sql: str) -> str:
+    """Write out the shared fragments that a statement names."""
+    return re.sub(r"\$([a-z_]+)", lambda name: expand(_read(_FRAGMENTS / f"{name[1]}.sql")), sql)
+
+
+def _read(path: Path) -> str:
+    return path.read_text(encoding="utf-8").rstrip()

@@ -3,6 +3,8 @@
 Everything is arithmetic on epoch seconds, so no result depends on the session's time zone.
 """
 
+from datetime import UTC, date, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,6 +42,12 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
+def utc_midnight(day: date) -> Column:
+    """The time at which a day starts. Comparisons with it are pushed into Parquet scans."""
+    start = datetime(day.year, day.month, day.day, tzinfo=UTC)
+    return F.timestamp_seconds(F.lit(int(start.timestamp())))
+
+
 def utc_text(time: Column | str) -> Column:
     """A time written as ``yyyy-MM-dd HH:mm:ss``."""
     midnight = utc_date(time).cast("timestamp_ntz")

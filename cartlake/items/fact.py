@@ -20,12 +20,12 @@ from cartlake.items.properties import (
     CATEGORY,
     PROPERTY_KEY,
     STATE_TYPES,
+    current_records,
     is_property,
     state_value,
     usable_rows,
 )
 from cartlake.operators.copies import count_copies, repeat_rows
-from cartlake.operators.history import latest_record
 from cartlake.operators.joins import lookup
 
 ITEM_COLUMNS = ["itemid", CATEGORY, "parentid", *COUNTS, AVAILABLE]
@@ -55,9 +55,7 @@ def item_fact_one_row(
     A tie goes to the greatest value as text, and a category with several parents gets the smallest.
     """
     states = (
-        usable_rows(props, *STATE_TYPES)
-        .groupBy("itemid")
-        .agg(*(latest_record(is_property(name)).alias(name) for name in STATE_TYPES))
+        current_records(props, *STATE_TYPES)
         .dropna()
         .select("itemid", *(state_value(name, f"{name}.value") for name in STATE_TYPES))
     )

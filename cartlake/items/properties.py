@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.nulls import filled
 from cartlake.functions.numbers import lenient_int
-from cartlake.operators.history import latest_rows, latest_values
+from cartlake.operators.history import latest_record, latest_rows, latest_values
 
 CATEGORY = "categoryid"
 AVAILABLE = "available"
@@ -59,6 +59,12 @@ def current_properties(props: DataFrame) -> DataFrame:
     return latest_values(usable_rows(props), PROPERTY_KEY).select(*PROPERTY_KEY, "value", "date")
 
 
+def current_records(props: DataFrame, *names: str) -> DataFrame:
+    """The named properties side by side, each as a struct of ``date`` and ``value`` or as null."""
+    records = (latest_record(is_property(name)).alias(name) for name in names)
+    return usable_rows(props, *names).groupBy("itemid").agg(*records)
+
+
 def current_categories(props: DataFrame) -> DataFrame:
     """One row for each item that was ever given a category, with its current ``categoryid``."""
     latest = latest_values(usable_rows(props, CATEGORY), ["itemid"])

@@ -38,7 +38,7 @@ def latest_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def value_runs(days: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Condense dated rows, which must agree within a date, into runs of equal values.
+    """Condense one row for each key and date into one for each run of equal values.
 
     A run lasts from ``valid_from`` until just before ``valid_to``, which is null for the last.
     """
