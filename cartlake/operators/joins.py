@@ -19,12 +19,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     Spark splits a skewed partition only if both sides come straight out of a shuffle and nothing
     downstream counts on the join's partitioning. Joining an aggregate on its own key, or grouping
-    by that key afterwards, therefore switches the protection off. Adding the keys' hash as a
+    by that key afterwards, therefore switches the protection off. Adding a key's hash as a
     further join key matches the same rows, but gives the join shuffles of its own.
 
     Nothing is hinted: Spark broadcasts ``table`` only if it finds it small.
     """
-    key_hash = F.xxhash64(*keys)
+    # Equal numbers hash alike only if they have the same type.
+    key_hash = F.hash(F.col(keys[0]).try_cast(rows.schema[keys[0]].dataType.simpleString()))
     return (
         rows.withColumn("_key_hash", key_hash)
         .join(table.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how)

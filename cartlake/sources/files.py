@@ -57,9 +57,9 @@ def require_separate(spark: SparkSession, output: str, inputs: Iterable[str]) ->
     Inputs may be globs. Only names are compared, so no folder has to be listed.
     """
     glob = spark._jvm.org.apache.hadoop.fs.GlobPattern
-    target = qualified(spark, output).split("/")
+    target = qualified(spark, output).rstrip("/").split("/")
     for source in inputs:
-        parts = qualified(spark, source).split("/")
+        parts = qualified(spark, source).rstrip("/").split("/")
         if all(glob(part).matches(name) for part, name in zip(parts, target)):
             raise ValueError(f"output {output} overlaps input {source}")
 

@@ -20,8 +20,8 @@ SLIDES_PER_WINDOW = DAY // SLIDE_SECONDS
 
 def hourly_activity(
     raw_events: DataFrame,
-    output: str,
     set_aside_path: str,
+    output: str,
     progress: Progress,
     max_days_late: int = MAX_DAYS_LATE,
 ) -> list[StreamingQuery]:

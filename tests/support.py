@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -10,7 +11,8 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from cartlake.sources.datasets import CATS, EVENTS, PROPS
+from cartlake.sources import files
+from cartlake.sources.datasets import CATS, EVENTS, PROPS, Dataset
 
 EXPORT_TABLES = ("raw_cats", "raw_events", "raw_props", "cat_lines", "event_lines", "prop_lines")
 
@@ -60,6 +62,30 @@ def props_of(spark: SparkSession, rows) -> DataFrame:
     return PROPS.to_lake(table(spark, PROPS.schema, rows))
 
 
+def write_csv(path: Path, dataset: Dataset, rows) -> None:
+    """Write a headed CSV file of values that need no quoting."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    lines = [",".join("" if value is None else str(value) for value in row) for row in rows]
+    path.write_text("\n".join([dataset.header, *lines, ""]))
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files below a folder. Spark never reuses a name, so a rewrite changes the set."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def failing_commit(committed: bool = False):
+    """A context in which batches die at their commit marker, before or after creating it."""
+    touch = files.touch
+
+    def die(spark: SparkSession, path: str) -> None:
+        if committed:
+            touch(spark, path)
+        raise OSError("stopped at the commit")
+
+    return patch.object(files, "touch", die)
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """A result's rows in its own order, with times as UTC wall-clock times and lists as tuples."""
     return _tuples(result.toArrow(), times_as=pa.timestamp("us"))
