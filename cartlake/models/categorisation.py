@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.nulls import filled
 from cartlake.items.properties import CATEGORY, current_categories, current_properties
+from cartlake.models.common import millionths
 from cartlake.operators.joins import lookup
 from cartlake.sources.scratch import materialize
 
@@ -33,7 +34,7 @@ def suggest_categories(props: DataFrame, established_before: date) -> DataFrame:
     )
     teaches = filled(CATEGORY, "first_recorded") & (F.col("first_recorded") < established_before)
     items = materialize(items.select("itemid", CATEGORY, teaches.alias("teaches")), "items")
-    words = item_words(props)
+    words = materialize(item_words(props), "item-words")
     votes = learn_votes(words, items.where("teaches"))
     sizes = items.where("teaches").groupBy(CATEGORY).count()
     largest = sizes.orderBy(F.desc("count"), CATEGORY).limit(1).select(CATEGORY).scalar()
@@ -73,12 +74,10 @@ def learn_votes(words: DataFrame, categorised: DataFrame) -> DataFrame:
 
 def count_votes(words: DataFrame, votes: DataFrame) -> DataFrame:
     """The ``winner`` for each item that has a word with a vote; the smaller id wins a tie."""
-    # Decimals add up to the same total in any order, so a rerun decides ties the same way.
-    total = F.sum(F.col("vote").cast("decimal(8,7)"))
     return (
         lookup(words, votes, ["word"], "inner")
         .groupBy("itemid", CATEGORY)
-        .agg(total.alias("total"))
+        .agg(F.sum(millionths(F.col("vote"))).alias("total"))
         .groupBy("itemid")
         .agg(F.min(F.struct(-F.col("total"), CATEGORY))[CATEGORY].alias("winner"))
     )

@@ -4,9 +4,8 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +40,11 @@ def log_count(count: Column | str) -> Column:
     return F.log1p(F.zeroifnull(count))
 
 
+def millionths(value: Column) -> Column:
+    """A value in whole millionths. These add up alike in any order, so reruns break ties alike."""
+    return (value * 1e6).cast("bigint")
+
+
 def fit_classifier(examples: DataFrame, features: Sequence[str], outcome: str) -> PipelineModel:
     """A logistic regression of a boolean ``outcome`` on numeric features.
 
@@ -51,7 +55,8 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], outcome: str) -
     prior = examples.sparkSession.range(2, numPartitions=1).toDF("label")
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="features"),
-        LogisticRegression(regParam=1e-3, tol=1e-5),
+        # With few features this takes a handful of passes, where LogisticRegression takes dozens.
+        GeneralizedLinearRegression(family="binomial", regParam=1e-3, predictionCol="probability"),
     ]
     return Pipeline(stages=stages).fit(
         union_all([materialize(labelled, "examples"), prior]).fillna(0.0)
@@ -60,5 +65,4 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], outcome: str) -
 
 def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add the ``probability`` that a model of :func:`fit_classifier` gives to a true outcome."""
-    positive = vector_to_array(F.col("probability"))[1]
-    return model.transform(rows).select(*rows.columns, positive.alias("probability"))
+    return model.transform(rows).drop("features")

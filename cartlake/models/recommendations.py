@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.events import CART, PURCHASE, VIEW, is_counted_event, is_event
 from cartlake.functions.nulls import filled
+from cartlake.models.common import millionths
 from cartlake.operators.copies import union_all
 from cartlake.operators.joins import lookup
 from cartlake.operators.ranking import top_per_group, with_global_rank
@@ -33,12 +34,11 @@ def recommend(history: DataFrame, count: int = 10, neighbours: int = 10) -> Data
         interactions.groupBy(VISITOR_ITEM).agg(F.log1p(F.sum(weight)).alias("interest")), "interests"
     )
     model = materialize(item_neighbours(interactions, neighbours), "item-neighbours")
-    # Decimals add up to the same total in any order, so a rerun ranks ties the same way.
-    affinity = (F.col("interest") * F.col("closeness")).cast("decimal(8,6)")
+    affinity = millionths(F.col("interest") * F.col("closeness"))
     related = lookup(interests, model, ["itemid"], "inner").select(
         "visitorid", F.col("neighbour").alias("itemid"), affinity.alias("affinity")
     )
-    score = F.coalesce(F.sum("affinity").cast("double"), 1 / F.min("popularity_rank") - 1)
+    score = F.coalesce(F.sum("affinity") / 1e6, 1 / F.min("popularity_rank") - 1)
     scored = (
         union_all([interests, related, _popular_items(interests, count)])
         .groupBy(VISITOR_ITEM)

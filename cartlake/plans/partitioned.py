@@ -12,7 +12,7 @@ from cartlake.functions.time import utc_date
 from cartlake.items.fact import item_fact_snapshots
 from cartlake.sources import files
 from cartlake.sources.datasets import EVENTS
-from cartlake.sources.lake import write_lake
+from cartlake.sources.lake import partitioned_writer, read_lake, write_lake
 from cartlake.sources.scratch import materialize
 
 _LOADED_EVENTS_SCHEMA = """
@@ -30,19 +30,13 @@ def load_events(raw_events: DataFrame, table_path: str, load_id: str) -> None:
     events = EVENTS.to_lake(raw_events.select(*EVENTS.fields)).withColumns(
         {"event_date": utc_date("timestamp"), "load_id": F.lit(files.checked_label(load_id))}
     )
-    # Rebalancing gives a date with a few late rows one file, and splits a busy one over many.
-    (
-        events.hint("rebalance", "event_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date", "load_id")
-        .parquet(table_path)
-    )
+    writer = partitioned_writer(events, "event_date", "load_id")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(table_path, mode="overwrite")
 
 
 def read_loaded_events(spark: SparkSession, table_path: str) -> DataFrame:
     """The table that :func:`load_events` fills. Undated events have a null ``event_date``."""
-    return spark.read.schema(_LOADED_EVENTS_SCHEMA).parquet(table_path)
+    return read_lake(spark, table_path, _LOADED_EVENTS_SCHEMA)
 
 
 def summarise_loads(loaded: DataFrame) -> DataFrame:
@@ -78,4 +72,4 @@ def store_snapshots(
         write_lake(rows, files.join(table_path, f"snapshot_date={day}"))
 
     run_together(spark, [partial(replace, day) for day in set(snapshot_dates)])
-    return spark.read.schema(snapshots.schema).parquet(table_path).select(snapshots.columns)
+    return read_lake(spark, table_path, snapshots.schema).select(snapshots.columns)

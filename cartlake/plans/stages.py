@@ -53,10 +53,10 @@ def store_dataset(
 ) -> DataFrame:
     """Replace a lake table with delivered rows that are already split into fields.
 
-    Unless ``files`` is given, the dataset's default number grows with a large input.
+    Unless ``files`` is given, an input too large for the default number gets a file for each split.
     """
     rows = dataset.to_lake(raw.select(*dataset.fields))
-    return write_lake(rows, output, files or files_for([raw], dataset.files))
+    return write_lake(rows, output, files or files_for(raw, dataset.files))
 
 
 def build_items(
@@ -73,7 +73,7 @@ def build_items(
     require_separate(spark, output, inputs)
     cats, events, props = (read_lake(spark, path) for path in inputs)
     fact = item_fact(cats, events, props, count_type)
-    return write_lake(fact, output, files or files_for([props], ITEM_FILES))
+    return write_lake(fact, output, files or files_for(props, ITEM_FILES))
 
 
 def publish(spark: SparkSession, paths: Mapping[str, str], warehouse: Warehouse) -> None:

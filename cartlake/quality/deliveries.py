@@ -43,18 +43,19 @@ def volume_anomalies(
     A day is ``unusual`` if it is off by more than ``tolerance`` times that baseline. Days on which
     nothing arrived are included with 0, since they are the ones that matter most.
     """
-    delivered = events.groupBy("delivered").agg(*count_events())
-    span = delivered.agg(F.sequence(F.min("delivered"), F.max("delivered")).alias("days"))
-    by_event = F.create_map(
-        *(part for event, name in COUNT_COLUMNS.items() for part in (F.lit(event), F.col(name)))
-    )
+    counts = F.map_from_arrays(F.lit(list(COUNT_COLUMNS)), F.array(*COUNTS))
+    by_day = Window.partitionBy("event").orderBy("delivered")
+    quiet_until = F.coalesce(F.date_sub(F.lead("delivered").over(by_day), 1), "delivered")
     days = (
-        span.select(F.explode("days").alias("delivered"))
-        .join(delivered, "delivered", "left")
-        .fillna(0, COUNTS)
-        .select("delivered", F.explode(by_event).alias("event", "event_rows"))
+        events.groupBy("delivered")
+        .agg(*count_events())
+        .select("delivered", F.explode(counts).alias("event", "rows"))
+        .withColumn("days", F.sequence("delivered", quiet_until))
+        .select(F.posexplode("days").alias("days_quiet", "delivered"), "event", "rows")
+        .withColumn("event_rows", F.when(F.col("days_quiet") == 0, F.col("rows")).otherwise(0))
+        .drop("days_quiet", "rows")
     )
-    before = Window.partitionBy("event").orderBy("delivered").rowsBetween(-baseline_days, -1)
+    before = by_day.rowsBetween(-baseline_days, -1)
     baseline = F.when(
         F.count("*").over(before) == baseline_days, F.percentile("event_rows", 0.5).over(before)
     )

@@ -34,7 +34,9 @@ def check_events(raw_events: DataFrame, props: DataFrame) -> DataFrame:
         "unknown_item": F.isnotnull("key_rows"),
         "order_mismatch": F.col("event").eqNullSafe(PURCHASE) != F.isnotnull("transactionid"),
     }
-    failed = F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
+    # array_compact would be the obvious choice, but it takes the whole stage out of generated code.
+    verdicts = (F.when(broken, name).otherwise("") for name, broken in rules.items())
+    failed = F.array_remove(F.array(*verdicts), "")
     return salted_lookup(raw_events, unknown, ["itemid"], sizes=unknown).select(
         *raw_events.columns, failed.alias("failed_rules")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.sources import files
 from cartlake.sources.datasets import CATS, EVENTS, PROPS, Dataset
+from cartlake.sources.lake import read_lake
 
 _LINES_SCHEMA = "file_name string, line_no bigint, line string"
 _LINE_TABLES = {CATS.name: "cat_lines", EVENTS.name: "event_lines", PROPS.name: "prop_lines"}
@@ -61,4 +62,4 @@ class Exports:
         return files.join(self.folder, f"{table}.parquet")
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        return read_lake(self.spark, self.path(table), schema)

@@ -1,17 +1,17 @@
 """The Parquet lake: one folder for each table, replaced whole."""
 
-import math
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from cartlake.sources.files import join
 
+Schema = StructType | str
+
 ITEMS = "items"
 LAKE_TABLES = ("cats", "events", "props", ITEMS)
 
-# A table gets more files than its default once each would take in more input than this.
-INPUT_BYTES_PER_FILE = 1 << 30
+# The most input that one task should have to turn into one file.
+MAX_BYTES_PER_FILE = 256 << 20
 
 
 def lake_paths(lake_root: str) -> dict[str, str]:
@@ -19,9 +19,12 @@ def lake_paths(lake_root: str) -> dict[str, str]:
     return {table: join(lake_root, table) for table in LAKE_TABLES}
 
 
-def read_lake(spark: SparkSession, path: str) -> DataFrame:
-    """A table with its stored schema. The path may be a glob; a missing table fails at once."""
-    return spark.read.parquet(path)
+def read_lake(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
+    """A table, with its stored schema unless one is given, which saves a job to look it up.
+
+    The path may be a glob. A missing table fails at once.
+    """
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
 def write_lake(rows: DataFrame, path: str, files: int | None = None) -> DataFrame:
@@ -32,10 +35,18 @@ def write_lake(rows: DataFrame, path: str, files: int | None = None) -> DataFram
     """
     spread = rows if files is None else rows.repartition(files)
     spread.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_lake(rows.sparkSession, path, rows.schema)
 
 
-def files_for(inputs: Iterable[DataFrame], at_least: int) -> int:
-    """How many files to write from these scans, so that no task is left with too much."""
-    size = sum(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() for scan in inputs)
-    return max(at_least, math.ceil(size / INPUT_BYTES_PER_FILE))
+def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
+    """A writer by partition that gives a small partition one file and splits a busy one over many."""
+    return rows.hint("rebalance", *columns).write.partitionBy(*columns)
+
+
+def files_for(scan: DataFrame, usual: int) -> int | None:
+    """The ``files`` for :func:`write_lake`: the usual number, unless the scan is too large for it.
+
+    Spark reads such an input in many even splits anyway, which make good files without a shuffle.
+    """
+    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return usual if size <= usual * MAX_BYTES_PER_FILE else None

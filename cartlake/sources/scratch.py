@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.sources import files
+from cartlake.sources.lake import read_lake
 from cartlake.sources.warehouse import DEFAULT_DATASET, Warehouse
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -55,4 +56,4 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return read_lake(spark, path, rows.schema)

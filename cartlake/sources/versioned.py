@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cartlake.concurrency import run_together
 from cartlake.sources import files
-from cartlake.sources.lake import read_lake, write_lake
+from cartlake.sources.lake import Schema, partitioned_writer, read_lake, write_lake
 
 
 @dataclass(frozen=True)
@@ -31,21 +31,19 @@ class Version:
     root: str
     number: int
 
-    def read(self, table: str) -> DataFrame:
-        """A replaced table. The scan stays valid until the version after the next is written."""
-        self._require_written()
-        return read_lake(self.spark, self._path(table))
+    def read(self, table: str, schema: Schema | None = None) -> DataFrame:
+        """A replaced table. The scan stays valid until the version after the next is written.
 
-    def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
-        """A replaced table with the columns of ``like``, empty before the first batch."""
-        if self.number == 0:
-            return like.limit(0)
-        return self.spark.read.schema(like.schema).parquet(self._path(table))
+        Given a schema, a table reads as empty before the first batch; without one that is an error.
+        """
+        return self._scan(self._path(table), schema)
 
-    def read_appended(self, table: str) -> DataFrame:
+    def read_appended(self, table: str, schema: Schema | None = None) -> DataFrame:
         """Everything that this and earlier versions appended to a table."""
-        self._require_written()
-        rows = read_lake(self.spark, files.join(self.root, table))
+        rows = self._scan(files.join(self.root, table), schema)
+        # Without any files there is no partition column either.
+        if "version" not in rows.columns:
+            return rows
         return rows.where(F.col("version") <= self.number).drop("version")
 
     def replace(self, **tables: DataFrame) -> list[DataFrame]:
@@ -53,16 +51,22 @@ class Version:
         writes = [partial(write_lake, rows, self._path(table)) for table, rows in tables.items()]
         return run_together(self.spark, writes)
 
-    def append(self, table: str, rows: DataFrame) -> None:
+    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Write the rows that this version adds to a table."""
-        write_lake(rows, files.join(self.root, table, f"version={self.number}"))
+        writer = rows.write if partition_by is None else partitioned_writer(rows, partition_by)
+        path = files.join(self.root, table, f"version={self.number}")
+        writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
 
     def _path(self, table: str) -> str:
         return files.join(self.root, table, "odd" if self.number % 2 else "even")
 
-    def _require_written(self) -> None:
-        if self.number == 0:
+    def _scan(self, path: str, schema: Schema | None) -> DataFrame:
+        if self.number > 0:
+            return read_lake(self.spark, path, schema)
+        if schema is None:
             raise FileNotFoundError(f"no batch has been committed to {self.root}")
+        # The limit lets the optimizer see that the table is empty.
+        return self.spark.createDataFrame([], schema).limit(0)
 
 
 @dataclass(frozen=True)

@@ -41,7 +41,7 @@ def hourly_activity(
     # greater of stored and new is an upsert, and one that is harmless to repeat.
     def upsert(changed: DataFrame, batch_id: str) -> None:
         with VersionedTables(changed.sparkSession, output).commit(batch_id) as (old, new):
-            both = old.read_or_empty("hours", like=changed).unionByName(changed)
+            both = old.read("hours", changed.schema).unionByName(changed)
             totals = [F.max(name).alias(name) for name in ["event_rows", *COUNTS]]
             new.replace(hours=both.groupBy("hour_start").agg(*totals))
 
@@ -73,7 +73,7 @@ def category_activity(
             return
         arrived = _window_counts(batch, categories)
         with tables.commit(batch_id) as (old, new):
-            both = old.read_or_empty("windows", like=arrived).unionByName(arrived)
+            both = old.read("windows", arrived.schema).unionByName(arrived)
             new.replace(windows=both.groupBy("window_start", CATEGORY).agg(*sum_counts()))
 
     counted = EVENTS.to_lake(raw_events).where(is_counted_event() & filled("timestamp"))

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartlake.functions.time import DAY, epoch_timestamp, period_number
 from cartlake.sources import files
 from cartlake.sources.csv import stream_csv
 from cartlake.sources.datasets import EVENTS
-from cartlake.sources.lake import write_lake
+from cartlake.sources.versioned import VersionedTables
 from cartlake.streaming.run import Progress, append_to_table, for_each_batch
 
+_STORED_SCHEMA = f"{EVENTS.schema}, week bigint"
+
 
 def ingest_events(
     spark: SparkSession,
@@ -28,23 +31,25 @@ def ingest_events(
 def dedupe_events(raw_events: DataFrame, output: str, progress: Progress) -> StreamingQuery:
     """Append each event to a table the first time it is seen, however late its repeats come.
 
-    No watermark can tell when an event may be forgotten, so the state keeps them all. An
-    aggregation stands in for ``dropDuplicates`` because it merges repeats before the shuffle. Spark
-    fixes the current time for each batch, also across a restart, so an event is new exactly if it
-    was first and last seen at the same time.
+    No watermark can tell when an event may be forgotten, so ``dropDuplicates`` would keep a second
+    copy of all history in its state. The table is the memory instead. It is stored by week of the
+    event's clock, and a batch is compared only with the weeks that it touches.
     """
-    sightings = (
-        raw_events.withColumn("seen_at", F.current_timestamp())
-        .groupBy(*EVENTS.fields)
-        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-    )
 
     def append_new(batch: DataFrame, batch_id: str) -> None:
-        write_lake(batch.where("is_new").drop("is_new"), files.join(output, f"batch={batch_id}"))
+        tables = VersionedTables(batch.sparkSession, output)
+        if tables.applied(batch_id):
+            return
+        (weeks,) = batch.agg(F.collect_set("week")).first()
+        with tables.commit(batch_id) as (old, new):
+            known = old.read_appended("events", _STORED_SCHEMA).where(F.col("week").isin(weeks))
+            new.append("events", batch.distinct().subtract(known), partition_by="week")
 
-    return for_each_batch(sightings, append_new, progress, output_mode="update")
+    week = F.zeroifnull(period_number(epoch_timestamp("timestamp"), 7 * DAY))
+    return for_each_batch(raw_events.select(*EVENTS.fields, week.alias("week")), append_new, progress)
 
 
 def read_distinct_events(spark: SparkSession, output: str) -> DataFrame:
     """The table that :func:`dedupe_events` fills."""
-    return spark.read.schema(EVENTS.schema).parquet(output).select(*EVENTS.fields)
+    stored = VersionedTables(spark, output).current().read_appended("events", _STORED_SCHEMA)
+    return stored.drop("week")

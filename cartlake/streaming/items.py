@@ -51,7 +51,7 @@ def availability_changes(raw_props: DataFrame, output: str, progress: Progress)
             return
         records = batch.drop("delivered")
         with tables.commit(batch_id) as (old, new):
-            known = old.read_or_empty("availability", like=records)
+            known = old.read("availability", records.schema)
             new.append("alerts", _alerts(known, batch))
             new.replace(availability=latest_values(known.unionByName(records), ["itemid"]))
 

@@ -16,6 +16,8 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state for the metrics costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No job here waits for the watermark to emit rows, so evicting state can wait for new data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }

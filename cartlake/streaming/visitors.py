@@ -37,7 +37,7 @@ def sessions(
         last_delivered = F.max("delivered").alias("delivered")
         fragments = session_fragments(batch, gap_seconds, last_delivered)
         with tables.commit(batch_id) as (old, new):
-            known = old.read_or_empty("open", like=fragments)
+            known = old.read("open", fragments.schema)
             oldest_punctual_day = F.unix_date(known.agg(last_delivered).scalar()) - max_days_late
             reach = (F.unix_seconds("ended_at") + gap_seconds) / DAY
             new.append("closed", known.where(reach < oldest_punctual_day))

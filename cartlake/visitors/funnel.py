@@ -1,6 +1,6 @@
 """The way from viewing an item to carting and buying it. Equal seconds count as in order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.events import CART, PURCHASE, VIEW, is_counted_event, is_event
@@ -17,7 +17,8 @@ def item_funnel(events: DataFrame) -> DataFrame:
     """For each viewed item: its viewers, those who then carted it, and those who then bought it.
 
     A buyer is someone with a cart addition between their first view and their last purchase, so
-    no visitor's events have to be put in order.
+    no visitor's events have to be put in order. The first and the last addition nearly always
+    settle that; the others are looked at only if those two lie on either side.
     """
     steps = events.where(is_counted_event() & filled(*VISITOR_ITEM, "timestamp"))
     time = F.col("timestamp")
@@ -25,25 +26,31 @@ def item_funnel(events: DataFrame) -> DataFrame:
         steps.groupBy(VISITOR_ITEM)
         .agg(
             F.min(F.when(is_event(VIEW), time)).alias("first_view"),
+            F.min(F.when(is_event(CART), time)).alias("first_cart"),
             F.max(F.when(is_event(CART), time)).alias("last_cart"),
             F.max(F.when(is_event(PURCHASE), time)).alias("last_purchase"),
         )
         .where(filled("first_view"))
     )
-    carts = steps.where(is_event(CART)).select(*VISITOR_ITEM, "timestamp").distinct()
-    buyers = (
-        lookup(carts, viewers, VISITOR_ITEM, "inner")
-        .where(time.between(F.col("first_view"), F.col("last_purchase")))
+
+    def in_order(cart: str) -> Column:
+        return F.col(cart).between(F.col("first_view"), F.col("last_purchase"))
+
+    unsettled = viewers.where("first_cart < first_view AND last_purchase < last_cart")
+    other_buyers = (
+        lookup(steps.where(is_event(CART)), unsettled, VISITOR_ITEM, "inner")
+        .where(in_order("timestamp"))
         .select(*VISITOR_ITEM, F.lit(True).alias("bought"))
         .distinct()
     )
+    settled = viewers.withColumn("bought", in_order("first_cart") | in_order("last_cart"))
     return (
-        union_all([viewers, buyers])
+        union_all([settled, other_buyers])
         .groupBy("itemid")
         .agg(
             F.count("first_view").alias("viewers"),
             F.count_if(F.col("last_cart") >= F.col("first_view")).alias("carters"),
-            F.count("bought").alias("buyers"),
+            F.count_if("bought").alias("buyers"),
         )
         .withColumn("conversion", F.col("buyers") / F.col("viewers"))
     )
@@ -51,17 +58,11 @@ def item_funnel(events: DataFrame) -> DataFrame:
 
 def cart_outcomes(events: DataFrame) -> DataFrame:
     """Each distinct cart addition with ``next_purchase_at``, when its visitor next bought the item."""
-    moments = (
-        events.where(is_event(CART, PURCHASE) & filled(*VISITOR_ITEM, "timestamp"))
-        .groupBy(*VISITOR_ITEM, "timestamp")
-        .agg(
-            F.bool_or(is_event(CART)).alias("carted"),
-            F.bool_or(is_event(PURCHASE)).alias("bought"),
-        )
-    )
+    steps = events.where(is_event(CART, PURCHASE) & filled(*VISITOR_ITEM, "timestamp"))
+    moments = steps.select(*VISITOR_ITEM, "timestamp", "event").distinct()
     return (
-        with_next_time(moments, VISITOR_ITEM, "next_purchase_at", where=F.col("bought"))
-        .where("carted")
+        with_next_time(moments, VISITOR_ITEM, "next_purchase_at", where=is_event(PURCHASE))
+        .where(is_event(CART))
         .select(*VISITOR_ITEM, F.col("timestamp").alias("carted_at"), "next_purchase_at")
     )
 

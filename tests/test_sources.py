@@ -45,12 +45,12 @@ def test_lines_are_numbered_through_a_file_that_is_read_in_blocks(spark, setting
     assert_rows(read_lines(spark, str(tmp_path)), expected)
 
 
-def test_the_number_of_files_grows_with_the_input(spark, tmp_path, monkeypatch):
+def test_a_large_input_is_not_forced_into_the_usual_files(spark, tmp_path, monkeypatch):
     scan = lake.write_lake(spark.range(10_000), str(tmp_path / "rows"), files=1)
     (stored,) = tmp_path.glob("rows/*.parquet")
-    assert lake.files_for([scan], at_least=4) == 4
-    monkeypatch.setattr(lake, "INPUT_BYTES_PER_FILE", stored.stat().st_size / 9.5)
-    assert lake.files_for([scan], at_least=4) == 10
+    monkeypatch.setattr(lake, "MAX_BYTES_PER_FILE", stored.stat().st_size / 9.5)
+    assert lake.files_for(scan, usual=10) == 10
+    assert lake.files_for(scan, usual=9) is None
 
 
 @pytest.mark.parametrize(
