@@ -143,7 +143,11 @@ def expand_fact(counted: DataFrame, count_type: str = "int") -> DataFrame:
 
 
 def _with_count_type(rows: DataFrame, count_type: str) -> DataFrame:
-    return rows.withColumns({name: F.col(name).cast(count_type) for name in COUNTS})
+    """Narrow the counts. A plain cast would silently wrap around outside ANSI mode."""
+    overflow = F.raise_error(f"an event count overflows {count_type}; use the count type bigint")
+    return rows.withColumns(
+        {name: F.coalesce(F.col(name).try_cast(count_type), overflow) for name in COUNTS}
+    )
 
 
 def _counted_facts_up_to(

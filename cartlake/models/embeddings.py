@@ -1,8 +1,9 @@
 """Item vectors that lie close together if visitors browse the items one after the other.
 
-The vectors factorise the matrix of adjacent views, which is also what skip-gram training amounts to
-(Levy and Goldberg, 2014). Unlike MLlib's Word2Vec, alternating least squares keeps them spread over
-the cluster, and its work grows with the distinct pairs of items instead of with the events.
+The vectors factorise the pointwise mutual information of adjacent views, which is also what
+skip-gram training amounts to (Levy and Goldberg, 2014). Unlike MLlib's Word2Vec, alternating least
+squares keeps them spread over the cluster, and its work grows with the distinct pairs of items
+instead of with the events.
 """
 
 from pyspark.ml.recommendation import ALS
@@ -31,14 +32,11 @@ def item_embeddings(
 
     # ALS takes 32-bit ids, and item ids need 64.
     numbered = with_global_rank(items, ["itemid"], "id")
-    numbers = numbered.select("itemid", "id")
-    cells = lookup(pairs, numbers.toDF("itemid", "user"), ["itemid"], "inner")
-    cells = lookup(cells, numbers.toDF("neighbour", "item"), ["neighbour"], "inner")
     blocks = events.sparkSession.sparkContext.defaultParallelism
     model = ALS(
         rank=dimensions,
         maxIter=iterations,
-        ratingCol="steps",
+        ratingCol="association",
         implicitPrefs=True,
         alpha=20.0,
         regParam=3.0,
@@ -46,7 +44,7 @@ def item_embeddings(
         numItemBlocks=blocks,
         checkpointInterval=2,
         seed=seed,
-    ).fit(cells)
+    ).fit(_associations(pairs, numbered))
 
     # One side's factors are alike for items with the same neighbours. Adding the other side's, as
     # GloVe does, also brings together the items that are neighbours themselves.
@@ -59,6 +57,19 @@ def item_embeddings(
     )
 
 
+def _associations(pairs: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The pairs that are adjacent more often than their popularity explains, and by how much.
+
+    Raw counts would pull every item toward the best sellers, which are adjacent to everything.
+    """
+    items = numbered.select("itemid", "id", F.col("steps").cast("double"))
+    cells = lookup(pairs, items.toDF("itemid", "user", "user_steps"), ["itemid"], "inner")
+    cells = lookup(cells, items.toDF("neighbour", "item", "item_steps"), ["neighbour"], "inner")
+    by_chance = F.col("user_steps") * F.col("item_steps") / numbered.agg(F.sum("steps")).scalar()
+    cells = cells.select("user", "item", F.log(F.col("steps") / by_chance).alias("association"))
+    return cells.where(F.col("association") > 0)
+
+
 def _unit(vector: Column) -> Column:
     def scaled(square: Column) -> Column:
         return F.transform(vector, lambda x: F.zeroifnull(F.try_divide(x, F.sqrt(square))))

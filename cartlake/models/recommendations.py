@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.events import CART, PURCHASE, VIEW, is_counted_event, is_event
 from cartlake.functions.nulls import filled
 from cartlake.models.common import millionths
-from cartlake.operators.copies import union_all
+from cartlake.operators.copies import number_copies, union_all
 from cartlake.operators.joins import lookup
 from cartlake.operators.ranking import top_per_group, with_global_rank
 from cartlake.sources.scratch import materialize
@@ -61,6 +61,6 @@ def _popular_items(interests: DataFrame, count: int) -> DataFrame:
     """For each visitor, so many of the most popular items that ``count`` of them must be new."""
     audiences = interests.groupBy("itemid").count()
     ranking = with_global_rank(audiences, [F.desc("count"), "itemid"], "popularity_rank")
-    ranks = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("popularity_rank")
-    wanted = interests.groupBy("visitorid").count().select("visitorid", ranks)
+    needs = interests.groupBy("visitorid").agg((F.count("*") + count).alias("copies"))
+    wanted = number_copies(needs, "popularity_rank")
     return lookup(wanted, ranking.drop("count"), ["popularity_rank"], "inner")

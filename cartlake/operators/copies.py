@@ -47,10 +47,17 @@ def add_copies(counted: DataFrame) -> DataFrame:
     return counted.groupBy(columns).agg(F.sum("copies").alias("copies"))
 
 
+def number_copies(counted: DataFrame, name: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    """Each row as often as its positive ``copies`` say, numbered from 1 in the column ``name``.
+
+    A row with many copies is written out in chunks by many tasks.
+    """
+    chunk_ends = F.explode(F.sequence("copies", F.lit(1), F.lit(-chunk)))
+    chunks = counted.withColumn("copies", chunk_ends).repartition(*counted.columns)
+    chunk_start = F.greatest(F.col("copies") - (chunk - 1), F.lit(1))
+    return chunks.withColumn(name, F.explode(F.sequence(chunk_start, "copies"))).drop("copies")
+
+
 def repeat_rows(counted: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
-    """Undo :func:`count_copies`. A row with many copies is written out in chunks by many tasks."""
-    chunks = counted.withColumn(
-        "copies", F.explode(F.sequence("copies", F.lit(1), F.lit(-chunk)))
-    ).repartition(*counted.columns)
-    in_chunk = F.least("copies", F.lit(chunk)).cast("int")
-    return chunks.withColumn("copies", F.explode(F.array_repeat(F.lit(1), in_chunk))).drop("copies")
+    """Undo :func:`count_copies`."""
+    return number_copies(counted, "_copy", chunk).drop("_copy")

@@ -41,11 +41,10 @@ def read_loaded_events(spark: SparkSession, table_path: str) -> DataFrame:
 
 def summarise_loads(loaded: DataFrame) -> DataFrame:
     """For each stored date: its rows, its distinct visitors, and how many loads added to it."""
-    loads = F.size(F.collect_set("load_id"))
     return loaded.groupBy("event_date").agg(
         F.count("*").alias("event_rows"),
         F.count_distinct("visitorid").alias("visitors"),
-        loads.alias("loads"),
+        F.count_distinct("load_id").cast("int").alias("loads"),
     )
 
 

@@ -13,7 +13,7 @@ from cartlake.items.fact import item_fact
 from cartlake.sources.csv import read_csv
 from cartlake.sources.datasets import CATS, EVENTS, PROPS, Dataset
 from cartlake.sources.files import require_separate
-from cartlake.sources.lake import files_for, read_lake, write_lake
+from cartlake.sources.lake import files_for, read_lake_tables, write_lake
 from cartlake.sources.warehouse import Warehouse
 
 ITEM_FILES = 24
@@ -71,7 +71,7 @@ def build_items(
     """Replace the lake's item fact with one built from its three other tables."""
     inputs = [cats_path, events_path, props_path]
     require_separate(spark, output, inputs)
-    cats, events, props = (read_lake(spark, path) for path in inputs)
+    cats, events, props = read_lake_tables(spark, inputs)
     fact = item_fact(cats, events, props, count_type)
     return write_lake(fact, output, files or files_for(props, ITEM_FILES))
 
@@ -82,6 +82,6 @@ def publish(spark: SparkSession, paths: Mapping[str, str], warehouse: Warehouse)
     All inputs are opened before the first write, so a missing one leaves the warehouse as it was.
     The tables are replaced separately; after a failure, publish again.
     """
-    tables = {name: read_lake(spark, path) for name, path in paths.items()}
+    tables = dict(zip(paths, read_lake_tables(spark, paths.values())))
     warehouse.create_dataset(spark)
     run_together(spark, [partial(warehouse.write, rows, name) for name, rows in tables.items()])

@@ -15,15 +15,12 @@ from cartlake.sources.datasets import EVENTS
 from cartlake.sources.lake import write_lake
 from cartlake.sources.scratch import materialize
 
+# Up to this many unknown items, of 16 bytes each, are sent to every executor.
+MAX_BROADCAST_ITEMS = 1_000_000
+
 
 def check_events(raw_events: DataFrame, props: DataFrame) -> DataFrame:
     """Add ``failed_rules`` to every event: the names of all rules that it breaks, in rule order."""
-    mentioned = raw_events.where(filled("itemid")).groupBy("itemid").count()
-    # Stored, so that Spark sees how few they usually are and can spare the events a shuffle.
-    unknown = materialize(
-        mentioned.join(listed_items(props), "itemid", "left_anti").toDF("itemid", "key_rows"),
-        "unknown-items",
-    )
     day = epoch_date("timestamp")
     rules = {
         "no_time": day.isNull(),
@@ -37,7 +34,7 @@ def check_events(raw_events: DataFrame, props: DataFrame) -> DataFrame:
     # array_compact would be the obvious choice, but it takes the whole stage out of generated code.
     verdicts = (F.when(broken, name).otherwise("") for name, broken in rules.items())
     failed = F.array_remove(F.array(*verdicts), "")
-    return salted_lookup(raw_events, unknown, ["itemid"], sizes=unknown).select(
+    return _with_unknown_items(raw_events, props).select(
         *raw_events.columns, failed.alias("failed_rules")
     )
 
@@ -66,3 +63,16 @@ def distinct_events(raw_events: DataFrame) -> DataFrame:
     return raw_events.groupBy(*EVENTS.fields).agg(
         F.min("delivered").alias("first_delivered"), F.count("*").alias("copies")
     )
+
+
+def _with_unknown_items(events: DataFrame, props: DataFrame) -> DataFrame:
+    """Add ``key_rows``, which is set only for the events of items that the history lacks.
+
+    Such items are usually few, however large the catalog, and then no event has to be shuffled.
+    """
+    mentioned = events.where(filled("itemid")).groupBy("itemid").agg(F.count("*").alias("key_rows"))
+    unknown = mentioned.join(listed_items(props), "itemid", "left_anti")
+    unknown = materialize(unknown, "unknown-items")
+    if unknown.count() <= MAX_BROADCAST_ITEMS:
+        return events.join(F.broadcast(unknown), "itemid", "left")
+    return salted_lookup(events, unknown, ["itemid"], sizes=unknown)

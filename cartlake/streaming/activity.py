@@ -10,9 +10,14 @@ from cartlake.functions.time import DAY, HOUR, period_number
 from cartlake.items.properties import CATEGORY, current_categories
 from cartlake.sources.datasets import EVENTS
 from cartlake.sources.scratch import materialize
-from cartlake.sources.versioned import VersionedTables
-from cartlake.streaming.lateness import MAX_DAYS_LATE, is_punctual, punctual_events, watermark_delay
-from cartlake.streaming.run import Progress, append_to_table, for_each_batch
+from cartlake.sources.versioned import Version, VersionedTables
+from cartlake.streaming.lateness import (
+    MAX_DAYS_LATE,
+    is_punctual,
+    punctual_events,
+    watermark_delay,
+)
+from cartlake.streaming.run import Progress, append_to_table, commit_each_batch
 
 SLIDE_SECONDS = 6 * HOUR
 SLIDES_PER_WINDOW = DAY // SLIDE_SECONDS
@@ -38,16 +43,15 @@ def hourly_activity(
     )
 
     # A batch carries the full totals of the hours it touched. Totals only grow, so taking the
-    # greater of stored and new is an upsert, and one that is harmless to repeat.
-    def upsert(changed: DataFrame, batch_id: str) -> None:
-        with VersionedTables(changed.sparkSession, output).commit(batch_id) as (old, new):
-            both = old.read("hours", changed.schema).unionByName(changed)
-            totals = [F.max(name).alias(name) for name in ["event_rows", *COUNTS]]
-            new.replace(hours=both.groupBy("hour_start").agg(*totals))
+    # greater of stored and new is an upsert.
+    def upsert(changed: DataFrame, old: Version, new: Version) -> None:
+        both = old.read("hours", changed.schema).unionByName(changed)
+        totals = [F.max(name).alias(name) for name in ["event_rows", *COUNTS]]
+        new.replace(hours=both.groupBy("hour_start").agg(*totals))
 
     set_aside = raw_events.where(~is_punctual(max_days_late))
     return [
-        for_each_batch(hours, upsert, progress.part("hours"), output_mode="update"),
+        commit_each_batch(hours, upsert, output, progress.part("hours"), output_mode="update"),
         append_to_table(set_aside, set_aside_path, progress.part("set_aside")),
     ]
 
@@ -67,17 +71,13 @@ def category_activity(
     """
     categories = materialize(current_categories(props), "item-categories")
 
-    def add(batch: DataFrame, batch_id: str) -> None:
-        tables = VersionedTables(batch.sparkSession, output)
-        if tables.applied(batch_id):
-            return
+    def add(batch: DataFrame, old: Version, new: Version) -> None:
         arrived = _window_counts(batch, categories)
-        with tables.commit(batch_id) as (old, new):
-            both = old.read("windows", arrived.schema).unionByName(arrived)
-            new.replace(windows=both.groupBy("window_start", CATEGORY).agg(*sum_counts()))
+        both = old.read("windows", arrived.schema).unionByName(arrived)
+        new.replace(windows=both.groupBy("window_start", CATEGORY).agg(*sum_counts()))
 
     counted = EVENTS.to_lake(raw_events).where(is_counted_event() & filled("timestamp"))
-    return for_each_batch(counted.select("timestamp", "event", "itemid"), add, progress)
+    return commit_each_batch(counted.select("timestamp", "event", "itemid"), add, output, progress)
 
 
 def read_category_activity(spark: SparkSession, output: str) -> DataFrame:

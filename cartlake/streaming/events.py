@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.functions.time import DAY, epoch_timestamp, period_number
+from cartlake.operators.copies import union_all
 from cartlake.sources import files
 from cartlake.sources.csv import stream_csv
 from cartlake.sources.datasets import EVENTS
-from cartlake.sources.versioned import VersionedTables
-from cartlake.streaming.run import Progress, append_to_table, for_each_batch
+from cartlake.sources.versioned import Version, VersionedTables
+from cartlake.streaming.run import Progress, append_to_table, commit_each_batch
 
 _STORED_SCHEMA = f"{EVENTS.schema}, week bigint"
 
@@ -36,17 +37,21 @@ def dedupe_events(raw_events: DataFrame, output: str, progress: Progress) -> Str
     event's clock, and a batch is compared only with the weeks that it touches.
     """
 
-    def append_new(batch: DataFrame, batch_id: str) -> None:
-        tables = VersionedTables(batch.sparkSession, output)
-        if tables.applied(batch_id):
-            return
+    def append_new(batch: DataFrame, old: Version, new: Version) -> None:
         (weeks,) = batch.agg(F.collect_set("week")).first()
-        with tables.commit(batch_id) as (old, new):
-            known = old.read_appended("events", _STORED_SCHEMA).where(F.col("week").isin(weeks))
-            new.append("events", batch.distinct().subtract(known), partition_by="week")
+        stored = old.read_appended("events", _STORED_SCHEMA).where(F.col("week").isin(weeks))
+        # One aggregation drops both the repeats within the batch and those of stored events.
+        unseen = (
+            union_all([batch, stored.withColumn("stored", F.lit(True))])
+            .groupBy(batch.columns)
+            .agg(F.count("stored").alias("stored"))
+            .where(F.col("stored") == 0)
+        )
+        new.append("events", unseen.drop("stored"), partition_by="week")
 
     week = F.zeroifnull(period_number(epoch_timestamp("timestamp"), 7 * DAY))
-    return for_each_batch(raw_events.select(*EVENTS.fields, week.alias("week")), append_new, progress)
+    events = raw_events.select(*EVENTS.fields, week.alias("week"))
+    return commit_each_batch(events, append_new, output, progress)
 
 
 def read_distinct_events(spark: SparkSession, output: str) -> DataFrame:

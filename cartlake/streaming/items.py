@@ -10,8 +10,8 @@ from cartlake.operators.copies import union_all
 from cartlake.operators.history import latest_record, latest_values
 from cartlake.plans.merges import merge_item_fact
 from cartlake.sources.datasets import PROPS
-from cartlake.sources.versioned import VersionedTables
-from cartlake.streaming.run import Progress, for_each_batch
+from cartlake.sources.versioned import Version, VersionedTables
+from cartlake.streaming.run import Progress, commit_each_batch, for_each_batch
 
 
 def item_fact(
@@ -45,18 +45,15 @@ def availability_changes(raw_props: DataFrame, output: str, progress: Progress)
     delivery raises no alert, and neither does a late row that a newer one has overtaken.
     """
 
-    def alert(batch: DataFrame, batch_id: str) -> None:
-        tables = VersionedTables(batch.sparkSession, output)
-        if tables.applied(batch_id):
-            return
+    def alert(batch: DataFrame, old: Version, new: Version) -> None:
         records = batch.drop("delivered")
-        with tables.commit(batch_id) as (old, new):
-            known = old.read("availability", records.schema)
-            new.append("alerts", _alerts(known, batch))
-            new.replace(availability=latest_values(known.unionByName(records), ["itemid"]))
+        known = old.read("availability", records.schema)
+        new.append("alerts", _alerts(known, batch))
+        new.replace(availability=latest_values(known.unionByName(records), ["itemid"]))
 
-    rows = usable_rows(PROPS.to_lake(raw_props), AVAILABLE)
-    return for_each_batch(rows.select("itemid", "date", "value", "delivered"), alert, progress)
+    history = usable_rows(PROPS.to_lake(raw_props), AVAILABLE)
+    rows = history.select("itemid", "date", "value", "delivered")
+    return commit_each_batch(rows, alert, output, progress)
 
 
 def read_availability_changes(spark: SparkSession, output: str) -> DataFrame:

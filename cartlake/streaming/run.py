@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartlake.sources import files
+from cartlake.sources.versioned import Version, VersionedTables
 
 # Used for a stream unless the session has a setting of its own.
 STREAM_DEFAULTS = {
@@ -16,6 +17,8 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A join keeps both sides in one store for each partition instead of in four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     # Counting the rows in state for the metrics costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No job here waits for the watermark to emit rows, so evicting state can wait for new data.
@@ -60,6 +63,30 @@ def for_each_batch(
     return _start(rows.sparkSession, writer, progress)
 
 
+def commit_each_batch(
+    rows: DataFrame,
+    update: Callable[[DataFrame, Version, Version], None],
+    output: str,
+    progress: Progress,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Apply each batch exactly once to the versioned tables at ``output``.
+
+    ``update`` gets the batch, the current version to read and the next version to write.
+    """
+
+    def apply(batch: DataFrame, batch_id: str) -> None:
+        tables = VersionedTables(batch.sparkSession, output)
+        if tables.applied(batch_id):
+            # The tables have this batch, but any state upstream still has to see it pass.
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        with tables.commit(batch_id) as (old, new):
+            update(batch, old, new)
+
+    return for_each_batch(rows, apply, progress, output_mode)
+
+
 def wait_for(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
     """Block until a job's queries have ended. If one fails, stop the others and raise its error."""
     running = [started] if isinstance(started, StreamingQuery) else list(started)

@@ -9,9 +9,9 @@ from cartlake.functions.nulls import filled
 from cartlake.functions.time import DAY, HOUR, seconds_between
 from cartlake.operators.copies import count_nearby_copies, repeat_rows
 from cartlake.operators.timelines import with_lookahead
-from cartlake.sources.versioned import VersionedTables
+from cartlake.sources.versioned import Version, VersionedTables
 from cartlake.streaming.lateness import MAX_DAYS_LATE, punctual_events, watermark_delay
-from cartlake.streaming.run import Progress, append_to_table, for_each_batch
+from cartlake.streaming.run import Progress, append_to_table, commit_each_batch
 from cartlake.visitors.funnel import VISITOR_ITEM
 from cartlake.visitors.sessions import SESSION_GAP_SECONDS, join_fragments, session_fragments
 
@@ -30,24 +30,19 @@ def sessions(
     visible at once. Those that no punctual event can reach any more are appended to another.
     """
 
-    def merge(batch: DataFrame, batch_id: str) -> None:
-        tables = VersionedTables(batch.sparkSession, output)
-        if tables.applied(batch_id):
-            return
+    def merge(batch: DataFrame, old: Version, new: Version) -> None:
         last_delivered = F.max("delivered").alias("delivered")
         fragments = session_fragments(batch, gap_seconds, last_delivered)
-        with tables.commit(batch_id) as (old, new):
-            known = old.read("open", fragments.schema)
-            oldest_punctual_day = F.unix_date(known.agg(last_delivered).scalar()) - max_days_late
-            reach = (F.unix_seconds("ended_at") + gap_seconds) / DAY
-            new.append("closed", known.where(reach < oldest_punctual_day))
-            pieces = known.where(reach >= oldest_punctual_day).unionByName(fragments)
-            new.replace(open=join_fragments(pieces, gap_seconds, last_delivered).drop("session_no"))
+        known = old.read("open", fragments.schema)
+        oldest_punctual_day = F.unix_date(known.agg(last_delivered).scalar()) - max_days_late
+        reach = (F.unix_seconds("ended_at") + gap_seconds) / DAY
+        new.append("closed", known.where(reach < oldest_punctual_day))
+        pieces = known.where(reach >= oldest_punctual_day).unionByName(fragments)
+        new.replace(open=join_fragments(pieces, gap_seconds, last_delivered).drop("session_no"))
 
-    events = punctual_events(raw_events, max_days_late)
-    return for_each_batch(
-        events.select("visitorid", "timestamp", "event", "delivered"), merge, progress
-    )
+    punctual = punctual_events(raw_events, max_days_late)
+    events = punctual.select("visitorid", "timestamp", "event", "delivered")
+    return commit_each_batch(events, merge, output, progress)
 
 
 def read_sessions(spark: SparkSession, output: str) -> DataFrame:

@@ -8,6 +8,9 @@ import pytest
 from cartlake.session import build_session
 from tests.odd_exports import write_empty_exports, write_odd_exports
 
+# The tests run thousands of tiny jobs, which end before an optimising compiler could pay off.
+JVM_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,7 +18,8 @@ def spark(tmp_path_factory):
         "cartlake-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -6,7 +6,7 @@ from itertools import product
 import hypothesis
 import pytest
 from hypothesis import strategies as st
-from pyspark.errors import ArithmeticException
+from pyspark.errors import SparkRuntimeException
 
 from cartlake.items import fact
 from tests.golden import GOLDEN_CATS, GOLDEN_EVENTS, GOLDEN_ITEMS, GOLDEN_PROPS
@@ -45,13 +45,15 @@ def test_snapshots_see_neither_later_nor_undated_rows(golden):
     assert_rows(snapshots, [(day(0), 1, 10, 1, 2, 1, 2, 1), (day(1), 1, 11, 10, 2, 1, 2, 1)])
 
 
-def test_counts_beyond_32_bits_fail_unless_widened(spark, golden):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_counts_beyond_32_bits_fail_unless_widened(spark, settings, golden, ansi):
+    settings({"spark.sql.ansi.enabled": ansi})
     cats, _, props = golden
     schema = "itemid bigint, views bigint, added_to_cart bigint, purchased bigint"
     activity = table(spark, schema, [(1, 2**31, 0, 0)])
     counted = fact.assemble_fact(cats, activity, fact.state_records(props)).where("itemid = 1")
     assert_rows(fact.expand_fact(counted, "bigint"), [(1, 11, 10, 2**31, 0, 0, 1)])
-    with pytest.raises(ArithmeticException):
+    with pytest.raises(SparkRuntimeException, match="overflows int"):
         fact.expand_fact(counted).collect()
 
 
