@@ -1,12 +1,15 @@
 """The session and the export folders that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from cartlake.crosscheck import sql_for
 from cartlake.session import build_session
 from tests.odd_exports import write_empty_exports, write_odd_exports
+from tests.support import FOREIGN_SESSION, assert_agrees_with_sql
 
 # The tests run thousands of tiny jobs, which end before an optimising compiler could pay off.
 JVM_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC"]
@@ -66,3 +69,29 @@ def odd_exports(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_exports(tmp_path_factory) -> str:
     return write_empty_exports(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def sql_comparisons(request, spark):
+    """A running comparison with SQL for the ``exports`` and ``query`` of each selected test.
+
+    They run side by side, since one alone leaves most cores idle. The shop's exports are read in
+    a session with another time zone and without ANSI mode.
+    """
+
+    def compare(query, folder: str, settings: dict[str, str]) -> None:
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        assert_agrees_with_sql(query(session, folder), sql_for(query), folder)
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    comparisons = {}
+    for test in request.session.items:
+        if test.module is request.module:
+            exports, query = test.callspec.params["exports"], test.callspec.params["query"]
+            settings = FOREIGN_SESSION if exports == "shop_exports" else {}
+            folder = request.getfixturevalue(exports)
+            comparisons[exports, query] = pool.submit(compare, query, folder, settings)
+    yield comparisons
+    pool.shutdown(cancel_futures=True)

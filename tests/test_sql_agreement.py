@@ -4,22 +4,11 @@ import pytest
 
 from cartlake.catalog import named_queries
 from cartlake.crosscheck import sql_for
-from tests.support import FOREIGN_SESSION, assert_agrees_with_sql
 
 STATED = [pytest.param(query, id=name) for name, query in named_queries().items() if sql_for(query)]
 
 
 @pytest.mark.parametrize("query", STATED)
-def test_on_shop_exports_in_a_foreign_session(spark, settings, shop_exports, query):
-    settings(FOREIGN_SESSION)
-    assert_agrees_with_sql(query(spark, shop_exports), sql_for(query), shop_exports)
-
-
-@pytest.mark.parametrize("query", STATED)
-def test_on_odd_exports(spark, odd_exports, query):
-    assert_agrees_with_sql(query(spark, odd_exports), sql_for(query), odd_exports)
-
-
-@pytest.mark.parametrize("query", STATED)
-def test_on_empty_exports(spark, empty_exports, query):
-    assert_agrees_with_sql(query(spark, empty_exports), sql_for(query), empty_exports)
+@pytest.mark.parametrize("exports", ["shop_exports", "odd_exports", "empty_exports"])
+def test_agrees_with_its_sql(sql_comparisons, exports, query):
+    sql_comparisons[exports, query].result()
