@@ -1,7 +1,8 @@
 """Items that go together, because they share orders or shoppers.
 
 All results are exact over all orders and visitors. Bulk orders and crawlers are not cut off;
-:mod:`cartlake.operators.overlap` keeps them from being expanded into all their pairs.
+:mod:`cartlake.operators.overlap` and :mod:`cartlake.operators.neighbours` keep them from being
+expanded into all their pairs.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from cartlake.functions.events import CART, PURCHASE, is_event
 from cartlake.functions.nulls import filled
 from cartlake.operators.graph import connected_components
 from cartlake.operators.joins import lookup
+from cartlake.operators.neighbours import essential_pairs
 from cartlake.operators.overlap import overlapping_pairs, overlapping_sets, with_group_counts
 from cartlake.operators.ranking import top_per_group
 from cartlake.sources.scratch import materialize
@@ -24,7 +26,7 @@ def bought_together(events: DataFrame, min_orders: int = 2) -> DataFrame:
     """
     orders = _order_items(events)
     confidence = F.col("shared") / F.col("member_groups")
-    return _directed_pairs(orders, min_orders).select(
+    return _both_directions(overlapping_pairs(orders, min_orders), orders).select(
         F.col("member").alias("itemid"),
         F.col("other").alias("other_item"),
         F.col("shared").alias("shared_orders"),
@@ -46,7 +48,8 @@ def frequent_item_sets(events: DataFrame, min_orders: int = 3) -> DataFrame:
 
 def copurchase_groups(events: DataFrame, min_orders: int = 2) -> DataFrame:
     """Items connected by chains of repeated joint purchases, named after their smallest item."""
-    links = overlapping_pairs(_order_items(events), min_orders).toDF("source", "target", "shared")
+    pairs = essential_pairs(_order_items(events), min_orders, nearest=0)
+    links = pairs.toDF("source", "target", "shared")
     members = connected_components(links).toDF("itemid", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return lookup(members, sizes, ["group_id"]).select("itemid", "group_id", "group_size")
@@ -56,7 +59,7 @@ def similar_items(events: DataFrame, count: int = 10, min_shoppers: int = 2) ->
     """Each item's nearest items by the Jaccard similarity of those who carted or bought them."""
     shoppers = _memberships(events.where(is_event(CART, PURCHASE)), "visitorid")
     either = F.col("member_groups") + F.col("other_groups") - F.col("shared")
-    scored = _directed_pairs(shoppers, min_shoppers).select(
+    scored = _both_directions(essential_pairs(shoppers, min_shoppers, count), shoppers).select(
         F.col("member").alias("itemid"),
         F.col("other").alias("other_item"),
         F.col("shared").alias("shared_shoppers"),
@@ -81,9 +84,9 @@ def _group_count(memberships: DataFrame) -> Column:
     return memberships.agg(F.count_distinct("group")).scalar()
 
 
-def _directed_pairs(memberships: DataFrame, min_shared: int) -> DataFrame:
-    """The overlapping pairs in both directions, with the number of groups of either side."""
-    pairs = with_group_counts(overlapping_pairs(memberships, min_shared), memberships)
+def _both_directions(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Overlapping pairs in both directions, with the number of groups of either side."""
+    pairs = with_group_counts(pairs, memberships)
     forward = ["member", "member_groups", "other", "other_groups"]
     backward = ["other", "other_groups", "member", "member_groups"]
     mirrored = F.struct(*(F.col(old).alias(new) for old, new in zip(backward, forward)))

@@ -1,14 +1,15 @@
 """The building blocks against brute force, with their slicing forced on at small sizes."""
 
 import random
-from collections import Counter, defaultdict
-from itertools import accumulate, combinations
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartlake.operators import copies, graph, history, joins, overlap, ranking, timelines
 from cartlake.operators.histograms import histogram_percentiles
+from cartlake.operators.neighbours import essential_pairs
+from tests import brute_force
 from tests.support import assert_rows, at, day, rows_of, table
 
 
@@ -28,15 +29,6 @@ def random_groups(seed: int) -> dict:
     return groups | {100: range(-3, 10), 101: range(-1, 11)}
 
 
-def shared_counts(groups: dict, sizes) -> Counter:
-    return Counter(
-        subset
-        for members in groups.values()
-        for size in sizes
-        for subset in combinations(sorted(members), size)
-    )
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_matches_what_a_plain_join_matches(spark, how):
     rows = table(spark, "key int, a int", [(1, 1), (1, 1), (2, 2), (3, 3), (None, 4)])
@@ -131,13 +123,31 @@ def test_percentiles_are_occurring_values_and_ignore_nulls(spark):
 def test_overlapping_pairs_are_exact(spark, seed, min_shared):
     groups = random_groups(seed)
     pairs = overlap.overlapping_pairs(memberships_of(spark, groups), min_shared, members_per_tile=4)
-    counts = shared_counts(groups, sizes=[2])
+    counts = brute_force.shared_counts(groups, sizes=[2])
     assert_rows(pairs, [(*pair, n) for pair, n in counts.items() if n >= min_shared])
 
 
+@pytest.mark.parametrize(
+    ("huge_groups", "min_shared", "nearest"), [(2, 2, 3), (4, 3, 2), (3, 2, 0), (10, 2, 1)]
+)
+def test_essential_pairs_lose_no_nearest_member_and_no_connection(
+    spark, huge_groups, min_shared, nearest
+):
+    rng = random.Random(huge_groups)
+    sizes = [rng.randint(1, 4) for _ in range(50)] + [45] * huge_groups
+    groups = {group: rng.sample(range(-10, 60), size) for group, size in enumerate(sizes)}
+    counts = brute_force.shared_counts(groups, sizes=[2])
+    pairs = {pair: shared for pair, shared in counts.items() if shared >= min_shared}
+    found = rows_of(essential_pairs(memberships_of(spark, groups), min_shared, nearest, 20))
+    kept = {(member, other): shared for member, other, shared in found}
+    assert len(kept) == len(found) and kept.items() < pairs.items()
+    assert brute_force.nearest(kept, groups, nearest) == brute_force.nearest(pairs, groups, nearest)
+    assert brute_force.components(kept) == brute_force.components(pairs)
+
+
 def test_overlapping_sets_are_exact_at_every_size(spark):
     groups = random_groups(4)
-    counts = shared_counts(groups, sizes=range(2, 14))
+    counts = brute_force.shared_counts(groups, sizes=range(2, 14))
     found = overlap.overlapping_sets(memberships_of(spark, groups), 3)
     assert_rows(found, [(members, n) for members, n in counts.items() if n >= 3])
 
@@ -162,21 +172,6 @@ def test_components_join_up_long_shuffled_chains(spark):
     assert_rows(found, [(node, min(chain)) for chain in chains for node in chain])
 
 
-def brute_force_page_rank(edges, iterations: int, damping: float) -> dict:
-    nodes = {node for source, target, _ in edges for node in (source, target)}
-    leaving = defaultdict(int)
-    for source, _, weight in edges:
-        leaving[source] += weight
-    scores = dict.fromkeys(nodes, 1 / len(nodes))
-    for _ in range(iterations):
-        stranded = sum(score for node, score in scores.items() if node not in leaving)
-        received = dict.fromkeys(nodes, stranded / len(nodes))
-        for source, target, weight in edges:
-            received[target] += scores[source] * weight / leaving[source]
-        scores = {node: (1 - damping) / len(nodes) + damping * received[node] for node in nodes}
-    return scores
-
-
 @pytest.mark.parametrize(
     "edges",
     [
@@ -188,4 +183,4 @@ def brute_force_page_rank(edges, iterations: int, damping: float) -> dict:
 def test_page_rank_matches_the_textbook_iteration(spark, edges):
     weighted = table(spark, "source bigint, target bigint, weight bigint", edges)
     scores = graph.page_rank(weighted, iterations=7, damping=0.85, edges_per_slice=3)
-    assert_rows(scores, brute_force_page_rank(edges, 7, 0.85).items())
+    assert_rows(scores, brute_force.page_rank(edges, 7, 0.85).items())
