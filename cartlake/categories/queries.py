@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.categories import rollups, tree
+from cartlake.sources.csv import parse_lines
+from cartlake.sources.datasets import CATS
 from cartlake.sources.exports import Exports
 
 
@@ -16,6 +18,13 @@ def validate_category_tree(spark: SparkSession, folder: str) -> DataFrame:
     return tree.tree_problems(Exports(spark, folder).cats)
 
 
+def category_tree_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What loading the newly delivered tree would change, and how many items each change hits."""
+    exports = Exports(spark, folder)
+    delivered = parse_lines(exports.lines(CATS.name), CATS)
+    return rollups.with_item_count(tree.tree_changes(exports.cats, delivered), exports.props)
+
+
 def category_activity_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Activity and conversion by category, by parent category and for the whole shop."""
     exports = Exports(spark, folder)

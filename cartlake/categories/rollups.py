@@ -77,6 +77,12 @@ def item_paths(cats: DataFrame, props: DataFrame) -> DataFrame:
     )
 
 
+def with_item_count(categories: DataFrame, props: DataFrame) -> DataFrame:
+    """Add to each row the ``item_count`` that its category has now, without those below it."""
+    sizes = current_categories(props).groupBy("categoryid").agg(F.count("*").alias("item_count"))
+    return categories.join(sizes, "categoryid", "left").fillna(0, ["item_count"])
+
+
 def _category_totals(events: DataFrame, categories: DataFrame) -> DataFrame:
     return (
         categories.join(item_activity(events), "itemid", "left")

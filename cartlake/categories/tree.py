@@ -40,6 +40,26 @@ def category_paths(cats: DataFrame) -> DataFrame:
     )
 
 
+def tree_changes(old_cats: DataFrame, new_cats: DataFrame) -> DataFrame:
+    """The categories that a new tree has ``added``, ``removed`` or ``moved`` to another parent.
+
+    Of several parents, the smallest counts.
+    """
+    old = first_parents(old_cats).select("categoryid", F.struct("parentid").alias("old"))
+    new = first_parents(new_cats).select("categoryid", F.struct("parentid").alias("new"))
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("moved")
+    return (
+        old.join(new, "categoryid", "full")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(
+            "categoryid",
+            change.alias("change"),
+            F.col("old.parentid").alias("old_parent"),
+            F.col("new.parentid").alias("new_parent"),
+        )
+    )
+
+
 def tree_problems(cats: DataFrame) -> DataFrame:
     """One row for each category and ``problem`` it has; none if the links form a sound tree.
 

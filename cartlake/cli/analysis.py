@@ -11,7 +11,8 @@ from cartlake.catalog import AREAS, area_queries, named_queries
 from cartlake.cli import options
 from cartlake.sources.deliveries import DeliveryRange, split_deliveries
 from cartlake.sources.files import require_separate
-from cartlake.sources.lake import read_lake, write_lake
+from cartlake.sources.lake import write_lake
+from cartlake.sources.versioned import read_table
 from cartlake.sources.views import query_lake
 
 
@@ -38,7 +39,7 @@ def add_commands(commands) -> None:
     options.add_warehouse(query, dataset=None)
 
     sql = options.add_command(commands, "sql", _sql, text="the statement")
-    options.add_assignments(sql, "--table", "offer the Parquet table at VALUE under NAME")
+    options.add_assignments(sql, "--table", "offer the table at VALUE under NAME")
 
     for command in (query, sql):
         command.add_argument("--save", help="write the result here instead of showing its start")
@@ -66,7 +67,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Answer SQL over lake tables."""
     paths = dict(args.table)
-    tables = {name: read_lake(spark, path) for name, path in paths.items()}
+    tables = {name: read_table(spark, path) for name, path in paths.items()}
     _deliver(query_lake(spark, args.text, tables), args.save, list(paths.values()))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.cli import options
 from cartlake.plans import merges, partitioned, refresh, stages
 from cartlake.quality.lines import audit_files, quarantine_lines
+from cartlake.quality.publication import compare_published
 from cartlake.sources import files
 from cartlake.sources.csv import read_csv, read_lines
 from cartlake.sources.datasets import CATS, DATASETS, EVENTS, PROPS, Dataset
@@ -29,11 +30,12 @@ def add_commands(commands) -> None:
     options.add_files(command)
     options.add_count_type(command)
 
-    command = options.add_command(commands, "publish", _publish, **inputs, items="the item fact")
-    command.add_argument(
-        "--tables", nargs=4, default=LAKE_TABLES, metavar="NAME", help="names in the warehouse"
-    )
-    options.add_warehouse(command)
+    for name, run in {"publish": _publish, "verify": _verify}.items():
+        command = options.add_command(commands, name, run, **inputs, items="the item fact")
+        command.add_argument(
+            "--tables", nargs=4, default=LAKE_TABLES, metavar="NAME", help="names in the warehouse"
+        )
+        options.add_warehouse(command)
 
     command = options.add_command(
         commands, "refresh", _refresh, source_root=_SOURCE_ROOT, lake_root="folder of the lake"
@@ -73,10 +75,20 @@ def _build(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Copy the four lake tables into the warehouse."""
+    stages.publish(spark, _paths_by_table(args), options.warehouse_from(args))
+
+
+def _verify(spark: SparkSession, args: Namespace) -> None:
+    """Fail unless the four warehouse tables hold exactly the rows of the lake tables."""
+    report = compare_published(spark, _paths_by_table(args), options.warehouse_from(args))
+    if differing := sorted(row.table_name for row in report.collect() if not row.identical):
+        raise SystemExit(f"the warehouse differs from the lake in {', '.join(differing)}")
+
+
+def _paths_by_table(args: Namespace) -> dict[str, str]:
     if len(set(args.tables)) < len(args.tables):
         raise SystemExit("the four table names must differ")
-    paths = dict(zip(args.tables, [args.cats, args.events, args.props, args.items]))
-    stages.publish(spark, paths, options.warehouse_from(args))
+    return dict(zip(args.tables, [args.cats, args.events, args.props, args.items]))
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:

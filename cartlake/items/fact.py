@@ -94,7 +94,7 @@ def item_fact_changes(
 
 def latest_property(props: DataFrame, name: str) -> DataFrame:
     """Each item's category or availability on its latest date, one row for each tied row."""
-    return repeat_rows(latest_state(state_records(props), name))
+    return repeat_rows(latest_state(state_records(props.where(is_property(name))), name))
 
 
 def with_parent(items: DataFrame, cats: DataFrame) -> DataFrame:
@@ -117,7 +117,10 @@ def latest_records(records: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def latest_state(records: DataFrame, name: str, keys: Sequence[str] = ("itemid",)) -> DataFrame:
     """The latest :func:`state_records` of one property, read as numbers, with their ``copies``."""
-    latest = latest_records(records.where(is_property(name)), keys)
+    # A filter on the name alone would sink into the scan, and the history, long descriptions and
+    # all, would be read once for each property. One that involves the count stays above it.
+    own_copies = F.col("copies") * is_property(name).cast("int")
+    latest = latest_records(records.where(own_copies > 0), keys)
     return latest.select(*keys, state_value(name), "copies")
 
 
@@ -126,7 +129,8 @@ def assemble_fact(
 ) -> DataFrame:
     """Join item activity, :func:`state_records` and the tree into fact rows with ``copies``.
 
-    The first three inputs arrive partitioned by item, so joining them needs no further shuffle.
+    Categories, availability and activity all come out partitioned by item, so joining them needs
+    no further shuffle.
     """
     keys = [*by, "itemid"]
     categories = latest_state(records, CATEGORY, keys).withColumnRenamed("copies", "in_category")

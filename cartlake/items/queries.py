@@ -95,6 +95,12 @@ def stockout_demand(spark: SparkSession, folder: str) -> DataFrame:
     return history.stockout_demand(exports.events, exports.props)
 
 
+def price_period_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Each price that an item has had, with the demand it met, to see what repricing does."""
+    exports = Exports(spark, folder)
+    return history.price_demand(exports.events, exports.props)
+
+
 def category_moves(spark: SparkSession, folder: str) -> DataFrame:
     """How items moved between categories."""
     return history.category_moves(Exports(spark, folder).props)

@@ -51,3 +51,14 @@ def with_global_totals(
 def with_global_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in an ``order`` without ties."""
     return with_global_totals(rows, order, **{name: F.lit(1)})
+
+
+def quantile_bins(rows: DataFrame, column: str, bins: int, name: str) -> DataFrame:
+    """Each value of a column with its bin, from 1, if the rows fill so many bins evenly in order.
+
+    Equal values all go to the bin of the first of them.
+    """
+    levels = with_global_totals(rows.groupBy(column).count(), [column], up_to=F.col("count"))
+    below, total = F.col("up_to") - F.col("count"), rows.agg(F.count("*")).scalar()
+    full_bins = F.call_function("div", below * bins, total)
+    return levels.select(column, (full_bins + 1).cast("int").alias(name))

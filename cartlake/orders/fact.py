@@ -5,31 +5,27 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.events import PURCHASE, is_event
 from cartlake.functions.nulls import filled
-from cartlake.functions.numbers import price_amount
 from cartlake.functions.time import utc_date
-from cartlake.items.history import daily_values
-from cartlake.items.properties import PRICE
+from cartlake.items.history import daily_prices
 from cartlake.operators.history import join_as_of
 
+MONEY = "decimal(28,2)"
 
-def daily_prices(props: DataFrame) -> DataFrame:
-    """Each item's ``price`` on each date it was recorded; null where the text is no clean price."""
-    days = daily_values(props, PRICE)
-    return days.select("itemid", "date", price_amount(F.col("value")).alias("price"))
 
-
-def order_lines(events: DataFrame, props: DataFrame) -> DataFrame:
-    """Every purchase row that has an order id, with the ``price`` in force on its ``date``."""
-    lines = events.where(is_event(PURCHASE) & filled("transactionid")).select(
+def order_lines(events: DataFrame) -> DataFrame:
+    """Every purchase row that has an order id, with its ``date``."""
+    return events.where(is_event(PURCHASE) & filled("transactionid")).select(
         "transactionid", "visitorid", "itemid", "timestamp", utc_date("timestamp").alias("date")
     )
-    return join_as_of(lines, daily_prices(props), "itemid")
 
 
 def order_fact(events: DataFrame, props: DataFrame) -> DataFrame:
-    """One row for each order. ``amount`` covers only its ``priced_lines`` and is null without any."""
+    """One row for each order, with every line valued at the price in force on its date.
+
+    ``amount`` covers only the ``priced_lines`` and is null without any.
+    """
     return (
-        order_lines(events, props)
+        join_as_of(order_lines(events), daily_prices(props), "itemid")
         .groupBy("transactionid")
         .agg(
             F.min("visitorid").alias("visitorid"),
@@ -37,6 +33,6 @@ def order_fact(events: DataFrame, props: DataFrame) -> DataFrame:
             F.count("*").alias("line_count"),
             F.count_distinct("itemid").alias("item_count"),
             F.count("price").alias("priced_lines"),
-            F.sum("price").cast("decimal(28,2)").alias("amount"),
+            F.sum("price").cast(MONEY).alias("amount"),
         )
     )

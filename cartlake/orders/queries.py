@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.orders import affinity, fact
+from cartlake.orders import affinity, fact, revenue
 from cartlake.sources.exports import Exports
 
 
@@ -12,6 +12,18 @@ def order_fact(spark: SparkSession, folder: str) -> DataFrame:
     return fact.order_fact(exports.events, exports.props)
 
 
+def category_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's orders and revenue by category, at the categories and prices of that day."""
+    exports = Exports(spark, folder)
+    return revenue.category_revenue(exports.events, exports.props)
+
+
+def buyer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each buyer scored from 1 to 5 for the recency, frequency and value of their orders."""
+    exports = Exports(spark, folder)
+    return revenue.buyer_scores(exports.events, exports.props)
+
+
 def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of items that share at least two orders, with confidence and lift."""
     return affinity.bought_together(Exports(spark, folder).events)

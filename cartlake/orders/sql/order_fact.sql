@@ -1,15 +1,2 @@
-WITH $lake,
-prices AS (
-  SELECT itemid, date,
-    CASE WHEN regexp_full_match(value, '[0-9]{1,9}(\.[0-9]{1,2})?')
-      THEN TRY_CAST(value AS DECIMAL(11, 2)) END AS price
-  FROM daily_props
-  WHERE property = 'price'
-)
-SELECT
-  transactionid, min(visitorid) AS visitorid, min(ts) AS ordered_at, count(*) AS line_count,
-  count(DISTINCT e.itemid) AS item_count, count(price) AS priced_lines,
-  CAST(sum(price) AS DECIMAL(28, 2)) AS amount
-FROM lake_events e ASOF LEFT JOIN prices p ON p.itemid = e.itemid AND e.date >= p.date
-WHERE event = 'transaction' AND transactionid IS NOT NULL
-GROUP BY transactionid
+WITH $lake, $valued_orders
+SELECT * FROM valued_orders

@@ -2,23 +2,21 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.concurrency import run_together
 from cartlake.functions.time import utc_date
 from cartlake.items.fact import item_fact_snapshots
 from cartlake.sources import files
 from cartlake.sources.datasets import EVENTS
 from cartlake.sources.lake import partitioned_writer, read_lake, write_lake
-from cartlake.sources.scratch import materialize
 
 _LOADED_EVENTS_SCHEMA = """
     timestamp timestamp, visitorid bigint, event string, itemid bigint, transactionid bigint,
     event_date date, load_id string
 """
+_OUTDATED = "_OUTDATED"
 
 
 def load_events(raw_events: DataFrame, table_path: str, load_id: str) -> None:
@@ -30,8 +28,7 @@ def load_events(raw_events: DataFrame, table_path: str, load_id: str) -> None:
     events = EVENTS.to_lake(raw_events.select(*EVENTS.fields)).withColumns(
         {"event_date": utc_date("timestamp"), "load_id": F.lit(files.checked_label(load_id))}
     )
-    writer = partitioned_writer(events, "event_date", "load_id")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(table_path, mode="overwrite")
+    _replace_partitions(partitioned_writer(events, "event_date", "load_id"), table_path)
 
 
 def read_loaded_events(spark: SparkSession, table_path: str) -> DataFrame:
@@ -58,17 +55,21 @@ def store_snapshots(
 ) -> DataFrame:
     """Build or rebuild the item fact of the given dates in a table stored by ``snapshot_date``.
 
-    Other snapshots stay as they are. Each is replaced by name, as a dynamic overwrite would keep
-    the old rows of one that has become empty. Returns the whole table.
+    Other snapshots stay as they are. Returns the whole table.
     """
     spark = events.sparkSession
-    snapshots = materialize(
-        item_fact_snapshots(cats, events, props, snapshot_dates, count_type), "snapshots"
-    )
+    snapshots = item_fact_snapshots(cats, events, props, snapshot_dates, count_type)
+    folders = [files.join(table_path, f"snapshot_date={day}") for day in snapshot_dates]
+    for folder in folders:
+        files.touch(spark, files.join(folder, _OUTDATED))
+    _replace_partitions(snapshots.write.partitionBy("snapshot_date"), table_path)
+    # A snapshot that has become empty replaced nothing, and so still has its mark.
+    for folder in folders:
+        if files.exists(spark, files.join(folder, _OUTDATED)):
+            write_lake(snapshots.drop("snapshot_date").limit(0), folder)
+    return read_lake(spark, table_path, snapshots.schema).select(snapshots.columns)
 
-    def replace(day: date) -> None:
-        rows = snapshots.where(F.col("snapshot_date") == day).drop("snapshot_date")
-        write_lake(rows, files.join(table_path, f"snapshot_date={day}"))
 
-    run_together(spark, [partial(replace, day) for day in set(snapshot_dates)])
-    return read_lake(spark, table_path, snapshots.schema).select(snapshots.columns)
+def _replace_partitions(writer: DataFrameWriter, table_path: str) -> None:
+    """Replace only the partitions that the writer has rows for."""
+    writer.option("partitionOverwriteMode", "dynamic").parquet(table_path, mode="overwrite")

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.plans import merges, partitioned, refresh
 from cartlake.quality.profile import null_counts
+from cartlake.quality.publication import compare_published
 from cartlake.sources.deliveries import DeliveryRange, split_deliveries
 from cartlake.sources.exports import Exports
-from cartlake.sources.lake import ITEMS, LAKE_TABLES, read_lake
+from cartlake.sources.lake import ITEMS, LAKE_TABLES, lake_paths, read_lake
 from cartlake.sources.scratch import scratch_path, scratch_warehouse
 from cartlake.sources.warehouse import Warehouse
 
@@ -41,6 +42,16 @@ def publish_warehouse(
     return null_counts({table: warehouse.read(spark, table) for table in LAKE_TABLES})
 
 
+def verify_warehouse(
+    spark: SparkSession, folder: str, output: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Build a lake, publish it, and check that each published table has exactly the lake's rows."""
+    lake_root = output or scratch_path(spark, "lake")
+    warehouse = warehouse or scratch_warehouse(spark)
+    refresh.refresh(spark, Exports(spark, folder).raw, lake_root, warehouse)
+    return compare_published(spark, lake_paths(lake_root), warehouse)
+
+
 def daily_refresh(
     spark: SparkSession,
     folder: str,

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from cartlake.concurrency import run_together
 from cartlake.functions.events import sum_counts
 from cartlake.operators.copies import union_all
-from cartlake.plans.stages import build_items, publish, store_dataset
+from cartlake.plans.stages import build_items, publish, read_source, store_dataset
 from cartlake.sources import files
-from cartlake.sources.csv import read_csv
 from cartlake.sources.datasets import DATASETS, Dataset
 from cartlake.sources.lake import ITEMS, lake_paths, read_lake, write_lake
 from cartlake.sources.warehouse import Warehouse
@@ -46,7 +45,7 @@ def full_refresh(
         files.require_separate(spark, table_path, sources.values())
 
     def read_raw(dataset: Dataset) -> DataFrame:
-        return read_csv(spark, sources[dataset.name], dataset)
+        return read_source(spark, dataset, sources[dataset.name])
 
     return refresh(spark, read_raw, lake_root, warehouse, run_id, count_type)
 

@@ -13,7 +13,8 @@ from cartlake.items.fact import item_fact
 from cartlake.sources.csv import read_csv
 from cartlake.sources.datasets import CATS, EVENTS, PROPS, Dataset
 from cartlake.sources.files import require_separate
-from cartlake.sources.lake import files_for, read_lake_tables, write_lake
+from cartlake.sources.lake import files_for, write_lake
+from cartlake.sources.versioned import read_tables
 from cartlake.sources.warehouse import Warehouse
 
 ITEM_FILES = 24
@@ -45,18 +46,24 @@ def ingest(
 ) -> DataFrame:
     """Replace a lake table with the CSV files in a folder or glob, and return what was stored."""
     require_separate(spark, output, [source])
-    return store_dataset(read_csv(spark, source, dataset), dataset, output, files)
+    return store_dataset(read_source(spark, dataset, source, files), dataset, output)
 
 
-def store_dataset(
-    raw: DataFrame, dataset: Dataset, output: str, files: int | None = None
+def read_source(
+    spark: SparkSession, dataset: Dataset, source: str, files: int | None = None
 ) -> DataFrame:
-    """Replace a lake table with delivered rows that are already split into fields.
+    """The rows of CSV files, dealt out evenly over one partition for each lake file to be written.
 
-    Unless ``files`` is given, an input too large for the default number gets a file for each split.
+    Unless ``files`` is given, an input too large for the default number keeps its own splits.
     """
-    rows = dataset.to_lake(raw.select(*dataset.fields))
-    return write_lake(rows, output, files or files_for(raw, dataset.files))
+    raw = read_csv(spark, source, dataset)
+    files = files or files_for(raw, dataset.files)
+    return raw if files is None else raw.repartition(files)
+
+
+def store_dataset(raw: DataFrame, dataset: Dataset, output: str) -> DataFrame:
+    """Replace a lake table with delivered rows that are split into fields, without a shuffle."""
+    return write_lake(dataset.to_lake(raw.select(*dataset.fields)), output)
 
 
 def build_items(
@@ -71,7 +78,7 @@ def build_items(
     """Replace the lake's item fact with one built from its three other tables."""
     inputs = [cats_path, events_path, props_path]
     require_separate(spark, output, inputs)
-    cats, events, props = read_lake_tables(spark, inputs)
+    cats, events, props = read_tables(spark, inputs)
     fact = item_fact(cats, events, props, count_type)
     return write_lake(fact, output, files or files_for(props, ITEM_FILES))
 
@@ -82,6 +89,9 @@ def publish(spark: SparkSession, paths: Mapping[str, str], warehouse: Warehouse)
     All inputs are opened before the first write, so a missing one leaves the warehouse as it was.
     The tables are replaced separately; after a failure, publish again.
     """
-    tables = dict(zip(paths, read_lake_tables(spark, paths.values())))
+    if warehouse.location:
+        for name in paths:
+            require_separate(spark, warehouse.table_path(name), paths.values())
+    tables = dict(zip(paths, read_tables(spark, paths.values())))
     warehouse.create_dataset(spark)
     run_together(spark, [partial(warehouse.write, rows, name) for name, rows in tables.items()])

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.events import COUNT_COLUMNS, count_events, is_counted_event, sum_counts
+from cartlake.functions.events import (
+    COUNT_COLUMNS,
+    COUNTS,
+    count_events,
+    is_counted_event,
+    sum_counts,
+)
 from cartlake.functions.nulls import filled
 from cartlake.functions.time import epoch_date
 from cartlake.items.fact import latest_state, state_records
@@ -51,14 +57,16 @@ def audit_items(cats: DataFrame, events: DataFrame, props: DataFrame) -> DataFra
     )
 
 
-def reconcile_totals(events: DataFrame, fact: DataFrame) -> DataFrame:
+def reconcile_totals(events: DataFrame, counted_fact: DataFrame) -> DataFrame:
     """For each counted event, explain the difference between the event log and the fact's total.
 
     Rows without an item and rows of dropped items are missing from the fact, while items with
     several fact rows are counted too often. A negative ``overcount`` means that the fact is stale.
+    The fact's rows come with their ``copies``; pass a stored one through ``count_copies``.
     """
     logged = events.where(is_counted_event()).groupBy("itemid").agg(*count_events())
-    held = fact.groupBy("itemid").agg(F.struct(*sum_counts()).alias("fact"))
+    all_copies = (F.sum(F.col(name) * F.col("copies")).alias(name) for name in COUNTS)
+    held = counted_fact.groupBy("itemid").agg(F.struct(*all_copies).alias("fact"))
     dropped = filled("itemid") & F.isnull("fact")
     totals = [
         F.struct(

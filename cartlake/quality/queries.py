@@ -5,8 +5,8 @@ Those that store tables put them below ``output``, or else in the session's scra
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.items.fact import item_fact
-from cartlake.quality import deliveries, events, fact_audit, lines, profile
+from cartlake.items.fact import counted_item_fact
+from cartlake.quality import deliveries, events, fact_audit, lines, profile, repairs
 from cartlake.sources import files
 from cartlake.sources.datasets import DATASETS
 from cartlake.sources.exports import Exports
@@ -40,6 +40,12 @@ def validate_events(spark: SparkSession, folder: str, output: str | None = None)
     )
 
 
+def repair_events(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store all events, with clocks in the wrong unit and misspelt event names put right."""
+    repaired = repairs.repair_events(Exports(spark, folder).raw_events)
+    return write_lake(repaired, output or scratch_path(spark, "repaired-events"))
+
+
 def dedupe_events(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store each event once, however often it was logged or delivered."""
     distinct = events.distinct_events(Exports(spark, folder).raw_events)
@@ -73,7 +79,7 @@ def audit_item_fact(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_event_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The item fact's totals against the event log, with every lost and doubled event."""
     exports = Exports(spark, folder)
-    fact = item_fact(exports.cats, exports.events, exports.props, count_type="bigint")
+    fact = counted_item_fact(exports.cats, exports.events, exports.props)
     return fact_audit.reconcile_totals(exports.events, fact)
 
 

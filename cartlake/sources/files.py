@@ -45,6 +45,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application has just created removed when the application ends."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute URI of a path."""
     file_system, location = _locate(spark, path)

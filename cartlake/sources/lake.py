@@ -1,12 +1,8 @@
 """The Parquet lake: one folder for each table, replaced whole."""
 
-from collections.abc import Iterable
-from functools import partial
-
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from cartlake.concurrency import run_together
 from cartlake.sources.files import join
 
 Schema = StructType | str
@@ -31,11 +27,6 @@ def read_lake(spark: SparkSession, path: str, schema: Schema | None = None) -> D
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
-def read_lake_tables(spark: SparkSession, paths: Iterable[str]) -> list[DataFrame]:
-    """Several tables with their stored schemas, listed and opened side by side."""
-    return run_together(spark, [partial(read_lake, spark, path) for path in paths])
-
-
 def write_lake(rows: DataFrame, path: str, files: int | None = None) -> DataFrame:
     """Replace a table with the rows and return a scan of what was stored.
 
@@ -48,7 +39,7 @@ def write_lake(rows: DataFrame, path: str, files: int | None = None) -> DataFram
 
 
 def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
-    """A writer by partition that gives a small partition one file and splits a busy one over many."""
+    """A writer by partition that gives a small partition one file and a busy one many."""
     return rows.hint("rebalance", *columns).write.partitionBy(*columns)
 
 

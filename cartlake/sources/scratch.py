@@ -1,8 +1,8 @@
 """Intermediate tables that outlive the executors that wrote them.
 
 They go to the shared folder named by ``spark.checkpoint.dir``, below one subfolder for each
-application. Like Spark's own checkpoints they stay there afterwards, so give that folder an
-expiry rule.
+application. Those of :func:`materialize` are removed when the application ends. The tables of trial
+runs, and whatever a killed application leaves, stay there, so give that folder an expiry rule.
 """
 
 import re
@@ -55,5 +55,6 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    files.remove_at_exit(spark, path)
     return read_lake(spark, path, rows.schema)

@@ -10,7 +10,7 @@ and the next one overwrites whatever it left. One writer at a time is assumed.
     <root>/<table>/version=<n>/             an appended table: what each version added
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -98,3 +98,18 @@ class VersionedTables:
 
     def _marker(self, version: str, batch_id: str) -> str:
         return files.join(self.root, "_commits", f"{version}={batch_id}")
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of the table ``<root>/<table>``, or else the plain table at that path."""
+    root, _, table = files.qualified(spark, path).rpartition("/")
+    if not files.exists(spark, files.join(root, "_commits")):
+        return read_lake(spark, path)
+    version = VersionedTables(spark, root).current()
+    is_appended = files.exists(spark, files.join(path, "version=*"))
+    return version.read_appended(table) if is_appended else version.read(table)
+
+
+def read_tables(spark: SparkSession, paths: Iterable[str]) -> list[DataFrame]:
+    """:func:`read_table` for several paths, which are listed and opened side by side."""
+    return run_together(spark, [partial(read_table, spark, path) for path in paths])

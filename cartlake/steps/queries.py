@@ -18,10 +18,9 @@ from cartlake.items.properties import (
 )
 from cartlake.operators.history import latest_rows
 from cartlake.operators.joins import lookup
-from cartlake.plans.stages import store_dataset
 from cartlake.sources.datasets import EVENTS
 from cartlake.sources.exports import Exports
-from cartlake.sources.lake import read_lake, write_lake
+from cartlake.sources.lake import files_for, read_lake, write_lake
 from cartlake.sources.scratch import scratch_path, scratch_warehouse
 from cartlake.sources.views import query_lake
 from cartlake.sources.warehouse import Warehouse
@@ -86,8 +85,9 @@ def parquet_overwrite_sink(
 
 def repartitioned_write(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Replace a lake table with the typed events, dealt out over files of equal size."""
-    raw_events = Exports(spark, folder).raw_events
-    return store_dataset(raw_events, EVENTS, output or scratch_path(spark, "events"))
+    events = Exports(spark, folder).events.drop("delivered")
+    output = output or scratch_path(spark, "events")
+    return write_lake(events, output, files_for(events, EVENTS.files))
 
 
 def temp_view_sql(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,11 @@ def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.sessions(Exports(spark, folder).events)
 
 
+def entry_item_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """How the visits that begin on each item end, to tell good landing pages from bad ones."""
+    return sessions.entry_outcomes(visitor_sessions(spark, folder))
+
+
 def item_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """How many visitors view, then cart, then buy each item."""
     return funnel.item_funnel(Exports(spark, folder).events)

@@ -21,6 +21,21 @@ def sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataF
     return join_fragments(fragments, gap_seconds, F.min("entry")["itemid"].alias("entry_item"))
 
 
+def entry_outcomes(visits: DataFrame) -> DataFrame:
+    """For each item that :func:`sessions` began on: how many ended at once, carted and bought."""
+    return (
+        visits.where(filled("entry_item"))
+        .groupBy(F.col("entry_item").alias("itemid"))
+        .agg(
+            F.count("*").alias("visits"),
+            F.count_if(F.col("event_rows") == 1).alias("bounces"),
+            F.count_if(F.col("added_to_cart") > 0).alias("carting_visits"),
+            F.count_if(F.col("purchased") > 0).alias("buying_visits"),
+        )
+        .withColumn("conversion", F.col("buying_visits") / F.col("visits"))
+    )
+
+
 def session_fragments(events: DataFrame, gap_seconds: int, *extra: Column) -> DataFrame:
     """Summaries of each visitor's events in slots as long as the gap.
 

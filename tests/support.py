@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from cartlake.crosscheck import expand
 from cartlake.sources import files
 from cartlake.sources.datasets import CATS, EVENTS, PROPS, Dataset
 
@@ -104,6 +105,11 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def lake_rows(select: str, folder: str) -> list[tuple]:
+    """DuckDB's rows for a SELECT over the lake that an export folder gives."""
+    return _tuples(run_sql(expand(f"WITH $lake {select}"), folder), times_as=pa.timestamp("us"))
+
+
 def assert_agrees_with_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The result has the columns, types and rows that DuckDB gets from the SQL."""
     expected = run_sql(sql, folder)
@@ -117,7 +123,7 @@ def assert_agrees_with_sql(result: DataFrame, sql: str, folder: str) -> None:
 def _assert_same(actual: list[tuple], expected: list[tuple]) -> None:
     surplus, missing = Counter(actual) - Counter(expected), Counter(expected) - Counter(actual)
     assert sorted(surplus.elements(), key=_exact_part) == [
-        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
+        tuple(pytest.approx(cell, rel=1e-9) if isinstance(cell, float) else cell for cell in row)
         for row in sorted(missing.elements(), key=_exact_part)
     ]
 

@@ -43,6 +43,16 @@ def test_refresh_and_sql(spark, run, dataset, capsys):
     assert "3333" in capsys.readouterr().out
 
 
+def test_verify_names_the_tables_that_differ(run, dataset):
+    warehouse = f"--dataset {dataset} --location @/warehouse"
+    verify = f"verify @/lake/cats @/lake/events @/lake/props @/lake/items {warehouse}"
+    run(f"refresh @/source @/lake {warehouse}")
+    run(verify)
+    run("ingest-events @/source/events/a.csv @/lake/events")
+    with pytest.raises(SystemExit, match="lake in events$"):
+        run(verify)
+
+
 @pytest.mark.parametrize(
     ("into", "read", "rows"),
     [

@@ -89,6 +89,14 @@ def test_publish_writes_nothing_if_an_input_is_missing(spark, source, lake, ware
     assert not spark.catalog.databaseExists(warehouse.dataset)
 
 
+def test_publish_does_not_overwrite_the_lake(spark, source, tmp_path):
+    cats = stages.ingest_categories(spark, f"{source}/cats", f"{tmp_path}/shop/cats")
+    with pytest.raises(ValueError, match="overlaps"):
+        warehouse = Warehouse("shop", location=str(tmp_path))
+        stages.publish(spark, {"cats": f"{tmp_path}/shop/cats"}, warehouse)
+    assert cats.count() > 0
+
+
 def test_publish_uses_the_callers_format_options_and_names(spark, source, lake, warehouse):
     cats = stages.ingest_categories(spark, f"{source}/cats", lake)
     orc = Warehouse(warehouse.dataset, "orc", {"compression": "zlib"}, warehouse.location)

@@ -9,7 +9,7 @@ from cartlake.concurrency import run_together
 from cartlake.sources import files, lake, scratch
 from cartlake.sources.csv import read_csv, read_lines
 from cartlake.sources.datasets import PROPS
-from cartlake.sources.versioned import VersionedTables
+from cartlake.sources.versioned import VersionedTables, read_table
 from cartlake.sources.views import query_lake
 from tests.support import assert_rows, table
 
@@ -122,6 +122,8 @@ def test_a_batch_that_stops_halfway_changes_nothing(spark, tmp_path):
     assert tables.applied("first") and not tables.applied("second") and not tables.applied("irst")
     assert_rows(tables.current().read("latest"), [(1,)])
     assert_rows(tables.current().read_appended("log"), [(1,)])
+    for name in ("latest", "log/"):
+        assert_rows(read_table(spark, f"{tmp_path}/{name}"), [(1,)])
     write("third", 3)
     write("fourth", 4)
     assert_rows(tables.current().read("latest"), [(4,)])
