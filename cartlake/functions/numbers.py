@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 # The accepted spellings. They end in \z because Java's $ also matches before a final line break.
 _INTEGER = r"^[+-]?[0-9]+\z"
-_PLAIN_DECIMAL = r"^\s*([+-]?)(?=[0-9.])([0-9]*)(?:\.[0-9]*)?\s*\z"
+_DECIMAL = r"^\s*[+-]?[0-9]+(?:\.[0-9]*)?\s*\z"
+_BARE_FRACTION = r"^\s*[+-]?\.[0-9]*\s*\z"
 _PRICE = r"^[0-9]{1,9}(?:\.[0-9]{1,2})?\z"
 
 
@@ -20,8 +21,8 @@ def lenient_int(text: Column, to: str = "bigint") -> Column:
     Property values are typed by hand, so padding and fractions are forgiven. A number too large
     for the integer type ``to`` is null.
     """
-    whole_part = F.regexp_replace(text, _PLAIN_DECIMAL, r"$1\0$2")
-    return F.when(text.rlike(_PLAIN_DECIMAL), whole_part.try_cast(to))
+    whole_part = F.substring_index(text, ".", 1).try_cast(to)
+    return F.when(text.rlike(_DECIMAL), whole_part).when(text.rlike(_BARE_FRACTION), 0)
 
 
 def price_amount(text: Column) -> Column:

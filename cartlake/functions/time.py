@@ -50,9 +50,8 @@ def utc_midnight(day: date) -> Column:
 
 def utc_text(time: Column | str) -> Column:
     """A time written as ``yyyy-MM-dd HH:mm:ss``."""
-    midnight = utc_date(time).cast("timestamp_ntz")
-    wall_clock = midnight + F.make_dt_interval(secs=F.pmod(F.unix_seconds(time), DAY))
-    return wall_clock.cast("string")
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", F.unix_seconds(time), epoch).cast("string")
 
 
 def week_start(day: Column | str) -> Column:

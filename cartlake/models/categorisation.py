@@ -1,8 +1,8 @@
 """Suggesting categories from the words in an item's title and other attributes.
 
-Each word votes for categories in proportion to where it has been seen. The model is a table of these
-votes that is joined to the items. MLlib's classifiers would hold a dense matrix of all words by all
-categories on a single machine.
+An item goes to the category whose TF-IDF centroid is nearest by cosine (Rocchio, 1971). The model
+is a sparse table of each word's votes for categories, which is joined to the items. MLlib's
+classifiers would hold a dense matrix of all words by all categories on a single machine.
 """
 
 from datetime import date
@@ -16,8 +16,8 @@ from cartlake.models.common import millionths
 from cartlake.operators.joins import lookup
 from cartlake.sources.scratch import materialize
 
-# A word says nothing about a category that has a smaller share of its items, and gets no vote there.
-MIN_SHARE = 0.05
+# A word is mere noise to a category that has a smaller share of its items, and gets no vote there.
+MIN_SHARE = 0.02
 
 
 def suggest_categories(props: DataFrame, established_before: date) -> DataFrame:
@@ -61,15 +61,23 @@ def item_words(props: DataFrame) -> DataFrame:
 def learn_votes(words: DataFrame, categorised: DataFrame) -> DataFrame:
     """The ``vote`` of each word for each category in which it is notable.
 
-    It is the category's share of the items with that word, damped if few of the category's items
-    have the word. One unseen item is added to both, so that nothing met once is taken as certain.
+    An item's votes add up to its cosine with the category's centroid, times the length of its own
+    vector, which is the same for all categories.
     """
-    sightings = words.join(categorised, "itemid").groupBy("word", CATEGORY).count()
-    share = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + 1)
-    notable = sightings.withColumn("share", share).where(F.col("share") >= MIN_SHARE)
-    sizes = categorised.groupBy(CATEGORY).agg(F.count("*").alias("size"))
-    vote = F.col("share") * F.sqrt(F.col("count") / (F.col("size") + 1))
-    return lookup(notable, sizes, [CATEGORY]).select("word", CATEGORY, vote.alias("vote"))
+    item_count = categorised.agg(F.count("*")).scalar()
+    centroids = (
+        words.join(categorised, "itemid")
+        .groupBy("word", CATEGORY)
+        .count()
+        .withColumn("word_items", F.sum("count").over(Window.partitionBy("word")))
+        .withColumn("rarity", F.log(item_count / F.col("word_items")))
+        .withColumn("weight", F.col("count") * F.col("rarity"))
+        .where(F.col("weight") > 0)
+    )
+    lengths = centroids.groupBy(CATEGORY).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    notable = centroids.where(F.col("count") >= MIN_SHARE * F.col("word_items"))
+    vote = F.col("rarity") * F.col("weight") / F.col("length")
+    return lookup(notable, lengths, [CATEGORY]).select("word", CATEGORY, vote.alias("vote"))
 
 
 def count_votes(words: DataFrame, votes: DataFrame) -> DataFrame:

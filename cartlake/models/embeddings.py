@@ -16,6 +16,10 @@ from cartlake.operators.ranking import with_global_rank
 from cartlake.sources.scratch import materialize
 from cartlake.visitors.browsing import adjacent_items
 
+# ALS holds a block in memory while it solves it, so the blocks grow in number and not in size.
+PAIRS_PER_BLOCK = 2_000_000
+MIN_BLOCKS = 8
+
 
 def item_embeddings(
     events: DataFrame, dimensions: int = 24, iterations: int = 4, seed: int = 0
@@ -27,12 +31,13 @@ def item_embeddings(
     """
     pairs = materialize(adjacent_items(events.where(is_event(VIEW))), "adjacent-items")
     items = pairs.groupBy("itemid").agg(F.sum("steps").alias("steps"))
-    if pairs.isEmpty():
+    pair_count = pairs.count()
+    if pair_count == 0:
         return items.select("itemid", F.array().cast("array<float>").alias("embedding"), "steps")
 
     # ALS takes 32-bit ids, and item ids need 64.
     numbered = with_global_rank(items, ["itemid"], "id")
-    blocks = events.sparkSession.sparkContext.defaultParallelism
+    blocks = max(MIN_BLOCKS, pair_count // PAIRS_PER_BLOCK)
     model = ALS(
         rank=dimensions,
         maxIter=iterations,

@@ -7,25 +7,24 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.events import COUNTS, count_events
 from cartlake.functions.nulls import filled
-from cartlake.operators.copies import count_copies
 from cartlake.sources.scratch import materialize
 
 
 def item_segments(events: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
     """Each item's three counts and its k-means ``segment``, from 0 for the least active upward.
 
-    The counts are compared as logarithms, or one best seller would get a segment to itself. Most
-    items share their few small counts, so the clustering sees each combination once, with a weight.
+    The counts are compared as logarithms, or one best seller would get a segment to itself.
     """
     counted = events.where(filled("itemid")).groupBy("itemid").agg(*count_events())
     items = materialize(counted, "item-counts")
     if items.isEmpty():
         return items.withColumn("segment", F.lit(0))
-    point = array_to_vector(F.array(*map(F.log1p, COUNTS)))
-    points = count_copies(items.select(COUNTS)).withColumn("features", point)
-    model = KMeans(k=segments, weightCol="copies", maxIter=100, tol=0.01, seed=seed).fit(points)
+    # Equal points are not merged into weighted ones. The seeding ignores weights, and would spend
+    # its centres on the few busy items, whose counts all differ.
+    points = items.withColumn("features", array_to_vector(F.array(*map(F.log1p, COUNTS))))
+    model = KMeans(k=segments, maxIter=100, tol=0.01, seed=seed).fit(points)
     activity = [(centre.sum(), cluster) for cluster, centre in enumerate(model.clusterCenters())]
     segment_of_cluster = F.lit([sorted(activity).index(level) for level in activity])
-    return model.transform(items.withColumn("features", point)).select(
+    return model.transform(points).select(
         *items.columns, F.get(segment_of_cluster, "prediction").alias("segment")
     )

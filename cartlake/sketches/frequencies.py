@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from cartlake.operators.histograms import histogram_percentiles
 from cartlake.visitors.browsing import dwell_histogram
 
+# One task merges the summaries of all others, so their number must not grow with the input.
+MAX_SUMMARIES = 10_000
+
 
 def heavy_hitters(rows: DataFrame, columns: Sequence[str], min_share: float = 0.005) -> DataFrame:
     """The ids that hold at least ``min_share`` of the non-null values of each id column.
@@ -16,7 +19,7 @@ def heavy_hitters(rows: DataFrame, columns: Sequence[str], min_share: float = 0.
     an id but also names rarer ones. A second pass counts only those candidates, so the counts come
     out exact without a shuffle of all ids.
     """
-    suspects = rows.freqItems(list(columns), support=min_share / 2).first()
+    suspects = rows.coalesce(MAX_SUMMARIES).freqItems(list(columns), support=min_share / 2).first()
     tallies = [
         F.struct(
             F.when(F.isnotnull(name), name).alias("key_column"),

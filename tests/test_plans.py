@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from cartlake.catalog import AREAS, area_queries
 from cartlake.concurrency import run_together
 from cartlake.items import queries as items
+from cartlake.operators.joins import MAX_HOT_KEYS
 from cartlake.plans.stages import store_dataset
 from cartlake.sources.datasets import EVENTS
 from cartlake.sources.exports import Exports
@@ -29,7 +30,8 @@ def final_plan_of(rows: DataFrame) -> str:
 
 
 @pytest.fixture(autouse=True)
-def nothing_is_small(settings):
+def nothing_is_small(settings, monkeypatch):
+    monkeypatch.setattr("cartlake.quality.events.MAX_BROADCAST_ITEMS", -1)
     settings(
         {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
     )
@@ -55,11 +57,12 @@ def test_no_step_is_quadratic_serial_or_row_by_row_in_python(spark, odd_exports,
     results = run_together(spark, [partial(query, spark, odd_exports) for query in queries])
     for plan in map(plan_of, results + written):
         assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-        for step, source in pairwise(plan.splitlines()):
+        steps = [step for step in plan.splitlines() if not re.search(r"- (Filter|Project) ", step)]
+        for step, source in pairwise(steps):
             if "Exchange SinglePartition" in step:
                 assert "Aggregate" in source, plan
             if "BroadcastExchange" in step:
-                assert re.search(r"TakeOrderedAndProject\(limit=1000,|unknown-items", plan), plan
+                assert f"TakeOrderedAndProject(limit={MAX_HOT_KEYS}," in source, plan
 
 
 def test_the_item_fact_reads_each_table_once_and_only_what_it_needs(spark, odd_exports):
