@@ -141,9 +141,11 @@ def assemble_fact(
     return with_parent(items, links).select(*by, *ITEM_COLUMNS, copies.alias("copies"))
 
 
-def expand_fact(counted: DataFrame, count_type: str = "int") -> DataFrame:
+def expand_fact(
+    counted: DataFrame, count_type: str = "int", partitions: int | None = None
+) -> DataFrame:
     """Turn the result of :func:`assemble_fact` into the rows of the published table."""
-    return repeat_rows(_with_count_type(counted, count_type))
+    return repeat_rows(_with_count_type(counted, count_type), partitions)
 
 
 def _with_count_type(rows: DataFrame, count_type: str) -> DataFrame:

@@ -4,13 +4,13 @@ Counting collapses the repeats before any shuffle, so that a flood of identical
 joins and windows as a single row and is written out again only at the end.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+
+from cartlake.operators.joins import spread
 
 COPIES_PER_CHUNK = 10_000
 
@@ -25,39 +25,27 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
 
 
-def count_nearby_copies(rows: DataFrame) -> DataFrame:
-    """The map-side half of :func:`count_copies`: repeats are merged within each Arrow batch only.
-
-    This is for streams, in which a real aggregation would be stateful and hold its rows back.
-    """
-    columns = rows.columns
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(columns, use_threads=False)
-            counted = groups.aggregate([([], "count_all")]).select([*columns, "count_all"])
-            yield from counted.rename_columns([*columns, "copies"]).to_batches()
-
-    return rows.mapInArrow(merge, StructType([*rows.schema, StructField("copies", LongType())]))
-
-
 def add_copies(counted: DataFrame) -> DataFrame:
     """Merge counted rows that are equal but for their ``copies``."""
     columns = [name for name in counted.columns if name != "copies"]
     return counted.groupBy(columns).agg(F.sum("copies").alias("copies"))
 
 
-def number_copies(counted: DataFrame, name: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+def number_copies(
+    counted: DataFrame, name: str, partitions: int | None = None, chunk: int = COPIES_PER_CHUNK
+) -> DataFrame:
     """Each row as often as its positive ``copies`` say, numbered from 1 in the column ``name``.
 
-    A row with many copies is written out in chunks by many tasks.
+    A row with many copies is written out in chunks, which are spread over the ``partitions``.
     """
     chunk_ends = F.explode(F.sequence("copies", F.lit(1), F.lit(-chunk)))
-    chunks = counted.withColumn("copies", chunk_ends).repartition(*counted.columns)
+    chunks = spread(counted.withColumn("copies", chunk_ends), counted.columns, partitions)
     chunk_start = F.greatest(F.col("copies") - (chunk - 1), F.lit(1))
     return chunks.withColumn(name, F.explode(F.sequence(chunk_start, "copies"))).drop("copies")
 
 
-def repeat_rows(counted: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+def repeat_rows(
+    counted: DataFrame, partitions: int | None = None, chunk: int = COPIES_PER_CHUNK
+) -> DataFrame:
     """Undo :func:`count_copies`."""
-    return number_copies(counted, "_copy", chunk).drop("_copy")
+    return number_copies(counted, "_copy", partitions, chunk).drop("_copy")

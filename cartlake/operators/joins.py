@@ -1,4 +1,4 @@
-"""Equi-joins for a left side in which one key may hold a large share of the rows."""
+"""Shuffles and equi-joins for tables in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -14,6 +14,16 @@ MAX_SLICES = 4_096
 ROWS_PER_SLICE = 50_000
 
 
+def spread(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Shuffle rows that are about to multiply, by default over all the session's partitions.
+
+    Unless it is given a number, adaptive execution merges partitions by the size they have now,
+    and would leave all the multiplying to one task.
+    """
+    partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table`` in a shape that lets adaptive execution split hot keys.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.copies import union_all
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import lookup, spread
 from cartlake.operators.ranking import top_per_group
 from cartlake.sources.scratch import materialize
 
@@ -102,9 +102,8 @@ def _meetings(offered: DataFrame, members_per_tile: int) -> DataFrame:
         "largest",
     )
     transposed = tiled.toDF("group", "column", "row", "other", "other_largest")
-    return tiled.join(transposed, ["group", "row", "column"]).where(
-        F.col("member") < F.col("other")
-    )
+    tile = ["group", "row", "column"]
+    return spread(tiled, tile).join(transposed, tile).where(F.col("member") < F.col("other"))
 
 
 def _pair_holders(memberships: DataFrame, min_shared: int) -> DataFrame:

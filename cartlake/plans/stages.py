@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.concurrency import run_together
-from cartlake.items.fact import item_fact
+from cartlake.items.fact import counted_item_fact, expand_fact
 from cartlake.sources.csv import read_csv
 from cartlake.sources.datasets import CATS, EVENTS, PROPS, Dataset
 from cartlake.sources.files import require_separate
@@ -79,8 +79,9 @@ def build_items(
     inputs = [cats_path, events_path, props_path]
     require_separate(spark, output, inputs)
     cats, events, props = read_tables(spark, inputs)
-    fact = item_fact(cats, events, props, count_type)
-    return write_lake(fact, output, files or files_for(props, ITEM_FILES))
+    files = files or files_for(props, ITEM_FILES)
+    fact = expand_fact(counted_item_fact(cats, events, props), count_type, partitions=files)
+    return write_lake(fact, output)
 
 
 def publish(spark: SparkSession, paths: Mapping[str, str], warehouse: Warehouse) -> None:

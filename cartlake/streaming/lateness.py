@@ -8,7 +8,7 @@ deliveries are read in order, no row that passes can fall behind the watermark.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.time import epoch_date
+from cartlake.functions.time import DAY, epoch_date
 from cartlake.sources.datasets import EVENTS
 
 MAX_DAYS_LATE = 7
@@ -28,3 +28,13 @@ def punctual_events(raw_events: DataFrame, max_days_late: int) -> DataFrame:
 def watermark_delay(max_days_late: int) -> str:
     """The time from the end of a delivery day back to the start of the oldest punctual day."""
     return f"{max_days_late + 1} days"
+
+
+def is_within_reach(known: DataFrame, time: str, seconds: int, max_days_late: int) -> Column:
+    """Whether a punctual event can still come that is at most ``seconds`` after a row's ``time``.
+
+    This is the watermark of a job that keeps its state in a table, ``known``. It follows the last
+    day on which any of those rows was ``delivered``.
+    """
+    oldest_punctual_day = F.unix_date(known.agg(F.max("delivered")).scalar()) - max_days_late
+    return (F.unix_seconds(time) + seconds) / DAY >= oldest_punctual_day

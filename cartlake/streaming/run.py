@@ -1,30 +1,14 @@
 """Starting streams."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartlake.sources import files
 from cartlake.sources.versioned import Version, VersionedTables
 
-# Used for a stream unless the session has a setting of its own.
-STREAM_DEFAULTS = {
-    # State goes to the executors' disks instead of their heaps, and is checkpointed as changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A join keeps both sides in one store for each partition instead of in four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-    # Counting the rows in state for the metrics costs a read before every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No job here waits for the watermark to emit rows, so evicting state can wait for new data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
 
 @dataclass(frozen=True)
 class Progress:
@@ -47,7 +31,7 @@ class Progress:
 def append_to_table(rows: DataFrame, table_path: str, progress: Progress) -> StreamingQuery:
     """Append a stream to a Parquet table. Spark's file log hides the files of unfinished batches."""
     writer = rows.writeStream.format("parquet").option("path", table_path)
-    return _start(rows.sparkSession, writer, progress)
+    return _start(writer, progress)
 
 
 def for_each_batch(
@@ -60,7 +44,7 @@ def for_each_batch(
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(
         lambda batch, number: apply(batch, f"batch-{number}")
     )
-    return _start(rows.sparkSession, writer, progress)
+    return _start(writer, progress)
 
 
 def commit_each_batch(
@@ -98,20 +82,6 @@ def wait_for(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, progress: Progress) -> StreamingQuery:
+def _start(writer: DataStreamWriter, progress: Progress) -> StreamingQuery:
     trigger = {"processingTime": progress.every} if progress.every else {"availableNow": True}
-    # A query copies the session's settings when it starts.
-    with _default_settings(spark, STREAM_DEFAULTS):
-        return writer.option("checkpointLocation", progress.path).trigger(**trigger).start()
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return writer.option("checkpointLocation", progress.path).trigger(**trigger).start()

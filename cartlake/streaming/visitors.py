@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.functions.events import CART, PURCHASE, is_event
 from cartlake.functions.nulls import filled
-from cartlake.functions.time import DAY, HOUR, seconds_between
-from cartlake.operators.copies import count_nearby_copies, repeat_rows
+from cartlake.functions.time import HOUR, seconds_between
+from cartlake.operators.copies import repeat_rows
+from cartlake.operators.joins import spread
 from cartlake.operators.timelines import with_lookahead
 from cartlake.sources.versioned import Version, VersionedTables
-from cartlake.streaming.lateness import MAX_DAYS_LATE, punctual_events, watermark_delay
-from cartlake.streaming.run import Progress, append_to_table, commit_each_batch
+from cartlake.streaming.lateness import MAX_DAYS_LATE, is_within_reach, punctual_events
+from cartlake.streaming.run import Progress, commit_each_batch
 from cartlake.visitors.funnel import VISITOR_ITEM
 from cartlake.visitors.sessions import SESSION_GAP_SECONDS, join_fragments, session_fragments
 
@@ -34,10 +35,9 @@ def sessions(
         last_delivered = F.max("delivered").alias("delivered")
         fragments = session_fragments(batch, gap_seconds, last_delivered)
         known = old.read("open", fragments.schema)
-        oldest_punctual_day = F.unix_date(known.agg(last_delivered).scalar()) - max_days_late
-        reach = (F.unix_seconds("ended_at") + gap_seconds) / DAY
-        new.append("closed", known.where(reach < oldest_punctual_day))
-        pieces = known.where(reach >= oldest_punctual_day).unionByName(fragments)
+        stays_open = is_within_reach(known, "ended_at", gap_seconds, max_days_late)
+        new.append("closed", known.where(~stays_open))
+        pieces = known.where(stays_open).unionByName(fragments)
         new.replace(open=join_fragments(pieces, gap_seconds, last_delivered).drop("session_no"))
 
     punctual = punctual_events(raw_events, max_days_late)
@@ -61,33 +61,51 @@ def cart_conversions(
 ) -> StreamingQuery:
     """Append each pair of a cart addition and a purchase that follows it soon, once both are in.
 
-    Either may arrive first. The block of time is part of the join key, and repeats wait as one
-    counted row, so a visitor who hammers one item does not pile up under a single state key.
+    Either may arrive first, so both wait in a table for as long as a punctual event could still
+    match them. Joining that table in bulk is several times faster than a stream-stream join, which
+    looks up and stores each row on its own, and it can count repeats before they are paired.
     """
-    events = punctual_events(raw_events, max_days_late).where(filled(*VISITOR_ITEM))
-
-    def side(event: str, time: str, reach: int, *extra: str) -> DataFrame:
-        rows = events.where(is_event(event)).select(*VISITOR_ITEM, "timestamp", *extra)
-        return (
-            with_lookahead(count_nearby_copies(rows), reach)
-            .drop("borrowed")
-            .withColumnsRenamed({"timestamp": time, "copies": f"{event}_copies"})
-            .withWatermark(time, watermark_delay(max_days_late))
+
+    def match(batch: DataFrame, old: Version, new: Version) -> None:
+        arrived = batch.groupBy(batch.drop("delivered").columns).agg(
+            F.count("*").alias("copies"),
+            F.max("delivered").alias("delivered"),
+            F.lit(True).alias("is_new"),
         )
+        known = old.read("waiting", arrived.schema).withColumn("is_new", F.lit(False))
+        kept = known.where(is_within_reach(known, "timestamp", within_seconds, max_days_late))
+        (waiting,) = new.replace(waiting=kept.unionByName(arrived))
+        new.append("matches", _new_matches(waiting, within_seconds))
+
+    steps = punctual_events(raw_events, max_days_late).where(
+        is_event(CART, PURCHASE) & filled(*VISITOR_ITEM)
+    )
+    return commit_each_batch(steps, match, output, progress)
+
 
-    carts = side(CART, "carted_at", 0)
-    purchases = side(PURCHASE, "purchased_at", within_seconds, "transactionid")
-    deadline = F.col("carted_at") + F.expr(f"INTERVAL {within_seconds} SECONDS")
-    matches = (
-        carts.join(purchases, [*VISITOR_ITEM, "block"])
-        .where(F.col("purchased_at").between(F.col("carted_at"), deadline))
+def read_cart_conversions(spark: SparkSession, output: str) -> DataFrame:
+    """The pairs that :func:`cart_conversions` has found."""
+    return VersionedTables(spark, output).current().read_appended("matches")
+
+
+def _new_matches(waiting: DataFrame, within_seconds: int) -> DataFrame:
+    """The pairs of which at least one side is new, once for each combination of their copies.
+
+    The block of time is part of the key, so a visitor who hammers one item is spread over tasks.
+    """
+    keys = [*VISITOR_ITEM, "block"]
+    carts = spread(with_lookahead(waiting.where(is_event(CART)), 0), keys).alias("cart")
+    purchases = with_lookahead(waiting.where(is_event(PURCHASE)), within_seconds).alias("purchase")
+    delay = seconds_between("cart.timestamp", "purchase.timestamp")
+    return repeat_rows(
+        carts.join(purchases, keys)
+        .where(delay.between(0, within_seconds) & F.expr("cart.is_new OR purchase.is_new"))
         .select(
             *VISITOR_ITEM,
-            "carted_at",
-            "purchased_at",
-            "transactionid",
-            seconds_between("carted_at", "purchased_at").cast("int").alias("delay_seconds"),
-            (F.col(f"{CART}_copies") * F.col(f"{PURCHASE}_copies")).alias("copies"),
+            F.col("cart.timestamp").alias("carted_at"),
+            F.col("purchase.timestamp").alias("purchased_at"),
+            "purchase.transactionid",
+            delay.cast("int").alias("delay_seconds"),
+            (F.col("cart.copies") * F.col("purchase.copies")).alias("copies"),
         )
     )
-    return append_to_table(repeat_rows(matches), output, progress)

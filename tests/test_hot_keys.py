@@ -85,9 +85,10 @@ def test_a_crawlers_day_is_cut_up_or_summarised_before_it_is_put_in_order(events
     assert session_fragments(events.where("visitorid = 0"), 1800).count() == 48
 
 
-def test_a_flood_of_tied_rows_is_multiplied_out_in_many_tasks(spark):
-    props = props_of(spark, [(millis(), 1, name, "1") for name in ("categoryid", "available")] * 999)
-    fact = item_fact(cats_of(spark, []), events_of(spark, []), props)
+def test_a_flood_of_tied_rows_is_multiplied_out_in_many_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    tied = [(millis(), 1, "categoryid", "1"), (millis(), 1, "available", "1")] * 999
+    fact = item_fact(cats_of(spark, []), events_of(spark, []), props_of(spark, tied))
     assert fact.count() == 999 * 999
     assert largest_share(fact) < FAIR_SHARE
 

@@ -51,10 +51,9 @@ def test_salted_lookup_is_a_left_join_whatever_sizes_it_is_told(spark, sizes):
     assert_rows(joined, rows_of(rows.join(other, "key", "left")))
 
 
-@pytest.mark.parametrize("count", [copies.count_copies, copies.count_nearby_copies])
-def test_counting_and_repeating_rows_is_a_round_trip(spark, count):
+def test_counting_and_repeating_rows_is_a_round_trip(spark):
     given = [(1, "a")] * 25 + [(1, None)] * 10 + [(None, None)] * 11 + [(2, "")]
-    counted = count(table(spark, "a int, b string", given).coalesce(1))
+    counted = copies.count_copies(table(spark, "a int, b string", given))
     assert counted.count() == 4
     assert_rows(copies.repeat_rows(counted, chunk=10), given)
 
