@@ -1,6 +1,7 @@
 """The command line: one subcommand for each job, for a person or a scheduler to call."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 import cartlake
@@ -15,4 +16,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     for group in (loading, streams, analysis):
         group.add_commands(commands)
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(cartlake.__name__).setLevel(logging.INFO)
     args.run(build_session(f"cartlake {args.command}"), args)

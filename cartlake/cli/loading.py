@@ -1,11 +1,12 @@
 """Commands that fill the lake and the warehouse from CSV deliveries."""
 
 from argparse import Namespace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.cli import options
-from cartlake.plans import merges, partitioned, refresh, stages
+from cartlake.plans import landing, merges, partitioned, refresh, stages
 from cartlake.quality.lines import audit_files, quarantine_lines
 from cartlake.quality.publication import compare_published
 from cartlake.sources import files
@@ -56,6 +57,13 @@ def add_commands(commands) -> None:
     command.add_argument("--batch-id", required=True, help="name under which the batch counts once")
     options.add_count_type(command)
 
+    command = options.add_command(
+        commands, "land", _land, source_root=f"{_SOURCE_ROOT} of one day", folder="export folder"
+    )
+    command.add_argument(
+        "--delivered", required=True, type=date.fromisoformat, help="day on which the files came"
+    )
+
     options.add_command(
         commands, "check-files", _check, source_root=_SOURCE_ROOT, output="folder for the results"
     )
@@ -124,6 +132,11 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
             merges.merge_item_fact(*map(typed, DATASETS.values()), *target, args.count_type)
 
 
+def _land(spark: SparkSession, args: Namespace) -> None:
+    """Add one day's CSV files to the export folder that the named queries and streams read."""
+    landing.land_delivery(spark, args.source_root, args.folder, args.delivered)
+
+
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Audit CSV files, and split their lines into typed tables and a quarantine.
 

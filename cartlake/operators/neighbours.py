@@ -7,7 +7,7 @@ needs only each member's nearest others, or only what is connected, can do witho
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import lookup, spread
 from cartlake.operators.overlap import overlapping_pairs
 from cartlake.operators.ranking import top_per_group
 from cartlake.sources.scratch import materialize
@@ -69,13 +69,16 @@ def _pairs_in_huge_groups(
     most similar. One more than ``nearest`` is kept, because one of them may be the member itself.
     """
     combinations = [mask for mask in range(1 << huge_count) if mask.bit_count() >= min_shared]
-    held = members.withColumn("combination", F.explode(F.lit(combinations))).where(
-        F.col("huge").bitwiseAND(F.col("combination")) == F.col("combination")
+    held = (
+        spread(members, ["member"])
+        .withColumn("combination", F.explode(F.lit(combinations)))
+        .where(F.col("huge").bitwiseAND(F.col("combination")) == F.col("combination"))
     )
     rarest = top_per_group(held, ["combination"], ["groups", "member"], nearest + 1, "position")
-    partners = rarest.select("combination", F.col("member").alias("other"))
+    # There are fewer than 2 ** MAX_HUGE_GROUPS combinations, whatever the size of the input.
+    partners = F.broadcast(rarest.select("combination", F.col("member").alias("other")))
     return (
-        lookup(held, partners, ["combination"], "inner")
+        held.join(partners, "combination")
         .where(F.col("member") != F.col("other"))
         .select(
             F.least("member", "other").alias("member"),

@@ -3,6 +3,7 @@
 Each reads stored data and replaces its whole output, so it can be run alone and run again.
 """
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -17,6 +18,8 @@ from cartlake.sources.lake import files_for, write_lake
 from cartlake.sources.versioned import read_tables
 from cartlake.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 ITEM_FILES = 24
 
 
@@ -63,6 +66,7 @@ def read_source(
 
 def store_dataset(raw: DataFrame, dataset: Dataset, output: str) -> DataFrame:
     """Replace a lake table with delivered rows that are split into fields, without a shuffle."""
+    logger.info("storing %s in %s", dataset.name, output)
     return write_lake(dataset.to_lake(raw.select(*dataset.fields)), output)
 
 
@@ -78,6 +82,7 @@ def build_items(
     """Replace the lake's item fact with one built from its three other tables."""
     inputs = [cats_path, events_path, props_path]
     require_separate(spark, output, inputs)
+    logger.info("building the item fact in %s", output)
     cats, events, props = read_tables(spark, inputs)
     files = files or files_for(props, ITEM_FILES)
     fact = expand_fact(counted_item_fact(cats, events, props), count_type, partitions=files)
@@ -94,5 +99,6 @@ def publish(spark: SparkSession, paths: Mapping[str, str], warehouse: Warehouse)
         for name in paths:
             require_separate(spark, warehouse.table_path(name), paths.values())
     tables = dict(zip(paths, read_tables(spark, paths.values())))
+    logger.info("publishing %s to %s", ", ".join(tables), warehouse.dataset)
     warehouse.create_dataset(spark)
     run_together(spark, [partial(warehouse.write, rows, name) for name, rows in tables.items()])

@@ -51,15 +51,13 @@ class Exports:
     def raw(self, dataset: Dataset) -> DataFrame:
         """A dataset's fields as delivered. The tree is sent whole and has no delivery dates."""
         schema = dataset.schema if dataset is CATS else dataset.delivery_schema
-        return self._read(f"raw_{dataset.name}", schema)
+        return read_lake(self.spark, self.raw_path(dataset), schema)
+
+    def raw_path(self, dataset: Dataset) -> str:
+        """Where :meth:`raw` finds a dataset."""
+        return files.join(self.folder, f"raw_{dataset.name}.parquet")
 
     def lines(self, dataset: str) -> DataFrame:
         """The CSV lines of ``cats``, ``events`` or ``props``."""
-        return self._read(_LINE_TABLES[dataset], _LINES_SCHEMA)
-
-    def path(self, table: str) -> str:
-        """Where a table is stored."""
-        return files.join(self.folder, f"{table}.parquet")
-
-    def _read(self, table: str, schema: str) -> DataFrame:
-        return read_lake(self.spark, self.path(table), schema)
+        path = files.join(self.folder, f"{_LINE_TABLES[dataset]}.parquet")
+        return read_lake(self.spark, path, _LINES_SCHEMA)

@@ -10,6 +10,7 @@ and the next one overwrites whatever it left. One writer at a time is assumed.
     <root>/<table>/version=<n>/             an appended table: what each version added
 """
 
+import logging
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from cartlake.concurrency import run_together
 from cartlake.sources import files
 from cartlake.sources.lake import Schema, partitioned_writer, read_lake, write_lake
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -95,6 +98,7 @@ class VersionedTables:
         new = Version(self.spark, self.root, old.number + 1)
         yield old, new
         files.touch(self.spark, self._marker(f"{new.number:010d}", batch_id))
+        logger.info("committed %s as version %d of %s", batch_id, new.number, self.root)
 
     def _marker(self, version: str, batch_id: str) -> str:
         return files.join(self.root, "_commits", f"{version}={batch_id}")

@@ -39,7 +39,7 @@ GROUP BY property
 
 def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered events with the schema that their files declare."""
-    return read_lake(spark, Exports(spark, folder).path("raw_events"))
+    return read_lake(spark, Exports(spark, folder).raw_path(EVENTS))
 
 
 def epoch_ms_to_seconds(spark: SparkSession, folder: str) -> DataFrame:

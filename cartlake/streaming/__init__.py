@@ -3,5 +3,5 @@
 Each takes a stream of rows as delivered, an output path and a
 :class:`~cartlake.streaming.run.Progress`, and returns the started query. Started again with the
 same paths, it carries on where it stopped without losing or doubling a row. An output and its
-progress folder belong together: reset both or neither.
+progress folder belong together, and a job refuses to start if only one of them was reset.
 """

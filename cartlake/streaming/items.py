@@ -35,7 +35,7 @@ def item_fact(
     def merge(batch: DataFrame, batch_id: str) -> None:
         merge_item_fact(cats, batch, batch, output, batch_id, count_type)
 
-    return for_each_batch(changes, merge, progress)
+    return for_each_batch(changes, merge, output, progress)
 
 
 def availability_changes(raw_props: DataFrame, output: str, progress: Progress) -> StreamingQuery:

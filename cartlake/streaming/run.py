@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartlake.sources import files
@@ -29,20 +29,33 @@ class Progress:
 
 
 def append_to_table(rows: DataFrame, table_path: str, progress: Progress) -> StreamingQuery:
-    """Append a stream to a Parquet table. Spark's file log hides the files of unfinished batches."""
-    writer = rows.writeStream.format("parquet").option("path", table_path)
-    return _start(writer, progress)
+    """Append a stream to a Parquet table of its own.
+
+    Readers go by Spark's log of the files, which hides those of unfinished batches. It would hide
+    the files of any other writer too, so a table that has such files is refused.
+    """
+    spark, log = rows.sparkSession, files.join(table_path, "_spark_metadata")
+    if not files.exists(spark, log) and files.exists(spark, files.join(table_path, "*")):
+        raise ValueError(f"{table_path} holds files that no stream has written")
+    _require_in_step(spark, progress, table_path, files.exists(spark, files.join(log, "[0-9]*")))
+    return _start(rows.writeStream.format("parquet").option("path", table_path), progress)
 
 
 def for_each_batch(
     rows: DataFrame,
     apply: Callable[[DataFrame, str], None],
+    output: str,
     progress: Progress,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each batch and its id to ``apply``, which may see the last one again after a stop."""
+    """Hand each batch and its id to ``apply``, which commits it to the tables at ``output``.
+
+    It may see the last batch again after a stop.
+    """
+    spark = rows.sparkSession
+    _require_in_step(spark, progress, output, VersionedTables(spark, output).applied(_batch_id(0)))
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(
-        lambda batch, number: apply(batch, f"batch-{number}")
+        lambda batch, number: apply(batch, _batch_id(number))
     )
     return _start(writer, progress)
 
@@ -68,7 +81,7 @@ def commit_each_batch(
         with tables.commit(batch_id) as (old, new):
             update(batch, old, new)
 
-    return for_each_batch(rows, apply, progress, output_mode)
+    return for_each_batch(rows, apply, output, progress, output_mode)
 
 
 def wait_for(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
@@ -82,6 +95,18 @@ def wait_for(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def _batch_id(number: int) -> str:
+    return f"batch-{number}"
+
+
+def _require_in_step(spark: SparkSession, progress: Progress, output: str, written: bool) -> None:
+    """Refuse to go on if only the progress or only the output was reset, as rows would be lost."""
+    started = files.exists(spark, files.join(progress.path, "offsets", "[0-9]*"))
+    finished = files.exists(spark, files.join(progress.path, "commits", "[0-9]*"))
+    if (written and not started) or (finished and not written):
+        raise ValueError(f"the progress at {progress.path} does not belong to the output {output}")
+
+
 def _start(writer: DataStreamWriter, progress: Progress) -> StreamingQuery:
     trigger = {"processingTime": progress.every} if progress.every else {"availableNow": True}
     return writer.option("checkpointLocation", progress.path).trigger(**trigger).start()

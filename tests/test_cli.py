@@ -8,9 +8,10 @@ from cartlake.catalog import named_queries
 from cartlake.cli import main
 from cartlake.plans import merges
 from cartlake.sources.datasets import EVENTS, PROPS
+from cartlake.sources.exports import Exports
 from cartlake.sources.lake import read_lake, write_lake
 from tests.golden import GOLDEN_CATS, GOLDEN_EVENTS, GOLDEN_ITEMS, GOLDEN_PROPS, write_golden_source
-from tests.support import assert_rows, cats_of, data_files, day, props_of, table
+from tests.support import assert_rows, cats_of, data_files, day, millis, props_of, table, write_csv
 
 
 @pytest.fixture
@@ -43,10 +44,12 @@ def test_refresh_and_sql(spark, run, dataset, capsys):
     assert "3333" in capsys.readouterr().out
 
 
-def test_verify_names_the_tables_that_differ(run, dataset):
+def test_verify_names_the_tables_that_differ(spark, run, dataset):
     warehouse = f"--dataset {dataset} --location @/warehouse"
     verify = f"verify @/lake/cats @/lake/events @/lake/props @/lake/items {warehouse}"
     run(f"refresh @/source @/lake {warehouse}")
+    # A new application's catalog has forgotten the tables, while their files are still there.
+    spark.sql(f"DROP DATABASE {dataset} CASCADE")
     run(verify)
     run("ingest-events @/source/events/a.csv @/lake/events")
     with pytest.raises(SystemExit, match="lake in events$"):
@@ -106,6 +109,21 @@ def test_streams(spark, settings, run, tmp_path, command):
     assert data_files(tmp_path / "output")
 
 
+def test_landed_days_feed_queries_and_streams_once(spark, run, tmp_path):
+    write_csv(tmp_path / "next/events/a.csv", EVENTS, [(millis(), 1, "view", 2, None)])
+    tables = " ".join(f"@/exports/raw_{name}.parquet" for name in ("cats", "events", "props"))
+    for source, days in [("source", 2), ("next", 3), ("next", 3)]:
+        run(f"land @/{source} @/exports --delivered {day(days)}")
+        run(f"stream-item-fact {tables} @/fact @/progress")
+    run("query item_fact @/exports --save @/built")
+    run("sql --table fact=@/fact/items --save @/streamed", "TABLE fact")
+    expected = [(2, 1, None, 1, 0, 0, 0), *(row for row in GOLDEN_ITEMS if row[0] != 2)]
+    assert_rows(read_lake(spark, f"{tmp_path}/built"), expected)
+    assert_rows(read_lake(spark, f"{tmp_path}/streamed"), expected)
+    landed = Exports(spark, f"{tmp_path}/exports").raw_events.groupBy("delivered").count()
+    assert_rows(landed, [(day(2), len(GOLDEN_EVENTS)), (day(3), 1)])
+
+
 def test_query_takes_dates_and_keeps_its_tables(spark, run, odd_exports, tmp_path):
     dates = "snapshot_dates=2024-01-02,2024-01-09"
     run(f"query item_fact_snapshots {odd_exports} --set {dates} --output @/kept --save @/result")
