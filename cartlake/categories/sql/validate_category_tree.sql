@@ -7,7 +7,8 @@ UNION
 SELECT categoryid, 'several_parents' FROM (SELECT DISTINCT * FROM listed)
 GROUP BY categoryid HAVING count(*) > 1
 UNION
-SELECT categoryid, 'unknown_parent' FROM listed WHERE parentid NOT IN (SELECT categoryid FROM listed)
+SELECT categoryid, 'unknown_parent' FROM listed
+WHERE parentid NOT IN (SELECT categoryid FROM listed)
 UNION
 SELECT a.categoryid, 'cycle'
 FROM ancestors a JOIN listed l ON l.categoryid = a.ancestorid AND l.parentid = a.categoryid

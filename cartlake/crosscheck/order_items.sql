@@ -6,7 +6,8 @@ order_items AS (
 ),
 item_pairs AS (
   SELECT a.itemid, b.itemid AS other_item, count(*) AS shared_orders
-  FROM order_items a JOIN order_items b ON a.transactionid = b.transactionid AND a.itemid <> b.itemid
+  FROM order_items a
+  JOIN order_items b ON a.transactionid = b.transactionid AND a.itemid <> b.itemid
   GROUP BY a.itemid, b.itemid
   HAVING count(*) >= 2
 )

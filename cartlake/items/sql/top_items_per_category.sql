@@ -1,7 +1,7 @@
 WITH $lake
 SELECT
   categoryid,
-  CAST(row_number() OVER (PARTITION BY categoryid ORDER BY purchased DESC, views DESC, itemid) AS INT)
+  row_number() OVER (PARTITION BY categoryid ORDER BY purchased DESC, views DESC, itemid)::INT
     AS item_rank,
   itemid, purchased, views
 FROM item_categories JOIN item_counts USING (itemid)

@@ -1,6 +1,7 @@
 WITH $lake,
 weeks AS (
-  SELECT itemid, CAST(date_trunc('week', date) AS DATE) AS week_start, count(DISTINCT visitorid) AS n
+  SELECT itemid, CAST(date_trunc('week', date) AS DATE) AS week_start,
+    count(DISTINCT visitorid) AS n
   FROM lake_events
   WHERE event = 'view' AND itemid IS NOT NULL AND visitorid IS NOT NULL AND date IS NOT NULL
   GROUP BY ALL

@@ -1,5 +1,5 @@
 """Models learned from the lake, with MLlib or with joins and aggregations.
 
-Those that predict take a cutoff date and see nothing from that day on, so they can be judged against
-what happened afterwards.
+Those that predict take a cutoff date and see nothing from that day on, so they can be judged
+against what happened afterwards.
 """

@@ -68,7 +68,7 @@ def cart_examples(events: DataFrame, props: DataFrame, horizon_days: int) -> Dat
 
 
 def _visitor_features(events: DataFrame) -> DataFrame:
-    """For each second in which a visitor carted something, their events earlier that day and before."""
+    """For each second in which a visitor carted, their events earlier that day and before."""
     seconds = (
         events.where(is_counted_event() & filled("visitorid", "timestamp"))
         .groupBy("visitorid", "timestamp")

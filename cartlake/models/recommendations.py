@@ -30,9 +30,8 @@ def recommend(history: DataFrame, count: int = 10, neighbours: int = 10) -> Data
     """
     interactions = history.where(is_counted_event() & filled(*VISITOR_ITEM, "timestamp"))
     weight = F.coalesce(*(F.when(is_event(name), w) for name, w in EVENT_WEIGHTS.items()))
-    interests = materialize(
-        interactions.groupBy(VISITOR_ITEM).agg(F.log1p(F.sum(weight)).alias("interest")), "interests"
-    )
+    interest = F.log1p(F.sum(weight)).alias("interest")
+    interests = materialize(interactions.groupBy(VISITOR_ITEM).agg(interest), "interests")
     model = materialize(item_neighbours(interactions, neighbours), "item-neighbours")
     affinity = millionths(F.col("interest") * F.col("closeness"))
     related = lookup(interests, model, ["itemid"], "inner").select(

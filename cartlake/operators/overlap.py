@@ -20,7 +20,7 @@ MAX_TILES_PER_SIDE = 64
 def overlapping_pairs(
     memberships: DataFrame, min_shared: int, members_per_tile: int = MEMBERS_PER_TILE
 ) -> DataFrame:
-    """The pairs ``member`` < ``other`` in at least ``min_shared`` groups, with the number ``shared``.
+    """The pairs ``member`` < ``other`` whose ``shared`` groups number ``min_shared`` or more.
 
     Listing every pair of every group would be quadratic in the largest group. This is an exact
     prefix filter instead (Chaudhuri, Ganti and Kaushik, 2006): each member withholds its
@@ -107,7 +107,7 @@ def _meetings(offered: DataFrame, members_per_tile: int) -> DataFrame:
 
 
 def _pair_holders(memberships: DataFrame, min_shared: int) -> DataFrame:
-    """Each qualifying pair as a ``stem`` of one and a ``member``, once for each group holding it."""
+    """Each qualifying pair as a ``stem`` of one and a ``member``, once for each of its groups."""
     pairs = with_group_counts(overlapping_pairs(memberships, min_shared), memberships)
     rarer_first = F.when(
         F.col("member_groups") <= F.col("other_groups"), F.array("member", "other")

@@ -11,7 +11,7 @@ from cartlake.operators.copies import union_all
 
 
 def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``row_count`` and ``null_count`` of every column of the named tables, in one cheap scan."""
+    """The ``row_count`` and ``null_count`` of every column of the named tables, in one scan."""
 
     def summary(name: str) -> Column:
         return F.struct(
@@ -34,9 +34,9 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     profiles = []
     for table, rows in tables.items():
+        grouped_by = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in rows.columns))
         frequencies = rows.groupingSets([[name] for name in rows.columns], *rows.columns).agg(
-            F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in rows.columns)).alias("_of"),
-            F.count("*").alias("_rows"),
+            grouped_by.alias("_of"), F.count("*").alias("_rows")
         )
         summaries = [_profile(field) for field in rows.schema]
         profiles.append(_one_row_per_column(table, frequencies, summaries))

@@ -1,5 +1,5 @@
 WITH calendar AS (
-  SELECT CAST(unnest(generate_series(min(delivered), max(delivered), INTERVAL 1 DAY)) AS DATE) AS day
+  SELECT unnest(generate_series(min(delivered), max(delivered), INTERVAL 1 DAY))::DATE AS day
   FROM raw_events
 ),
 slots AS (

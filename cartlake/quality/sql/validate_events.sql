@@ -6,7 +6,8 @@ WITH judged AS (
       CASE WHEN NOT timed THEN 'no_time' END,
       CASE WHEN timed AND "timestamp" // 1000 >= epoch(delivered + 1) THEN 'future' END,
       CASE WHEN visitorid IS NULL THEN 'no_visitor' END,
-      CASE WHEN (event IN ('view', 'addtocart', 'transaction')) IS NOT TRUE THEN 'unknown_event' END,
+      CASE WHEN (event IN ('view', 'addtocart', 'transaction')) IS NOT TRUE
+        THEN 'unknown_event' END,
       CASE WHEN itemid IS NULL THEN 'no_item' END,
       CASE WHEN itemid IS NOT NULL AND listed IS NULL THEN 'unknown_item' END,
       CASE WHEN (event IS NOT DISTINCT FROM 'transaction') = (transactionid IS NULL)

@@ -61,10 +61,11 @@ def audience_overlap(events: DataFrame, props: DataFrame, categories: int = 20)
     Events are sketched by item before they meet the catalog, so no event row is joined. The pairs
     are then formed among the few sketches of the chosen categories alone.
     """
+    audience = F.theta_sketch_agg("visitorid", SKETCH_BITS)
     items = (
         events.where(filled("visitorid", "itemid"))
         .groupBy("itemid")
-        .agg(F.count("*").alias("rows"), F.theta_sketch_agg("visitorid", SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("rows"), audience.alias("sketch"))
     )
     busiest = (
         items.join(current_categories(props).where(filled(CATEGORY)), "itemid")

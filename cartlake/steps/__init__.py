@@ -1 +1 @@
-"""The single steps between the exports and the published item fact, for tracing a surprising row."""
+"""The single steps from the exports to the published item fact, for tracing a surprising row."""

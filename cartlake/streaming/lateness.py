@@ -15,7 +15,7 @@ MAX_DAYS_LATE = 7
 
 
 def is_punctual(max_days_late: int) -> Column:
-    """Whether a delivered row is dated on the day of its delivery or at most so many days before."""
+    """Whether a row is dated on the day of its delivery or at most so many days before."""
     lag = F.datediff("delivered", epoch_date("timestamp"))
     return lag.between(0, max_days_late).eqNullSafe(True)
 

@@ -35,7 +35,7 @@ def visitor_fact(events: DataFrame) -> DataFrame:
 
 
 def cohort_retention(events: DataFrame) -> DataFrame:
-    """For the visitors first seen in each week: how many were active, and bought, in later weeks."""
+    """For each week's new visitors: how many were active, and bought, in later weeks."""
     weeks = (
         events.where(filled("visitorid", "timestamp"))
         .groupBy("visitorid", week_start(utc_date("timestamp")).alias("week"))

@@ -57,7 +57,7 @@ def item_funnel(events: DataFrame) -> DataFrame:
 
 
 def cart_outcomes(events: DataFrame) -> DataFrame:
-    """Each distinct cart addition with ``next_purchase_at``, when its visitor next bought the item."""
+    """Each distinct cart addition with ``next_purchase_at``, when its visitor next bought it."""
     steps = events.where(is_event(CART, PURCHASE) & filled(*VISITOR_ITEM, "timestamp"))
     moments = steps.select(*VISITOR_ITEM, "timestamp", "event").distinct()
     return (

@@ -5,7 +5,8 @@ views AS (
   WHERE event = 'view' AND visitorid IS NOT NULL AND ts IS NOT NULL AND itemid IS NOT NULL
 ),
 steps AS (
-  SELECT lag(itemid) OVER w AS from_item, itemid AS to_item, epoch(ts) - lag(epoch(ts)) OVER w AS gap
+  SELECT lag(itemid) OVER w AS from_item, itemid AS to_item,
+    epoch(ts) - lag(epoch(ts)) OVER w AS gap
   FROM views
   WINDOW w AS (PARTITION BY visitorid ORDER BY ts, itemid)
 )

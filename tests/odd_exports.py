@@ -34,7 +34,8 @@ TREE = [(1, None), (2, 1), (2, 1), (3, 2), (3, 1), (4, 404), (5, 5), (6, 7), (7,
 TREE += [(9, None), (None, 1), (None, None), (12, 3), *((n + 1, n) for n in range(12, 25))]
 
 DAMAGED_LINES = ["", "   ", ",", ",,,", ",,,,", "export interrupted", "1", "1,2,3,4,5,6", '"1","2"']
-DAMAGED_NUMBERS = ["NULL", "12.0", " 12", "12 ", '"12"', "+12", "1.7E+12", "9" * 20, "١٢", '""', "-"]
+DAMAGED_NUMBERS = ["NULL", "12.0", " 12", "12 ", '"12"', "+12", "1.7E+12", "9" * 20]
+DAMAGED_NUMBERS += ["١٢", '""', "-"]
 
 
 def write_odd_exports(folder: Path, seed: int) -> str:

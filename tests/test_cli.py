@@ -7,7 +7,7 @@ import pytest
 from cartlake.catalog import named_queries
 from cartlake.cli import main
 from cartlake.plans import merges
-from cartlake.sources.datasets import EVENTS, PROPS
+from cartlake.sources.datasets import DATASETS, EVENTS, PROPS
 from cartlake.sources.exports import Exports
 from cartlake.sources.lake import read_lake, write_lake
 from tests.golden import GOLDEN_CATS, GOLDEN_EVENTS, GOLDEN_ITEMS, GOLDEN_PROPS, write_golden_source
@@ -80,7 +80,7 @@ def test_check_files_puts_every_line_in_exactly_one_table(spark, run, tmp_path):
             ("props", "a.csv", 11, "bad_time", ",8,categoryid,10"),
         ],
     )
-    sound = [read_lake(spark, f"{tmp_path}/checked/{n}").count() for n in ("cats", "events", "props")]
+    sound = [read_lake(spark, f"{tmp_path}/checked/{name}").count() for name in DATASETS]
     assert sound == [len(GOLDEN_CATS), len(GOLDEN_EVENTS) - 1, len(GOLDEN_PROPS) - 1]
     assert read_lake(spark, f"{tmp_path}/checked/audit").where("header_ok").count() == 6
 
@@ -111,7 +111,7 @@ def test_streams(spark, settings, run, tmp_path, command):
 
 def test_landed_days_feed_queries_and_streams_once(spark, run, tmp_path):
     write_csv(tmp_path / "next/events/a.csv", EVENTS, [(millis(), 1, "view", 2, None)])
-    tables = " ".join(f"@/exports/raw_{name}.parquet" for name in ("cats", "events", "props"))
+    tables = " ".join(f"@/exports/raw_{name}.parquet" for name in DATASETS)
     for source, days in [("source", 2), ("next", 3), ("next", 3)]:
         run(f"land @/{source} @/exports --delivered {day(days)}")
         run(f"stream-item-fact {tables} @/fact @/progress")

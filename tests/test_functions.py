@@ -25,14 +25,16 @@ def check(request, spark, settings):
 
 
 def test_lenient_int_takes_the_whole_part_of_plain_decimals(check):
-    cases = dict.fromkeys(["12", " 12 ", "\t12\n", "12.7", "+12", "0012", "12.", "0" * 30 + "12"], 12)
+    twelves = ["12", " 12 ", "\t12\n", "12.7", "+12", "0012", "12.", "0" * 30 + "12"]
+    cases = dict.fromkeys(twelves, 12)
     cases |= dict.fromkeys([".5", "-.5", ".", "-0"], 0)
     cases |= {"-12.7": -12, str(LARGEST): LARGEST, str(-LARGEST - 1): -LARGEST - 1}
     check(lenient_int, "string", cases)
 
 
 def test_lenient_int_turns_junk_and_overflow_into_null(check):
-    junk = ["1e3", "0x1F", "1_000", "1 2", "1.2.3", "true", "+", "", " ", "12,50", "١٢", "+-1", None]
+    junk = ["1e3", "0x1F", "1_000", "1 2", "1.2.3", "true", "+", "", " ", "12,50", "+-1"]
+    junk += ["١٢", None]
     check(lenient_int, "string", dict.fromkeys([*junk, "12\u00a0", "12\u2028", str(LARGEST + 1)]))
     narrow = {"2147483647": 2**31 - 1, "-2147483648": -(2**31), "2147483648": None}
     check(lambda text: lenient_int(text, "int"), "string", narrow)

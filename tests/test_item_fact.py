@@ -15,7 +15,8 @@ from tests.support import assert_rows, cats_of, day, events_of, millis, props_of
 
 @pytest.fixture
 def golden(spark):
-    return cats_of(spark, GOLDEN_CATS), events_of(spark, GOLDEN_EVENTS), props_of(spark, GOLDEN_PROPS)
+    events, props = events_of(spark, GOLDEN_EVENTS), props_of(spark, GOLDEN_PROPS)
+    return cats_of(spark, GOLDEN_CATS), events, props
 
 
 def test_golden_case(golden):
@@ -79,11 +80,14 @@ def brute_force_fact(cats, events, history):
         totals = [counts[event, item] for event in ("view", "addtocart", "transaction")]
         for category, available in product(latest(item, "categoryid"), latest(item, "available")):
             parents = [parent for child, parent in cats if category and child == category]
-            yield from ((item, category, parent, *totals, available) for parent in parents or [None])
+            for parent in parents or [None]:
+                yield item, category, parent, *totals, available
 
 
 @hypothesis.settings(max_examples=15, deadline=None, derandomize=True, database=None)
-@hypothesis.given(st.lists(st.tuples(ids, ids)), st.lists(actions), st.lists(histories, min_size=25))
+@hypothesis.given(
+    st.lists(st.tuples(ids, ids)), st.lists(actions), st.lists(histories, min_size=25)
+)
 def test_matches_brute_force_on_any_rows(spark, cats, events, history):
     props = [(None if d is None else millis(days=d), *rest) for d, *rest in history]
     items = fact.item_fact(

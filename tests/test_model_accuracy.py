@@ -121,7 +121,8 @@ def test_recommendations_hit_and_are_more_varied_than_best_sellers(spark, folder
     lists = recommended.groupby("visitorid").itemid.agg(set).to_dict()
     assert lists.keys() == history.keys()
     assert all(len(items - history[visitor]) == 10 for visitor, items in lists.items())
-    assert (recommended.groupby("visitorid").cumcount() + 1).equals(recommended.item_rank.astype(int))
+    positions = recommended.groupby("visitorid").cumcount() + 1
+    assert positions.equals(recommended.item_rank.astype(int))
     assert (recommended.groupby("visitorid").score.diff().dropna() <= 0).all()
 
     audiences = met[met.in_history].itemid.value_counts().sort_index()
@@ -164,7 +165,7 @@ def test_an_items_nearest_embedding_tends_to_share_its_category(spark, folder):
     assert (categories[similarity.argmax(axis=1)] == categories).mean() >= 10 * by_chance
 
 
-TOO_FEW_VIEWS = pytest.mark.xfail(reason="the small exports reach only about 0.64")
+TOO_FEW_VIEWS = pytest.mark.xfail(reason="the small exports reach only about 0.63")
 
 
 @pytest.mark.parametrize(

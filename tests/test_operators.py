@@ -68,10 +68,15 @@ def test_as_of_join_takes_the_latest_row_so_far_even_if_it_is_null(spark):
 
 def test_runs_treat_nulls_as_equal_and_restart_when_a_value_returns(spark):
     values = [None, None, "a", "a", None, "a"]
-    days = table(spark, "key int, date date, v string", [(1, day(n), v) for n, v in enumerate(values)])
+    rows = [(1, day(n), value) for n, value in enumerate(values)]
     assert_rows(
-        history.value_runs(days, ["key"], ["v"]).drop("key"),
-        [(day(0), day(2), None), (day(2), day(4), "a"), (day(4), day(5), None), (day(5), None, "a")],
+        history.value_runs(table(spark, "key int, date date, v string", rows), ["key"], ["v"]),
+        [
+            (1, day(0), day(2), None),
+            (1, day(2), day(4), "a"),
+            (1, day(4), day(5), None),
+            (1, day(5), None, "a"),
+        ],
     )
 
 
@@ -83,8 +88,9 @@ def test_next_time_is_found_across_days_and_before_the_epoch(spark):
     }
     given = [(key, time, rng.random() < 0.25) for key, time in sorted(moments)]
     rows = table(spark, "key int, timestamp timestamp, hit boolean", given)
+    hits = [(key, time) for key, time, hit in given if hit]
     expected = [
-        (key, time, hit, min((t for k, t, h in given if k == key and h and t >= time), default=None))
+        (key, time, hit, min((t for k, t in hits if k == key and t >= time), default=None))
         for key, time, hit in given
     ]
     assert_rows(timelines.with_next_time(rows, ["key"], "next", F.col("hit")), expected)
