@@ -44,7 +44,7 @@ def subtree_activity(cats: DataFrame, events: DataFrame, props: DataFrame) -> Da
     """Items, events and distinct ``buyers`` of each listed category together with all below it.
 
     Counts are totalled by category before they travel up the tree. Buyers cannot be added up, so
-    they travel as distinct pairs of category and visitor.
+    they travel as distinct pairs of category and visitor. An unlisted parent gets no row.
     """
     categories = current_categories(props)
     upward = ancestors(cats).drop("distance")
@@ -61,6 +61,7 @@ def subtree_activity(cats: DataFrame, events: DataFrame, props: DataFrame) -> Da
         union_all([totals, buyers])
         .groupBy(F.col("ancestorid").alias("categoryid"))
         .agg(*sum_counts([*_TOTALS, "buyers"]))
+        .join(first_parents(cats), "categoryid", "left_semi")
     )
 
 

@@ -5,4 +5,5 @@ SELECT
 FROM ancestors a
 LEFT JOIN item_categories i ON i.categoryid = a.categoryid
 LEFT JOIN raw_events e ON e.itemid = i.itemid
+WHERE ancestorid IN (SELECT categoryid FROM raw_cats)
 GROUP BY ancestorid

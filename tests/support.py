@@ -75,6 +75,12 @@ def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def forget_tables(spark: SparkSession, dataset: str) -> None:
+    """Leave tables as a new application finds them: unknown to the catalog, with their files."""
+    for known in spark.catalog.listTables(dataset):
+        spark.sql(f"DROP TABLE {dataset}.{known.name}")
+
+
 def failing_commit(committed: bool = False):
     """A context in which batches die at their commit marker, before or after creating it."""
     touch = files.touch

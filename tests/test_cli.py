@@ -11,7 +11,17 @@ from cartlake.sources.datasets import DATASETS, EVENTS, PROPS
 from cartlake.sources.exports import Exports
 from cartlake.sources.lake import read_lake, write_lake
 from tests.golden import GOLDEN_CATS, GOLDEN_EVENTS, GOLDEN_ITEMS, GOLDEN_PROPS, write_golden_source
-from tests.support import assert_rows, cats_of, data_files, day, millis, props_of, table, write_csv
+from tests.support import (
+    assert_rows,
+    cats_of,
+    data_files,
+    day,
+    forget_tables,
+    millis,
+    props_of,
+    table,
+    write_csv,
+)
 
 
 @pytest.fixture
@@ -48,8 +58,7 @@ def test_verify_names_the_tables_that_differ(spark, run, dataset):
     warehouse = f"--dataset {dataset} --location @/warehouse"
     verify = f"verify @/lake/cats @/lake/events @/lake/props @/lake/items {warehouse}"
     run(f"refresh @/source @/lake {warehouse}")
-    # A new application's catalog has forgotten the tables, while their files are still there.
-    spark.sql(f"DROP DATABASE {dataset} CASCADE")
+    forget_tables(spark, dataset)
     run(verify)
     run("ingest-events @/source/events/a.csv @/lake/events")
     with pytest.raises(SystemExit, match="lake in events$"):

@@ -13,7 +13,7 @@ from cartlake.sources.exports import Exports
 from cartlake.sources.lake import LAKE_TABLES, lake_paths, read_lake
 from cartlake.sources.warehouse import Warehouse
 from tests.golden import GOLDEN_EVENTS, GOLDEN_ITEMS, write_golden_source
-from tests.support import assert_rows, at, data_files, day, millis, rows_of, write_csv
+from tests.support import assert_rows, at, data_files, day, forget_tables, millis, rows_of, write_csv
 
 ONE_MORE_VIEW = [(millis(), 1, "view", 2, None)]
 ITEMS_WITH_ONE_MORE_VIEW = [(2, 1, None, 1, 0, 0, 0), *(r for r in GOLDEN_ITEMS if r[0] != 2)]
@@ -50,6 +50,11 @@ def test_ingest_deals_rows_out_over_the_default_number_of_files(spark, tmp_path,
     assert [len(data_files(f"{lake}/{name}")) for name in ("events", "cats", "three")] == [24, 4, 3]
 
 
+def test_the_item_fact_is_built_in_the_default_number_of_files(spark, shop_exports, lake):
+    paths = refresh.rebuild_lake(spark, Exports(spark, shop_exports).raw, lake)
+    assert len(data_files(paths["items"])) == 24
+
+
 def test_a_smaller_rerun_leaves_nothing_of_the_earlier_ingest(spark, source, lake, tmp_path):
     stages.ingest_events(spark, f"{source}/events", lake)
     write_csv(tmp_path / "small.csv", EVENTS, [(millis(1.9), 1, "view", 2, None)])
@@ -65,8 +70,8 @@ def test_ingest_does_not_overwrite_its_source(spark, source):
 
 def test_refresh_publishes_the_lake_unchanged_and_can_be_repeated(spark, source, lake, warehouse):
     assert_rows(refresh.full_refresh(spark, source, lake, warehouse), GOLDEN_ITEMS)
-    # A new application's catalog has forgotten the tables, while their files are still there.
-    spark.sql(f"DROP DATABASE {warehouse.dataset} CASCADE")
+    forget_tables(spark, warehouse.dataset)
+    assert data_files(warehouse.table_path("items"))
     assert_rows(refresh.full_refresh(spark, source, lake, warehouse), GOLDEN_ITEMS)
     for name, path in lake_paths(lake).items():
         stored, published = read_lake(spark, f"{path}/*"), warehouse.read(spark, name)
