@@ -75,7 +75,10 @@ def _item_fact(spark: SparkSession, args: Namespace) -> None:
 
 
 def _availability(spark: SparkSession, args: Namespace) -> None:
-    """Raise an alert when an item sells out or comes back."""
+    """Raise an alert when an item sells out or comes back.
+
+    A day's rows must share a batch, so limit the files per batch only if each day is one file.
+    """
     wait_for(items.availability_changes(_stream(spark, args, PROPS), *_target(args)))
 
 

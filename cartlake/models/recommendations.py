@@ -1,10 +1,10 @@
 """Item-to-item recommendations (Linden, Smith and York, 2003).
 
-The model is a sparse table of each item's closest neighbours in the way visitors move through the
+The model is a sparse table of association rules, learned from the way visitors move through the
 shop. Scoring is a join with it, where a factor model would compare every visitor with every item.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.events import CART, PURCHASE, VIEW, is_counted_event, is_event
@@ -21,20 +21,22 @@ from cartlake.visitors.funnel import VISITOR_ITEM
 EVENT_WEIGHTS = {VIEW: 1, CART: 3, PURCHASE: 5}
 
 
-def recommend(history: DataFrame, count: int = 10, neighbours: int = 10) -> DataFrame:
+def recommend(
+    history: DataFrame, count: int = 10, min_support: int = 2, min_confidence: float = 0.02
+) -> DataFrame:
     """For each visitor in ``history``, the ``count`` best of its items that are new to them.
 
-    An item scores the sum of its closeness to the visitor's own items, weighted by their interest
-    in each. All other items follow in order of popularity, with scores from 0 down toward -1, so a
-    list is short only if the visitor has seen nearly everything.
+    An item scores the confidence of every rule that leads to it from one of the visitor's items,
+    weighted by their interest in that one. All other items follow in order of popularity, with
+    scores from 0 down toward -1, so a list is short only if the visitor has seen nearly everything.
     """
     interactions = history.where(is_counted_event() & filled(*VISITOR_ITEM, "timestamp"))
     weight = F.coalesce(*(F.when(is_event(name), w) for name, w in EVENT_WEIGHTS.items()))
     interest = F.log1p(F.sum(weight)).alias("interest")
     interests = materialize(interactions.groupBy(VISITOR_ITEM).agg(interest), "interests")
-    model = materialize(item_neighbours(interactions, neighbours), "item-neighbours")
-    affinity = millionths(F.col("interest") * F.col("closeness"))
-    related = lookup(interests, model, ["itemid"], "inner").select(
+    rules = materialize(item_rules(interactions, min_support, min_confidence), "item-rules")
+    affinity = millionths(F.col("interest") * F.col("confidence"))
+    related = lookup(interests, rules, ["itemid"], "inner").select(
         "visitorid", F.col("neighbour").alias("itemid"), affinity.alias("affinity")
     )
     score = F.coalesce(F.sum("affinity") / 1e6, 1 / F.min("popularity_rank") - 1)
@@ -48,12 +50,20 @@ def recommend(history: DataFrame, count: int = 10, neighbours: int = 10) -> Data
     return best.select("visitorid", "item_rank", "itemid", "score")
 
 
-def item_neighbours(interactions: DataFrame, count: int) -> DataFrame:
-    """Each item's ``count`` most frequent predecessors and successors, with their ``closeness``."""
-    order = [F.desc("steps"), "neighbour"]
-    nearest = top_per_group(adjacent_items(interactions), ["itemid"], order, count, "position")
-    closeness = F.col("steps") / (F.sum("steps").over(Window.partitionBy("itemid")) + 1)
-    return nearest.select("itemid", "neighbour", closeness.alias("closeness"))
+def item_rules(interactions: DataFrame, min_support: int, min_confidence: float) -> DataFrame:
+    """The rules from an item to a ``neighbour`` that visitors meet right before or after it.
+
+    Support is the number of steps between the two, and ``confidence`` their share of all the item's
+    steps, so no item has more than ``1 / min_confidence`` rules. One unseen step is added, so that
+    nothing is taken as certain.
+    """
+    pairs = materialize(adjacent_items(interactions), "adjacent-items")
+    totals = pairs.groupBy("itemid").agg((F.sum("steps") + 1).alias("all_steps"))
+    return (
+        lookup(pairs.where(F.col("steps") >= min_support), totals, ["itemid"])
+        .select("itemid", "neighbour", (F.col("steps") / F.col("all_steps")).alias("confidence"))
+        .where(F.col("confidence") >= min_confidence)
+    )
 
 
 def _popular_items(interests: DataFrame, count: int) -> DataFrame:

@@ -14,6 +14,10 @@ from cartlake.streaming.run import Progress, append_to_table, commit_each_batch
 
 _STORED_SCHEMA = f"{EVENTS.schema}, week bigint"
 
+# A batch of up to this many events sends their 8-byte hashes to the stored events, of which then
+# only the likely repeats are shuffled.
+MAX_BROADCAST_EVENTS = 1_000_000
+
 
 def ingest_events(
     spark: SparkSession,
@@ -38,16 +42,8 @@ def dedupe_events(raw_events: DataFrame, output: str, progress: Progress) -> Str
     """
 
     def append_new(batch: DataFrame, old: Version, new: Version) -> None:
-        (weeks,) = batch.agg(F.collect_set("week")).first()
-        stored = old.read_appended("events", _STORED_SCHEMA).where(F.col("week").isin(weeks))
-        # One aggregation drops both the repeats within the batch and those of stored events.
-        unseen = (
-            union_all([batch, stored.withColumn("stored", F.lit(True))])
-            .groupBy(batch.columns)
-            .agg(F.count("stored").alias("stored"))
-            .where(F.col("stored") == 0)
-        )
-        new.append("events", unseen.drop("stored"), partition_by="week")
+        unseen = _unseen(batch, old.read_appended("events", _STORED_SCHEMA))
+        new.append("events", unseen, partition_by="week")
 
     week = F.zeroifnull(period_number(epoch_timestamp("timestamp"), 7 * DAY))
     events = raw_events.select(*EVENTS.fields, week.alias("week"))
@@ -58,3 +54,21 @@ def read_distinct_events(spark: SparkSession, output: str) -> DataFrame:
     """The table that :func:`dedupe_events` fills."""
     stored = VersionedTables(spark, output).current().read_appended("events", _STORED_SCHEMA)
     return stored.drop("week")
+
+
+def _unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct events of a batch that are not stored yet."""
+    weeks, event_count = batch.agg(F.collect_set("week"), F.count("*")).first()
+    suspects = stored.where(F.col("week").isin(weeks))
+    if event_count <= MAX_BROADCAST_EVENTS:
+        event_hash = F.xxhash64(*EVENTS.fields)
+        hashes = F.broadcast(batch.select(event_hash.alias("hash")))
+        suspects = suspects.join(hashes, event_hash == F.col("hash"), "left_semi")
+    # One aggregation drops both the repeats within the batch and those of stored events.
+    return (
+        union_all([batch, suspects.withColumn("stored", F.lit(True))])
+        .groupBy(batch.columns)
+        .agg(F.count("stored").alias("stored"))
+        .where(F.col("stored") == 0)
+        .drop("stored")
+    )

@@ -36,10 +36,10 @@ def exports(spark, odd_exports) -> Exports:
     return Exports(spark, odd_exports)
 
 
-def browsing(visits: dict) -> list[tuple]:
+def browsing(visits: dict, days: int = 0) -> list[tuple]:
     """Events in which each visitor views the given items, one a minute."""
     return [
-        (millis(60 * step), visitor, "view", item, None)
+        (millis(60 * step, days), visitor, "view", item, None)
         for visitor, items in visits.items()
         for step, item in enumerate(items)
     ]
@@ -123,12 +123,18 @@ def test_categories_are_suggested_from_whole_texts_and_never_from_category_rows(
 def test_recommendations_go_from_neighbours_to_best_sellers_and_skip_what_was_seen(spark):
     big = 2**62
     visits = {1: [1], 2: [1, big], 3: [3], 4: [3], 5: [3, 4], 6: [1, big, 3, 4]}
-    history = events_of(spark, browsing(visits) * 2 + ODD_EVENTS)
+    history = events_of(spark, browsing(visits) + browsing(visits, days=1) + ODD_EVENTS)
     ranked = rows_of(recommendations.recommend(history, count=2).orderBy("item_rank"))
     lists = {v: [item for visitor, _, item, _ in ranked if visitor == v] for v in visits}
     assert lists == {1: [big, 3], 2: [3, 4], 3: [4, big], 4: [4, big], 5: [big, 1], 6: []}
 
 
+def test_a_rule_needs_both_support_and_confidence(spark):
+    visits = dict(enumerate([[1, 2]] * 6 + [[3, 1]] * 2 + [[1, 4]]))
+    rules = recommendations.item_rules(events_of(spark, browsing(visits) * 2), 2, 0.25)
+    assert_rows(rules, [(1, 2, 6 / 10), (2, 1, 6 / 7), (3, 1, 2 / 3)])
+
+
 def test_segments_separate_levels_of_activity_even_if_there_are_fewer_than_asked_for(spark):
     views = {1: 0, 2: 2, 3: 2, 4: 500, 2**62: 500}
     rows = [(millis(), 1, "view", item, None) for item, n in views.items() for _ in range(n)]

@@ -13,7 +13,16 @@ from cartlake.sources.exports import Exports
 from cartlake.sources.lake import LAKE_TABLES, lake_paths, read_lake
 from cartlake.sources.warehouse import Warehouse
 from tests.golden import GOLDEN_EVENTS, GOLDEN_ITEMS, write_golden_source
-from tests.support import assert_rows, at, data_files, day, forget_tables, millis, rows_of, write_csv
+from tests.support import (
+    assert_rows,
+    at,
+    data_files,
+    day,
+    forget_tables,
+    millis,
+    rows_of,
+    write_csv,
+)
 
 ONE_MORE_VIEW = [(millis(), 1, "view", 2, None)]
 ITEMS_WITH_ONE_MORE_VIEW = [(2, 1, None, 1, 0, 0, 0), *(r for r in GOLDEN_ITEMS if r[0] != 2)]
