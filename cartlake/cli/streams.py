@@ -49,7 +49,8 @@ def _dedupe(spark: SparkSession, args: Namespace) -> None:
 
 def _hours(spark: SparkSession, args: Namespace) -> None:
     """Keep event counts by hour."""
-    wait_for(activity.hourly_activity(_stream(spark, args, EVENTS), args.set_aside, *_target(args)))
+    raw_events = _stream(activity.hourly_session(spark), args, EVENTS)
+    wait_for(activity.hourly_activity(raw_events, args.set_aside, *_target(args)))
 
 
 def _categories(spark: SparkSession, args: Namespace) -> None:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.time import utc_date
@@ -28,7 +28,7 @@ def load_events(raw_events: DataFrame, table_path: str, load_id: str) -> None:
     events = EVENTS.to_lake(raw_events.select(*EVENTS.fields)).withColumns(
         {"event_date": utc_date("timestamp"), "load_id": F.lit(files.checked_label(load_id))}
     )
-    _replace_partitions(partitioned_writer(events, "event_date", "load_id"), table_path)
+    _replace_partitions(events, table_path, "event_date", "load_id")
 
 
 def read_loaded_events(spark: SparkSession, table_path: str) -> DataFrame:
@@ -62,7 +62,7 @@ def store_snapshots(
     folders = [files.join(table_path, f"snapshot_date={day}") for day in snapshot_dates]
     for folder in folders:
         files.touch(spark, files.join(folder, _OUTDATED))
-    _replace_partitions(snapshots.write.partitionBy("snapshot_date"), table_path)
+    _replace_partitions(snapshots, table_path, "snapshot_date")
     # A snapshot that has become empty replaced nothing, and so still has its mark.
     for folder in folders:
         if files.exists(spark, files.join(folder, _OUTDATED)):
@@ -70,6 +70,7 @@ def store_snapshots(
     return read_lake(spark, table_path, snapshots.schema).select(snapshots.columns)
 
 
-def _replace_partitions(writer: DataFrameWriter, table_path: str) -> None:
-    """Replace only the partitions that the writer has rows for."""
-    writer.option("partitionOverwriteMode", "dynamic").parquet(table_path, mode="overwrite")
+def _replace_partitions(rows: DataFrame, table_path: str, *columns: str) -> None:
+    """Replace only those partitions of a table that there are rows for."""
+    writer = partitioned_writer(rows, *columns).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(table_path, mode="overwrite")

@@ -16,8 +16,6 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Unlike the INT96 default, this encoding has min/max statistics that readers can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # No stream here waits for the watermark to emit rows, so evicting state can wait for new data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -23,6 +23,18 @@ SLIDE_SECONDS = 6 * HOUR
 SLIDES_PER_WINDOW = DAY // SLIDE_SECONDS
 
 
+def hourly_session(spark: SparkSession) -> SparkSession:
+    """A session of its own in which to open the stream for :func:`hourly_activity`.
+
+    That job's state is a few hundred hours at any scale, while every shuffle partition costs it a
+    checkpoint file in every batch. Nor does it wait for the watermark to emit anything.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 4)
+    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
+    return session
+
+
 def hourly_activity(
     raw_events: DataFrame,
     set_aside_path: str,

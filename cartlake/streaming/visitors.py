@@ -75,7 +75,7 @@ def cart_conversions(
         known = old.read("waiting", arrived.schema).withColumn("is_new", F.lit(False))
         kept = known.where(is_within_reach(known, "timestamp", within_seconds, max_days_late))
         (waiting,) = new.replace(waiting=kept.unionByName(arrived))
-        new.append("matches", _new_matches(waiting, within_seconds))
+        new.append("matches", _new_matches(waiting, within_seconds).hint("rebalance"))
 
     steps = punctual_events(raw_events, max_days_late).where(
         is_event(CART, PURCHASE) & filled(*VISITOR_ITEM)

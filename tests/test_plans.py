@@ -52,11 +52,11 @@ def written(spark, monkeypatch) -> list[DataFrame]:
 
 
 @pytest.mark.parametrize("area", AREAS)
-def test_no_step_is_quadratic_serial_or_row_by_row_in_python(spark, odd_exports, written, area):
+def test_no_step_is_quadratic_serial_or_run_in_python(spark, odd_exports, written, area):
     queries = area_queries(area).values()
     results = run_together(spark, [partial(query, spark, odd_exports) for query in queries])
     for plan in map(plan_of, results + written):
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
         steps = [step for step in plan.splitlines() if not re.search(r"- (Filter|Project) ", step)]
         for step, source in pairwise(steps):
             if "Exchange SinglePartition" in step:
