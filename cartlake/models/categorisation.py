@@ -74,6 +74,7 @@ def learn_votes(words: DataFrame, categorised: DataFrame) -> DataFrame:
         .withColumn("weight", F.col("count") * F.col("rarity"))
         .where(F.col("weight") > 0)
     )
+    centroids = materialize(centroids, "centroids")
     lengths = centroids.groupBy(CATEGORY).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     notable = centroids.where(F.col("count") >= MIN_SHARE * F.col("word_items"))
     vote = F.col("rarity") * F.col("weight") / F.col("length")
