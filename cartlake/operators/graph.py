@@ -51,10 +51,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
     )
     links = materialize(links.where(F.col("high") != F.col("low")), "links")
-    while True:
+    while not _only_stars(links):
         links = materialize(_small_star(_large_star(links)), "links")
-        if _only_stars(links):
-            break
     centres = links.select("low", "low").distinct()
     return links.union(centres).toDF("node", "component")
 
