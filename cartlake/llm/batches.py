@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 
 # A task's arrays take some dozen times the bytes of the chunk that it is working on.
 CHUNK_BYTES = 2 << 20
+CHUNK_ROWS = 2_048
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
-def chunks(texts: pa.Array, max_rows: int = 2_048) -> list[slice]:
-    """Consecutive slices of about ``CHUNK_BYTES`` each. No text is divided."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    chunk = np.cumsum(np.maximum(sizes, CHUNK_BYTES // max_rows), dtype=np.int64) // CHUNK_BYTES
-    starts = np.flatnonzero(np.diff(chunk, prepend=-1))
-    return [slice(*bounds) for bounds in pairwise([*starts.tolist(), len(texts)])]
+def chunks(*columns: pa.Array) -> list[slice]:
+    """Consecutive slices of rows with about ``CHUNK_BYTES`` of text each. No text is divided."""
+    sizes = sum(pc.binary_length(texts).fill_null(0).to_numpy() for texts in columns)
+    weights = np.maximum(sizes, CHUNK_BYTES // CHUNK_ROWS)
+    starts = np.flatnonzero(np.diff(np.cumsum(weights, dtype=np.int64) // CHUNK_BYTES, prepend=-1))
+    return [slice(*bounds) for bounds in pairwise([*starts.tolist(), len(sizes)])]
 
 
 def text_function(

@@ -5,29 +5,77 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.llm import pii, secret_scan, wordpiece
+from cartlake.llm import packing, pii, secret_scan, wordpiece
+from cartlake.llm.classifier import fit_classifier
+from cartlake.llm.embedding_duplicates import embedding_components
+from cartlake.llm.language_model import fit_language_model, score_documents
+from cartlake.llm.lattice import Vocabulary
+from cartlake.llm.near_duplicates import duplicate_classes
+from cartlake.llm.quality import judge_quality
+from cartlake.llm.segmentation import sample_segmentations
 from cartlake.llm.spans import listing, of_kinds
-from cartlake.llm.tables import SENTENCEPIECE, corpus_table, tokenizer_file
+from cartlake.llm.tables import SENTENCEPIECE, WORD_BPE, corpus_table, tokenizer_file
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data, with counts of the unmistakable kinds."""
-    found = pii.find_pii(corpus_table(spark, folder, "documents"))
+    found = pii.find_pii(_texts(spark, folder))
     return _span_report(found, [recognizer.kind for recognizer in pii.UNMISTAKABLE])
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds secrets, with counts of the well-known forms."""
-    found = secret_scan.find_secrets(corpus_table(spark, folder, "documents"))
+    found = secret_scan.find_secrets(_texts(spark, folder))
     return _span_report(found, list(secret_scan.KNOWN_FORMS))
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's measures, and whether the rules and a model of the labels keep it."""
+    docs = _texts(spark, folder)
+    classifier = fit_classifier(docs, corpus_table(spark, folder, "labels"), "quality")
+    return judge_quality(docs, classifier).drop("text")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a model of the corpus, which holds a fifth of it out."""
+    docs = _texts(spark, folder)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    scores = score_documents(docs, fit_language_model(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near copies, and whether it is the one to keep."""
+    return duplicate_classes(_texts(spark, folder))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of near copies, its component, and whether it is the one to keep."""
+    return embedding_components(corpus_table(spark, folder, "embeddings"))
+
+
 def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """How many words, unknown words and greedy word pieces each document has."""
     vocabulary = wordpiece.read_vocabulary(tokenizer_file(SENTENCEPIECE, tokenizers))
     return wordpiece.count_tokens(_texts(spark, folder), vocabulary).drop("text")
 
 
+def sampled_segmentations(
+    spark: SparkSession, folder: str, tokenizers: str | None = None
+) -> DataFrame:
+    """Distinct SentencePiece encodings of each document, each checked by decoding it."""
+    vocabulary = Vocabulary.read(tokenizer_file(SENTENCEPIECE, tokenizers))
+    return sample_segmentations(_texts(spark, folder), vocabulary)
+
+
+def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of it."""
+    tokenizer = tokenizer_file(WORD_BPE, tokenizers)
+    pieces = packing.cut_documents(_texts(spark, folder), tokenizer, by_word=True)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return corpus_table(spark, folder, "documents").select("doc_id", "text")
 
