@@ -74,9 +74,8 @@ def place_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> D
     length is refused. Equally long pieces are ranked by id and start, and each repeated row gets a
     place of its own. All other columns stay, and are shuffled once. No pieces give no rows.
     """
-    columns = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
-    numbered = pieces.select(
-        F.struct(*columns).alias("piece"), F.monotonically_increasing_id().alias("number")
+    numbered = pieces.drop("sequence_id", "offset").select(
+        F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("number")
     )
     numbered = materialize(numbered, "pieces")
     steps = min(LENGTH_STEPS, sequence_length)
