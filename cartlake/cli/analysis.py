@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.catalog import AREAS, area_queries, named_queries
+from cartlake.catalog import AREAS, Query, area_queries, named_queries
 from cartlake.cli import options
 from cartlake.sources.deliveries import DeliveryRange, split_deliveries
 from cartlake.sources.files import require_separate
@@ -22,6 +22,9 @@ def _dates(text: str) -> list[date]:
 
 # How the text of a setting is read, by the type of the query's parameter.
 _SETTING_READERS = {
+    str: str,
+    int: int,
+    int | None: options.file_count,
     date: date.fromisoformat,
     Sequence[date]: _dates,
     Sequence[DeliveryRange]: lambda text: split_deliveries(*_dates(text)),
@@ -35,7 +38,7 @@ def add_commands(commands) -> None:
     query.add_argument("name", choices=named_queries(), metavar="name", help="see below")
     query.add_argument("folder", help="folder of exports")
     query.add_argument("--output", help="where a job keeps its tables (default: scratch space)")
-    options.add_assignments(query, "--set", "a date, or dates with commas, for a query's parameter")
+    options.add_assignments(query, "--set", "a query's parameter; several dates take commas")
     options.add_warehouse(query, dataset=None)
 
     sql = options.add_command(commands, "sql", _sql, text="the statement")
@@ -48,7 +51,7 @@ def add_commands(commands) -> None:
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of exports."""
     query = named_queries()[args.name]
-    parameters = inspect.signature(query).parameters
+    parameters = _optional_parameters(query)
     given = {"output": args.output, "warehouse": args.dataset and options.warehouse_from(args)}
     arguments = {name: value for name, value in given.items() if value}
     for name, text in args.set:
@@ -79,12 +82,17 @@ def _deliver(result: DataFrame, path: str | None, inputs: list[str]) -> None:
     write_lake(result, path)
 
 
+def _optional_parameters(query: Query) -> dict[str, inspect.Parameter]:
+    parameters = inspect.signature(query).parameters
+    return {name: p for name, p in parameters.items() if p.default is not p.empty}
+
+
 def _query_list() -> str:
     lines = []
     for area in AREAS:
         lines.append(f"\n{area}:")
         for name, query in area_queries(area).items():
-            parameters = inspect.signature(query).parameters.values()
+            parameters = _optional_parameters(query).values()
             settings = [f"[{p.name}]" for p in parameters if p.annotation in _SETTING_READERS]
             lines.append(" ".join([" ", name, *settings]))
             lines.append(f"      {inspect.getdoc(query).splitlines()[0]}")

@@ -24,11 +24,11 @@ def add_commands(commands) -> None:
             commands, f"ingest-{name}", _ingest, source="CSV folder or glob", output="lake table"
         )
         command.set_defaults(ingested=dataset)
-        options.add_files(command)
+        options.add_files(command, dataset.files)
 
     inputs = {name: f"lake table of {name}" for name in DATASETS}
     command = options.add_command(commands, "build-items", _build, **inputs, output="lake table")
-    options.add_files(command)
+    options.add_files(command, stages.ITEM_FILES)
     options.add_count_type(command)
 
     for name, run in {"publish": _publish, "verify": _verify}.items():

@@ -40,9 +40,15 @@ def add_assignments(command: ArgumentParser, flag: str, meaning: str) -> None:
     )
 
 
-def add_files(command: ArgumentParser) -> None:
+def file_count(text: str) -> int | None:
+    """Parse a number of files, or ``auto`` for one from each task."""
+    return None if text == "auto" else int(text)
+
+
+def add_files(command: ArgumentParser, default: int) -> None:
     """Add the option for the number of output files."""
-    command.add_argument("--files", type=int, help="files to write (default: grows with the input)")
+    meaning = "files to write, or auto for one from each task (default: %(default)s)"
+    command.add_argument("--files", type=file_count, default=default, help=meaning)
 
 
 def add_count_type(command: ArgumentParser) -> None:

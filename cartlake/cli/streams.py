@@ -35,6 +35,8 @@ def add_commands(commands) -> None:
             "--every", help="keep running at this interval, such as '5 minutes' (default: run once)"
         )
         command.add_argument("--files-per-batch", type=int, help="default: all new files")
+        if run is _item_fact:
+            options.add_count_type(command)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -72,7 +74,8 @@ def _conversions(spark: SparkSession, args: Namespace) -> None:
 def _item_fact(spark: SparkSession, args: Namespace) -> None:
     """Keep the item fact current."""
     streams = _stream(spark, args, EVENTS), _stream(spark, args, PROPS)
-    wait_for(items.item_fact(read_lake(spark, args.cats), *streams, *_target(args)))
+    cats = read_lake(spark, args.cats)
+    wait_for(items.item_fact(cats, *streams, *_target(args), args.count_type))
 
 
 def _availability(spark: SparkSession, args: Namespace) -> None:

@@ -32,3 +32,9 @@ def count_events() -> list[Column]:
 def sum_counts(names: Iterable[str] = COUNTS) -> list[Column]:
     """Aggregates that add up count columns under their own names, giving 0 for nothing."""
     return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
+
+
+def narrow_count(name: str, count_type: str = "int") -> Column:
+    """A count in another type, or an error. A plain cast would wrap around outside ANSI mode."""
+    overflow = F.raise_error(f"an event count overflows {count_type}; use the count type bigint")
+    return F.coalesce(F.col(name).try_cast(count_type), overflow)

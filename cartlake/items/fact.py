@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.categories.tree import first_parents
-from cartlake.functions.events import COUNTS, sum_counts
+from cartlake.functions.events import COUNTS, narrow_count, sum_counts
 from cartlake.functions.time import utc_date
 from cartlake.items.activity import item_activity
 from cartlake.items.properties import (
@@ -60,7 +60,7 @@ def item_fact_one_row(
         .select("itemid", *(state_value(name, f"{name}.value") for name in STATE_TYPES))
     )
     active = states.join(item_activity(events), "itemid", "left").fillna(0, COUNTS)
-    return _with_count_type(with_parent(active, first_parents(cats)), count_type).select(
+    return with_count_type(with_parent(active, first_parents(cats)), count_type).select(
         ITEM_COLUMNS
     )
 
@@ -89,7 +89,7 @@ def item_fact_changes(
     counted = _counted_facts_up_to(cats, events, props, "delivered", [since, date.max])
     signed = F.when(F.col("cutoff") == since, -F.col("copies")).otherwise(F.col("copies"))
     changes = counted.groupBy(ITEM_COLUMNS).agg(F.sum(signed).alias("delta"))
-    return _with_count_type(changes.where(F.col("delta") != 0), count_type)
+    return with_count_type(changes.where(F.col("delta") != 0), count_type)
 
 
 def latest_property(props: DataFrame, name: str) -> DataFrame:
@@ -141,19 +141,14 @@ def assemble_fact(
     return with_parent(items, links).select(*by, *ITEM_COLUMNS, copies.alias("copies"))
 
 
-def expand_fact(
-    counted: DataFrame, count_type: str = "int", partitions: int | None = None
-) -> DataFrame:
+def expand_fact(counted: DataFrame, count_type: str = "int") -> DataFrame:
     """Turn the result of :func:`assemble_fact` into the rows of the published table."""
-    return repeat_rows(_with_count_type(counted, count_type), partitions)
+    return repeat_rows(with_count_type(counted, count_type))
 
 
-def _with_count_type(rows: DataFrame, count_type: str) -> DataFrame:
-    """Narrow the counts. A plain cast would silently wrap around outside ANSI mode."""
-    overflow = F.raise_error(f"an event count overflows {count_type}; use the count type bigint")
-    return rows.withColumns(
-        {name: F.coalesce(F.col(name).try_cast(count_type), overflow) for name in COUNTS}
-    )
+def with_count_type(rows: DataFrame, count_type: str) -> DataFrame:
+    """Give the three event counts their published type."""
+    return rows.withColumns({name: narrow_count(name, count_type) for name in COUNTS})
 
 
 def _counted_facts_up_to(

@@ -12,24 +12,24 @@ from cartlake.sources.exports import Exports
 LAST_SYNCED_DELIVERY = date(2024, 5, 5)
 
 
-def item_fact(spark: SparkSession, folder: str) -> DataFrame:
+def item_fact(spark: SparkSession, folder: str, count_type: str = "int") -> DataFrame:
     """Each item's category, parent, availability and event counts; ties give several rows."""
     exports = Exports(spark, folder)
-    return fact.item_fact(exports.cats, exports.events, exports.props)
+    return fact.item_fact(exports.cats, exports.events, exports.props, count_type)
 
 
-def item_fact_one_row(spark: SparkSession, folder: str) -> DataFrame:
+def item_fact_one_row(spark: SparkSession, folder: str, count_type: str = "int") -> DataFrame:
     """The item fact with one row for each item, so that sums over it do not overcount."""
     exports = Exports(spark, folder)
-    return fact.item_fact_one_row(exports.cats, exports.events, exports.props)
+    return fact.item_fact_one_row(exports.cats, exports.events, exports.props, count_type)
 
 
 def item_fact_changes(
-    spark: SparkSession, folder: str, since: date = LAST_SYNCED_DELIVERY
+    spark: SparkSession, folder: str, since: date = LAST_SYNCED_DELIVERY, count_type: str = "int"
 ) -> DataFrame:
     """The rows that the newest deliveries added to and removed from the item fact."""
     exports = Exports(spark, folder)
-    return fact.item_fact_changes(exports.cats, exports.events, exports.props, since)
+    return fact.item_fact_changes(exports.cats, exports.events, exports.props, since, count_type)
 
 
 def distinct_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.plans import merges, partitioned, refresh
+from cartlake.plans.stages import ITEM_FILES
 from cartlake.quality.profile import null_counts
 from cartlake.quality.publication import compare_published
 from cartlake.sources.deliveries import DeliveryRange, split_deliveries
@@ -25,30 +26,45 @@ BACKLOG_THEN_WEEKLY = split_deliveries(date(2024, 4, 22), date(2024, 4, 29))
 WITH_LAST_RETRIED = (*BACKLOG_THEN_WEEKLY, BACKLOG_THEN_WEEKLY[-1])
 
 
-def build_items(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def build_items(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    files: int | None = ITEM_FILES,
+    count_type: str = "int",
+) -> DataFrame:
     """Load the exports into a lake and build the item fact from its tables."""
     lake_root = output or scratch_path(spark, "lake")
-    paths = refresh.rebuild_lake(spark, Exports(spark, folder).raw, lake_root)
+    read_raw = Exports(spark, folder).raw
+    paths = refresh.rebuild_lake(spark, read_raw, lake_root, None, count_type, files)
     return read_lake(spark, paths[ITEMS])
 
 
 def publish_warehouse(
-    spark: SparkSession, folder: str, output: str | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    warehouse: Warehouse | None = None,
+    count_type: str = "int",
 ) -> DataFrame:
     """Build a lake, publish it, and count the rows and nulls of every published column."""
     lake_root = output or scratch_path(spark, "lake")
     warehouse = warehouse or scratch_warehouse(spark)
-    refresh.refresh(spark, Exports(spark, folder).raw, lake_root, warehouse)
+    refresh.refresh(spark, Exports(spark, folder).raw, lake_root, warehouse, count_type=count_type)
     return null_counts({table: warehouse.read(spark, table) for table in LAKE_TABLES})
 
 
 def verify_warehouse(
-    spark: SparkSession, folder: str, output: str | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    warehouse: Warehouse | None = None,
+    count_type: str = "int",
 ) -> DataFrame:
     """Build a lake, publish it, and check that each published table has exactly the lake's rows."""
     lake_root = output or scratch_path(spark, "lake")
     warehouse = warehouse or scratch_warehouse(spark)
-    refresh.refresh(spark, Exports(spark, folder).raw, lake_root, warehouse)
+    refresh.refresh(spark, Exports(spark, folder).raw, lake_root, warehouse, count_type=count_type)
     return compare_published(spark, lake_paths(lake_root), warehouse)
 
 
@@ -58,11 +74,13 @@ def daily_refresh(
     output: str | None = None,
     warehouse: Warehouse | None = None,
     run_dates: Sequence[date] = RUN_DATES,
+    count_type: str = "int",
 ) -> DataFrame:
     """Refresh lake and warehouse day after day, and give the totals that each run published."""
     lake_root = output or scratch_path(spark, "lake")
     warehouse = warehouse or scratch_warehouse(spark)
-    return refresh.daily_refresh(spark, Exports(spark, folder).raw, run_dates, lake_root, warehouse)
+    read_raw = Exports(spark, folder).raw
+    return refresh.daily_refresh(spark, read_raw, run_dates, lake_root, warehouse, count_type)
 
 
 def item_fact_snapshots(
@@ -70,12 +88,13 @@ def item_fact_snapshots(
     folder: str,
     output: str | None = None,
     snapshot_dates: Sequence[date] = MONTH_ENDS,
+    count_type: str = "int",
 ) -> DataFrame:
     """Backfill the item fact as it stood on past dates, for analysis without hindsight."""
     exports = Exports(spark, folder)
     output = output or scratch_path(spark, "item-snapshots")
     return partitioned.store_snapshots(
-        exports.cats, exports.events, exports.props, snapshot_dates, output
+        exports.cats, exports.events, exports.props, snapshot_dates, output, count_type
     )
 
 
@@ -112,13 +131,14 @@ def merge_item_fact(
     folder: str,
     output: str | None = None,
     batches: Sequence[DeliveryRange] = BACKLOG_THEN_WEEKLY,
+    count_type: str = "int",
 ) -> DataFrame:
     """Merge events and history batch by batch into a stored item fact."""
     exports = Exports(spark, folder)
     cats, events, props = exports.cats, exports.events, exports.props
     output = output or scratch_path(spark, "item-fact")
     for batch in batches:
-        merges.merge_item_fact(cats, batch.of(events), batch.of(props), output, batch.name)
+        merges.merge_item_fact(cats, batch.of(events), batch.of(props), output, batch.name, count_type)
     return merges.read_item_fact(spark, output)
 
 

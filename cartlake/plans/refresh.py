@@ -1,6 +1,7 @@
 """The full refresh: rebuild the lake, the item fact and the warehouse from everything delivered.
 
 Rereading everything is what brings late rows in and keeps reruns from counting anything twice.
+The lake gets one file for each split of its input, so loading it shuffles nothing.
 """
 
 import uuid
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from cartlake.concurrency import run_together
 from cartlake.functions.events import sum_counts
 from cartlake.operators.copies import union_all
-from cartlake.plans.stages import build_items, publish, read_source, store_dataset
+from cartlake.plans.stages import build_items, publish, store_dataset
 from cartlake.sources import files
+from cartlake.sources.csv import read_csv
 from cartlake.sources.datasets import DATASETS, Dataset
 from cartlake.sources.lake import ITEMS, lake_paths, read_lake, write_lake
 from cartlake.sources.warehouse import Warehouse
@@ -45,7 +47,7 @@ def full_refresh(
         files.require_separate(spark, table_path, sources.values())
 
     def read_raw(dataset: Dataset) -> DataFrame:
-        return read_source(spark, dataset, sources[dataset.name])
+        return read_csv(spark, sources[dataset.name], dataset)
 
     return refresh(spark, read_raw, lake_root, warehouse, run_id, count_type)
 
@@ -75,6 +77,7 @@ def rebuild_lake(
     lake_root: str,
     run_id: str | None = None,
     count_type: str = "int",
+    item_files: int | None = None,
 ) -> dict[str, str]:
     """Ingest the three datasets side by side, then build the item fact. Returns the four paths.
 
@@ -95,7 +98,7 @@ def rebuild_lake(
     ingested_at = run_together(spark, [partial(ingest, dataset) for dataset in DATASETS.values()])
     built_at = files.modified_at(spark, stamps[ITEMS])
     if built_at is None or built_at < max(ingested_at):
-        build_items(spark, *paths.values(), count_type=count_type)
+        build_items(spark, *paths.values(), item_files, count_type)
         files.touch(spark, stamps[ITEMS])
     return paths
 

@@ -1,6 +1,8 @@
 """The stages of a refresh: ingest, build the item fact, publish.
 
-Each reads stored data and replaces its whole output, so it can be run alone and run again.
+Each reads stored data and replaces its whole output, so it can be run alone and run again. The rows
+are dealt out evenly over a number of ``files``. For large tables pass None instead: each task then
+writes a file of its own, and an ingest shuffles nothing.
 """
 
 import logging
@@ -10,11 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.concurrency import run_together
-from cartlake.items.fact import counted_item_fact, expand_fact
+from cartlake.items.fact import counted_item_fact, with_count_type
+from cartlake.operators.copies import repeat_rows
 from cartlake.sources.csv import read_csv
 from cartlake.sources.datasets import CATS, EVENTS, PROPS, Dataset
-from cartlake.sources.files import require_separate
-from cartlake.sources.lake import files_for, write_lake
+from cartlake.sources.files import exists, require_separate
+from cartlake.sources.lake import write_lake
+from cartlake.sources.scratch import materialize
 from cartlake.sources.versioned import read_tables
 from cartlake.sources.warehouse import Warehouse
 
@@ -24,50 +28,40 @@ ITEM_FILES = 24
 
 
 def ingest_categories(
-    spark: SparkSession, source: str, output: str, files: int | None = None
+    spark: SparkSession, source: str, output: str, files: int | None = CATS.files
 ) -> DataFrame:
     """Replace the lake's category tree with the CSV files at ``source``, in 4 files by default."""
     return ingest(spark, CATS, source, output, files)
 
 
 def ingest_events(
-    spark: SparkSession, source: str, output: str, files: int | None = None
+    spark: SparkSession, source: str, output: str, files: int | None = EVENTS.files
 ) -> DataFrame:
     """Replace the lake's events with the CSV files at ``source``, in 24 files by default."""
     return ingest(spark, EVENTS, source, output, files)
 
 
 def ingest_properties(
-    spark: SparkSession, source: str, output: str, files: int | None = None
+    spark: SparkSession, source: str, output: str, files: int | None = PROPS.files
 ) -> DataFrame:
     """Replace the lake's property history with the CSV files at ``source``, in 24 by default."""
     return ingest(spark, PROPS, source, output, files)
 
 
 def ingest(
-    spark: SparkSession, dataset: Dataset, source: str, output: str, files: int | None = None
+    spark: SparkSession, dataset: Dataset, source: str, output: str, files: int | None
 ) -> DataFrame:
     """Replace a lake table with the CSV files in a folder or glob, and return what was stored."""
     require_separate(spark, output, [source])
-    return store_dataset(read_source(spark, dataset, source, files), dataset, output)
+    return store_dataset(read_csv(spark, source, dataset), dataset, output, files)
 
 
-def read_source(
-    spark: SparkSession, dataset: Dataset, source: str, files: int | None = None
+def store_dataset(
+    raw: DataFrame, dataset: Dataset, output: str, files: int | None = None
 ) -> DataFrame:
-    """The rows of CSV files, dealt out evenly over one partition for each lake file to be written.
-
-    Unless ``files`` is given, an input too large for the default number keeps its own splits.
-    """
-    raw = read_csv(spark, source, dataset)
-    files = files or files_for(raw, dataset.files)
-    return raw if files is None else raw.repartition(files)
-
-
-def store_dataset(raw: DataFrame, dataset: Dataset, output: str) -> DataFrame:
-    """Replace a lake table with delivered rows that are split into fields, without a shuffle."""
+    """Replace a lake table with delivered rows that are split into fields."""
     logger.info("storing %s in %s", dataset.name, output)
-    return write_lake(dataset.to_lake(raw.select(*dataset.fields)), output)
+    return write_lake(dataset.to_lake(raw.select(*dataset.fields)), output, files)
 
 
 def build_items(
@@ -76,17 +70,21 @@ def build_items(
     events_path: str,
     props_path: str,
     output: str,
-    files: int | None = None,
+    files: int | None = ITEM_FILES,
     count_type: str = "int",
 ) -> DataFrame:
-    """Replace the lake's item fact with one built from its three other tables."""
+    """Replace the lake's item fact with one built from its three other tables.
+
+    An earlier fact is not touched until the new one has been computed in full, so it survives an
+    unreadable input or a count that overflows.
+    """
     inputs = [cats_path, events_path, props_path]
     require_separate(spark, output, inputs)
     logger.info("building the item fact in %s", output)
-    cats, events, props = read_tables(spark, inputs)
-    files = files or files_for(props, ITEM_FILES)
-    fact = expand_fact(counted_item_fact(cats, events, props), count_type, partitions=files)
-    return write_lake(fact, output)
+    counted = with_count_type(counted_item_fact(*read_tables(spark, inputs)), count_type)
+    if exists(spark, output):
+        counted = materialize(counted, "item-fact")
+    return write_lake(repeat_rows(counted, files), output)
 
 
 def publish(spark: SparkSession, paths: Mapping[str, str], warehouse: Warehouse) -> None:

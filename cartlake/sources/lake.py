@@ -10,9 +10,6 @@ Schema = StructType | str
 ITEMS = "items"
 LAKE_TABLES = ("cats", "events", "props", ITEMS)
 
-# The most input that one task should have to turn into one file.
-MAX_BYTES_PER_FILE = 256 << 20
-
 
 def lake_paths(lake_root: str) -> dict[str, str]:
     """Where a lake keeps each of its four tables."""
@@ -41,12 +38,3 @@ def write_lake(rows: DataFrame, path: str, files: int | None = None) -> DataFram
 def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
     """A writer by partition that gives a small partition one file and a busy one many."""
     return rows.hint("rebalance", *columns).write.partitionBy(*columns)
-
-
-def files_for(scan: DataFrame, usual: int) -> int | None:
-    """The ``files`` for :func:`write_lake`: the usual number, unless the scan is too large for it.
-
-    Spark reads such an input in many even splits anyway, which make good files without a shuffle.
-    """
-    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return usual if size <= usual * MAX_BYTES_PER_FILE else None

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.events import COUNTS, PURCHASE, VIEW, is_event
+from cartlake.functions.events import COUNTS, PURCHASE, VIEW, is_event, narrow_count
 from cartlake.functions.numbers import lenient_int
 from cartlake.functions.time import epoch_date, epoch_seconds, epoch_timestamp, utc_text
 from cartlake.items.activity import event_counts, item_activity
@@ -20,7 +20,7 @@ from cartlake.operators.history import latest_rows
 from cartlake.operators.joins import lookup
 from cartlake.sources.datasets import EVENTS
 from cartlake.sources.exports import Exports
-from cartlake.sources.lake import files_for, read_lake, write_lake
+from cartlake.sources.lake import read_lake, write_lake
 from cartlake.sources.scratch import scratch_path, scratch_warehouse
 from cartlake.sources.views import query_lake
 from cartlake.sources.warehouse import Warehouse
@@ -83,11 +83,12 @@ def parquet_overwrite_sink(
     return write_lake(drop_column(spark, folder), output or scratch_path(spark, "props"))
 
 
-def repartitioned_write(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def repartitioned_write(
+    spark: SparkSession, folder: str, output: str | None = None, files: int = EVENTS.files
+) -> DataFrame:
     """Replace a lake table with the typed events, dealt out over files of equal size."""
     events = Exports(spark, folder).events.drop("delivered")
-    output = output or scratch_path(spark, "events")
-    return write_lake(events, output, files_for(events, EVENTS.files))
+    return write_lake(events, output or scratch_path(spark, "events"), files)
 
 
 def temp_view_sql(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,7 +143,7 @@ def rename_column(spark: SparkSession, folder: str) -> DataFrame:
 def narrow_count_cast(spark: SparkSession, folder: str) -> DataFrame:
     """The event counts in the 32 bits that the fact gives them by default."""
     counts = event_counts(Exports(spark, folder).events)
-    return counts.withColumn("event_count", F.col("event_count").cast("int"))
+    return counts.withColumn("event_count", narrow_count("event_count"))
 
 
 def sort_by_item(spark: SparkSession, folder: str) -> DataFrame:

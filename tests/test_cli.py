@@ -38,7 +38,7 @@ def dataset() -> str:
 
 def test_the_stages_one_by_one(spark, run, dataset, tmp_path):
     run("ingest-categories @/source/cats/* @/cats")
-    run("ingest-events @/source/events/* @/events")
+    run("ingest-events @/source/events/* @/events --files auto")
     run("ingest-properties @/source/props/* @/props --files 1")
     run("build-items @/cats/* @/events/* @/props/* @/items --count-type bigint")
     run(f"publish @/cats @/events @/props @/items --dataset {dataset} --tables c e p i")
@@ -103,7 +103,7 @@ def test_check_files_puts_every_line_in_exactly_one_table(spark, run, tmp_path):
         "stream-category-activity @/events @/lake/props",
         "stream-sessions @/events",
         "stream-cart-conversions @/events",
-        "stream-item-fact @/lake/cats @/events @/props",
+        "stream-item-fact @/lake/cats @/events @/props --count-type bigint",
         "stream-availability-changes @/props",
     ],
 )
@@ -141,6 +141,14 @@ def test_query_takes_dates_and_keeps_its_tables(spark, run, odd_exports, tmp_pat
         assert_rows(days, [(day(1),), (day(8),)])
 
 
+@pytest.mark.parametrize(
+    "name", ["item_fact", "item_fact_one_row", "item_fact_changes", "build_items", "merge_item_fact"]
+)
+def test_queries_of_the_fact_take_a_count_type(spark, run, odd_exports, tmp_path, name):
+    run(f"query {name} {odd_exports} --set count_type=bigint --save @/result")
+    assert dict(read_lake(spark, f"{tmp_path}/result").dtypes)["views"] == "bigint"
+
+
 @pytest.mark.parametrize("surplus", ["--set cutoff=2024-01-01", "--set folder=x", "--output @/x"])
 def test_query_refuses_what_it_would_ignore(run, odd_exports, surplus):
     with pytest.raises(SystemExit, match="distinct_items"):

@@ -5,9 +5,9 @@ from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
-from cartlake.plans import refresh, stages
+from cartlake.plans import queries, refresh, stages
 from cartlake.sources.datasets import CATS, EVENTS
 from cartlake.sources.exports import Exports
 from cartlake.sources.lake import LAKE_TABLES, lake_paths, read_lake
@@ -59,9 +59,28 @@ def test_ingest_deals_rows_out_over_the_default_number_of_files(spark, tmp_path,
     assert [len(data_files(f"{lake}/{name}")) for name in ("events", "cats", "three")] == [24, 4, 3]
 
 
+def test_without_a_number_of_files_each_input_split_gives_one(spark, settings, tmp_path, lake):
+    write_csv(tmp_path / "events/a.csv", EVENTS, ONE_MORE_VIEW * 2000)
+    size = (tmp_path / "events/a.csv").stat().st_size
+    settings({"spark.sql.files.maxPartitionBytes": str(size // 30 + 1)})
+    stored = stages.ingest_events(spark, f"{tmp_path}/events", lake, files=None)
+    assert len(data_files(lake)) == 30
+    assert_rows(stored, [(at(0), 1, "view", 2, None)] * 2000)
+
+
 def test_the_item_fact_is_built_in_the_default_number_of_files(spark, shop_exports, lake):
-    paths = refresh.rebuild_lake(spark, Exports(spark, shop_exports).raw, lake)
-    assert len(data_files(paths["items"])) == 24
+    queries.build_items(spark, shop_exports, lake)
+    assert len(data_files(f"{lake}/items")) == 24
+
+
+def test_an_overflow_leaves_the_old_fact_and_a_wider_type_succeeds(spark, source, lake, warehouse):
+    refresh.full_refresh(spark, source, lake, warehouse, count_type="tinyint")
+    write_csv(Path(source, "events/c.csv"), EVENTS, ONE_MORE_VIEW * 128)
+    with pytest.raises(PySparkException, match="use the count type bigint"):
+        refresh.full_refresh(spark, source, lake, warehouse, count_type="tinyint")
+    assert_rows(read_lake(spark, f"{lake}/items"), GOLDEN_ITEMS)
+    items = refresh.full_refresh(spark, source, lake, warehouse, count_type="bigint")
+    assert_rows(items.where("itemid = 2").select("views"), [(128,)])
 
 
 def test_a_smaller_rerun_leaves_nothing_of_the_earlier_ingest(spark, source, lake, tmp_path):

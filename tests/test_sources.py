@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from cartlake.concurrency import run_together
-from cartlake.sources import files, lake, scratch
+from cartlake.sources import files, scratch
 from cartlake.sources.csv import read_csv, read_lines
 from cartlake.sources.datasets import PROPS
 from cartlake.sources.versioned import VersionedTables, read_table
@@ -45,14 +45,6 @@ def test_lines_are_numbered_through_a_file_that_is_read_in_blocks(spark, setting
     assert_rows(read_lines(spark, str(tmp_path)), expected)
 
 
-def test_a_large_input_is_not_forced_into_the_usual_files(spark, tmp_path, monkeypatch):
-    scan = lake.write_lake(spark.range(10_000), str(tmp_path / "rows"), files=1)
-    (stored,) = tmp_path.glob("rows/*.parquet")
-    monkeypatch.setattr(lake, "MAX_BYTES_PER_FILE", stored.stat().st_size / 9.5)
-    assert lake.files_for(scan, usual=10) == 10
-    assert lake.files_for(scan, usual=9) is None
-
-
 @pytest.mark.parametrize(
     ("output", "overlaps"),
     [
