@@ -10,7 +10,7 @@ from cartlake.functions.time import utc_date
 from cartlake.items.fact import item_fact_snapshots
 from cartlake.sources import files
 from cartlake.sources.datasets import EVENTS
-from cartlake.sources.lake import partitioned_writer, read_lake, write_lake
+from cartlake.sources.lake import read_lake, replace_partitions, write_lake
 
 _LOADED_EVENTS_SCHEMA = """
     timestamp timestamp, visitorid bigint, event string, itemid bigint, transactionid bigint,
@@ -28,7 +28,7 @@ def load_events(raw_events: DataFrame, table_path: str, load_id: str) -> None:
     events = EVENTS.to_lake(raw_events.select(*EVENTS.fields)).withColumns(
         {"event_date": utc_date("timestamp"), "load_id": F.lit(files.checked_label(load_id))}
     )
-    _replace_partitions(events, table_path, "event_date", "load_id")
+    replace_partitions(events, table_path, "event_date", "load_id")
 
 
 def read_loaded_events(spark: SparkSession, table_path: str) -> DataFrame:
@@ -62,15 +62,9 @@ def store_snapshots(
     folders = [files.join(table_path, f"snapshot_date={day}") for day in snapshot_dates]
     for folder in folders:
         files.touch(spark, files.join(folder, _OUTDATED))
-    _replace_partitions(snapshots, table_path, "snapshot_date")
+    replace_partitions(snapshots, table_path, "snapshot_date")
     # A snapshot that has become empty replaced nothing, and so still has its mark.
     for folder in folders:
         if files.exists(spark, files.join(folder, _OUTDATED)):
             write_lake(snapshots.drop("snapshot_date").limit(0), folder)
     return read_lake(spark, table_path, snapshots.schema).select(snapshots.columns)
-
-
-def _replace_partitions(rows: DataFrame, table_path: str, *columns: str) -> None:
-    """Replace only those partitions of a table that there are rows for."""
-    writer = partitioned_writer(rows, *columns).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(table_path, mode="overwrite")

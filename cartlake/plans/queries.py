@@ -1,15 +1,18 @@
 """Named jobs that fill a lake or a warehouse from a folder of exports and return what they stored.
 
-They write below ``output``, or else to the session's scratch space. The default dates suit
-exports of the first months of 2024.
+They write below ``output``, or else to the session's scratch space. Run again on the same output,
+the loads and merges add only the delivery days that it lacks. The default dates suit exports of the
+first months of 2024.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.plans import merges, partitioned, refresh
+from cartlake.plans.catch_up import catch_up
 from cartlake.plans.stages import ITEM_FILES
 from cartlake.quality.profile import null_counts
 from cartlake.quality.publication import compare_published
@@ -107,8 +110,7 @@ def incremental_event_load(
     """Load the events batch by batch into a table stored by date, and summarise each date."""
     raw_events = Exports(spark, folder).raw_events
     output = output or scratch_path(spark, "events-by-date")
-    for batch in batches:
-        partitioned.load_events(batch.of(raw_events), output, batch.name)
+    catch_up({"events": raw_events}, output, batches, partitioned.load_events)
     return partitioned.summarise_loads(partitioned.read_loaded_events(spark, output))
 
 
@@ -121,8 +123,7 @@ def upsert_current_properties(
     """Merge the history batch by batch into a table of current property values."""
     props = Exports(spark, folder).props
     output = output or scratch_path(spark, "current-properties")
-    for batch in batches:
-        merges.merge_current_properties(batch.of(props), output, batch.name)
+    catch_up({"props": props}, output, batches, merges.merge_current_properties)
     return merges.read_current_properties(spark, output)
 
 
@@ -135,10 +136,9 @@ def merge_item_fact(
 ) -> DataFrame:
     """Merge events and history batch by batch into a stored item fact."""
     exports = Exports(spark, folder)
-    cats, events, props = exports.cats, exports.events, exports.props
     output = output or scratch_path(spark, "item-fact")
-    for batch in batches:
-        merges.merge_item_fact(cats, batch.of(events), batch.of(props), output, batch.name, count_type)
+    merge = partial(merges.merge_item_fact, exports.cats, count_type=count_type)
+    catch_up({"events": exports.events, "props": exports.props}, output, batches, merge)
     return merges.read_item_fact(spark, output)
 
 
@@ -151,6 +151,5 @@ def merge_item_dimension(
     """Merge the history batch by batch into a versioned dimension of items."""
     props = Exports(spark, folder).props
     output = output or scratch_path(spark, "item-dimension")
-    for batch in batches:
-        merges.merge_item_dimension(batch.of(props), output, batch.name)
+    catch_up({"props": props}, output, batches, merges.merge_item_dimension)
     return merges.read_item_dimension(spark, output)

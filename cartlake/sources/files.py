@@ -1,7 +1,9 @@
 """The few file operations that DataFrames lack, on whatever file system Hadoop can reach."""
 
+import json
 import re
 from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +47,20 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Write a small record. It may be cut short by a crash, so follow it with a marker."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(bytearray(json.dumps(content).encode()))
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """What :func:`write_json` has written."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(bytes(stream.readAllBytes()))
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this application has just created removed when the application ends."""
     file_system, location = _locate(spark, path)

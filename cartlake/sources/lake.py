@@ -1,6 +1,6 @@
 """The Parquet lake: one folder for each table, replaced whole."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartlake.sources.files import join
@@ -35,6 +35,10 @@ def write_lake(rows: DataFrame, path: str, files: int | None = None) -> DataFram
     return read_lake(rows.sparkSession, path, rows.schema)
 
 
-def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
-    """A writer by partition that gives a small partition one file and a busy one many."""
-    return rows.hint("rebalance", *columns).write.partitionBy(*columns)
+def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Replace only those partitions of a table that there are rows for.
+
+    A small partition gets one file and a busy one many.
+    """
+    writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")

@@ -6,40 +6,50 @@ current at once and records the batch as applied. A batch that stops earlier has
 and the next one overwrites whatever it left. One writer at a time is assumed.
 
     <root>/_commits/<version>=<batch id>    the markers
+    <root>/_notes/<even|odd>                what a version has to tell the next
     <root>/<table>/<even|odd>/              a replaced table: this version and the one before
     <root>/<table>/version=<n>/             an appended table: what each version added
+    <root>/<table>/day=<n>/side=<0|1>/      a table replaced day by day: each day's last two states
 """
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from copy import deepcopy
+from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.concurrency import run_together
 from cartlake.sources import files
-from cartlake.sources.lake import Schema, partitioned_writer, read_lake, write_lake
+from cartlake.sources.buckets import read_buckets, write_buckets
+from cartlake.sources.lake import Schema, read_lake, replace_partitions, write_lake
 
 logger = logging.getLogger(__name__)
 
+Reviser = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Version:
-    """The tables as one batch leaves them. Version 0 is the state before the first batch."""
+    """The tables as one batch leaves them. Version 0 is the state before the first batch.
+
+    ``notes`` are a few values that are committed with the tables and handed on to the next version.
+    """
 
     spark: SparkSession
     root: str
     number: int
+    notes: dict = field(default_factory=dict)
 
     def read(self, table: str, schema: Schema | None = None) -> DataFrame:
         """A replaced table. The scan stays valid until the version after the next is written.
 
         Given a schema, a table reads as empty before the first batch; without one that is an error.
         """
-        return self._scan(self._path(table), schema)
+        return self._scan(self.path(table), schema)
 
     def read_appended(self, table: str, schema: Schema | None = None) -> DataFrame:
         """Everything that this and earlier versions appended to a table."""
@@ -49,20 +59,60 @@ class Version:
             return rows
         return rows.where(F.col("version") <= self.number).drop("version")
 
+    def read_days(
+        self, table: str, schema: Schema | None = None, days: Iterable[int] | None = None
+    ) -> DataFrame:
+        """A table that is replaced day by day, or only the given days of it."""
+        sides = self.notes.get(f"{table}.sides", {})
+        wanted = sides if days is None else sides.keys() & map(str, days)
+        paths = [files.join(self.root, table, f"day={day}", f"side={sides[day]}") for day in wanted]
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+
     def replace(self, **tables: DataFrame) -> list[DataFrame]:
         """Write this version of the named tables side by side, and return a scan of each."""
-        writes = [partial(write_lake, rows, self._path(table)) for table, rows in tables.items()]
+        writes = [partial(write_lake, rows, self.path(table)) for table, rows in tables.items()]
         return run_together(self.spark, writes)
 
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def replace_keys(
+        self, table: str, arrived: DataFrame, key: str, revise: Reviser, **unchanged: Column
+    ) -> DataFrame:
+        """Write this version of a table in which only the keys of the ``arrived`` rows change.
+
+        ``revise`` turns their stored rows into their new ones. All other rows get the ``unchanged``
+        columns and are never shuffled, as the table is bucketed by key; the first batch's shuffle
+        partitions set the number of buckets. Stored and arrived rows have the same columns.
+        """
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        layout = key, self.notes.setdefault("buckets", partitions)
+        stored = arrived.limit(0)
+        if self.number > 1:
+            before = Version(self.spark, self.root, self.number - 1)
+            stored = read_buckets(self.spark, before.path(table), arrived.schema, *layout)
+        touched = arrived.select(key).distinct().hint("merge")
+        revised = revise(stored.join(touched, key, "semi")).repartition(layout[1], key)
+        rows = stored.join(touched, key, "anti").withColumns(unchanged).unionByName(revised)
+        write_buckets(self.spark, rows.write, self.path(table), *layout)
+        return read_buckets(self.spark, self.path(table), rows.schema, *layout)
+
+    def replace_days(self, table: str, rows: DataFrame, days: Iterable[int]) -> None:
+        """Replace some days of a table with rows that have each of these numbers as a ``day``."""
+        sides = self.notes.setdefault(f"{table}.sides", {})
+        sides |= {day: 1 - sides.get(day, 1) for day in map(str, days)}
+        side = F.col("day").isin([int(day) for day in sides if sides[day]]).cast("int")
+        replace_partitions(rows.withColumn("side", side), files.join(self.root, table), "day", "side")
+
+    def append(self, table: str, rows: DataFrame) -> None:
         """Write the rows that this version adds to a table."""
-        writer = rows.write if partition_by is None else partitioned_writer(rows, partition_by)
-        path = files.join(self.root, table, f"version={self.number}")
-        writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+        rows.write.parquet(self.added_path(table), mode="overwrite")
 
-    def _path(self, table: str) -> str:
+    def path(self, table: str) -> str:
+        """Where this version of a replaced table lies."""
         return files.join(self.root, table, "odd" if self.number % 2 else "even")
 
+    def added_path(self, table: str) -> str:
+        """Where the rows lie that this version adds to a table."""
+        return files.join(self.root, table, f"version={self.number}")
+
     def _scan(self, path: str, schema: Schema | None) -> DataFrame:
         if self.number > 0:
             return read_lake(self.spark, path, schema)
@@ -81,7 +131,11 @@ class VersionedTables:
 
     def current(self) -> Version:
         """The latest committed version."""
-        return Version(self.spark, self.root, files.match_count(self.spark, self._marker("*", "*")))
+        number = files.match_count(self.spark, self._marker("*", "*"))
+        version = Version(self.spark, self.root, number)
+        if number:
+            version.notes.update(files.read_json(self.spark, version.path("_notes")))
+        return version
 
     def applied(self, batch_id: str) -> bool:
         """Whether a batch of this name has been committed."""
@@ -95,8 +149,9 @@ class VersionedTables:
         """
         files.checked_label(batch_id)
         old = self.current()
-        new = Version(self.spark, self.root, old.number + 1)
+        new = Version(self.spark, self.root, old.number + 1, deepcopy(old.notes))
         yield old, new
+        files.write_json(self.spark, new.path("_notes"), new.notes)
         files.touch(self.spark, self._marker(f"{new.number:010d}", batch_id))
         logger.info("committed %s as version %d of %s", batch_id, new.number, self.root)
 
@@ -110,6 +165,8 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     if not files.exists(spark, files.join(root, "_commits")):
         return read_lake(spark, path)
     version = VersionedTables(spark, root).current()
+    if f"{table}.sides" in version.notes:
+        return version.read_days(table)
     is_appended = files.exists(spark, files.join(path, "version=*"))
     return version.read_appended(table) if is_appended else version.read(table)
 

@@ -11,27 +11,23 @@ from cartlake.items.properties import CATEGORY, current_categories
 from cartlake.sources.datasets import EVENTS
 from cartlake.sources.scratch import materialize
 from cartlake.sources.versioned import Version, VersionedTables
-from cartlake.streaming.lateness import (
-    MAX_DAYS_LATE,
-    is_punctual,
-    punctual_events,
-    watermark_delay,
-)
+from cartlake.streaming.lateness import MAX_DAYS_LATE, is_punctual, punctual_events
 from cartlake.streaming.run import Progress, append_to_table, commit_each_batch
 
 SLIDE_SECONDS = 6 * HOUR
 SLIDES_PER_WINDOW = DAY // SLIDE_SECONDS
 
+_WINDOWS_SCHEMA = ", ".join(["window_start timestamp", *(f"{c} bigint" for c in [CATEGORY, *COUNTS])])
+
 
 def hourly_session(spark: SparkSession) -> SparkSession:
     """A session of its own in which to open the stream for :func:`hourly_activity`.
 
-    That job's state is a few hundred hours at any scale, while every shuffle partition costs it a
-    checkpoint file in every batch. Nor does it wait for the watermark to emit anything.
+    That job's state is one row an hour at any scale, while every shuffle partition costs it a
+    checkpoint file in every batch.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 4)
-    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
     return session
 
 
@@ -44,11 +40,11 @@ def hourly_activity(
 ) -> list[StreamingQuery]:
     """Keep a table of event counts by clock hour, and set aside the rows that are not punctual.
 
-    Those rows are stored as delivered, so that a wrong clock can still be looked into.
+    Those rows are stored as delivered, so that a wrong clock can still be looked into. There is no
+    watermark, which would drop a day that lands out of order; the calendar bounds the state.
     """
     hours = (
         punctual_events(raw_events, max_days_late)
-        .withWatermark("timestamp", watermark_delay(max_days_late))
         .groupBy(F.window("timestamp", "1 hour"))
         .agg(F.count("*").alias("event_rows"), *count_events())
         .select(F.col("window.start").alias("hour_start"), "event_rows", *COUNTS)
@@ -79,14 +75,20 @@ def category_activity(
     """Keep each category's event counts in day-long windows that start every six hours.
 
     Items belong to the category that ``props`` gives them when the stream starts. The stored table
-    is the only state, so an event counts however late it arrives.
+    is the only state, so an event counts however late it arrives. It is stored by the day on which
+    a window starts, and a batch rewrites only the days that it adds to.
     """
     categories = materialize(current_categories(props), "item-categories")
 
     def add(batch: DataFrame, old: Version, new: Version) -> None:
-        arrived = _window_counts(batch, categories)
-        both = old.read("windows", arrived.schema).unionByName(arrived)
-        new.replace(windows=both.groupBy("window_start", CATEGORY).agg(*sum_counts()))
+        first_start = F.timestamp_seconds(F.unix_seconds("timestamp") + SLIDE_SECONDS - DAY)
+        ends = F.array(period_number(first_start, DAY), period_number("timestamp", DAY))
+        days = [day for (day,) in batch.select(F.explode(ends)).distinct().collect()]
+        stored = old.read_days("windows", _WINDOWS_SCHEMA, days)
+        both = stored.unionByName(_window_counts(batch, categories))
+        windows = both.groupBy("window_start", CATEGORY).agg(*sum_counts())
+        dated = windows.withColumn("day", period_number("window_start", DAY))
+        new.replace_days("windows", dated, days)
 
     counted = EVENTS.to_lake(raw_events).where(is_counted_event() & filled("timestamp"))
     return commit_each_batch(counted.select("timestamp", "event", "itemid"), add, output, progress)
@@ -94,7 +96,7 @@ def category_activity(
 
 def read_category_activity(spark: SparkSession, output: str) -> DataFrame:
     """The table that :func:`category_activity` maintains."""
-    return VersionedTables(spark, output).current().read("windows")
+    return VersionedTables(spark, output).current().read_days("windows", _WINDOWS_SCHEMA)
 
 
 def _window_counts(events: DataFrame, categories: DataFrame) -> DataFrame:

@@ -1,22 +1,21 @@
 """Streams that pass events on: into the lake, and without their repeats."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.functions.time import DAY, epoch_timestamp, period_number
-from cartlake.operators.copies import union_all
 from cartlake.sources import files
+from cartlake.sources.buckets import read_buckets, write_buckets
 from cartlake.sources.csv import stream_csv
 from cartlake.sources.datasets import EVENTS
 from cartlake.sources.versioned import Version, VersionedTables
 from cartlake.streaming.run import Progress, append_to_table, commit_each_batch
 
-_STORED_SCHEMA = f"{EVENTS.schema}, week bigint"
-
-# A batch of up to this many events sends their 8-byte hashes to the stored events, of which then
-# only the likely repeats are shuffled.
-MAX_BROADCAST_EVENTS = 1_000_000
+# Unless their number is given, the buckets keep the first batch's files below this size.
+EVENTS_PER_FILE = 2_000_000
 
 
 def ingest_events(
@@ -33,42 +32,46 @@ def ingest_events(
     return append_to_table(EVENTS.to_lake(raw_events), output, progress)
 
 
-def dedupe_events(raw_events: DataFrame, output: str, progress: Progress) -> StreamingQuery:
+def dedupe_events(
+    raw_events: DataFrame, output: str, progress: Progress, buckets: int | None = None
+) -> StreamingQuery:
     """Append each event to a table the first time it is seen, however late its repeats come.
 
     No watermark can tell when an event may be forgotten, so ``dropDuplicates`` would keep a second
-    copy of all history in its state. The table is the memory instead. It is stored by week of the
-    event's clock, and a batch is compared only with the weeks that it touches.
+    copy of all history in its state. The table is the memory instead. It is stored by day of the
+    event's clock and bucketed by a hash of the event, so a batch is compared only with the days
+    that it touches, and no stored event is ever shuffled.
     """
 
     def append_new(batch: DataFrame, old: Version, new: Version) -> None:
-        unseen = _unseen(batch, old.read_appended("events", _STORED_SCHEMA))
-        new.append("events", unseen, partition_by="week")
+        days = dict(batch.groupBy("day").count().collect())
+        busiest = max(days.values(), default=0)
+        count = new.notes.setdefault("buckets", buckets or 1 + busiest // EVENTS_PER_FILE)
+        unseen = _unseen(batch, old, days).withColumn("bucket", F.pmod(F.hash("hash"), count))
+        by_file = unseen.hint("rebalance", "day", "bucket").drop("bucket")
+        writer = by_file.write.partitionBy("day").option("partitionOverwriteMode", "static")
+        write_buckets(new.spark, writer, new.added_path("events"), "hash", count)
 
-    week = F.zeroifnull(period_number(epoch_timestamp("timestamp"), 7 * DAY))
-    events = raw_events.select(*EVENTS.fields, week.alias("week"))
+    day = F.zeroifnull(period_number(epoch_timestamp("timestamp"), DAY)).alias("day")
+    events = raw_events.select(*EVENTS.fields, F.hash(*EVENTS.fields).alias("hash"), day)
     return commit_each_batch(events, append_new, output, progress)
 
 
 def read_distinct_events(spark: SparkSession, output: str) -> DataFrame:
     """The table that :func:`dedupe_events` fills."""
-    stored = VersionedTables(spark, output).current().read_appended("events", _STORED_SCHEMA)
-    return stored.drop("week")
+    stored = VersionedTables(spark, output).current().read_appended("events", EVENTS.schema)
+    return stored.select(*EVENTS.fields)
 
 
-def _unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def _unseen(batch: DataFrame, old: Version, days: Iterable[int]) -> DataFrame:
     """The distinct events of a batch that are not stored yet."""
-    weeks, event_count = batch.agg(F.collect_set("week"), F.count("*")).first()
-    suspects = stored.where(F.col("week").isin(weeks))
-    if event_count <= MAX_BROADCAST_EVENTS:
-        event_hash = F.xxhash64(*EVENTS.fields)
-        hashes = F.broadcast(batch.select(event_hash.alias("hash")))
-        suspects = suspects.join(hashes, event_hash == F.col("hash"), "left_semi")
-    # One aggregation drops both the repeats within the batch and those of stored events.
-    return (
-        union_all([batch, suspects.withColumn("stored", F.lit(True))])
-        .groupBy(batch.columns)
-        .agg(F.count("stored").alias("stored"))
-        .where(F.col("stored") == 0)
-        .drop("stored")
-    )
+    versions, wanted = (",".join(map(str, some)) for some in (range(old.number + 1), days))
+    folders = files.join(old.root, "events", f"version={{{versions}}}", f"day={{{wanted}}}")
+    if not files.exists(old.spark, folders):
+        return batch.distinct()
+    schema = batch.drop("day").schema
+    stored = read_buckets(old.spark, folders, schema, "hash", old.notes["buckets"])
+    event, known = (F.struct(*(rows[name] for name in EVENTS.fields)) for rows in (batch, stored))
+    # An equality would become a second join key, by which the stored events are not bucketed.
+    is_repeat = (batch["hash"] == stored["hash"]) & event.between(known, known)
+    return batch.distinct().join(stored.hint("merge"), is_repeat, "anti")

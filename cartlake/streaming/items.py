@@ -11,6 +11,7 @@ from cartlake.operators.history import latest_record, latest_values
 from cartlake.plans.merges import merge_item_fact
 from cartlake.sources.datasets import PROPS
 from cartlake.sources.versioned import Version, VersionedTables
+from cartlake.streaming.lateness import last_delivery, note_deliveries
 from cartlake.streaming.run import Progress, commit_each_batch, for_each_batch
 
 
@@ -41,11 +42,18 @@ def item_fact(
 def availability_changes(raw_props: DataFrame, output: str, progress: Progress) -> StreamingQuery:
     """Append an alert for each item whose current availability a day's delivery changes.
 
-    Deliveries must be read in order, and a day must not be split between batches. An item's first
-    delivery raises no alert, and neither does a late row that a newer one has overtaken.
+    An item's first delivery raises no alert, and neither does a late row that a newer one has
+    overtaken. Alerts cannot be taken back, so a day that comes out of order or in several batches
+    stops the stream with an error.
     """
 
     def alert(batch: DataFrame, old: Version, new: Version) -> None:
+        last_before, first = last_delivery(old), note_deliveries(batch, new)
+        if last_before and first and first <= last_before:
+            raise ValueError(
+                f"rows delivered on {first} came after the alerts for {last_before} were raised;"
+                " start again with a new output and progress folder"
+            )
         records = batch.drop("delivered")
         known = old.read("availability", records.schema)
         new.append("alerts", _alerts(known, batch))

@@ -1,15 +1,21 @@
 """Which events are recent enough for the streams that forget.
 
-A watermark follows the latest event time, so one clock that is ten years ahead would make Spark
-drop every later row. Rows are therefore judged against their own delivery date first. Provided that
-deliveries are read in order, no row that passes can fall behind the watermark.
+A watermark that followed the latest event time would let one clock that is ten years ahead drop
+every later row. Rows are therefore judged against their own delivery date, and what a stream
+forgets follows the last day that was delivered.
 """
 
+import logging
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.time import DAY, epoch_date
+from cartlake.functions.time import DAY, epoch_date, utc_date
 from cartlake.sources.datasets import EVENTS
+from cartlake.sources.versioned import Version
+
+logger = logging.getLogger(__name__)
 
 MAX_DAYS_LATE = 7
 
@@ -25,9 +31,33 @@ def punctual_events(raw_events: DataFrame, max_days_late: int) -> DataFrame:
     return EVENTS.to_lake(raw_events.where(is_punctual(max_days_late)))
 
 
-def watermark_delay(max_days_late: int) -> str:
-    """The time from the end of a delivery day back to the start of the oldest punctual day."""
-    return f"{max_days_late + 1} days"
+def last_delivery(version: Version) -> date | None:
+    """The last day on which any of the rows up to this version was delivered."""
+    day = version.notes.get("last_delivered")
+    return day and date.fromisoformat(day)
+
+
+def note_deliveries(batch: DataFrame, new: Version) -> date | None:
+    """Bring :func:`last_delivery` up to date, and return the batch's own first day, if it has one."""
+    first, last = batch.agg(F.min("delivered"), F.max("delivered")).first()
+    if last:
+        new.notes["last_delivered"] = str(max(last, last_delivery(new) or last))
+    return first
+
+
+def without_overtaken(batch: DataFrame, new: Version, max_days_late: int) -> DataFrame:
+    """The punctual events of a batch, less those that are appended to the table ``overtaken``.
+
+    These belong to a day that landed after later ones, and are older than what the stream still
+    remembers. Only a new run over all deliveries can place them.
+    """
+    last_before, first = last_delivery(new), note_deliveries(batch, new)
+    if not (last_before and first and first < last_before):
+        return batch
+    is_overtaken = F.datediff(F.lit(last_before), utc_date("timestamp")) > max_days_late
+    logger.warning("%s landed after %s; see the table overtaken in %s", first, last_before, new.root)
+    new.append("overtaken", batch.where(is_overtaken))
+    return batch.where(~is_overtaken)
 
 
 def is_within_reach(known: DataFrame, time: str, seconds: int, max_days_late: int) -> Column:

@@ -1,4 +1,7 @@
-"""Live visits and cart conversions. Deliveries must be read in order."""
+"""Live visits and cart conversions.
+
+If a day lands out of order, its events that are too old to be placed go to the table ``overtaken``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +14,12 @@ from cartlake.operators.copies import repeat_rows
 from cartlake.operators.joins import spread
 from cartlake.operators.timelines import with_lookahead
 from cartlake.sources.versioned import Version, VersionedTables
-from cartlake.streaming.lateness import MAX_DAYS_LATE, is_within_reach, punctual_events
+from cartlake.streaming.lateness import (
+    MAX_DAYS_LATE,
+    is_within_reach,
+    punctual_events,
+    without_overtaken,
+)
 from cartlake.streaming.run import Progress, commit_each_batch
 from cartlake.visitors.funnel import VISITOR_ITEM
 from cartlake.visitors.sessions import SESSION_GAP_SECONDS, join_fragments, session_fragments
@@ -32,6 +40,7 @@ def sessions(
     """
 
     def merge(batch: DataFrame, old: Version, new: Version) -> None:
+        batch = without_overtaken(batch, new, max_days_late)
         last_delivered = F.max("delivered").alias("delivered")
         fragments = session_fragments(batch, gap_seconds, last_delivered)
         known = old.read("open", fragments.schema)
@@ -67,6 +76,7 @@ def cart_conversions(
     """
 
     def match(batch: DataFrame, old: Version, new: Version) -> None:
+        batch = without_overtaken(batch, new, max_days_late)
         arrived = batch.groupBy(batch.drop("delivered").columns).agg(
             F.count("*").alias("copies"),
             F.max("delivered").alias("delivered"),

@@ -2,9 +2,12 @@
 
 import pytest
 
-from cartlake.plans import merges, partitioned
-from cartlake.sources.datasets import EVENTS
-from tests.golden import GOLDEN_CATS, GOLDEN_EVENTS, GOLDEN_ITEMS, GOLDEN_PROPS
+from cartlake.plans import merges, partitioned, queries
+from cartlake.plans.catch_up import catch_up
+from cartlake.plans.landing import land_delivery
+from cartlake.sources.datasets import EVENTS, PROPS
+from cartlake.sources.deliveries import split_deliveries
+from tests.golden import GOLDEN_CATS, GOLDEN_EVENTS, GOLDEN_ITEMS, GOLDEN_PROPS, write_golden_source
 from tests.support import (
     assert_rows,
     cats_of,
@@ -14,7 +17,9 @@ from tests.support import (
     failing_commit,
     millis,
     props_of,
+    rows_of,
     table,
+    write_csv,
 )
 
 
@@ -108,3 +113,47 @@ def test_late_rows_split_and_join_versions_of_the_dimension(spark, tmp_path):
     )
     merge("joins", (4, 1, "available", "1.0"))
     assert_rows(merges.read_item_dimension(spark, root), [(1, day(0), None, None, 1), untouched])
+
+
+def test_the_merged_fact_follows_a_changed_tree_for_items_that_the_batch_lacks(spark, tmp_path):
+    root, no_rows = str(tmp_path), (events_of(spark, []), props_of(spark, []))
+    rows = events_of(spark, GOLDEN_EVENTS), props_of(spark, GOLDEN_PROPS)
+    merges.merge_item_fact(cats_of(spark, [(1, 10), (10, None)]), *rows, root, "first")
+    merges.merge_item_fact(cats_of(spark, GOLDEN_CATS), *no_rows, root, "new-tree")
+    assert_rows(merges.read_item_fact(spark, root), GOLDEN_ITEMS)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        queries.incremental_event_load,
+        queries.upsert_current_properties,
+        queries.merge_item_fact,
+        queries.merge_item_dimension,
+    ],
+)
+def test_a_rerun_adds_new_and_backfilled_days_once_whatever_its_ranges(spark, tmp_path, job):
+    folder, output = str(tmp_path / "exports"), str(tmp_path / "output")
+    land_delivery(spark, write_golden_source(tmp_path / "first"), folder, day(3))
+    job(spark, folder, output, split_deliveries(day(3)))
+    for days, boundaries in [(5, [3]), (4, [3, 5])]:
+        source, clock = tmp_path / f"day-{days}", millis(days=days)
+        write_csv(source / "events/a.csv", EVENTS, [(clock, 1, "view", 2, None)])
+        write_csv(source / "props/a.csv", PROPS, [(clock, days - 3, "available", days % 2)])
+        land_delivery(spark, str(source), folder, day(days))
+        merged = job(spark, folder, output, split_deliveries(*map(day, boundaries)))
+    rebuilt = job(spark, folder, batches=split_deliveries())
+    assert_rows(merged.drop("action", "loads"), rows_of(rebuilt.drop("action", "loads")))
+
+
+def test_an_interrupted_batch_is_finished_with_its_own_days_before_new_ones(spark, tmp_path):
+    def catch_up_to(last: int, apply) -> None:
+        rows = table(spark, "delivered date", [(day(n),) for n in range(last + 1)])
+        catch_up({"rows": rows}, str(tmp_path), split_deliveries(), apply)
+
+    with pytest.raises(ZeroDivisionError):
+        catch_up_to(1, lambda *_: 1 / 0)
+    applied = []
+    for _ in range(2):
+        catch_up_to(2, lambda rows, _, batch_id: applied.append((batch_id, rows.count())))
+    assert applied == [("deliveries-0", 2), ("deliveries-1", 1)]
