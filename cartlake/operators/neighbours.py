@@ -1,88 +1,178 @@
-"""Nearest members when several groups are huge, such as the carts of a few crawlers.
+"""Nearest and connected members when groups are huge, such as the carts of crawlers.
 
 Two huge groups make every pair of their members overlap, which is far too many to list. A job that
 needs only each member's nearest others, or only what is connected, can do without most of them.
+Pairs that share an ordinary group are found as usual. For the rest, members that are in the same
+huge groups and in equally many groups are interchangeable, and are handled as one *class*.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup, spread
-from cartlake.operators.overlap import overlapping_pairs
-from cartlake.operators.ranking import top_per_group
+from cartlake.operators.overlap import join_in_tiles, overlapping_pairs
+from cartlake.operators.ranking import top_per_group, with_global_rank
 from cartlake.sources.scratch import materialize
 
-# The largest groups of over so many members count as huge. Any further ones are paired up as usual.
+# Groups of over so many members count as huge. No result depends on where this line is drawn.
 HUGE_GROUP_SIZE = 1_000
-MAX_HUGE_GROUPS = 8
+
+# A class first looks at this many times as many members as it needs, to see how near it can get.
+TRIAL_FACTOR = 8
 
 
-def essential_pairs(
+def nearest_pairs(
     memberships: DataFrame, min_shared: int, nearest: int, huge_size: int = HUGE_GROUP_SIZE
 ) -> DataFrame:
-    """The rows of :func:`overlapping_pairs`, less some that provably do not matter.
+    """Enough rows of :func:`overlapping_pairs` to hold each member's ``nearest`` others.
 
-    What is left still connects the same members, and holds each member's ``nearest`` others by
-    Jaccard similarity, with ties going to the smaller member.
+    Nearness is Jaccard similarity, with ties going to the smaller member.
     """
-    sizes = memberships.groupBy("group").count().where(F.col("count") > huge_size)
-    huge = [row["group"] for row in sizes.orderBy(F.desc("count"), "group").take(MAX_HUGE_GROUPS)]
-    if len(huge) < min_shared:
+    return _pairs(
+        memberships, min_shared, huge_size, lambda members: _nearest(members, min_shared, nearest)
+    )
+
+
+def connecting_pairs(
+    memberships: DataFrame, min_shared: int, huge_size: int = HUGE_GROUP_SIZE
+) -> DataFrame:
+    """Enough of the ``member`` and ``other`` of :func:`overlapping_pairs` to connect the same."""
+    pairs = _pairs(memberships, min_shared, huge_size, lambda members: _stars(members, min_shared))
+    return pairs.drop("shared")
+
+
+def _pairs(
+    memberships: DataFrame,
+    min_shared: int,
+    huge_size: int,
+    in_huge_groups: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    sizes = memberships.groupBy("group").count()
+    huge = materialize(sizes.where(F.col("count") > huge_size), "huge-groups")
+    if huge.count() < min_shared:
         return overlapping_pairs(memberships, min_shared)
 
-    bit = F.coalesce(*(F.when(F.col("group") == group, 1 << n) for n, group in enumerate(huge)))
-    members = memberships.groupBy("member").agg(
-        F.count("*").alias("groups"), F.bit_or(bit).alias("huge")
+    # Each member lists its huge groups by their rank in size, the smallest first.
+    marked = lookup(memberships, with_global_rank(huge, ["count", "group"], "rank"), ["group"])
+    members = marked.groupBy("member").agg(
+        F.count("*").alias("groups"), F.sort_array(F.collect_list("rank")).alias("huge")
+    )
+    members = materialize(members.where(F.size("huge") > 0), "members-of-huge-groups")
+    found = in_huge_groups(members.where(F.size("huge") >= min_shared)).select(
+        F.least("member", "other").alias("member"),
+        F.greatest("member", "other").alias("other"),
+        "shared",
     )
-    members = materialize(members.where(F.isnotnull("huge")), "members-of-huge-groups")
     # A pair may be found in several ways, of which the one that sees all its groups counts most.
     return (
-        _pairs_in_ordinary_groups(memberships, members, huge)
-        .unionByName(_pairs_in_huge_groups(members, len(huge), min_shared, nearest))
+        _in_ordinary_groups(marked, members)
+        .unionByName(found.where("member < other"))
         .groupBy("member", "other")
         .agg(F.max("shared").alias("shared"))
         .where(F.col("shared") >= min_shared)
     )
 
 
-def _pairs_in_ordinary_groups(memberships: DataFrame, members: DataFrame, huge: list) -> DataFrame:
+def _in_ordinary_groups(marked: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs that share an ordinary group and may share another, with their exact counts.
 
     The huge groups are merged into one, which the prefix filter never expands.
     """
-    merged = memberships.where(~F.col("group").isin(huge)).unionByName(
-        members.select(F.lit(huge[0]).alias("group"), "member")
-    )
-    masks = members.select("member", "huge")
-    pairs = lookup(overlapping_pairs(merged, min_shared=2), masks, ["member"])
-    pairs = lookup(pairs, masks.toDF("other", "other_huge"), ["other"])
-    unmerged = F.zeroifnull(F.bit_count(F.col("huge").bitwiseAND(F.col("other_huge"))) - 1)
+    one_huge_group = marked.where(F.isnotnull("rank")).agg(F.min("group")).scalar()
+    ordinary = marked.where(F.isnull("rank")).select("group", "member")
+    merged = materialize(ordinary.union(members.select(one_huge_group, "member")), "merged-groups")
+    lists = members.select("member", "huge")
+    pairs = lookup(overlapping_pairs(merged, min_shared=2), lists, ["member"])
+    pairs = lookup(pairs, lists.toDF("other", "other_huge"), ["other"])
+    unmerged = F.when(F.isnotnull("huge") & F.isnotnull("other_huge"), _shared() - 1).otherwise(0)
     return pairs.select("member", "other", (F.col("shared") + unmerged).alias("shared"))
 
 
-def _pairs_in_huge_groups(
-    members: DataFrame, huge_count: int, min_shared: int, nearest: int
-) -> DataFrame:
-    """The members of each combination of huge groups, paired with its few rarest members.
+def _stars(members: DataFrame, min_shared: int) -> DataFrame:
+    """Link members to the first of their class, and that to the first in each of its combinations."""
+    classes = members.groupBy("huge").agg(F.min("member").alias("other"))
+    held = spread(classes, ["other"]).select(F.col("other").alias("member"), "huge")
+    combination = [f"group_{n}" for n in range(min_shared)]
+    for n, name in enumerate(combination):
+        held = held.withColumn(name, F.explode("huge"))
+        held = held.where(F.col(name) > F.col(combination[n - 1])) if n else held
+    centres = held.groupBy(combination).agg(F.min("member").alias("other"))
+    links = lookup(members, classes, ["huge"]).select("member", "other")
+    links = links.union(lookup(held, centres, combination).select(links.columns).distinct())
+    return links.withColumn("shared", F.lit(min_shared))
 
-    To a member that shares just this combination with others, those in the fewest groups are the
-    most similar. One more than ``nearest`` is kept, because one of them may be the member itself.
+
+def _nearest(members: DataFrame, min_shared: int, nearest: int) -> DataFrame:
+    """Each member's nearest others if only huge groups counted as shared.
+
+    Ordinary groups can only bring members closer, so no other that is missing here and shares no
+    ordinary group can be among the truly nearest. One more is kept, as one may be the member itself.
     """
-    combinations = [mask for mask in range(1 << huge_count) if mask.bit_count() >= min_shared]
-    held = (
-        spread(members, ["member"])
-        .withColumn("combination", F.explode(F.lit(combinations)))
-        .where(F.col("huge").bitwiseAND(F.col("combination")) == F.col("combination"))
+    wanted = nearest + 1
+    firsts = top_per_group(members, ["huge", "groups"], ["member"], wanted, "position")
+    classes = firsts.groupBy("huge", "groups").agg(
+        F.min("member").alias("member"), F.collect_list("member").alias("firsts")
     )
-    rarest = top_per_group(held, ["combination"], ["groups", "member"], nearest + 1, "position")
-    # There are fewer than 2 ** MAX_HUGE_GROUPS combinations, whatever the size of the input.
-    partners = F.broadcast(rarest.select("combination", F.col("member").alias("other")))
-    return (
-        held.join(partners, "combination")
-        .where(F.col("member") != F.col("other"))
-        .select(
-            F.least("member", "other").alias("member"),
-            F.greatest("member", "other").alias("other"),
-            F.bit_count("combination").alias("shared"),
-        )
+    classes = materialize(classes.withColumn("bits", _bits(F.col("huge"))), "classes")
+    others = classes.withColumnsRenamed({name: f"other_{name}" for name in classes.columns})
+    others = others.withColumnRenamed("other_member", "other")
+
+    def best(pairs: DataFrame) -> DataFrame:
+        sharing = pairs.withColumn("shared", _shared()).where(F.col("shared") >= min_shared)
+        similarity = _similarity(F.col("shared")).alias("similarity")
+        scored = sharing.select("member", "shared", similarity, "other_firsts")
+        scored = scored.withColumn("other", F.explode("other_firsts")).drop("other_firsts")
+        return top_per_group(scored, ["member"], [F.desc("similarity"), "other"], wanted, "position")
+
+    # Classes that are listed next to each other tend to be alike, and set a bar to be beaten.
+    listed = with_global_rank(classes, ["huge", "groups"], "rank")
+    pages = listed.select("member", F.floor(F.col("rank") / (TRIAL_FACTOR * wanted)).alias("page"))
+    trials = spread(classes.join(pages, "member"), ["page"]).join(
+        others.join(pages.toDF("other", "page"), "other"), "page"
     )
+    bars = best(trials).where(F.col("position") == wanted).select("member", "similarity", "other")
+    seekers = classes.join(bars.toDF("member", "bar", "last"), "member", "left").fillna(0, "bar")
+
+    found = best(_promising(materialize(seekers, "seekers"), others, min_shared))
+    found = found.join(classes, "member").select("huge", "groups", "other", "shared")
+    return lookup(members, found, ["groups", "huge"], "inner")
+
+
+def _promising(seekers: DataFrame, others: DataFrame, min_shared: int) -> DataFrame:
+    """Each class with the others that may beat its ``bar``, each pair once.
+
+    Reaching the bar takes so many shared groups that one must be among the class's smallest few.
+    A bit that only the class has stands for a group that is not shared, which bounds the rest.
+    """
+    holders = others.withColumn("group", F.explode("other_huge"))
+    sizes = holders.groupBy("group").agg(F.count("*").alias("size"))
+    needed = F.greatest(F.ceil(F.col("bar") * F.col("groups") - 1e-9), F.lit(min_shared))
+    prefix = F.slice("huge", 1, F.greatest(F.size("huge") - needed + 1, F.lit(0)).cast("int"))
+    probes = seekers.drop("firsts").withColumn("group", F.explode(prefix))
+    pairs = join_in_tiles(lookup(probes, sizes, ["group"]), lookup(holders, sizes, ["group"]))
+
+    missing = F.bit_count(F.col("bits").bitwiseAND(F.bitwise_not("other_bits")))
+    at_most, bar = _similarity(F.least(F.size("huge") - missing, F.size("other_huge"))), F.col("bar")
+    may_win = (at_most > bar) | ((at_most == bar) & (F.col("other") <= F.col("last")))
+    first_shared = F.array_min(F.array_intersect("huge", "other_huge"))
+    return pairs.where(F.when(may_win, first_shared == F.col("group")))
+
+
+def _bits(ranks: Column) -> Column:
+    """A set of ranks folded into 64 bits."""
+    one = F.lit(1).cast("long")
+    return F.aggregate(
+        ranks,
+        one - 1,
+        lambda bits, rank: bits.bitwiseOR(F.call_function("shiftleft", one, (rank % 64).cast("int"))),
+    )
+
+
+def _shared() -> Column:
+    return F.size(F.array_intersect("huge", "other_huge"))
+
+
+def _similarity(shared: Column) -> Column:
+    return shared / (F.col("groups") + F.col("other_groups") - shared)

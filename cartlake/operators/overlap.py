@@ -6,6 +6,7 @@ once, so pass a stored table.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cartlake.operators.copies import union_all
 from cartlake.operators.joins import lookup, spread
@@ -40,7 +41,9 @@ def overlapping_pairs(
         .agg(F.sort_array(F.collect_list(place)).alias("largest"))
     )
     offered = lookup(sized, largest, ["member"], "inner").where(place < F.col("largest")[0])
-    meetings = _meetings(materialize(offered, "offered-groups"), members_per_tile)
+    offered = materialize(offered, "offered-groups")
+    others = offered.withColumnsRenamed({"member": "other", "largest": "other_largest"})
+    meetings = join_in_tiles(offered, others, members_per_tile).where("member < other")
 
     # Whichever of the two starts withholding earlier has withheld every uncounted common group.
     member_starts = F.col("largest")[0] <= F.col("other_largest")[0]
@@ -76,61 +79,57 @@ def with_group_counts(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
 def overlapping_sets(memberships: DataFrame, min_shared: int) -> DataFrame:
     """Every set of two or more ``members``, sorted, that at least ``min_shared`` groups contain.
 
-    Sets grow one member at a time, as in Eclat (Zaki, 2000): two qualifying sets that differ only
-    in their last member are joined on the groups that hold both. Every set starts with its rarest
-    member, so a popular member is never the stem that all its partners are combined under.
+    Sets grow one member at a time, from their rarest to their most popular, as in Eclat (Zaki,
+    2000). A member is tried only if it makes a qualifying pair with the set's last one and a
+    qualifying set in that one's place, so no group is ever expanded into its own pairs.
     """
+    pairs = with_group_counts(overlapping_pairs(memberships, min_shared), memberships)
+    rarer_first = F.when(
+        F.col("member_groups") <= F.col("other_groups"), F.array("member", "other")
+    ).otherwise(F.array("other", "member"))
+    pairs = pairs.select(rarer_first[0].alias("member"), rarer_first[1].alias("other"))
+    pairs = materialize(pairs, "qualifying-pairs")
+
+    # A set is a ``stem`` and a last ``member``. Its holders are the groups that contain it.
+    no_stem = F.array().cast(ArrayType(pairs.schema["member"].dataType))
+    holders, extensions = (rows.withColumn("stem", no_stem) for rows in (memberships, pairs))
     found = []
-    holders = _pair_holders(memberships, min_shared)
     while True:
-        holders = materialize(holders, "set-holders")
+        holders = materialize(_extended(holders, extensions, memberships), "set-holders")
+        sets = holders.groupBy("stem", "member").agg(F.count("*").alias("shared"))
+        sets = materialize(sets.where(F.col("shared") >= min_shared), "qualifying-sets")
         members = F.sort_array(F.array_append("stem", F.col("member")))
-        found.append(holders.select(members.alias("members"), "shared"))
-        if holders.isEmpty():
-            return union_all(found).distinct()
-        holders = _extend(holders, min_shared)
+        found.append(sets.select(members.alias("members"), "shared"))
+        if sets.isEmpty():
+            return union_all(found)
+        siblings = sets.select("stem", F.col("member").alias("other"))
+        followed = lookup(sets.drop("shared"), pairs, ["member"], "inner")
+        extensions = lookup(followed, siblings, ["other", "stem"], "left_semi")
 
 
-def _meetings(offered: DataFrame, members_per_tile: int) -> DataFrame:
-    """One row for each two members that offer the same group."""
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, members_per_tile: int = MEMBERS_PER_TILE
+) -> DataFrame:
+    """Join each ``member`` on the left to each ``other`` on the right that has the same ``group``.
+
+    Both sides carry the group's ``size``. A large group is worked on as a grid, by many tasks.
+    """
     tiles = F.least(F.ceil(F.col("size") / members_per_tile), F.lit(MAX_TILES_PER_SIDE))
-    tiled = offered.select(
-        "group",
-        F.pmod(F.xxhash64("member"), tiles).alias("row"),
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("column"),
-        "member",
-        "largest",
-    )
-    transposed = tiled.toDF("group", "column", "row", "other", "other_largest")
-    tile = ["group", "row", "column"]
-    return spread(tiled, tile).join(transposed, tile).where(F.col("member") < F.col("other"))
 
+    def tiled(rows: DataFrame, name: str, own: str, every: str) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.xxhash64(name), tiles))
+        return placed.withColumn(every, F.explode(F.sequence(F.lit(0), tiles - 1))).drop("size")
 
-def _pair_holders(memberships: DataFrame, min_shared: int) -> DataFrame:
-    """Each qualifying pair as a ``stem`` of one and a ``member``, once for each of its groups."""
-    pairs = with_group_counts(overlapping_pairs(memberships, min_shared), memberships)
-    rarer_first = F.when(
-        F.col("member_groups") <= F.col("other_groups"), F.array("member", "other")
-    ).otherwise(F.array("other", "member"))
-    oriented = pairs.select(rarer_first[0].alias("rarer"), rarer_first[1].alias("member"), "shared")
-    tries = lookup(memberships.withColumnRenamed("member", "rarer"), oriented, ["rarer"], "inner")
-    return lookup(tries, memberships, ["group", "member"], "left_semi").select(
-        F.array("rarer").alias("stem"), "member", "group", "shared"
-    )
+    tile = ["group", "row", "column"]
+    rows, columns = tiled(left, "member", "row", "column"), tiled(right, "other", "column", "row")
+    return spread(rows, tile).join(columns, tile).drop("row", "column")
 
 
-def _extend(holders: DataFrame, min_shared: int) -> DataFrame:
-    """From the holders of the qualifying sets of one size, those of the next size."""
-    siblings = holders.select("stem", "group", F.col("member").alias("other"))
-    candidates = (
-        lookup(holders, siblings, ["stem", "group"], "inner")
-        .where(F.col("member") < F.col("other"))
-        .select(
-            F.array_append("stem", F.col("member")).alias("stem"),
-            F.col("other").alias("member"),
-            "group",
-        )
+def _extended(holders: DataFrame, extensions: DataFrame, memberships: DataFrame) -> DataFrame:
+    """The holders of each set with an ``other`` member added."""
+    tries = lookup(holders, extensions, ["member", "stem"], "inner").select(
+        F.array_append("stem", F.col("member")).alias("stem"),
+        F.col("other").alias("member"),
+        "group",
     )
-    counts = candidates.groupBy("stem", "member").agg(F.count("*").alias("shared"))
-    qualifying = counts.where(F.col("shared") >= min_shared)
-    return lookup(candidates, qualifying, ["stem", "member"], "inner")
+    return lookup(tries, memberships, ["group", "member"], "left_semi")

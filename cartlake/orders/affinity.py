@@ -12,7 +12,7 @@ from cartlake.functions.events import CART, PURCHASE, is_event
 from cartlake.functions.nulls import filled
 from cartlake.operators.graph import connected_components
 from cartlake.operators.joins import lookup
-from cartlake.operators.neighbours import essential_pairs
+from cartlake.operators.neighbours import connecting_pairs, nearest_pairs
 from cartlake.operators.overlap import overlapping_pairs, overlapping_sets, with_group_counts
 from cartlake.operators.ranking import top_per_group
 from cartlake.sources.scratch import materialize
@@ -48,8 +48,7 @@ def frequent_item_sets(events: DataFrame, min_orders: int = 3) -> DataFrame:
 
 def copurchase_groups(events: DataFrame, min_orders: int = 2) -> DataFrame:
     """Items connected by chains of repeated joint purchases, named after their smallest item."""
-    pairs = essential_pairs(_order_items(events), min_orders, nearest=0)
-    links = pairs.toDF("source", "target", "shared")
+    links = connecting_pairs(_order_items(events), min_orders).toDF("source", "target")
     members = connected_components(links).toDF("itemid", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return lookup(members, sizes, ["group_id"]).select("itemid", "group_id", "group_size")
@@ -59,7 +58,7 @@ def similar_items(events: DataFrame, count: int = 10, min_shoppers: int = 2) ->
     """Each item's nearest items by the Jaccard similarity of those who carted or bought them."""
     shoppers = _memberships(events.where(is_event(CART, PURCHASE)), "visitorid")
     either = F.col("member_groups") + F.col("other_groups") - F.col("shared")
-    scored = _both_directions(essential_pairs(shoppers, min_shoppers, count), shoppers).select(
+    scored = _both_directions(nearest_pairs(shoppers, min_shoppers, count), shoppers).select(
         F.col("member").alias("itemid"),
         F.col("other").alias("other_item"),
         F.col("shared").alias("shared_shoppers"),

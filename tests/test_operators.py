@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartlake.operators import copies, graph, history, joins, overlap, ranking, timelines
 from cartlake.operators.histograms import histogram_percentiles
-from cartlake.operators.neighbours import essential_pairs
+from cartlake.operators.neighbours import connecting_pairs, nearest_pairs
 from tests import brute_force
 from tests.support import assert_rows, at, day, rows_of, table
 
@@ -133,9 +133,9 @@ def test_overlapping_pairs_are_exact(spark, seed, min_shared):
 
 
 @pytest.mark.parametrize(
-    ("huge_groups", "min_shared", "nearest"), [(2, 2, 3), (4, 3, 2), (3, 2, 0), (10, 2, 1)]
+    ("huge_groups", "min_shared", "nearest"), [(2, 2, 3), (4, 3, 2), (20, 2, 1), (70, 2, 2)]
 )
-def test_essential_pairs_lose_no_nearest_member_and_no_connection(
+def test_the_pairs_left_out_lose_no_nearest_member_and_no_connection(
     spark, huge_groups, min_shared, nearest
 ):
     rng = random.Random(huge_groups)
@@ -143,11 +143,13 @@ def test_essential_pairs_lose_no_nearest_member_and_no_connection(
     groups = {group: rng.sample(range(-10, 60), size) for group, size in enumerate(sizes)}
     counts = brute_force.shared_counts(groups, sizes=[2])
     pairs = {pair: shared for pair, shared in counts.items() if shared >= min_shared}
-    found = rows_of(essential_pairs(memberships_of(spark, groups), min_shared, nearest, 20))
+    memberships = memberships_of(spark, groups)
+    found = rows_of(nearest_pairs(memberships, min_shared, nearest, 20))
     kept = {(member, other): shared for member, other, shared in found}
     assert len(kept) == len(found) and kept.items() < pairs.items()
     assert brute_force.nearest(kept, groups, nearest) == brute_force.nearest(pairs, groups, nearest)
-    assert brute_force.components(kept) == brute_force.components(pairs)
+    links = set(rows_of(connecting_pairs(memberships, min_shared, 20)))
+    assert links < pairs.keys() and brute_force.components(links) == brute_force.components(pairs)
 
 
 def test_overlapping_sets_are_exact_at_every_size(spark):
