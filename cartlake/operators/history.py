@@ -16,10 +16,21 @@ from cartlake.operators.joins import lookup, salted_lookup
 def latest_rows(rows: DataFrame, keys: Sequence[str], order_by: str = "date") -> DataFrame:
     """Every row that has its key's greatest ``order_by``, ties and repeats included.
 
-    Rows with a null key or a null ``order_by`` are never the latest.
+    Rows with a null key or a null ``order_by`` are never the latest. Each task first drops what
+    its own rows outdate, so old values are not shuffled and a flood of ties stays spread out.
     """
-    greatest = rows.groupBy(*keys).agg(F.max(order_by).alias(order_by))
-    return lookup(rows, greatest, [*keys, order_by], "left_semi").select(rows.columns)
+    in_task = Window.partitionBy(*keys, "_task").orderBy(F.desc(order_by))
+    survivors = (
+        rows.where(filled(*keys, order_by))
+        .withColumn("_task", F.spark_partition_id())
+        .withColumn("_recency", F.rank().over(in_task))
+        .where(F.col("_recency") == 1)
+        .select(rows.columns)
+    )
+    # Reading every column lets both sides of the join share one scan and one shuffle.
+    greatest = F.max(F.struct(order_by, F.struct(*rows.columns)))[order_by]
+    latest = survivors.groupBy(*keys).agg(greatest.alias(order_by))
+    return lookup(survivors, latest, [*keys, order_by], "left_semi").select(rows.columns)
 
 
 def latest_record(where: Column | None = None) -> Column:

@@ -1,18 +1,16 @@
 """Cleaning delivered events, which still have epoch milliseconds and a ``delivered`` date."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.concurrency import run_together
 from cartlake.functions.events import PURCHASE, is_counted_event
 from cartlake.functions.nulls import filled
 from cartlake.functions.time import epoch_date
 from cartlake.items.properties import listed_items
 from cartlake.operators.joins import salted_lookup
+from cartlake.sources import files
 from cartlake.sources.datasets import EVENTS
-from cartlake.sources.lake import write_lake
+from cartlake.sources.lake import read_lake, write_lake
 from cartlake.sources.scratch import materialize
 
 # Up to this many unknown items, of 16 bytes each, are sent to every executor.
@@ -39,20 +37,20 @@ def check_events(raw_events: DataFrame, props: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_events(
-    raw_events: DataFrame, props: DataFrame, valid_path: str, quarantine_path: str
-) -> DataFrame:
-    """Store the events that pass :func:`check_events` apart from the rest, which are returned."""
-    checked = check_events(raw_events, props)
-    passes = F.size("failed_rules") == 0
-    _, quarantined = run_together(
-        raw_events.sparkSession,
-        [
-            partial(write_lake, checked.where(passes).drop("failed_rules"), valid_path),
-            partial(write_lake, checked.where(~passes), quarantine_path),
-        ],
-    )
-    return quarantined
+def quarantine_events(raw_events: DataFrame, props: DataFrame, output: str) -> DataFrame:
+    """Store the events that pass :func:`check_events` apart from the rest, which are returned.
+
+    One write fills both tables, ``<output>/verdict=valid`` and ``<output>/verdict=quarantine``.
+    """
+    spark, checked = raw_events.sparkSession, check_events(raw_events, props)
+    verdict = F.when(F.size("failed_rules") == 0, "valid").otherwise("quarantine")
+    writer = checked.withColumn("verdict", verdict).write.partitionBy("verdict")
+    writer.option("partitionOverwriteMode", "static").parquet(output, mode="overwrite")
+    valid, quarantine = (files.join(output, f"verdict={name}") for name in ("valid", "quarantine"))
+    for path in (valid, quarantine):
+        if not files.exists(spark, path):
+            write_lake(checked.limit(0), path)
+    return read_lake(spark, quarantine, checked.schema)
 
 
 def distinct_events(raw_events: DataFrame) -> DataFrame:

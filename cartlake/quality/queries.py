@@ -32,12 +32,7 @@ def validate_events(spark: SparkSession, folder: str, output: str | None = None)
     """Store the valid events, and set aside the others with the rules that they break."""
     exports = Exports(spark, folder)
     output = output or scratch_path(spark, "checked-events")
-    return events.quarantine_events(
-        exports.raw_events,
-        exports.props,
-        valid_path=files.join(output, "valid"),
-        quarantine_path=files.join(output, "quarantine"),
-    )
+    return events.quarantine_events(exports.raw_events, exports.props, output)
 
 
 def repair_events(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

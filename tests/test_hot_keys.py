@@ -1,5 +1,6 @@
 """A key that holds a third of the rows is spread over tasks, or reduced before it is gathered."""
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,13 +8,15 @@ from pyspark.sql import functions as F
 from cartlake.functions.time import DAY
 from cartlake.items.fact import item_fact
 from cartlake.items.history import with_item_state
+from cartlake.operators.history import latest_rows
 from cartlake.operators.joins import lookup
-from cartlake.operators.timelines import with_lookahead
+from cartlake.operators.timelines import in_slices, with_lookahead
 from cartlake.orders import affinity
 from cartlake.quality import events as event_checks
 from cartlake.sources.exports import Exports
+from cartlake.visitors.browsing import dwell_histogram, transition_counts
 from cartlake.visitors.sessions import session_fragments
-from tests.support import assert_rows, cats_of, events_of, millis, props_of, rows_of
+from tests.support import assert_rows, cats_of, events_of, millis, props_of, rows_of, table
 
 ROWS = 1_500_000
 FAIR_SHARE = 0.2
@@ -85,6 +88,34 @@ def test_a_crawlers_day_is_cut_up_or_summarised_before_it_is_put_in_order(events
     assert session_fragments(events.where("visitorid = 0"), 1800).count() == 48
 
 
+def test_a_burst_within_one_hour_is_sliced_by_size_and_stitched_together(spark):
+    burst = spark.range(300_000, numPartitions=16).selectExpr(
+        "if(id < 100000, 0, id) AS visitorid",
+        "timestamp_seconds(id div 50) AS timestamp",
+        "id % 50 AS itemid",
+        "'view' AS event",
+    )
+    sliced = in_slices(burst, ["visitorid"], ["timestamp", "itemid"])
+    assert largest_share(sliced.repartition("visitorid", "slice")) < FAIR_SHARE
+    steps = [(n, n + 1, 2_000) for n in range(49)]
+    assert_rows(transition_counts(burst), [*steps, (49, 0, 1_999)])
+    assert_rows(dwell_histogram(burst), [(n, 1, 1_999) for n in range(50)])
+
+
+def test_a_flood_of_latest_rows_stays_spread_over_tasks(spark, settings):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        }
+    )
+    rows = spark.range(300_000, numPartitions=16).selectExpr(
+        "if(id % 3 = 0, 0, id) AS itemid", "xxhash64(id) AS value", "current_date() AS date"
+    )
+    assert largest_share(latest_rows(rows, ["itemid"]).where("value + rand() <> 0")) < FAIR_SHARE
+
+
 def test_a_flood_of_tied_rows_is_multiplied_out_in_many_tasks(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
     tied = [(millis(), 1, "categoryid", "1"), (millis(), 1, "available", "1")] * 999
@@ -110,6 +141,23 @@ def test_several_buyers_of_everything_are_not_expanded_either(spark):
     assert_rows(groups.groupBy("group_id", "group_size").count(), [(0, 50_000, 50_000)])
 
 
+def test_twenty_buyers_of_overlapping_baskets_are_not_expanded_either(spark):
+    baskets = np.random.default_rng(0).random((50_000, 20)) < 0.9
+    given = np.argwhere(baskets).tolist()
+    purchases = table(spark, "itemid bigint, visitorid bigint", given).selectExpr(
+        "*", "'transaction' AS event", "visitorid AS transactionid"
+    )
+    similar = affinity.similar_items(purchases, count=2).toPandas().set_index("itemid")
+    assert len(similar) == 100_000
+    for item in range(0, 50_000, 250):
+        scores = (baskets & baskets[item]).sum(axis=1) / (baskets | baskets[item]).sum(axis=1)
+        scores[item] = 0
+        nearest = similar.loc[item].sort_values("item_rank").other_item
+        assert nearest.tolist() == np.argsort(-scores, kind="stable")[:2].tolist()
+    groups = affinity.copurchase_groups(purchases)
+    assert_rows(groups.groupBy("group_id", "group_size").count(), [(0, 50_000, 50_000)])
+
+
 def test_unknown_items_that_are_too_many_to_broadcast_are_found_alike(
     spark, odd_exports, monkeypatch
 ):

@@ -9,13 +9,18 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import DataFrame
 
-from cartlake.catalog import AREAS, area_queries
+from cartlake.catalog import AREAS, area_queries, named_queries
 from cartlake.concurrency import run_together
 from cartlake.items import queries as items
 from cartlake.operators.joins import MAX_HOT_KEYS
+from cartlake.plans import merges
 from cartlake.plans.stages import store_dataset
 from cartlake.sources.datasets import EVENTS
+from cartlake.sources.deliveries import stream_deliveries
 from cartlake.sources.exports import Exports
+from cartlake.streaming.events import dedupe_events
+from cartlake.streaming.run import Progress, wait_for
+from tests.support import day, events_of, millis, props_of, table
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -29,6 +34,32 @@ def final_plan_of(rows: DataFrame) -> str:
     return plan_of(rows).partition("== Initial Plan ==")[0]
 
 
+def executed_steps(rows: DataFrame) -> list[str]:
+    """The lines of the plan that ran, without the first drafts of it and of its subqueries."""
+    rows.collect()
+    steps, draft_depth = [], None
+    for line in plan_of(rows).splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if draft_depth is None or depth < draft_depth:
+            draft_depth = depth if "== Initial Plan ==" in line else None
+            steps.append(line)
+    return steps
+
+
+def shuffles_rows_of(plan: str, table_folder: str) -> bool:
+    """Whether a scan of the folder feeds a shuffle before any join has narrowed it down."""
+    path, is_shuffled = [], []
+    for line in plan.splitlines():
+        step = line.lstrip(" :+-")
+        path = [above for above in path if above[0] < len(line) - len(step)]
+        if step.startswith("FileScan") and table_folder in step:
+            consumers = [above for _, above in path if re.match(r"Exchange|\w+Join", above)]
+            is_shuffled.append(consumers[-1].startswith("Exchange"))
+        path.append((len(line) - len(step), step))
+    assert is_shuffled, plan
+    return any(is_shuffled)
+
+
 @pytest.fixture(autouse=True)
 def nothing_is_small(settings, monkeypatch):
     monkeypatch.setattr("cartlake.quality.events.MAX_BROADCAST_ITEMS", -1)
@@ -84,3 +115,52 @@ def test_a_top_list_is_cut_before_the_shuffle(spark, odd_exports):
 def test_storing_typed_deliveries_needs_no_shuffle(spark, odd_exports, written, tmp_path):
     store_dataset(Exports(spark, odd_exports).raw_events, EVENTS, str(tmp_path))
     assert "Exchange" not in plan_of(*written)
+
+
+@pytest.mark.parametrize(
+    ("name", "source", "scans"),
+    [
+        ("latest_property_rows", "raw_props", 1),
+        ("self_join_group_max", "raw_props", 1),
+        ("next_item_transitions", "raw_events", 1),
+        ("crawler_visitors", "raw_events", 2),
+        ("validate_events", "raw_events", 2),
+    ],
+)
+def test_a_large_table_is_not_scanned_again_and_again(
+    spark, odd_exports, written, name, source, scans
+):
+    result = named_queries()[name](spark, odd_exports)
+    steps = [step for rows in [*written, result] for step in executed_steps(rows)]
+    assert sum("FileScan" in step and source in step for step in steps) == scans
+
+
+def test_a_one_row_merge_shuffles_no_stored_row_of_other_items(
+    spark, settings, odd_exports, written, tmp_path
+):
+    exports = Exports(spark, odd_exports)
+    one_event = events_of(spark, [(millis(), 1, "view", 1, None)])
+    batches = {
+        "all": (exports.events, exports.props),
+        "one": (one_event, props_of(spark, [(millis(), 1, "available", "1")])),
+    }
+    for batch_id, (events, props) in batches.items():
+        written.clear()
+        merges.merge_current_properties(props, f"{tmp_path}/a", batch_id)
+        merges.merge_item_dimension(props, f"{tmp_path}/b", batch_id)
+        merges.merge_item_fact(exports.cats, events, props, f"{tmp_path}/c", batch_id)
+    plans = "\n".join(map(plan_of, written))
+    for folder in ("a/properties", "b/days", "b/versions", "c/state"):
+        assert not shuffles_rows_of(plans, f"{folder}/odd"), folder
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    assert not shuffles_rows_of(plan_of(written[-1].select("*")), "c/items/odd")
+
+
+def test_deduplicating_a_batch_reads_only_its_days_and_shuffles_none(spark, written, tmp_path):
+    for days in ([0, 1, 2], [1]):
+        rows = [(millis(days=n), 1, "view", 1, None, day(3)) for n in days]
+        table(spark, EVENTS.delivery_schema, rows).write.parquet(f"{tmp_path}/in", mode="append")
+        stream = stream_deliveries(spark, f"{tmp_path}/in", EVENTS)
+        wait_for(dedupe_events(stream, f"{tmp_path}/out", Progress(f"{tmp_path}/progress"), 2))
+    assert not shuffles_rows_of(plan_of(written[-1]), "out/events")
+    assert len([path for path in written[-1].inputFiles() if "out/events" in path]) == 1

@@ -16,7 +16,7 @@ from tests.support import assert_rows, day, millis, rows_of, table
 
 def test_every_event_is_stored_as_either_valid_or_quarantined(spark, odd_exports, tmp_path):
     quarantined = queries.validate_events(spark, odd_exports, str(tmp_path))
-    stored = read_lake(spark, f"{tmp_path}/valid").unionByName(quarantined.drop("failed_rules"))
+    stored = read_lake(spark, f"{tmp_path}/verdict=valid").union(quarantined).drop("failed_rules")
     assert_rows(stored, rows_of(Exports(spark, odd_exports).raw_events))
 
 
