@@ -13,12 +13,9 @@ from pyspark.sql import functions as F
 from cartlake.functions.nulls import filled
 from cartlake.items.properties import CATEGORY, current_categories, current_properties
 from cartlake.models.common import millionths
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import lookup, spread
 from cartlake.sources.scratch import materialize
 
-# A word is mere noise to a category that has a smaller share of its items, and gets no vote there.
-MIN_SHARE = 0.02
-
 
 def suggest_categories(props: DataFrame, established_before: date) -> DataFrame:
     """A ``predicted_category`` for each new or uncategorised item, beside its ``known_category``.
@@ -50,16 +47,18 @@ def suggest_categories(props: DataFrame, established_before: date) -> DataFrame:
 def item_words(props: DataFrame) -> DataFrame:
     """Each distinct ``word`` of each item's current attributes, whose names count as words too.
 
-    Category rows are left out however they are spelled, as they would give the answer away.
+    A word is a run of letters and digits. Category rows are left out in any case or padding, as
+    they would give the answer away.
     """
-    attributes = current_properties(props.where(~F.lower("property").contains(CATEGORY)))
-    spelled = F.regexp_extract_all(F.lower("value"), F.lit(r"\p{L}+"), 0)
+    is_category = F.col("property").rlike(rf"(?iU)^\s*{CATEGORY}\s*$")
+    attributes = current_properties(props.where(~is_category))
+    spelled = F.regexp_extract_all(F.lower("value"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     words = F.array_append(F.array_distinct(spelled), F.concat("property", F.lit(":")))
     return attributes.select("itemid", F.explode(words).alias("word")).distinct()
 
 
 def learn_votes(words: DataFrame, categorised: DataFrame) -> DataFrame:
-    """The ``vote`` of each word for each category in which it is notable.
+    """Each word's ``votes``: one for every category that has it, as a sparse array.
 
     An item's votes add up to its cosine with the category's centroid, times the length of its own
     vector, which is the same for all categories.
@@ -76,17 +75,21 @@ def learn_votes(words: DataFrame, categorised: DataFrame) -> DataFrame:
     )
     centroids = materialize(centroids, "centroids")
     lengths = centroids.groupBy(CATEGORY).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    notable = centroids.where(F.col("count") >= MIN_SHARE * F.col("word_items"))
-    vote = F.col("rarity") * F.col("weight") / F.col("length")
-    return lookup(notable, lengths, [CATEGORY]).select("word", CATEGORY, vote.alias("vote"))
+    vote = millionths(F.col("rarity") * F.col("weight") / F.col("length")).alias("vote")
+    votes = F.collect_list(F.struct(CATEGORY, vote)).alias("votes")
+    return lookup(centroids, lengths, [CATEGORY]).groupBy("word").agg(votes)
 
 
 def count_votes(words: DataFrame, votes: DataFrame) -> DataFrame:
-    """The ``winner`` for each item that has a word with a vote; the smaller id wins a tie."""
+    """The ``winner`` for each item that has a word with a vote; the smaller id wins a tie.
+
+    The arrays travel to their item whole, so single votes are added up where they are unpacked.
+    """
     return (
-        lookup(words, votes, ["word"], "inner")
+        spread(lookup(words, votes, ["word"], "inner"), ["itemid"])
+        .select("itemid", F.inline("votes"))
         .groupBy("itemid", CATEGORY)
-        .agg(F.sum(millionths(F.col("vote"))).alias("total"))
+        .agg(F.sum("vote").alias("total"))
         .groupBy("itemid")
         .agg(F.min(F.struct(-F.col("total"), CATEGORY))[CATEGORY].alias("winner"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.events import VIEW, is_event
+from cartlake.functions.nulls import filled
 from cartlake.operators.joins import lookup
 from cartlake.operators.ranking import with_global_rank
 from cartlake.sources.scratch import materialize
@@ -20,20 +21,49 @@ from cartlake.visitors.browsing import adjacent_items
 PAIRS_PER_BLOCK = 2_000_000
 MIN_BLOCKS = 8
 
+# How much an item's own factors count beside the mean of its neighbours'.
+OWN_WEIGHT = 0.5
+
 
 def item_embeddings(
     events: DataFrame, dimensions: int = 24, iterations: int = 4, seed: int = 0
 ) -> DataFrame:
-    """An ``embedding`` of length 1 for each item that was viewed right before or after another.
+    """An ``embedding`` of length 1 for each item that was viewed.
 
     The dot product of two embeddings is their cosine similarity. ``steps`` is the number of
-    transitions behind a vector, and so a measure of how far to trust it.
+    transitions behind a vector, and so a measure of how far to trust it. Few views make noisy
+    factors, so each item leans toward the mean of its neighbours. Items of which nothing can be
+    learnt share one neutral vector.
     """
-    pairs = materialize(adjacent_items(events.where(is_event(VIEW))), "adjacent-items")
+    views = events.where(is_event(VIEW) & filled("itemid"))
+    pairs = materialize(adjacent_items(views), "adjacent-items")
+    factors = materialize(_factors(pairs, dimensions, iterations, seed), "item-factors")
+    own, axes = F.col("own"), range(dimensions)
+    centre = factors.agg(*(F.avg(own[axis]) for axis in axes)).first()
+    factors = factors.withColumn("own", F.array(*(own[axis] - centre[axis] for axis in axes)))
+
+    around = lookup(pairs, factors.toDF("neighbour", "own"), ["neighbour"]).groupBy("itemid")
+    pulls = F.array(*(F.sum(F.zeroifnull(own[axis]) * F.col("steps")) for axis in axes))
+    blend = F.zip_with(_unit(own), _unit(F.col("pull")), lambda a, b: OWN_WEIGHT * a + b)
+    neutral, vector = F.array_repeat(F.lit(1.0), dimensions), F.col("vector")
+    return (
+        views.select("itemid")
+        .distinct()
+        .join(around.agg(pulls.alias("pull"), F.sum("steps").alias("steps")), "itemid", "left")
+        .join(factors, "itemid", "left")
+        .withColumn("vector", F.coalesce(blend, "pull"))
+        .withColumn("vector", F.when(F.exists(vector, lambda x: x != 0), vector).otherwise(neutral))
+        .select("itemid", _unit(vector).cast("array<float>").alias("embedding"), "steps")
+        .fillna(0, "steps")
+    )
+
+
+def _factors(pairs: DataFrame, dimensions: int, iterations: int, seed: int) -> DataFrame:
+    """The ``own`` vector of each item that is associated with another."""
     items = pairs.groupBy("itemid").agg(F.sum("steps").alias("steps"))
     pair_count = pairs.count()
     if pair_count == 0:
-        return items.select("itemid", F.array().cast("array<float>").alias("embedding"), "steps")
+        return items.select("itemid", F.array_repeat(F.lit(0.0), dimensions).alias("own"))
 
     # ALS takes 32-bit ids, and item ids need 64.
     numbered = with_global_rank(items, ["itemid"], "id")
@@ -58,20 +88,22 @@ def item_embeddings(
         numbered.join(model.userFactors.toDF("id", "row"), "id")
         .join(model.itemFactors.toDF("id", "column"), "id")
         .withColumn("sum", both_sides)
-        .select("itemid", _unit(F.col("sum")).cast("array<float>").alias("embedding"), "steps")
+        .select("itemid", _unit(F.col("sum")).alias("own"))
     )
 
 
 def _associations(pairs: DataFrame, numbered: DataFrame) -> DataFrame:
     """The pairs that are adjacent more often than their popularity explains, and by how much.
 
-    Raw counts would pull every item toward the best sellers, which are adjacent to everything.
+    Raw counts would pull every item toward the best sellers, which are adjacent to everything. So
+    the count only weighs the evidence.
     """
     items = numbered.select("itemid", "id", F.col("steps").cast("double"))
     cells = lookup(pairs, items.toDF("itemid", "user", "user_steps"), ["itemid"], "inner")
     cells = lookup(cells, items.toDF("neighbour", "item", "item_steps"), ["neighbour"], "inner")
     by_chance = F.col("user_steps") * F.col("item_steps") / numbered.agg(F.sum("steps")).scalar()
-    cells = cells.select("user", "item", F.log(F.col("steps") / by_chance).alias("association"))
+    association = F.log(F.col("steps") / by_chance) * F.log1p("steps")
+    cells = cells.select("user", "item", association.alias("association"))
     return cells.where(F.col("association") > 0)
 
 

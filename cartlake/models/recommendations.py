@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.events import CART, PURCHASE, VIEW, is_counted_event, is_event
 from cartlake.functions.nulls import filled
-from cartlake.models.common import millionths
 from cartlake.operators.copies import number_copies, union_all
-from cartlake.operators.joins import lookup
-from cartlake.operators.ranking import top_per_group, with_global_rank
+from cartlake.operators.joins import lookup, salted_lookup
+from cartlake.operators.ranking import top_per_group, with_global_rank, with_group_rank
 from cartlake.sources.scratch import materialize
 from cartlake.visitors.browsing import adjacent_items
 from cartlake.visitors.funnel import VISITOR_ITEM
@@ -20,56 +19,94 @@ from cartlake.visitors.funnel import VISITOR_ITEM
 # How much interest each kind of event shows.
 EVENT_WEIGHTS = {VIEW: 1, CART: 3, PURCHASE: 5}
 
+# Each further pass reads this many times as deep into an item's rules.
+DEEPENING = 8
 
-def recommend(
-    history: DataFrame, count: int = 10, min_support: int = 2, min_confidence: float = 0.02
-) -> DataFrame:
+
+def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     """For each visitor in ``history``, the ``count`` best of its items that are new to them.
 
-    An item scores the confidence of every rule that leads to it from one of the visitor's items,
-    weighted by their interest in that one. All other items follow in order of popularity, with
+    An item scores by the best rule that leads to it from one of the visitor's items: the rule's
+    confidence times their interest in that one. All other items follow in order of popularity, with
     scores from 0 down toward -1, so a list is short only if the visitor has seen nearly everything.
     """
     interactions = history.where(is_counted_event() & filled(*VISITOR_ITEM, "timestamp"))
-    weight = F.coalesce(*(F.when(is_event(name), w) for name, w in EVENT_WEIGHTS.items()))
-    interest = F.log1p(F.sum(weight)).alias("interest")
-    interests = materialize(interactions.groupBy(VISITOR_ITEM).agg(interest), "interests")
-    rules = materialize(item_rules(interactions, min_support, min_confidence), "item-rules")
-    affinity = millionths(F.col("interest") * F.col("confidence"))
-    related = lookup(interests, rules, ["itemid"], "inner").select(
-        "visitorid", F.col("neighbour").alias("itemid"), affinity.alias("affinity")
-    )
-    score = F.coalesce(F.sum("affinity") / 1e6, 1 / F.min("popularity_rank") - 1)
-    scored = (
-        union_all([interests, related, _popular_items(interests, count)])
-        .groupBy(VISITOR_ITEM)
-        .agg(score.alias("score"), F.count("interest").alias("seen"))
-        .where(F.col("seen") == 0)
-    )
-    best = top_per_group(scored, ["visitorid"], [F.desc("score"), "itemid"], count, "item_rank")
+    interests = materialize(visitor_interests(interactions), "interests")
+    rules = materialize(item_rules(interactions), "item-rules")
+    related = _related_items(interests, rules, count)
+    best = _best_unseen([related, _popular_items(interests, related, count)], interests, count)
     return best.select("visitorid", "item_rank", "itemid", "score")
 
 
-def item_rules(interactions: DataFrame, min_support: int, min_confidence: float) -> DataFrame:
-    """The rules from an item to a ``neighbour`` that visitors meet right before or after it.
+def visitor_interests(interactions: DataFrame) -> DataFrame:
+    """How much ``interest`` each visitor has shown in each of their items."""
+    weight = F.coalesce(*(F.when(is_event(name), w) for name, w in EVENT_WEIGHTS.items()))
+    return interactions.groupBy(VISITOR_ITEM).agg(F.log1p(F.sum(weight)).alias("interest"))
+
 
-    Support is the number of steps between the two, and ``confidence`` their share of all the item's
-    steps, so no item has more than ``1 / min_confidence`` rules. One unseen step is added, so that
-    nothing is taken as certain.
+def item_rules(interactions: DataFrame) -> DataFrame:
+    """A rule from each item to every ``neighbour`` that visitors meet right before or after it.
+
+    ``confidence`` is the share of the item's steps that lead there; one unseen step is added, so
+    that nothing is taken as certain. ``depth`` ranks an item's rules from 1, the most confident.
     """
     pairs = materialize(adjacent_items(interactions), "adjacent-items")
     totals = pairs.groupBy("itemid").agg((F.sum("steps") + 1).alias("all_steps"))
-    return (
-        lookup(pairs.where(F.col("steps") >= min_support), totals, ["itemid"])
-        .select("itemid", "neighbour", (F.col("steps") / F.col("all_steps")).alias("confidence"))
-        .where(F.col("confidence") >= min_confidence)
+    ranked = with_group_rank(pairs, "itemid", [F.desc("steps"), "neighbour"], "depth")
+    confidence = (F.col("steps") / F.col("all_steps")).alias("confidence")
+    return lookup(ranked, totals, ["itemid"]).select("itemid", "neighbour", confidence, "depth")
+
+
+def _related_items(interests: DataFrame, rules: DataFrame, count: int) -> DataFrame:
+    """The best items that all rules would give each visitor, from as few rules as it takes.
+
+    A hub has rules to nearly everything. So its rules are read from the top, and further down only
+    for those visitors whose list the next rule could still enter.
+    """
+
+    def offers(sources: DataFrame, first: int, last: int) -> DataFrame:
+        read = lookup(sources, rules.where(F.col("depth").between(first, last)), ["itemid"], "inner")
+        return read.withColumn("score", F.col("interest") * F.col("confidence"))
+
+    settled, lists, sources, seen, first, last = [], [], interests, interests, 1, 2 * count
+    while True:
+        offered = offers(sources, first, last).select("visitorid", "neighbour", "score")
+        lists.append(offered.withColumnRenamed("neighbour", "itemid"))
+        best = materialize(_best_unseen(lists, seen, count), "related-items")
+        weakest = best.where(F.col("item_rank") == count).select(
+            "visitorid", F.struct(-F.col("score"), "itemid").alias("weakest")
+        )
+        next_offer = F.struct(-F.col("score"), F.col("neighbour").alias("itemid"))
+        sources = lookup(offers(sources, last + 1, last + 1), weakest, ["visitorid"])
+        sources = sources.where(F.isnull("weakest") | (next_offer < F.col("weakest")))
+        sources = materialize(sources.select(interests.columns), "open-interests")
+        settled.append(best.join(sources, "visitorid", "left_anti"))
+        if sources.isEmpty():
+            return union_all(settled)
+        lists = [best.join(sources, "visitorid", "left_semi")]
+        seen = lookup(interests, sources.select("visitorid").distinct(), ["visitorid"], "left_semi")
+        first, last = last + 1, DEEPENING * last
+
+
+def _best_unseen(offers: list[DataFrame], interests: DataFrame, count: int) -> DataFrame:
+    """Each visitor's top items by their best offer's ``score``, less those that they have met."""
+    scored = (
+        union_all([interests, *offers])
+        .groupBy(VISITOR_ITEM)
+        .agg(F.max("score").alias("score"), F.count("interest").alias("seen"))
+        .where(F.col("seen") == 0)
+        .drop("seen")
     )
+    return top_per_group(scored, ["visitorid"], [F.desc("score"), "itemid"], count, "item_rank")
 
 
-def _popular_items(interests: DataFrame, count: int) -> DataFrame:
-    """For each visitor, so many of the most popular items that ``count`` of them must be new."""
+def _popular_items(interests: DataFrame, related: DataFrame, count: int) -> DataFrame:
+    """For each visitor with a short list, so many popular items that ``count`` must be new."""
     audiences = interests.groupBy("itemid").count()
-    ranking = with_global_rank(audiences, [F.desc("count"), "itemid"], "popularity_rank")
+    ranking = with_global_rank(audiences, [F.desc("count"), "itemid"], "popularity").drop("count")
     needs = interests.groupBy("visitorid").agg((F.count("*") + count).alias("copies"))
-    wanted = number_copies(needs, "popularity_rank")
-    return lookup(wanted, ranking.drop("count"), ["popularity_rank"], "inner")
+    needs = needs.join(related.where(F.col("item_rank") == count), "visitorid", "left_anti")
+    wanted = materialize(number_copies(needs, "popularity"), "wanted-items")
+    sizes = wanted.groupBy("popularity").agg(F.count("*").alias("key_rows"))
+    offers = salted_lookup(wanted, ranking, ["popularity"], sizes).where(filled("itemid"))
+    return offers.select(*VISITOR_ITEM, (1 / F.col("popularity") - 1).alias("score"))

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlake.operators.joins import lookup
 from cartlake.sources.scratch import materialize
 
 
@@ -53,6 +54,16 @@ def with_global_rank(rows: DataFrame, order: Sequence[Column | str], name: str)
     return with_global_totals(rows, order, **{name: F.lit(1)})
 
 
+def with_group_rank(
+    rows: DataFrame, key: str, order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Number each key's rows from 1 in an ``order`` without ties, however many it has."""
+    ranked = with_global_rank(rows, [key, *order], name)
+    firsts = ranked.groupBy(key).agg(F.min(name).alias("_first"))
+    own_rank = F.col(name) - F.col("_first") + 1
+    return lookup(ranked, firsts, [key]).withColumn(name, own_rank).drop("_first")
+
+
 def quantile_bins(rows: DataFrame, column: str, bins: int, name: str) -> DataFrame:
     """Each value of a column with its bin, from 1, if the rows fill so many bins evenly in order.
 

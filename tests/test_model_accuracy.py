@@ -165,14 +165,6 @@ def test_an_items_nearest_embedding_tends_to_share_its_category(spark, folder):
     assert (categories[similarity.argmax(axis=1)] == categories).mean() >= 10 * by_chance
 
 
-TOO_FEW_VIEWS = pytest.mark.xfail(reason="the small exports reach only about 0.63")
-
-
-@pytest.mark.parametrize(
-    "folder",
-    [pytest.param("shop_exports", marks=TOO_FEW_VIEWS), "large_shop_exports"],
-    indirect=True,
-)
 def test_embeddings_tell_later_steps_from_shuffled_ones(spark, folder):
     history = events_before(Exports(spark, folder).events, queries.CUTOFF)
     vectors = embeddings.item_embeddings(history).toPandas().set_index("itemid").embedding

@@ -120,6 +120,18 @@ def test_categories_are_suggested_from_whole_texts_and_never_from_category_rows(
     )
 
 
+def test_digits_thinly_spread_words_and_lookalike_properties_all_vote(spark):
+    taught = [(n, "categoryid", str(n)) for n in range(100)] + [(100, "categoryid", "0")]
+    taught += [(n, "title", "common") for n in range(10, 100)]
+    taught += [(1, "model", "X200"), (2, "model", "X300"), (3, "code", "4711"), (4, "code", "4712")]
+    taught += [(5, "supplier_categoryid_name", "lamps"), (6, " CategoryID\t", "giveaway")]
+    asked = [(201, "model", "x300"), (202, "note", "4712"), (203, "note", "common")]
+    asked += [(204, "note", "lamps"), (205, "note", "giveaway")]
+    props = props_of(spark, [(millis(), *row) for row in taught + asked])
+    suggested = categorisation.suggest_categories(props, day(31)).drop("known_category")
+    assert_rows(suggested, [(201, 2), (202, 4), (203, 10), (204, 5), (205, 0)])
+
+
 def test_recommendations_go_from_neighbours_to_best_sellers_and_skip_what_was_seen(spark):
     big = 2**62
     visits = {1: [1], 2: [1, big], 3: [3], 4: [3], 5: [3, 4], 6: [1, big, 3, 4]}
@@ -129,10 +141,30 @@ def test_recommendations_go_from_neighbours_to_best_sellers_and_skip_what_was_se
     assert lists == {1: [big, 3], 2: [3, 4], 3: [4, big], 4: [4, big], 5: [big, 1], 6: []}
 
 
-def test_a_rule_needs_both_support_and_confidence(spark):
+def test_every_neighbour_gives_a_rule(spark):
     visits = dict(enumerate([[1, 2]] * 6 + [[3, 1]] * 2 + [[1, 4]]))
-    rules = recommendations.item_rules(events_of(spark, browsing(visits) * 2), 2, 0.25)
-    assert_rows(rules, [(1, 2, 6 / 10), (2, 1, 6 / 7), (3, 1, 2 / 3)])
+    rules = recommendations.item_rules(events_of(spark, browsing(visits) * 2))
+    from_hub = [(1, 2, 6 / 10, 1), (1, 3, 2 / 10, 2), (1, 4, 1 / 10, 3)]
+    assert_rows(rules, [*from_hub, (2, 1, 6 / 7, 1), (3, 1, 2 / 3, 1), (4, 1, 1 / 2, 1)])
+
+
+def test_the_top_ten_equal_those_from_all_rules_even_of_a_hub(spark):
+    rng = np.random.default_rng(0)
+    visits = {n: [0, n] for n in range(1, 300)} | {300: [0], 301: list(range(200))}
+    visits |= {n: rng.choice(300, size=6).tolist() for n in range(400, 500)}
+    history = events_of(spark, browsing(visits))
+    rules = rows_of(recommendations.item_rules(history))
+    scores = {visitor: Counter() for visitor in visits}
+    for visitor, item, interest in rows_of(recommendations.visitor_interests(history)):
+        offers = {other: interest * confidence for own, other, confidence, _ in rules if own == item}
+        scores[visitor] |= {other: x for other, x in offers.items() if other not in visits[visitor]}
+    expected = [
+        (visitor, rank, *offer)
+        for visitor, offers in scores.items()
+        for rank, offer in enumerate(sorted(offers.items(), key=lambda o: (-o[1], o[0]))[:10], 1)
+    ]
+    assert sum(row[0] == 300 for row in expected) == 10
+    assert_rows(recommendations.recommend(history).where("score > 0"), expected)
 
 
 def test_segments_separate_levels_of_activity_even_if_there_are_fewer_than_asked_for(spark):
@@ -151,7 +183,9 @@ def test_items_that_are_browsed_together_get_the_closest_embeddings(spark):
     visits = {visitor: rng.permutation(aisles[visitor % 6]).tolist() for visitor in range(2, 122)}
     rows = rows_of(embeddings.item_embeddings(events_of(spark, browsing(visits) + ODD_EVENTS)))
     vectors = {item: np.array(vector) for item, vector, _ in rows}
-    assert vectors.keys() == set().union(*aisles)
+    lonely = {item for _, _, name, item, _ in ODD_EVENTS if name == "view" and item is not None}
+    assert vectors.keys() == lonely.union(*aisles)
+    assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1, abs=1e-6)
     for aisle in aisles:
         for item in aisle:
             nearest = sorted(vectors, key=lambda other: -vectors[item] @ vectors[other])
