@@ -6,13 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.cli import options
-from cartlake.plans import landing, merges, partitioned, refresh, stages
+from cartlake.plans import compaction, erasure, landing, merges, partitioned, refresh, stages
 from cartlake.quality.lines import audit_files, quarantine_lines
 from cartlake.quality.publication import compare_published
 from cartlake.sources import files
 from cartlake.sources.csv import read_csv, read_lines
 from cartlake.sources.datasets import CATS, DATASETS, EVENTS, PROPS, Dataset
-from cartlake.sources.lake import LAKE_TABLES, write_lake
+from cartlake.sources.lake import LAKE_TABLES, read_lake, write_lake
 
 _SOURCE_ROOT = "folder with the CSV folders cats, events and props"
 
@@ -64,6 +64,17 @@ def add_commands(commands) -> None:
         "--delivered", required=True, type=date.fromisoformat, help="day on which the files came"
     )
 
+    command = options.add_command(commands, "compact", _compact, table="events stored by date")
+    command.add_argument("--target-mb", type=int, default=128, help="file size (default: 128)")
+
+    command = options.add_command(
+        commands, "erase", _erase, lake_root="folder of the lake", requests="Parquet table"
+    )
+    command.add_argument(
+        "--day", required=True, type=date.fromisoformat, help="later requests wait for a later run"
+    )
+    options.add_count_type(command)
+
     options.add_command(
         commands, "check-files", _check, source_root=_SOURCE_ROOT, output="folder for the results"
     )
@@ -137,6 +148,17 @@ def _land(spark: SparkSession, args: Namespace) -> None:
     landing.land_delivery(spark, args.source_root, args.folder, args.delivered)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge each date's small files into few large ones, without changing a row."""
+    compaction.compact_by_date(spark, args.table, args.target_mb << 20)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase from the lake, and keep out of it, each visitorid that was requested by the day."""
+    requests = read_lake(spark, args.requests)
+    erasure.erase_visitors(requests, args.lake_root, args.day, args.count_type)
+
+
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Audit CSV files, and split their lines into typed tables and a quarantine.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.orders import affinity, fact, revenue
+from cartlake.orders import affinity, attribution, fact, revenue
 from cartlake.sources.exports import Exports
 
 
@@ -24,6 +24,11 @@ def buyer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.buyer_scores(exports.events, exports.props)
 
 
+def order_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders credited to each item that their buyers viewed in the week before."""
+    return attribution.attribute_orders(Exports(spark, folder).events)
+
+
 def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of items that share at least two orders, with confidence and lift."""
     return affinity.bought_together(Exports(spark, folder).events)

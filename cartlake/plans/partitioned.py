@@ -10,30 +10,47 @@ from cartlake.functions.time import utc_date
 from cartlake.items.fact import item_fact_snapshots
 from cartlake.sources import files
 from cartlake.sources.datasets import EVENTS
+from cartlake.sources.erased import without_erased
 from cartlake.sources.lake import read_lake, replace_partitions, write_lake
+from cartlake.sources.rewrites import require_settled
 
 _LOADED_EVENTS_SCHEMA = """
     timestamp timestamp, visitorid bigint, event string, itemid bigint, transactionid bigint,
     event_date date, load_id string
 """
+_LOADS = "_loads"
 _OUTDATED = "_OUTDATED"
 
 
 def load_events(raw_events: DataFrame, table_path: str, load_id: str) -> None:
     """Add one load of delivered events to a table stored by ``event_date``.
 
-    Within each date the load has a partition of its own, and replaces nothing else. Late rows thus
-    join their date without it being rewritten, and a load that is run again only overwrites itself.
+    Within each date the load has a ``part`` of its own, and replaces nothing else. Late rows thus
+    join their date without it being rewritten. A load that was stopped only overwrites itself, and
+    one that has finished is skipped, since compaction may have merged its parts with others.
     """
-    events = EVENTS.to_lake(raw_events.select(*EVENTS.fields)).withColumns(
-        {"event_date": utc_date("timestamp"), "load_id": F.lit(files.checked_label(load_id))}
-    )
-    replace_partitions(events, table_path, "event_date", "load_id")
+    spark = raw_events.sparkSession
+    marker = files.join(table_path, _LOADS, files.checked_label(load_id))
+    if files.exists(spark, f"{marker}.done"):
+        return
+    require_settled(spark, table_path)
+    events = without_erased(EVENTS.to_lake(raw_events.select(*EVENTS.fields)), table_path)
+    labels = {"event_date": utc_date("timestamp"), "load_id": F.lit(load_id), "part": F.lit(load_id)}
+    files.touch(spark, f"{marker}.started")
+    replace_partitions(events.withColumns(labels), table_path, "event_date", "part")
+    files.touch(spark, f"{marker}.done")
+
+
+def require_whole_loads(spark: SparkSession, table_path: str) -> None:
+    """Refuse to move the rows of a table while a load of it has yet to be run again."""
+    started, done = (files.join(table_path, _LOADS, f"*.{step}") for step in ("started", "done"))
+    if files.match_count(spark, started) > files.match_count(spark, done):
+        raise RuntimeError(f"a load of {table_path} was stopped; run it again first")
 
 
 def read_loaded_events(spark: SparkSession, table_path: str) -> DataFrame:
     """The table that :func:`load_events` fills. Undated events have a null ``event_date``."""
-    return read_lake(spark, table_path, _LOADED_EVENTS_SCHEMA)
+    return read_lake(spark, table_path, _LOADED_EVENTS_SCHEMA).drop("part")
 
 
 def summarise_loads(loaded: DataFrame) -> DataFrame:

@@ -11,16 +11,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.plans import merges, partitioned, refresh
+from cartlake.plans import erasure, merges, partitioned, refresh
 from cartlake.plans.catch_up import catch_up
 from cartlake.plans.stages import ITEM_FILES
 from cartlake.quality.profile import null_counts
 from cartlake.quality.publication import compare_published
 from cartlake.sources.deliveries import DeliveryRange, split_deliveries
 from cartlake.sources.exports import Exports
-from cartlake.sources.lake import ITEMS, LAKE_TABLES, lake_paths, read_lake
+from cartlake.sources.files import join
+from cartlake.sources.lake import ITEMS, LAKE_TABLES, lake_paths, read_lake, write_lake
 from cartlake.sources.scratch import scratch_path, scratch_warehouse
 from cartlake.sources.warehouse import Warehouse
+from cartlake.visitors.fact import visitor_fact
 
 RUN_DATES = (date(2024, 5, 4), date(2024, 5, 5), date(2024, 5, 6))
 MONTH_ENDS = (date(2024, 1, 31), date(2024, 2, 29), date(2024, 3, 31), date(2024, 4, 30))
@@ -153,3 +155,18 @@ def merge_item_dimension(
     output = output or scratch_path(spark, "item-dimension")
     catch_up({"props": props}, output, batches, merges.merge_item_dimension)
     return merges.read_item_dimension(spark, output)
+
+
+def erase_visitors(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_day: date = RUN_DATES[-1],
+    count_type: str = "int",
+) -> DataFrame:
+    """Build a lake with a table of visitors, and erase from it all who have asked by the day."""
+    exports = Exports(spark, folder)
+    lake_root = output or scratch_path(spark, "lake")
+    paths = refresh.rebuild_lake(spark, exports.raw, lake_root, count_type=count_type)
+    write_lake(visitor_fact(read_lake(spark, paths["events"])), join(lake_root, erasure.VISITORS))
+    return erasure.erase_visitors(exports.erasure_requests, lake_root, run_day, count_type)

@@ -16,8 +16,10 @@ from cartlake.items.fact import counted_item_fact, with_count_type
 from cartlake.operators.copies import repeat_rows
 from cartlake.sources.csv import read_csv
 from cartlake.sources.datasets import CATS, EVENTS, PROPS, Dataset
+from cartlake.sources.erased import without_erased
 from cartlake.sources.files import exists, require_separate
 from cartlake.sources.lake import write_lake
+from cartlake.sources.rewrites import require_settled
 from cartlake.sources.scratch import materialize
 from cartlake.sources.versioned import read_tables
 from cartlake.sources.warehouse import Warehouse
@@ -59,9 +61,11 @@ def ingest(
 def store_dataset(
     raw: DataFrame, dataset: Dataset, output: str, files: int | None = None
 ) -> DataFrame:
-    """Replace a lake table with delivered rows that are split into fields."""
+    """Replace a lake table with delivered rows, split into fields, less erased visitors."""
+    require_settled(raw.sparkSession, output)
     logger.info("storing %s in %s", dataset.name, output)
-    return write_lake(dataset.to_lake(raw.select(*dataset.fields)), output, files)
+    rows = without_erased(dataset.to_lake(raw.select(*dataset.fields)), output)
+    return write_lake(rows, output, files)
 
 
 def build_items(

@@ -6,12 +6,13 @@ Those that store tables put them below ``output``, or else in the session's scra
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.items.fact import counted_item_fact
-from cartlake.quality import deliveries, events, fact_audit, lines, profile, repairs
+from cartlake.quality import cleaning, deliveries, events, fact_audit, lines, profile, repairs
 from cartlake.sources import files
 from cartlake.sources.datasets import DATASETS
 from cartlake.sources.exports import Exports
 from cartlake.sources.lake import write_lake
-from cartlake.sources.scratch import scratch_path
+from cartlake.sources.scratch import scratch_path, scratch_warehouse
+from cartlake.sources.warehouse import Warehouse
 
 
 def audit_source_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,6 +48,15 @@ def dedupe_events(spark: SparkSession, folder: str, output: str | None = None) -
     return write_lake(distinct, output or scratch_path(spark, "distinct-events"))
 
 
+def clean_event_log(
+    spark: SparkSession, folder: str, output: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store the events without repeats, bad rows and crawlers, and publish each item's account."""
+    output = output or scratch_path(spark, "clean-events")
+    warehouse = warehouse or scratch_warehouse(spark)
+    return cleaning.clean_events(Exports(spark, folder).raw_events, output, warehouse)
+
+
 def profile_lake_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The nulls, cardinality and most frequent value of every column of the ingested tables."""
     exports = Exports(spark, folder)

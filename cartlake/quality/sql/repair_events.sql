@@ -9,7 +9,7 @@ WITH judged AS (
       WHEN "timestamp" // 1000 BETWEEN earliest AND latest THEN "timestamp" // 1000
       ELSE "timestamp"
     END AS clock,
-    strip_accents(lower(trim(event, ' '))) AS spelling,
+    strip_accents(lower(regexp_replace(event, '^[[:space:]]+|[[:space:]]+$', '', 'g'))) AS spelling,
     CASE WHEN spelling IN ('view', 'addtocart', 'transaction') THEN spelling ELSE event END AS name
   FROM raw_events
 )

@@ -48,6 +48,12 @@ class Exports:
         """The property history typed as in the lake, and the day each row was ``delivered``."""
         return PROPS.to_lake(self.raw_props)
 
+    @property
+    def erasure_requests(self) -> DataFrame:
+        """The visitors who have asked to be erased, and the day on which they ``requested`` it."""
+        path = files.join(self.folder, "erasure_requests.parquet")
+        return read_lake(self.spark, path, "visitorid bigint, requested date")
+
     def raw(self, dataset: Dataset) -> DataFrame:
         """A dataset's fields as delivered. The tree is sent whole and has no delivery dates."""
         schema = dataset.schema if dataset is CATS else dataset.delivery_schema

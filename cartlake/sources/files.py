@@ -67,6 +67,18 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has itself just written."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
+def sibling(spark: SparkSession, path: str, pattern: str) -> str:
+    """A path beside the given one. ``{}`` in the pattern stands for that one's name."""
+    folder, _, name = qualified(spark, path).rpartition("/")
+    return join(folder, pattern.format(name))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute URI of a path."""
     file_system, location = _locate(spark, path)

@@ -11,6 +11,7 @@ from cartlake.sources import files
 from cartlake.sources.buckets import read_buckets, write_buckets
 from cartlake.sources.csv import stream_csv
 from cartlake.sources.datasets import EVENTS
+from cartlake.sources.erased import without_erased
 from cartlake.sources.versioned import Version, VersionedTables
 from cartlake.streaming.run import Progress, append_to_table, commit_each_batch
 
@@ -29,7 +30,7 @@ def ingest_events(
     for written in (output, progress.path):
         files.require_separate(spark, written, [source])
     raw_events = stream_csv(spark, source, EVENTS, files_per_batch)
-    return append_to_table(EVENTS.to_lake(raw_events), output, progress)
+    return append_to_table(without_erased(EVENTS.to_lake(raw_events), output), output, progress)
 
 
 def dedupe_events(

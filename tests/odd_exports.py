@@ -33,6 +33,10 @@ LAGS = [1, 1, 1, 1, 0, 2, 7, 8, 30, -1]
 TREE = [(1, None), (2, 1), (2, 1), (3, 2), (3, 1), (4, 404), (5, 5), (6, 7), (7, 8), (8, 6), (9, 7)]
 TREE += [(9, None), (None, 1), (None, None), (12, 3), *((n + 1, n) for n in range(12, 25))]
 
+# Repeated, on the last day, a day too late, of a stranger and of nobody.
+ERASURE_REQUESTS = [(3, day(0)), (3, day(0)), (0, day(126)), (4, day(127)), (99, day(1))]
+ERASURE_REQUESTS += [(None, day(1))]
+
 DAMAGED_LINES = ["", "   ", ",", ",,,", ",,,,", "export interrupted", "1", "1,2,3,4,5,6", '"1","2"']
 DAMAGED_NUMBERS = ["NULL", "12.0", " 12", "12 ", '"12"', "+12", "1.7E+12", "9" * 20]
 DAMAGED_NUMBERS += ["١٢", '""', "-"]
@@ -56,9 +60,14 @@ def write_odd_exports(folder: Path, seed: int) -> str:
     return _write(folder, rows, rng)
 
 
+def write_exports(folder: Path, rows: dict[str, list[tuple]]) -> str:
+    """Fill a folder with the given rows of each dataset and return its path."""
+    return _write(folder, rows, random.Random(0))
+
+
 def write_empty_exports(folder: Path) -> str:
     """Fill a folder with exports that have no rows and return its path."""
-    return _write(folder, {CATS.name: [], EVENTS.name: [], PROPS.name: []}, random.Random(0))
+    return write_exports(folder, {CATS.name: [], EVENTS.name: [], PROPS.name: []})
 
 
 def _moment(rng: random.Random, odd_share: float) -> tuple:
@@ -120,6 +129,9 @@ def _write(folder: Path, rows: dict[str, list[tuple]], rng: random.Random) -> st
         _write_table(folder / f"raw_{dataset.name}.parquet", fields, rows[dataset.name])
         lines = _lines(rng, dataset, rows[dataset.name])
         _write_table(folder / f"{dataset.name[:-1]}_lines.parquet", line_fields, lines)
+    request_fields = {"visitorid": pa.int64(), "requested": pa.date32()}
+    requests = ERASURE_REQUESTS if rows[EVENTS.name] else []
+    _write_table(folder / "erasure_requests.parquet", request_fields, requests)
     return str(folder)
 
 

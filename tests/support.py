@@ -16,6 +16,7 @@ from cartlake.sources import files
 from cartlake.sources.datasets import CATS, EVENTS, PROPS, Dataset
 
 EXPORT_TABLES = ("raw_cats", "raw_events", "raw_props", "cat_lines", "event_lines", "prop_lines")
+EXPORT_TABLES += ("erasure_requests",)
 
 # Settings that no result may depend on.
 FOREIGN_SESSION = {

@@ -80,6 +80,17 @@ def test_merge(spark, run, tmp_path, into, read, rows):
     assert read(spark, str(tmp_path / "table")).count() == rows
 
 
+def test_compact_and_erase(spark, run, dataset, tmp_path):
+    for batch_id in "ab":
+        run(f"merge @/source @/dated --into events --batch-id {batch_id}")
+    run("compact @/dated")
+    assert len(data_files(tmp_path / "dated")) == 2
+    run(f"refresh @/source @/lake --dataset {dataset}")
+    write_lake(table(spark, "visitorid bigint, requested date", [(100, day(1))]), f"{tmp_path}/asked")
+    run(f"erase @/lake @/asked --day {day(1)}")
+    assert read_lake(spark, f"{tmp_path}/lake/events").count() == len(GOLDEN_EVENTS) - 5
+
+
 def test_check_files_puts_every_line_in_exactly_one_table(spark, run, tmp_path):
     run("check-files @/source @/checked")
     assert_rows(

@@ -12,6 +12,7 @@ from cartlake.operators.history import latest_rows
 from cartlake.operators.joins import lookup
 from cartlake.operators.timelines import in_slices, with_lookahead
 from cartlake.orders import affinity
+from cartlake.orders.attribution import attribute_orders
 from cartlake.quality import events as event_checks
 from cartlake.sources.exports import Exports
 from cartlake.visitors.browsing import dwell_histogram, transition_counts
@@ -158,6 +159,19 @@ def test_twenty_buyers_of_overlapping_baskets_are_not_expanded_either(spark):
     assert_rows(groups.groupBy("group_id", "group_size").count(), [(0, 50_000, 50_000)])
 
 
+def test_a_visitors_many_orders_are_not_joined_to_their_many_views(spark):
+    events = spark.range(200_000).selectExpr(
+        "timestamp_seconds(id) AS timestamp",
+        "0 AS visitorid",
+        "if(id < 100000, 'view', 'transaction') AS event",
+        "if(id < 100000, id % 2, 0) AS itemid",
+        "id AS transactionid",
+    )
+    assert_rows(
+        attribute_orders(events), [(0, 100_000, 0, 50_000.0, 0), (1, 0, 100_000, 50_000.0, 100_000)]
+    )
+
+
 def test_unknown_items_that_are_too_many_to_broadcast_are_found_alike(
     spark, odd_exports, monkeypatch
 ):
