@@ -101,6 +101,6 @@ def test_a_flood_of_equal_turns_is_spread_over_tasks(spark, like_a_cluster):
 def test_the_corpus_reads_back_unchanged_without_python(spark, corpus):
     windows = chat.chat_windows(corpus_table(spark, corpus, "conversations"), budget=600)
     digests = chat.conversation_digests(windows)
-    assert_matches_sql(digests, chat.conversation_digests, corpus)
+    assert_matches_sql(digests, "conversation_digests", corpus)
     assert not digests.where("n_windows > 1").isEmpty()
     assert not re.search("Python|Arrow", plan_of(digests))

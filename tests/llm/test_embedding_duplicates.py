@@ -88,5 +88,5 @@ def test_no_vectors_give_no_rows(spark):
 
 
 def test_the_corpus_agrees_with_sql(spark, corpus):
-    query = queries.near_duplicate_embeddings
-    assert_matches_sql(query(spark, corpus), query, corpus)
+    components = queries.near_duplicate_embeddings(spark, corpus)
+    assert_matches_sql(components, "near_duplicate_embeddings", corpus)

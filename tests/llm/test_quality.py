@@ -86,4 +86,4 @@ def test_without_a_bad_example_nothing_is_rejected_by_the_model(spark, labels):
 
 
 def test_the_corpus_measures_agree_with_sql(spark, corpus):
-    assert_matches_sql(queries.quality_verdicts(spark, corpus), queries.quality_verdicts, corpus)
+    assert_matches_sql(queries.quality_verdicts(spark, corpus), "quality_measures", corpus)

@@ -1,13 +1,13 @@
 """Small tables of texts. All their content is made up for the tests."""
 
 import random
+from importlib import resources
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.crosscheck import sql_for
 from tests.support import assert_rows, table
 
 SYLLABLES = ["an", "ble", "er", "ha", "ing", "on", "qué", "re", "sch", "st", "th", "tion", "ü"]
@@ -53,10 +53,11 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_matches_sql(result: DataFrame, query, folder: str) -> None:
-    """The result agrees with a function's SQL in all the columns that the SQL states."""
+def assert_matches_sql(result: DataFrame, sql_name: str, folder: str) -> None:
+    """The result agrees with the named SQL file in all the columns that it states."""
+    sql = resources.files("cartlake.llm") / "sql" / f"{sql_name}.sql"
     with duckdb.connect() as connection:
         for name in ("documents", "embeddings", "conversations"):
             connection.read_parquet(str(Path(folder, f"{name}.parquet"))).create_view(name)
-        expected = connection.sql(sql_for(query))
+        expected = connection.sql(sql.read_text(encoding="utf-8"))
         assert_rows(result.select(expected.columns), expected.fetchall())
