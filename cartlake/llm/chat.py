@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.columns import excerpts, let, running, text_or_empty, total
 from cartlake.operators.joins import lookup
-from cartlake.operators.ranking import with_global_rank
+from cartlake.operators.ranking import with_group_rank
 from cartlake.sources.scratch import materialize
 
 TOKEN_BUDGET = 2_048
@@ -62,12 +62,13 @@ def chat_windows(
     """Cut rows of ``conv_id``, ``turn``, ``role`` and ``text`` into windows of whole turns.
 
     A window takes as many new turns as the ``budget`` allows. Before them it repeats the opening
-    system turn, if there is one, and the latest earlier turns within both history limits. ``tokens``
-    measures a text; by default four bytes count as a token.
+    system turn, if there is one, and the latest earlier turns within both history limits.
+    ``tokens`` measures a text; by default four bytes count as a token.
 
     Each window has its ``conv_id``, the position ``first_turn`` of its first new turn (from 0), the
-    numbers ``n_repeated`` and ``n_new`` of its turns, ``n_tokens``, its ``text``, and ``loss_spans``:
-    the start and end, in code points, of each new assistant text. Repeated turns are never targets.
+    numbers ``n_repeated`` and ``n_new`` of its turns, ``n_tokens``, its ``text``, and
+    ``loss_spans``: the start and end, in code points, of each new assistant text. Repeated turns
+    are never targets.
 
     No turn is cut or lost: one that cannot fit gets a window of its own, marked ``over_budget``.
     Null texts and roles count as empty, and rows without a ``conv_id`` form one conversation. Rows
@@ -156,16 +157,15 @@ def _in_blocks(rows: DataFrame, turns_per_block: int, history_turns: int) -> Dat
     )
     long = lookup(rows, long_ones, ["key"], "inner")
     long = materialize(long.withColumn("row", F.monotonically_increasing_id()), "long-turns")
-    ranked = with_global_rank(long, ["key", "turn", "role", "text", "row"], "rank")
-    firsts = ranked.groupBy("key").agg(F.min("rank").alias("first_rank"))
+    ranked = with_group_rank(long, "key", ["turn", "role", "text", "row"], "rank")
 
-    position, last_position = F.col("rank") - F.col("first_rank"), F.col("size") - 1
+    position, last_position = F.col("rank") - 1, F.col("size") - 1
     shown_until = F.when(position > 0, position + history_turns)
     own, last = (
         F.call_function("div", place, F.lit(turns_per_block))
         for place in (position, F.least(shown_until, last_position))
     )
-    copies = lookup(ranked, firsts, ["key"]).withColumn("block", F.explode(F.sequence(own, last)))
+    copies = ranked.withColumn("block", F.explode(F.sequence(own, last)))
     return short.union(copies.withColumn("lent", F.col("block") != own).select(short.columns))
 
 
@@ -173,6 +173,7 @@ def _cuts(
     sums: Column, pinned: Column, first: Column, budget: int, max_turns: int, max_tokens: int
 ) -> Column:
     """Where each window's ``history`` and new turns ``start`` and ``end``, from the prefix sums."""
+    count = F.size(sums) - 1
 
     def cost(history: Column, end: Column) -> Column:
         return sums[F.least(pinned, history)] + sums[end] - sums[history]
@@ -193,11 +194,11 @@ def _cuts(
         return F.when(is_full, F.concat(opened, opened_at(turn))).otherwise(opened)
 
     def close(opened: Column) -> Column:
-        return F.transform(
-            opened, lambda w, i: w.withField("end", F.coalesce(F.get(opened, i + 1)["start"], count))
-        )
+        def with_end(window: Column, i: Column) -> Column:
+            return window.withField("end", F.coalesce(F.get(opened, i + 1)["start"], count))
+
+        return F.transform(opened, with_end)
 
-    count = F.size(sums) - 1
     return F.aggregate(F.sequence(first, count - 1), opened_at(first), place, close)
 
 

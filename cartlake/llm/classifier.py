@@ -147,7 +147,8 @@ def _sparse_vector(text: str) -> tuple[np.ndarray, np.ndarray]:
     grams = _Grams.of(words)
     times = np.bincount(words.codes, minlength=len(words.distinct))[grams.words]
     features, place = np.unique(np.append(grams.features, grams.pairs), return_inverse=True)
-    rates = np.bincount(place, np.append(times, np.ones(len(grams.pairs)))) / max(words.counts[0], 1)
+    counts = np.bincount(place, np.append(times, np.ones(len(grams.pairs))))
+    rates = counts / max(words.counts[0], 1)
     return np.append(features, FEATURES), np.append(rates, 1).astype(np.float32)
 
 

@@ -52,7 +52,8 @@ def excerpts(text: Column, spans: Column) -> Column:
         # The decoder swallows one leading mark, which must not be the text's own.
         return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), "UTF-32")
 
-    return let(F.encode(text, "UTF-32"), lambda wide: F.transform(spans, lambda s: excerpt(wide, s)))
+    encoded = F.encode(text, "UTF-32")
+    return let(encoded, lambda wide: F.transform(spans, lambda span: excerpt(wide, span)))
 
 
 def text_or_empty(name: str = "text") -> Column:

@@ -65,7 +65,7 @@ def solve_relaxation(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def best_patterns(prices: np.ndarray, count: int) -> list[np.ndarray]:
-    """The dearest patterns, each built around another size, by the unbounded knapsack recurrence."""
+    """The dearest patterns, each built around another size, by the knapsack recurrence."""
     capacity = len(prices) - 1
     worth, last_size = np.zeros(capacity + 1), np.zeros(capacity + 1, int)
     gains = np.maximum(prices, 0)

@@ -49,8 +49,8 @@ def embedding_components(vectors: DataFrame, search: Search = Search()) -> DataF
 
     Rows are linked only if their cosine, in double precision, reaches the minimum. ``n_links``
     counts the other rows that a row is linked to, copies and repeated rows included. The component
-    is named after the smallest id that links reach, and rows with that id are kept. A vector that is
-    null, empty or zero, or has a null or non-finite element, links to nothing, nor do vectors of
+    is named after the smallest id that links reach, and rows with that id are kept. A vector that
+    is null, empty or zero, or has a null or non-finite element, links to nothing, nor do vectors of
     different lengths. A null id names a component only if it has no other. Other columns are
     ignored, and an empty table gives an empty one.
     """

@@ -18,7 +18,7 @@ from cartlake.llm.lattice import WORD_END, Lattice
 
 
 class Dive(NamedTuple):
-    """Independent random paths through a text's words: word w has edges[bounds[w]:bounds[w + 1]]."""
+    """Random paths through a text's words: word w has edges[bounds[w]:bounds[w + 1]]."""
 
     edges: np.ndarray
     bounds: np.ndarray

@@ -81,7 +81,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the log10 probability of the whole text, and ``base_score`` the same without any
     context: a token seen c times has (c + 0.5) / (N + 0.5 * (V + 1)) for N training tokens of V
-    kinds. ``perplexity`` is for each token, and ``mean_context`` the mean length of the states used.
+    kinds. ``perplexity`` is for each token, and ``mean_context`` the mean length of the states
+    used.
 
     A null or empty text is the end token alone. Repeated rows and null ids are scored like any
     other, other columns are ignored, and an empty table gives an empty one. A model that has

@@ -75,7 +75,8 @@ def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> Da
 
 def _key() -> Column:
     """What finds a row again, even if ids are null or repeat: its id and 128 bits of its text."""
-    return F.struct("doc_id", F.unhex(F.left(F.sha2(text_or_empty(), 256), F.lit(32))).alias("digest"))
+    digest = F.unhex(F.left(F.sha2(text_or_empty(), 256), F.lit(32)))
+    return F.struct("doc_id", digest.alias("digest"))
 
 
 def _classes(docs: DataFrame, matching: Matching) -> DataFrame:
@@ -91,8 +92,8 @@ def _classes(docs: DataFrame, matching: Matching) -> DataFrame:
     members = _shared_buckets(sketches.join(originals, "node", "semi"))
     members = materialize(members, "members")
     wanted = originals.join(members, "node", "semi").select("node", "original.key")
-    texts = lookup(keyed, wanted, ["key"], "inner").groupBy("node").agg(F.first("text").alias("text"))
-    texts = materialize(texts, "candidates")
+    texts = lookup(keyed, wanted, ["key"], "inner")
+    texts = materialize(texts.groupBy("node").agg(F.first("text").alias("text")), "candidates")
 
     stars = connected_components(_links_to_pivots(members, texts, matching))
     further = _links_between_classes(members, texts, stars, matching)

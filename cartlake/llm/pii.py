@@ -78,7 +78,7 @@ def _is_address(match: Column) -> Column:
 
 
 def _is_card(match: Column) -> Column:
-    return let(_digits(match), lambda digits: F.length(digits).between(14, 19) & passes_luhn(digits))
+    return let(_digits(match), lambda card: F.length(card).between(14, 19) & passes_luhn(card))
 
 
 def _is_phone(match: Column) -> Column:
@@ -139,7 +139,8 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "local_phone",
-        r"[(0-9](?<![\w+(.-].)(?<![0-9] .)(?:[0-9]{3}\) ?|[0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}(?!\w)",
+        r"[(0-9](?<![\w+(.-].)(?<![0-9] .)"
+        r"(?:[0-9]{3}\) ?|[0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}(?!\w)",
         0.3,
         _PHONE_WORDS,
     ),

@@ -56,7 +56,8 @@ class Shingles:
         while len(running):
             at_once = min(length, 1 + ARRIVALS_PER_PASS // len(running))
             hashes, owners = self.hashes[running], self.owners[running]
-            bits = mix(hashes + GOLDEN * np.arange(drawn, drawn + at_once, dtype=np.uint64)[:, None])
+            arrivals = np.arange(drawn, drawn + at_once, dtype=np.uint64)
+            bits = mix(hashes + GOLDEN * arrivals[:, None])
             waits = -np.log(uniform(bits)) / self.weights[running]
             waits[0] += clocks
             times = waits.cumsum(axis=0) if at_once > 1 else waits

@@ -1,4 +1,4 @@
-"""Judging documents by fixed rules and a learnt probability, in Arrow batches and with no shuffle."""
+"""Judging documents by fixed rules and a learnt probability, in Arrow batches."""
 
 from dataclasses import dataclass
 
@@ -44,8 +44,8 @@ def judge_quality(
     ``n_words``, ``word_chars`` and ``n_symbols`` count words, their code points and ``SYMBOLS``.
     ``n_dup_lines`` counts the lines with a word that equal an earlier line, and ``n_repeat_words``
     the words inside any run of eight that occurs twice. ``base_failed`` says that there are too few
-    words or too many repeated ones. A document is ``kept`` if it has not failed and the classifier's
-    ``probability`` is high enough; a value exactly on a threshold passes.
+    words or too many repeated ones. A document is ``kept`` if it has not failed and the
+    classifier's ``probability`` is high enough; a value exactly on a threshold passes.
 
     Texts of any length are read whole. A null or empty one has zeros and fails. Every row stays,
     repeated or not, with its other columns as they are, and an empty table gives an empty one.

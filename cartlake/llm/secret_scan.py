@@ -89,7 +89,8 @@ def peak_entropy(candidate: Column, window: int) -> Column:
             ),
         )
 
-    symbols = F.transform(F.split(candidate, ""), lambda c: F.position(c, F.lit(CANDIDATE_ALPHABET)))
+    alphabet = F.lit(CANDIDATE_ALPHABET)
+    symbols = F.transform(F.split(candidate, ""), lambda character: F.position(character, alphabet))
     no_counts = F.array_repeat(F.lit(0), len(CANDIDATE_ALPHABET) + 1)
     empty = window_state(no_counts, F.lit(0.0), F.lit(None).cast("double"))
     lowest = F.aggregate(let(symbols, steps), empty, slide)["lowest"]

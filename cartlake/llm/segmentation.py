@@ -1,7 +1,7 @@
 """SentencePiece encoding with sampled segmentations, for subword regularisation, and decoding.
 
-Texts are not normalised, and what the vocabulary lacks is spelt in bytes, so every sample decodes to
-exactly its text. Neither direction shuffles.
+Texts are not normalised, and what the vocabulary lacks is spelt in bytes, so every sample decodes
+to exactly its text. Neither direction shuffles.
 """
 
 from collections.abc import Iterator
@@ -31,7 +31,9 @@ from cartlake.llm.lattice import SPACE, Lattice, Vocabulary
 SAMPLES = 2
 ALPHA = 0.2
 
-_SAMPLE = "sample long, ids array<int>, log_probability double, log_inclusion double, decodes boolean"
+_SAMPLE = """
+    sample long, ids array<int>, log_probability double, log_inclusion double, decodes boolean
+"""
 
 
 def sample_segmentations(

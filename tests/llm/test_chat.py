@@ -33,7 +33,8 @@ def test_escaping_is_reversible_and_leaves_no_control_string(spark):
 
 
 def test_windows_keep_the_system_turn_and_mask_the_history_that_they_repeat(spark):
-    said = [("system", "S"), ("user", "q1"), ("assistant", "a1"), ("user", "q2"), ("assistant", "a2")]
+    said = [("system", "S"), ("user", "q1"), ("assistant", "a1")]
+    said += [("user", "q2"), ("assistant", "a2")]
     turns = table(spark, TURNS, [(7, n, *turn) for n, turn in enumerate(said)])
     windows = chat.chat_windows(turns, budget=23, history_turns=2, tokens=F.length("text"))
     system, middle = "<|system|>\nS</s>\n", "<|assistant|>\na1</s>\n<|user|>\nq2</s>\n"

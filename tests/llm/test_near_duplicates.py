@@ -38,7 +38,8 @@ def plain_classes(texts: dict[int, str]) -> list[tuple]:
         for shingle in own:
             holders[shingle].append(doc_id)
     classes = {doc_id: {doc_id} for doc_id in texts}
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    sharing = set(map(tuple, holders.values()))
+    for a, b in {pair for ids in sharing for pair in combinations(ids, 2)}:
         x, y = shingles[a], shingles[b]
         # The similarity never exceeds the share of a text that is shared.
         could_be_similar = 2 * sum(x[shingle] for shingle in x.keys() & y.keys()) >= x.total()

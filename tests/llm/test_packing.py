@@ -57,7 +57,7 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(spark, word_token
     parts = [*" \n\t\xa0\x1c eΣİ'1.,́\U0001f600", "'ll", "The", "<|endoftext|>"]
     texts = scraps(8, parts, 1500)
     pieces = packing.cut_documents(docs_of(spark, enumerate(texts)), word_tokenizer, by_word=True)
-    found = [np.frombuffer(ids, packing.ID_TYPE).tolist() for (ids,) in rows_of(pieces.select("ids"))]
+    found = [np.frombuffer(ids, packing.ID_TYPE).tolist() for *_, ids in rows_of(pieces)]
     assert found == token_ids(word_tokenizer, texts)
 
 

@@ -52,7 +52,7 @@ def test_asking_for_more_than_exist_gives_each_segmentation_once(spark, vocabula
     )
 
 
-def test_draws_are_without_replacement_and_inclusion_makes_them_unbiased(spark, vocabulary, chances):
+def test_draws_are_without_replacement_and_inclusion_undoes_the_bias(spark, vocabulary, chances):
     rows = 20_000
     docs = spark.range(rows).select(F.col("id").alias("doc_id"), F.lit(SHORT).alias("text"))
     drawn = rows_of(sample_segmentations(docs, vocabulary, samples=3))
