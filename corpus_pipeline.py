@@ -2,8 +2,8 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py CORPUS_FOLDER OUTPUT
 
-Each stage takes the session, all the documents that the stage before it kept, and the corpus folder.
-All but the last return documents again.
+Each stage takes the session, all the documents that the stage before it kept, and the corpus
+folder. All but the last return documents again.
 """
 
 import argparse
@@ -39,7 +39,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a label and correct ``n_chars``. All rows stay, and nulls stay null."""
+    """Replace each secret by a label and correct ``n_chars``. All rows and nulls stay."""
     return redact_secrets(docs)
 
 
