@@ -65,10 +65,13 @@ def _related_items(interests: DataFrame, rules: DataFrame, count: int) -> DataFr
     """
 
     def offers(sources: DataFrame, first: int, last: int) -> DataFrame:
-        read = lookup(sources, rules.where(F.col("depth").between(first, last)), ["itemid"], "inner")
+        in_reach = rules.where(F.col("depth").between(first, last))
+        read = lookup(sources, in_reach, ["itemid"], "inner")
         return read.withColumn("score", F.col("interest") * F.col("confidence"))
 
-    settled, lists, sources, seen, first, last = [], [], interests, interests, 1, 2 * count
+    settled, lists = [], []
+    sources = seen = interests
+    first, last = 1, 2 * count
     while True:
         offered = offers(sources, first, last).select("visitorid", "neighbour", "score")
         lists.append(offered.withColumnRenamed("neighbour", "itemid"))

@@ -91,7 +91,7 @@ def _in_ordinary_groups(marked: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _stars(members: DataFrame, min_shared: int) -> DataFrame:
-    """Link members to the first of their class, and that to the first in each of its combinations."""
+    """Link members to the first with their groups, and that to each combination's first."""
     classes = members.groupBy("huge").agg(F.min("member").alias("other"))
     held = spread(classes, ["other"]).select(F.col("other").alias("member"), "huge")
     combination = [f"group_{n}" for n in range(min_shared)]
@@ -108,7 +108,8 @@ def _nearest(members: DataFrame, min_shared: int, nearest: int) -> DataFrame:
     """Each member's nearest others if only huge groups counted as shared.
 
     Ordinary groups can only bring members closer, so no other that is missing here and shares no
-    ordinary group can be among the truly nearest. One more is kept, as one may be the member itself.
+    ordinary group can be among the truly nearest. One more is kept, as one may be the member
+    itself.
     """
     wanted = nearest + 1
     firsts = top_per_group(members, ["huge", "groups"], ["member"], wanted, "position")
@@ -124,7 +125,8 @@ def _nearest(members: DataFrame, min_shared: int, nearest: int) -> DataFrame:
         similarity = _similarity(F.col("shared")).alias("similarity")
         scored = sharing.select("member", "shared", similarity, "other_firsts")
         scored = scored.withColumn("other", F.explode("other_firsts")).drop("other_firsts")
-        return top_per_group(scored, ["member"], [F.desc("similarity"), "other"], wanted, "position")
+        order = [F.desc("similarity"), "other"]
+        return top_per_group(scored, ["member"], order, wanted, "position")
 
     # Classes that are listed next to each other tend to be alike, and set a bar to be beaten.
     listed = with_global_rank(classes, ["huge", "groups"], "rank")
@@ -148,13 +150,14 @@ def _promising(seekers: DataFrame, others: DataFrame, min_shared: int) -> DataFr
     """
     holders = others.withColumn("group", F.explode("other_huge"))
     sizes = holders.groupBy("group").agg(F.count("*").alias("size"))
-    needed = F.greatest(F.ceil(F.col("bar") * F.col("groups") - 1e-9), F.lit(min_shared))
+    bar = F.col("bar")
+    needed = F.greatest(F.ceil(bar * F.col("groups") - 1e-9), F.lit(min_shared))
     prefix = F.slice("huge", 1, F.greatest(F.size("huge") - needed + 1, F.lit(0)).cast("int"))
     probes = seekers.drop("firsts").withColumn("group", F.explode(prefix))
     pairs = join_in_tiles(lookup(probes, sizes, ["group"]), lookup(holders, sizes, ["group"]))
 
     missing = F.bit_count(F.col("bits").bitwiseAND(F.bitwise_not("other_bits")))
-    at_most, bar = _similarity(F.least(F.size("huge") - missing, F.size("other_huge"))), F.col("bar")
+    at_most = _similarity(F.least(F.size("huge") - missing, F.size("other_huge")))
     may_win = (at_most > bar) | ((at_most == bar) & (F.col("other") <= F.col("last")))
     first_shared = F.array_min(F.array_intersect("huge", "other_huge"))
     return pairs.where(F.when(may_win, first_shared == F.col("group")))
@@ -163,11 +166,8 @@ def _promising(seekers: DataFrame, others: DataFrame, min_shared: int) -> DataFr
 def _bits(ranks: Column) -> Column:
     """A set of ranks folded into 64 bits."""
     one = F.lit(1).cast("long")
-    return F.aggregate(
-        ranks,
-        one - 1,
-        lambda bits, rank: bits.bitwiseOR(F.call_function("shiftleft", one, (rank % 64).cast("int"))),
-    )
+    bits = F.transform(ranks, lambda n: F.call_function("shiftleft", one, (n % 64).cast("int")))
+    return F.aggregate(bits, one - 1, lambda so_far, bit: so_far.bitwiseOR(bit))
 
 
 def _shared() -> Column:

@@ -28,8 +28,8 @@ def attribute_orders(events: DataFrame, lookback_seconds: int = 7 * DAY) -> Data
 
     An order is timed at its earliest purchase row. Its *touches* are its buyer's distinct views in
     that span, in order of time and item. ``first_touch`` and ``last_touch`` count orders, and
-    ``shared_credit`` adds up the item's share of each order's touches. ``assists`` counts the orders
-    that it touches without being bought in them. Orders without touches go to the null item.
+    ``shared_credit`` adds up the item's share of each order's touches. ``assists`` counts the
+    orders that it touches without being bought in them. Orders without touches go to the null item.
     """
     dated = events.where(filled(*_MOMENT))
     order = ["visitorid", "transactionid"]
@@ -54,7 +54,8 @@ def attribute_orders(events: DataFrame, lookback_seconds: int = 7 * DAY) -> Data
     ]
     first_touch, last_touch, assists = sum_counts(["first_touch", "last_touch", "assists"])
     shared_credit = F.sum("shared_credit").cast("double").alias("shared_credit")
-    totals = union_all(credits).groupBy("itemid").agg(first_touch, last_touch, shared_credit, assists)
+    by_item = union_all(credits).groupBy("itemid")
+    totals = by_item.agg(first_touch, last_touch, shared_credit, assists)
     return totals.where(F.col("shared_credit") > 0)
 
 
@@ -74,7 +75,7 @@ def _views_near(events: DataFrame, moments: DataFrame, lookback: int) -> DataFra
 def _total_between(
     rows: DataFrame, marks: DataFrame, name: str, first: Column, last: Column
 ) -> DataFrame:
-    """Add to distinct rows the sum of ``name`` over the visitor's marks from one time to another."""
+    """Add to distinct rows the sum of ``name`` over the visitor's marks between two times."""
     ends = F.array(F.struct(_moved(-1, first), F.lit(-1)), F.struct(_moved(0, last), F.lit(1)))
     probes = rows.select("visitorid", F.struct("*").alias("row"), F.inline(ends))
     probes = probes.toDF("visitorid", "row", "timestamp", "sign")
@@ -95,7 +96,8 @@ def _end_touches(
 
 def _shares(touched: DataFrame, touches: DataFrame, lookback: int) -> DataFrame:
     """Credit each touch with its part of every order that follows within the lookback."""
-    parts = touched.withColumn("shared_credit", (F.col("orders") / F.col("touches")).cast(_FRACTION))
+    part = (F.col("orders") / F.col("touches")).cast(_FRACTION)
+    parts = touched.withColumn("shared_credit", part)
     credited = _total_between(touches, parts, "shared_credit", _moved(0), _moved(lookback))
     return credited.select("itemid", "shared_credit")
 

@@ -11,6 +11,7 @@ from cartlake.plans.partitioned import require_whole_loads
 from cartlake.sources import files
 from cartlake.sources.lake import read_lake, write_lake
 from cartlake.sources.rewrites import Rewrite
+from cartlake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ def compact_by_date(
     require_whole_loads(spark, table_path)
     rewrite = Rewrite(spark, table_path, partial(_install, spark, table_path, target_bytes))
     rewrite.resume()
-    sizes = _sizes(spark, table_path)
+    sizes = materialize(_sizes(spark, table_path), "file-sizes")
     dates = sizes.collect()
     scattered = [day for day in dates if day.files > max(1, 2 * day.bytes / target_bytes)]
     if scattered:
@@ -37,7 +38,7 @@ def compact_by_date(
         rows = spark.read.option("basePath", table_path).parquet(*folders)
         writer = rows.hint("rebalance", "event_date").write.partitionBy("event_date")
         rewrite.run(writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet)
-    before = spark.createDataFrame(dates, sizes.schema).toDF("folder", "bytes_before", "files_before")
+    before = sizes.toDF("folder", "bytes_before", "files_before")
     after = _sizes(spark, table_path).select("folder", F.col("files").alias("files_after"))
     day = F.substring_index("folder", "=", -1).try_cast("date").alias("event_date")
     return before.join(after, "folder").select(day, "bytes_before", "files_before", "files_after")

@@ -35,7 +35,8 @@ def load_events(raw_events: DataFrame, table_path: str, load_id: str) -> None:
         return
     require_settled(spark, table_path)
     events = without_erased(EVENTS.to_lake(raw_events.select(*EVENTS.fields)), table_path)
-    labels = {"event_date": utc_date("timestamp"), "load_id": F.lit(load_id), "part": F.lit(load_id)}
+    load = F.lit(load_id)
+    labels = {"event_date": utc_date("timestamp"), "load_id": load, "part": load}
     files.touch(spark, f"{marker}.started")
     replace_partitions(events.withColumns(labels), table_path, "event_date", "part")
     files.touch(spark, f"{marker}.done")

@@ -99,7 +99,8 @@ class Version:
         sides = self.notes.setdefault(f"{table}.sides", {})
         sides |= {day: 1 - sides.get(day, 1) for day in map(str, days)}
         side = F.col("day").isin([int(day) for day in sides if sides[day]]).cast("int")
-        replace_partitions(rows.withColumn("side", side), files.join(self.root, table), "day", "side")
+        placed = rows.withColumn("side", side)
+        replace_partitions(placed, files.join(self.root, table), "day", "side")
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Write the rows that this version adds to a table."""

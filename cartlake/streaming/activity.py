@@ -17,7 +17,9 @@ from cartlake.streaming.run import Progress, append_to_table, commit_each_batch
 SLIDE_SECONDS = 6 * HOUR
 SLIDES_PER_WINDOW = DAY // SLIDE_SECONDS
 
-_WINDOWS_SCHEMA = ", ".join(["window_start timestamp", *(f"{c} bigint" for c in [CATEGORY, *COUNTS])])
+_WINDOWS_SCHEMA = """
+    window_start timestamp, categoryid bigint, views bigint, added_to_cart bigint, purchased bigint
+"""
 
 
 def hourly_session(spark: SparkSession) -> SparkSession:

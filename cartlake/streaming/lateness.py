@@ -38,7 +38,7 @@ def last_delivery(version: Version) -> date | None:
 
 
 def note_deliveries(batch: DataFrame, new: Version) -> date | None:
-    """Bring :func:`last_delivery` up to date, and return the batch's own first day, if it has one."""
+    """Bring :func:`last_delivery` up to date, and return the batch's first day, if any."""
     first, last = batch.agg(F.min("delivered"), F.max("delivered")).first()
     if last:
         new.notes["last_delivered"] = str(max(last, last_delivery(new) or last))
@@ -55,7 +55,7 @@ def without_overtaken(batch: DataFrame, new: Version, max_days_late: int) -> Dat
     if not (last_before and first and first < last_before):
         return batch
     is_overtaken = F.datediff(F.lit(last_before), utc_date("timestamp")) > max_days_late
-    logger.warning("%s landed after %s; see the table overtaken in %s", first, last_before, new.root)
+    logger.warning("%s landed after %s; see %s/overtaken", first, last_before, new.root)
     new.append("overtaken", batch.where(is_overtaken))
     return batch.where(~is_overtaken)
 

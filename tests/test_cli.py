@@ -86,7 +86,8 @@ def test_compact_and_erase(spark, run, dataset, tmp_path):
     run("compact @/dated")
     assert len(data_files(tmp_path / "dated")) == 2
     run(f"refresh @/source @/lake --dataset {dataset}")
-    write_lake(table(spark, "visitorid bigint, requested date", [(100, day(1))]), f"{tmp_path}/asked")
+    requests = table(spark, "visitorid bigint, requested date", [(100, day(1))])
+    write_lake(requests, f"{tmp_path}/asked")
     run(f"erase @/lake @/asked --day {day(1)}")
     assert read_lake(spark, f"{tmp_path}/lake/events").count() == len(GOLDEN_EVENTS) - 5
 
@@ -153,7 +154,8 @@ def test_query_takes_dates_and_keeps_its_tables(spark, run, odd_exports, tmp_pat
 
 
 @pytest.mark.parametrize(
-    "name", ["item_fact", "item_fact_one_row", "item_fact_changes", "build_items", "merge_item_fact"]
+    "name",
+    ["item_fact", "item_fact_one_row", "item_fact_changes", "build_items", "merge_item_fact"],
 )
 def test_queries_of_the_fact_take_a_count_type(spark, run, odd_exports, tmp_path, name):
     run(f"query {name} {odd_exports} --set count_type=bigint --save @/result")

@@ -156,7 +156,7 @@ def test_the_top_ten_equal_those_from_all_rules_even_of_a_hub(spark):
     rules = rows_of(recommendations.item_rules(history))
     scores = {visitor: Counter() for visitor in visits}
     for visitor, item, interest in rows_of(recommendations.visitor_interests(history)):
-        offers = {other: interest * confidence for own, other, confidence, _ in rules if own == item}
+        offers = {other: interest * share for own, other, share, _ in rules if own == item}
         scores[visitor] |= {other: x for other, x in offers.items() if other not in visits[visitor]}
     expected = [
         (visitor, rank, *offer)

@@ -64,8 +64,8 @@ CASES = {
         ],
     ),
     "latest_property_rows": Case(
-        props=[prop(1, "a", "old", 0, LAST_SECOND), prop(1, "a", None, 1, 9), prop(2, "a", "", None)]
-        + [prop(1, "a", "new", 1)] * 2,
+        props=[prop(1, "a", "old", 0, LAST_SECOND), prop(1, "a", None, 1, 9)]
+        + [prop(1, "a", "new", 1), prop(2, "a", "", None)] * 2,
         expected=[(1, "a", None, day(1)), (1, "a", "new", day(1)), (1, "a", "new", day(1))],
     ),
     "item_attribute_table": Case(
@@ -115,7 +115,8 @@ CASES = {
     ),
     "stockout_demand": Case(
         props=[stock(1, "0", 1), stock(1, "0.5", 2), stock(1, None, 3), stock(1, "0", 5)],
-        events=[view(1, 0, LAST_SECOND), view(1, 1), view(1, 2, LAST_SECOND), view(1, 3), buy(1, 99)],
+        events=[view(1, 0, LAST_SECOND), view(1, 1), view(1, 2, LAST_SECOND)]
+        + [view(1, 3), buy(1, 99)],
         expected=[(1, day(1), day(3), 2, 0, 0), (1, day(5), None, 0, 0, 1)],
     ),
     "price_period_demand": Case(
@@ -128,12 +129,13 @@ CASES = {
     ),
     "item_daily_activity": Case(
         events=[view(1), view(1), buy(1), view(1, 6), buy(1, 7), view(1, None)],
-        expected=[(1, day(0), 2, 0, 1, 2, 1), (1, day(6), 1, 0, 0, 3, 1), (1, day(7), 0, 0, 1, 1, 2)],
+        expected=[(1, day(0), 2, 0, 1, 2, 1), (1, day(6), 1, 0, 0, 3, 1)]
+        + [(1, day(7), 0, 0, 1, 1, 2)],
     ),
     "top_items_per_category": Case(
         props=[filed(item, "5") for item in range(7)],
         events=[*(buy(item) for item in [1, 2, 3, 4, 5, 6, 6, 9]), view(5), view(0)],
-        expected=[(5, 1, 6, 2, 0), (5, 2, 5, 1, 1), (5, 3, 1, 1, 0), (5, 4, 2, 1, 0), (5, 5, 3, 1, 0)],
+        expected=[(5, 1, 6, 2, 0), (5, 2, 5, 1, 1), *((5, 2 + n, n, 1, 0) for n in (1, 2, 3))],
     ),
     "trending_items": Case(
         events=[view(item, 6, LAST_SECOND) for item in range(21)]
@@ -165,7 +167,8 @@ CASES = {
     "lake_sql_report": Case(
         props=[stock(1, "1"), stock(1, "1"), stock(None, "1")],
         events=[view(1), view(2, 30, LAST_SECOND), view(None, 31), event(None, 1, None)],
-        expected=[(day(0), "view", 2, 1, 2, 1), (day(31), "view", 1, 1, 0, 0), (None, None, 1, 1, 1, 1)],
+        expected=[(day(0), "view", 2, 1, 2, 1), (day(31), "view", 1, 1, 0, 0)]
+        + [(None, None, 1, 1, 1, 1)],
     ),
     "dedupe_events": Case(
         events=[view(None, delivered=9), view(None, delivered=2), view(None, 0, 0.001)],
@@ -193,7 +196,11 @@ CASES = {
         ],
     ),
     "daily_volume_anomalies": Case(
-        events=[view(1, delivered=n) for n, k in enumerate([4] * 14 + [6, 7, 2, 1]) for _ in range(k)],
+        events=[
+            view(1, delivered=days)
+            for days, views in enumerate([4] * 14 + [6, 7, 2, 1])
+            for _ in range(views)
+        ],
         where=f"event = 'view' AND delivered >= '{day(13)}'",
         expected=[
             (day(13), "view", 4, None, False),
