@@ -46,8 +46,7 @@ def solve_relaxation(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     pricings can only cost padding.
     """
     sizes, capacity = np.flatnonzero(demand), len(demand) - 1
-    patterns, amounts = _greedy_basis(demand)
-    inverse = np.linalg.inv(patterns[:, sizes].T)
+    patterns, amounts, inverse = _greedy_basis(demand)
     lower_bound = demand[sizes] @ sizes / capacity
     prices = np.zeros(capacity + 1)
     for _ in range(PRICINGS_PER_SIZE * len(sizes)):
@@ -57,8 +56,7 @@ def solve_relaxation(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if amounts.sum() - lower_bound <= max(BIN_GAP, RELATIVE_GAP * lower_bound):
             break
         for pattern in offers:
-            used = np.flatnonzero(pattern[sizes])
-            direction = inverse[:, used] @ pattern[sizes][used]
+            direction = _in_basis(inverse, pattern[sizes])
             if direction.sum() > 1 + 1e-9:
                 patterns[_pivot(inverse, amounts, direction)] = pattern
     return patterns, amounts
@@ -86,6 +84,11 @@ def best_patterns(prices: np.ndarray, count: int) -> list[np.ndarray]:
     return [filled_up(s) for s in priced[np.argsort(-(gains + worth[::-1])[priced])[:count]]]
 
 
+def _in_basis(inverse: np.ndarray, column: np.ndarray) -> np.ndarray:
+    used = np.flatnonzero(column)
+    return (inverse[:, used] * column[used]).sum(axis=1)
+
+
 def _pivot(inverse: np.ndarray, amounts: np.ndarray, direction: np.ndarray) -> int:
     """Move along ``direction`` until a pattern runs out, and return its place in the basis."""
     shrinking = np.flatnonzero(direction > 1e-7)
@@ -98,18 +101,19 @@ def _pivot(inverse: np.ndarray, amounts: np.ndarray, direction: np.ndarray) -> i
     return leaving
 
 
-def _greedy_basis(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A first solution. Each pattern is used until one size runs out, so they are independent."""
-    left, is_open = demand.astype(float), demand > 0
-    patterns, amounts = np.zeros((is_open.sum(), len(demand)), np.int64), np.zeros(is_open.sum())
-    for place in range(len(amounts)):
-        patterns[place] = pattern = _largest_first(is_open * len(demand))
-        used = np.flatnonzero(pattern)
-        scarcest = used[(left[used] / pattern[used]).argmin()]
-        amounts[place] = left[scarcest] / pattern[scarcest]
-        left = np.maximum(left - amounts[place] * pattern, 0)
-        is_open[scarcest] = False
-    return patterns, amounts
+def _greedy_basis(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The patterns, amounts and inverse of a first basis.
+
+    It starts as each size's unmet demand. Greedy patterns enter until all of these have run out.
+    """
+    sizes, is_open = np.flatnonzero(demand), demand > 0
+    patterns = np.zeros((len(sizes), len(demand)), np.int64)
+    amounts, inverse = demand[sizes].astype(float), np.eye(len(sizes))
+    while is_open.any():
+        pattern = _largest_first(is_open * len(demand))
+        met = _pivot(inverse, amounts, _in_basis(inverse, pattern[sizes]))
+        patterns[met], is_open[sizes[met]] = pattern, False
+    return patterns, amounts, inverse
 
 
 def _largest_first(available: np.ndarray) -> np.ndarray:
