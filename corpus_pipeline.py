@@ -18,7 +18,7 @@ from cartlake.llm.quality import keep_quality
 from cartlake.llm.secret_scan import redact_secrets
 from cartlake.llm.tables import WORD_BPE, corpus_table, tokenizer_file
 from cartlake.session import build_session
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import Passes
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,8 +68,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = corpus_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
-    for name, stage in earlier:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    passes = Passes("documents")
+    for _, stage in earlier:
+        docs = passes.store(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
 
 
