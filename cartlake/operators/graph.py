@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import ROWS_PER_SLICE, lookup
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import Passes, materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
 
@@ -20,9 +20,9 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     """
     is_path = F.col("source") != F.col("target")
     paths = edges.where(is_path).select("source", "target", F.lit(1).alias("distance")).distinct()
-    covered = 1
+    passes, covered = Passes("paths"), 1
     while True:
-        paths = materialize(paths, "paths")
+        paths = passes.store(paths)
         longest = paths.where(F.col("distance") == covered)
         if longest.isEmpty():
             return paths
@@ -50,9 +50,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(
         F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
     )
-    links = materialize(links.where(F.col("high") != F.col("low")), "links")
+    passes = Passes("links")
+    links = passes.store(links.where(F.col("high") != F.col("low")))
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = passes.store(_small_star(_large_star(links)))
     centres = links.select("low", "low").distinct()
     return links.union(centres).toDF("node", "component")
 
@@ -81,6 +82,7 @@ def page_rank(
     even_share = F.when(F.isnull("node"), dead_ends / node_count).otherwise(1 / node_count)
     scores = flows.select(F.col("target").alias("node"), F.col("target_slices").alias("slices"))
     scores = scores.distinct().withColumn("score", even_share)
+    passes = Passes("scores")
     for done in range(1, iterations + 1):
         sliced = scores.select(
             "node", "score", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("copy")
@@ -93,7 +95,7 @@ def page_rank(
             .withColumn("score", (1 - damping) * even_share + damping * F.col("score"))
         )
         if done % ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores, "scores")
+            scores = passes.store(scores)
     return scores.where(F.isnotnull("node")).select("node", "score")
 
 

@@ -53,8 +53,26 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     the true size of the rows. A checkpoint inherits its plan's estimate, which squares with every
     self-join of a loop.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    return _store(rows, scratch_path(rows.sparkSession, label))
+
+
+class Passes:
+    """:func:`materialize` for a loop in which each pass needs only the one before it."""
+
+    def __init__(self, label: str):
+        self._label, self._last_path = label, None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Store a pass and free the one before, whose scan is no longer valid."""
+        path = scratch_path(rows.sparkSession, self._label)
+        stored = _store(rows, path)
+        if self._last_path:
+            files.remove(rows.sparkSession, self._last_path)
+        self._last_path = path
+        return stored
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path, mode="errorifexists")
-    files.remove_at_exit(spark, path)
-    return read_lake(spark, path, rows.schema)
+    files.remove_at_exit(rows.sparkSession, path)
+    return read_lake(rows.sparkSession, path, rows.schema)

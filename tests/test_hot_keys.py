@@ -1,6 +1,8 @@
 """A key that holds a third of the rows is spread over tasks, or reduced before it is gathered."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from cartlake.quality import events as event_checks
 from cartlake.sources.exports import Exports
 from cartlake.visitors.browsing import dwell_histogram, transition_counts
 from cartlake.visitors.sessions import session_fragments
-from tests.support import assert_rows, cats_of, events_of, millis, props_of, rows_of, table
+from tests.support import assert_rows, cats_of, events_of, millis, props_of, rows_of
 
 ROWS = 1_500_000
 FAIR_SHARE = 0.2
@@ -142,10 +144,10 @@ def test_several_buyers_of_everything_are_not_expanded_either(spark):
     assert_rows(groups.groupBy("group_id", "group_size").count(), [(0, 50_000, 50_000)])
 
 
-def test_twenty_buyers_of_overlapping_baskets_are_not_expanded_either(spark):
+def test_twenty_buyers_of_overlapping_baskets_are_not_expanded_either(spark, tmp_path):
     baskets = np.random.default_rng(0).random((50_000, 20)) < 0.9
-    given = np.argwhere(baskets).tolist()
-    purchases = table(spark, "itemid bigint, visitorid bigint", given).selectExpr(
+    pq.write_table(pa.table(baskets.nonzero(), ["itemid", "visitorid"]), tmp_path / "bought")
+    purchases = spark.read.parquet(str(tmp_path)).selectExpr(
         "*", "'transaction' AS event", "visitorid AS transactionid"
     )
     similar = affinity.similar_items(purchases, count=2).toPandas().set_index("itemid")

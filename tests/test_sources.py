@@ -88,6 +88,14 @@ def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert_rows(stored, [(0,), (1,), (2,)])
 
 
+def test_a_loop_keeps_only_its_last_pass(spark):
+    passes = scratch.Passes("numbers")
+    first = passes.store(spark.range(3))
+    first_files = first.inputFiles()
+    assert_rows(passes.store(first.where("id > 0")), [(1,), (2,)])
+    assert first_files and not any(files.exists(spark, path) for path in first_files)
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_gets_no_local_scratch_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
