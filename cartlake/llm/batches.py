@@ -11,6 +11,8 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartlake.llm.columns import text_or_empty
+
 # A task's arrays take some dozen times the bytes of the chunk that it is working on.
 CHUNK_BYTES = 2 << 20
 CHUNK_ROWS = 2_048
@@ -22,23 +24,21 @@ _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 def chunks(*columns: pa.Array) -> list[slice]:
     """Consecutive slices of rows with about ``CHUNK_BYTES`` of text each. No text is divided."""
-    sizes = sum(pc.binary_length(texts).fill_null(0).to_numpy() for texts in columns)
+    sizes = sum(pc.binary_length(texts).to_numpy() for texts in columns)
     weights = np.maximum(sizes, CHUNK_BYTES // CHUNK_ROWS)
     starts = np.flatnonzero(np.diff(np.cumsum(weights, dtype=np.int64) // CHUNK_BYTES, prepend=-1))
     return [slice(*bounds) for bounds in pairwise([*starts.tolist(), len(sizes)])]
 
 
-def text_function(
-    compute: Callable[[pa.Array], pa.Array], result_type: str
-) -> Callable[[Column], Column]:
-    """A column function that hands ``compute`` its texts chunk by chunk, with nulls made empty."""
+def from_texts(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """What ``compute`` makes of the column ``text``, which it gets in chunks and without nulls."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for rows in chunks(texts):
-                yield compute(texts[rows].fill_null(""))
+                yield compute(texts[rows])
 
-    return F.arrow_udf(apply, result_type)
+    return F.arrow_udf(apply, result_type)(text_or_empty())
 
 
 @dataclass(frozen=True)

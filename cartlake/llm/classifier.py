@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.batches import GOLDEN, Words, mix, owners_of, text_function
+from cartlake.llm.batches import GOLDEN, Words, from_texts, mix, owners_of
 from cartlake.llm.columns import text_or_empty
 from cartlake.operators.joins import spread
 from cartlake.sources.scratch import materialize
@@ -65,8 +65,8 @@ def fit_classifier(
     weights = np.mean([np.frombuffer(fit.weights) for fit in sorted(fits.collect())], axis=0)
     raw = Classifier(weights[:FEATURES], weights[FEATURES])
 
-    margin = text_function(lambda texts: pa.array(raw.margins(Words.of(texts))), "double")
-    held_back = sorted(examples.where(is_held_back).select(margin("text"), "label").collect())
+    margin = from_texts(lambda texts: pa.array(raw.margins(Words.of(texts))), "double")
+    held_back = sorted(examples.where(is_held_back).select(margin, "label").collect())
     slope, shift = platt_scaling(*np.array(held_back, float).reshape(-1, 2).T)
     return Classifier(slope * raw.weights, slope * raw.bias + shift)
 

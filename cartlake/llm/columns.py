@@ -57,5 +57,5 @@ def excerpts(text: Column, spans: Column) -> Column:
 
 
 def text_or_empty(name: str = "text") -> Column:
-    """A string column with nulls read as empty."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """A string column with nulls read as empty, and broken UTF-8 as replacement characters."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))

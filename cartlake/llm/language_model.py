@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.batches import Words, bounds_of, chunks, lists, structs, text_function
+from cartlake.llm.batches import Words, bounds_of, chunks, from_texts, lists, structs
+from cartlake.llm.columns import text_or_empty
 from cartlake.llm.suffix_tree import SuffixTree
 from cartlake.operators.joins import lookup
 from cartlake.sources.scratch import materialize
@@ -88,7 +89,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     other, other columns are ignored, and an empty table gives an empty one. A model that has
     learnt from nothing scores everything 0.
     """
-    read = text_function(_reader(model.alphabet, model.tree), _READING)("text")
+    read = from_texts(_reader(model.alphabet, model.tree), _READING)
     readings = docs.select("doc_id", read.alias("reading")).select(
         "doc_id", "reading.*", F.monotonically_increasing_id().alias("row")
     )
@@ -145,10 +146,10 @@ def _count(docs: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarr
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in chunks(batch["text"]):
-                found = keys_of(*_tokens(batch["text"][rows].fill_null("")))
+                found = keys_of(*_tokens(batch["text"][rows]))
                 yield pa.record_batch(list(np.unique(found, return_counts=True)), ["key", "count"])
 
-    partial = docs.select("text").mapInArrow(count, "key long, count long")
+    partial = docs.select(text_or_empty().alias("text")).mapInArrow(count, "key long, count long")
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 

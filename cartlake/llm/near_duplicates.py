@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.llm.batches import GOLDEN, chunks, lists, mix, text_function
+from cartlake.llm.batches import GOLDEN, chunks, from_texts, lists, mix
 from cartlake.llm.columns import text_or_empty
 from cartlake.llm.probminhash import Shingles
 from cartlake.llm.tiles import for_each_tile, in_tiles, own_pairs
@@ -121,7 +121,7 @@ def _buckets(matching: Matching) -> Column:
         hashes = placed.reshape(-1, matching.rows_per_band).sum(axis=1)
         return lists(hashes.view(np.int64), np.full(len(texts), matching.bands))
 
-    return text_function(band_hashes, "array<long>")("text")
+    return from_texts(band_hashes, "array<long>")
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cartlake.llm.batches import Words, binaries, bounds_of, bytes_of, text_function
+from cartlake.llm.batches import Words, binaries, bounds_of, bytes_of, from_texts
 from cartlake.llm.columns import let
 from cartlake.llm.cutting_stock import plan_bins
 from cartlake.operators.ranking import with_global_rank
@@ -49,7 +49,7 @@ def cut_documents(
     """
     tokenizer = Tokenizer.from_file(tokenizer_path)
     encode = _word_encoder(tokenizer) if by_word else lambda texts: _encoded(tokenizer, texts)
-    ids = F.concat(text_function(encode, "binary")("text"), F.lit(_id_bytes([end_id])))
+    ids = F.concat(from_texts(encode, "binary"), F.lit(_id_bytes([end_id])))
 
     def pieces(whole: Column, count: Column) -> Column:
         def piece(start: Column) -> Column:

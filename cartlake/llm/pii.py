@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.columns import let, total
+from cartlake.llm.columns import let, text_or_empty, total
 from cartlake.llm.spans import by_start, redact_documents, scored_matches
 
 MIN_SCORE = 0.5
@@ -168,11 +168,11 @@ def find_pii(
     A null or empty text has no spans, a text of any length is searched whole, and an empty table
     gives an empty one.
     """
-    return docs.withColumn("spans", pii_spans(F.col("text"), recognizers, min_score))
+    return docs.withColumn("spans", pii_spans(text_or_empty(), recognizers, min_score))
 
 
 def redact_pii(
     docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
 ) -> DataFrame:
     """The documents with what :func:`find_pii` finds replaced by labels. Null texts stay null."""
-    return redact_documents(docs, pii_spans(F.col("text"), recognizers, min_score))
+    return redact_documents(docs, pii_spans(text_or_empty(), recognizers, min_score))

@@ -7,9 +7,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from cartlake.llm.batches import Words, structs, text_function
+from cartlake.llm.batches import Words, from_texts, structs
 from cartlake.llm.classifier import Classifier
 
 SYMBOLS = "[#*$%&|<>]"
@@ -80,7 +79,7 @@ def _verdict(classifier: Classifier, thresholds: Thresholds) -> Column:
         )
 
     fields = ", ".join(f"{name} {kind}" for name, kind in _VERDICT.items())
-    return text_function(judge, fields)(F.col("text"))
+    return from_texts(judge, fields)
 
 
 def _repeated_lines(texts: pa.Array) -> np.ndarray:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.columns import let
+from cartlake.llm.columns import let, text_or_empty
 from cartlake.llm.spans import by_start, redact_documents, scored_matches
 
 MIN_ASSIGNED_CHARS = 12
@@ -122,7 +122,7 @@ def find_secrets(
     A null or empty text has no spans, a text of any length is searched whole, and an empty table
     gives an empty one.
     """
-    return docs.withColumn("spans", secret_spans(F.col("text"), classes, allow_list))
+    return docs.withColumn("spans", secret_spans(text_or_empty(), classes, allow_list))
 
 
 def redact_secrets(
@@ -131,7 +131,7 @@ def redact_secrets(
     allow_list: Sequence[str] = ALLOW_LIST,
 ) -> DataFrame:
     """The documents with what :func:`find_secrets` finds replaced by labels. Nulls stay null."""
-    return redact_documents(docs, secret_spans(F.col("text"), classes, allow_list))
+    return redact_documents(docs, secret_spans(text_or_empty(), classes, allow_list))
 
 
 def _known_spans(text: Column, kind: str, pattern: str) -> Column:

@@ -83,7 +83,7 @@ def redacted(text: Column, spans: Column) -> Column:
 
 def redact_documents(docs: DataFrame, spans: Column) -> DataFrame:
     """The same rows and columns with the spans blanked. An integer ``n_chars`` follows suit."""
-    blanked = {"text": redacted(F.col("text"), spans)}
+    blanked = {"text": redacted(F.make_valid_utf8("text"), spans)}
     if dict(docs.dtypes).get("n_chars") not in ("int", "bigint"):
         return docs.withColumns(blanked)
     size, length = F.col("n_chars"), F.length(text_or_empty())

@@ -14,9 +14,8 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cartlake.llm.batches import Words, structs, text_function
+from cartlake.llm.batches import Words, from_texts, structs
 
 CONTINUATION = "##"
 
@@ -117,5 +116,5 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[str]) -> DataFrame:
             n_tokens=words.sum_by_text(np.maximum(pieces, 1)),
         )
 
-    counts = text_function(count, ", ".join(f"{name} long" for name in _COUNTS))(F.col("text"))
+    counts = from_texts(count, ", ".join(f"{name} long" for name in _COUNTS))
     return docs.withColumns({name: counts[name] for name in _COUNTS})

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -49,6 +50,9 @@ def test_every_stages_decisions_reach_the_sequences(spark, tmp_path, word_tokeni
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, unlabelled, name, survivors):
     stage = dict(corpus_pipeline.STAGES)[name]
     docs = with_clashing_columns(docs_of(spark, [(1, prose(1, 100_000)), *ODD_ROWS]))
+    # A byte that is not UTF-8 and a secret, both made up for the test.
+    damaged = "concat(CAST(X'FF' AS string), text, ' token=abcdefghijklm')"
+    docs = docs.withColumn("text", F.expr(f"if(doc_id = 1, {damaged}, text)"))
     docs = docs.selectExpr("*", "CAST(NULL AS string) AS lang", "CAST(NULL AS bigint) AS n_chars")
     result = stage(spark, docs, unlabelled)
     if name == "packing":
