@@ -146,7 +146,7 @@ class VersionedTables:
     def commit(self, batch_id: str) -> Iterator[tuple[Version, Version]]:
         """Yield the current version to read and the next to write; commit if the block succeeds.
 
-        The block must write every replaced table, changed or not.
+        The block must write every replaced table that is read later, changed or not.
         """
         files.checked_label(batch_id)
         old = self.current()

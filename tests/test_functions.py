@@ -4,8 +4,10 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cartlake.functions.events import narrow_count
 from cartlake.functions.numbers import lenient_int, price_amount, strict_bigint
 from cartlake.functions.time import epoch_date, epoch_timestamp, utc_midnight, utc_text, week_start
 from tests.support import FOREIGN_SESSION, rows_of, table
@@ -78,3 +80,9 @@ def test_weeks_start_on_monday(check):
     monday = date(2024, 1, 1)
     cases = {monday: monday, date(2024, 1, 7): monday, date(1970, 1, 1): date(1969, 12, 29)}
     check(week_start, "date", cases)
+
+
+def test_a_count_is_narrowed_or_refused_but_never_wraps_around(check):
+    check(lambda _: narrow_count("given"), {0: 0, 2**31 - 1: 2**31 - 1})
+    with pytest.raises(PySparkException, match="overflows int"):
+        check(lambda _: narrow_count("given"), {2**31: None})
