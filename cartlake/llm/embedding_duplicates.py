@@ -3,7 +3,10 @@
 Equal vectors become one node. Each substring of a node's binary code is its key in one table, and
 keys grow with the input so that buckets stay small. Within a bucket, codes are compared first; only
 the nodes with a close code fetch their vectors. A pair counts in the first table that it shares.
-Crowded buckets are split into tiles, which report counts and spanning links instead of pairs.
+
+Crowded buckets are split into tiles, which report counts and spanning links instead of pairs. Their
+vectors that lie within half the permitted angle of one pivot are all linked to each other. Such a
+*clique* is only counted, so a tight group of any size takes linear time.
 """
 
 import math
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.batches import binaries, bytes_of
 from cartlake.llm.binary_codes import Quantiser, unit_rows
-from cartlake.llm.tiles import for_each_tile, in_tiles, own_pairs
+from cartlake.llm.tiles import count_blocks, for_each_tile, in_tiles, own_pairs
 from cartlake.operators.graph import connected_components
 from cartlake.operators.joins import lookup
 from cartlake.sources.scratch import materialize
@@ -87,7 +90,7 @@ def embedding_components(vectors: DataFrame, search: Search = Search()) -> DataF
 
 
 def _findings(nodes: DataFrame, search: Search) -> DataFrame:
-    """For each tile and linked node: a node it is connected to, and its ``links`` there."""
+    """For each tile or clique and node linked in it: a node connected to it, and its ``links``."""
     count = nodes.count()
     if count == 0:
         return nodes.select("node", "node", "copies").toDF("source", "target", "links")
@@ -95,10 +98,16 @@ def _findings(nodes: DataFrame, search: Search) -> DataFrame:
     entries = nodes.select("node", "embedding").mapInArrow(
         lambda batches: _entries(batches, quantiser), _ENTRY
     )
-    blocks = F.ceil(F.count("*") / search.vectors_per_block)
-    crowded = entries.groupBy("bucket").agg(blocks.alias("blocks")).where(F.col("blocks") > 1)
-    entries = lookup(entries, materialize(crowded, "crowded"), ["bucket"]).fillna(1, "blocks")
-    tiled = in_tiles(entries, F.pmod(F.xxhash64("node"), "blocks"), F.col("blocks"))
+    crowds = materialize(_crowds(entries, search.vectors_per_block), "crowds")
+    cliques = materialize(_cliques(crowds, nodes, search.min_cosine), "cliques")
+
+    def with_class(rows: DataFrame) -> DataFrame:
+        known = rows.join(cliques.select("node", "component"), "node", "left")
+        return known.withColumn("component", F.coalesce("component", -1 - F.col("node")))
+
+    blocks = count_blocks(with_class(crowds), F.lit(1 / search.vectors_per_block))
+    entries = lookup(with_class(entries), materialize(blocks, "blocks"), ["bucket"])
+    tiled = in_tiles(entries.fillna({"inside": 0, "outside": 1}))
 
     def with_close_codes(tile: pa.Table) -> pa.Table:
         pairs = _close_codes(tile, quantiser)
@@ -115,7 +124,41 @@ def _findings(nodes: DataFrame, search: Search) -> DataFrame:
 
     candidates = for_each_tile(tiled, with_close_codes, tiled.schema.simpleString())
     candidates = candidates.join(nodes.select("node", "embedding", "copies"), "node")
-    return for_each_tile(candidates, rerank, _FINDING)
+    return for_each_tile(candidates, rerank, _FINDING).union(_within_cliques(cliques))
+
+
+def _crowds(entries: DataFrame, vectors_per_block: int) -> DataFrame:
+    """The members of the buckets that exceed a block, each with its bucket's ``pivot``."""
+    pivot = F.min_by("node", F.xxhash64("node")).alias("pivot")
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), pivot)
+    crowded = materialize(buckets.where(F.col("size") > vectors_per_block), "crowded")
+    return lookup(entries, crowded, ["bucket"], "inner").select("bucket", "node", "pivot")
+
+
+def _cliques(crowds: DataFrame, nodes: DataFrame, min_cosine: float) -> DataFrame:
+    """The nodes that are close to their pivot, with their ``copies`` and it as their ``component``.
+
+    Pivots go by the same hash everywhere, so the members of a group agree on theirs.
+    """
+
+    def cosine(first: pa.Array, second: pa.Array) -> pa.Array:
+        dimension = first.value_lengths().to_numpy().max()
+        return pa.array((unit_rows(first, dimension) * unit_rows(second, dimension)).sum(axis=1))
+
+    chosen = crowds.groupBy("node").agg(F.min_by("pivot", F.xxhash64("pivot")).alias("component"))
+    pivots = nodes.select("node", "embedding").toDF("component", "centre")
+    half_angle = math.sqrt((1 + min_cosine) / 2) + 1e-12
+    return (
+        lookup(chosen.join(nodes, "node"), pivots, ["component"], "inner")
+        .where(F.arrow_udf(cosine, "double")("embedding", "centre") >= half_angle)
+        .select("node", "copies", "component")
+    )
+
+
+def _within_cliques(cliques: DataFrame) -> DataFrame:
+    totals = cliques.groupBy("component").agg(F.min("node"), F.sum("copies"))
+    members = lookup(cliques, totals.toDF("component", "first", "all_copies"), ["component"])
+    return members.select("node", "first", F.col("all_copies") - F.col("copies"))
 
 
 def _fit(nodes: DataFrame, count: int, search: Search) -> Quantiser:
@@ -140,12 +183,14 @@ def _entries(batches: Iterator[pa.RecordBatch], quantiser: Quantiser) -> Iterato
 
 
 def _close_codes(tile: pa.Table, quantiser: Quantiser) -> np.ndarray:
-    """Mark, both ways, the tile's pairs within the Hamming radius that share no earlier table."""
+    """Mark, both ways, the tile's pairs with close codes that share no clique or earlier table."""
     packed = bytes_of(tile["code"].combine_chunks())[0].reshape(len(tile), -1)
     codes = np.unpackbits(packed, axis=1, count=quantiser.tables * quantiser.bits)
     signs = 2 * codes.astype(np.float32) - 1
     pairs = own_pairs(tile) & (signs @ signs.T >= codes.shape[1] - 2 * quantiser.radius)
     if pairs.any():
+        classes = tile["component"].to_numpy()
+        pairs &= classes[:, None] != classes
         for keys in quantiser.substrings(codes).T[: tile["bucket"][0]["table"].as_py()]:
             pairs &= keys[:, None] != keys
     return pairs | pairs.T

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cartlake.llm.batches import GOLDEN, chunks, from_texts, lists, mix
 from cartlake.llm.columns import text_or_empty
 from cartlake.llm.probminhash import Shingles
-from cartlake.llm.tiles import for_each_tile, in_tiles, own_pairs
+from cartlake.llm.tiles import count_blocks, for_each_tile, in_tiles, own_pairs
 from cartlake.operators.graph import connected_components
 from cartlake.operators.joins import lookup
 from cartlake.sources.scratch import materialize
@@ -159,29 +159,14 @@ def _links_to_pivots(members: DataFrame, texts: DataFrame, matching: Matching) -
 def _links_between_classes(
     members: DataFrame, texts: DataFrame, stars: DataFrame, matching: Matching
 ) -> DataFrame:
-    """Links that the pivots have missed. The largest class of a bucket fills its last blocks."""
+    """Links that the pivots have missed."""
     share = F.greatest(
         F.col("bytes") / matching.bytes_per_block, F.lit(1 / matching.texts_per_block)
     )
     rest = members.where(F.col("node") != F.col("pivot")).join(stars, "node", "left")
-    rest = rest.withColumns({"component": F.coalesce("component", "node"), "share": share})
-    mixed = (
-        rest.groupBy("bucket", "component")
-        .agg(F.sum("share").alias("share"))
-        .groupBy("bucket")
-        .agg(
-            F.count("*").alias("classes"),
-            F.max_by("component", F.struct("share", "component")).alias("largest"),
-            F.ceil(F.max("share")).alias("inside"),
-            F.ceil(F.sum("share") - F.max("share")).alias("outside"),
-        )
-        .where(F.col("classes") > 1)
-    )
-    unsettled = lookup(rest, materialize(mixed, "mixed"), ["bucket"], "inner").join(texts, "node")
-    is_inside, scatter = F.col("component") == F.col("largest"), F.xxhash64("node")
-    inside, outside = F.col("inside"), F.col("outside")
-    block = F.when(is_inside, outside + F.pmod(scatter, inside)).otherwise(F.pmod(scatter, outside))
-    tiled = in_tiles(unsettled, block, F.when(is_inside, outside).otherwise(outside + inside))
+    rest = rest.withColumn("component", F.coalesce("component", "node"))
+    mixed = materialize(count_blocks(rest, share).where(F.col("outside") > 0), "mixed")
+    tiled = in_tiles(lookup(rest, mixed, ["bucket"], "inner").join(texts, "node"))
     return for_each_tile(tiled, lambda tile: _joining_links(tile, matching), _LINKS)
 
 

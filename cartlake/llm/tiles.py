@@ -1,7 +1,7 @@
 """Comparing the members of buckets of any size in tasks of bounded size.
 
 A bucket's members are dealt into numbered blocks, and a *tile* is one block or two. Pairs exist
-only inside a tile's arrays; they never become rows.
+only inside a tile's arrays; they never become rows. Members of one class need no comparing.
 """
 
 from collections.abc import Callable
@@ -16,15 +16,40 @@ from cartlake.operators.joins import spread
 TILE = ("bucket", "low_block", "high_block")
 
 
-def in_tiles(members: DataFrame, block: Column, partners: Column) -> DataFrame:
-    """Copy each member into the tiles that join its ``block`` to the first ``partners`` blocks."""
-    partner = F.explode(F.sequence(F.lit(0), partners - 1))
+def count_blocks(members: DataFrame, share: Column) -> DataFrame:
+    """Each bucket's ``largest`` class, and how many blocks lie ``inside`` and ``outside`` it.
+
+    A member's class is its ``component``, and ``share`` is the part of a block that it fills.
+    """
+    return (
+        members.groupBy("bucket", "component")
+        .agg(F.sum(share).alias("share"))
+        .groupBy("bucket")
+        .agg(
+            F.max_by("component", F.struct("share", "component")).alias("largest"),
+            F.ceil(F.max("share")).alias("inside"),
+            F.ceil(F.sum("share") - F.max("share")).alias("outside"),
+        )
+    )
+
+
+def in_tiles(members: DataFrame) -> DataFrame:
+    """Copy each member, which carries its bucket's :func:`count_blocks`, into its tiles.
+
+    The largest class fills the last blocks. These are not joined to each other, so a bucket that
+    one class dominates takes linear work.
+    """
+    is_inside, scatter = F.col("component") == F.col("largest"), F.xxhash64("node")
+    inside, outside = F.col("inside"), F.col("outside")
+    block = F.when(is_inside, outside + F.pmod(scatter, inside)).otherwise(F.pmod(scatter, outside))
+    partners = F.when(is_inside, outside).otherwise(outside + inside)
     return (
-        members.withColumn("block", block)
-        .withColumn("partner", partner)
+        members.where(outside > 0)
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("low_block", F.least("block", "partner"))
         .withColumn("high_block", F.greatest("block", "partner"))
-        .drop("partner")
+        .drop("partner", "largest", "inside", "outside")
     )
 
 

@@ -57,7 +57,7 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, offset):
 def test_a_crowded_bucket_is_split_into_tiles_and_each_pair_counts_once(spark, like_a_cluster):
     rng = np.random.default_rng(2)
     others = units(rng.normal(size=(300, 64)))
-    crowd, chain = turned(np.tile(others[0], (200, 1)), 0.995, rng), [others[1:2]]
+    crowd, chain = turned(np.tile(others[0], (200, 1)), 0.9937, rng), [others[1:2]]
     for _ in range(30):
         chain.append(turned(chain[-1], 0.97, rng))
     vectors = rng.permutation(np.vstack([others, crowd, crowd[:50], *chain]))
@@ -70,6 +70,13 @@ def test_a_crowded_bucket_is_split_into_tiles_and_each_pair_counts_once(spark, l
     assert found.kept.equals(found.vec_id == found.component_id)
 
 
+def test_a_large_tight_group_is_counted_without_its_five_billion_pairs(spark):
+    jittered = "transform(sequence(1, 32), axis -> sin(axis * axis) + hash(id, axis) / 1e11)"
+    vectors = spark.range(100_000).selectExpr("id AS vec_id", f"{jittered} AS embedding")
+    found = embedding_components(vectors).groupBy("n_links", "component_id").count()
+    assert_rows(found, [(99_999, 0, 100_000)])
+
+
 def test_unusable_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e300, 2e300]), (None, [1e-300, 2e-300])]
