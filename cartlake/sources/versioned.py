@@ -75,24 +75,28 @@ class Version:
 
     def replace_keys(
         self, table: str, arrived: DataFrame, key: str, revise: Reviser, **unchanged: Column
-    ) -> DataFrame:
+    ) -> tuple[DataFrame, DataFrame]:
         """Write this version of a table in which only the keys of the ``arrived`` rows change.
 
-        ``revise`` turns their stored rows into their new ones. All other rows get the ``unchanged``
-        columns and are never shuffled, as the table is bucketed by key; the first batch's shuffle
-        partitions set the number of buckets. Stored and arrived rows have the same columns.
+        ``revise`` gets those keys' stored and arrived rows, told apart by ``is_new``, and gives
+        their rows from now on. All other rows get the ``unchanged`` columns and are never shuffled,
+        as the table is bucketed by key; the first batch's shuffle partitions set the number of
+        buckets. Returns scans of the table and of the keys that arrived.
         """
         partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        layout = key, self.notes.setdefault("buckets", partitions)
+        buckets = self.notes.setdefault("buckets", partitions)
         stored = arrived.limit(0)
         if self.number > 1:
             before = Version(self.spark, self.root, self.number - 1)
-            stored = read_buckets(self.spark, before.path(table), arrived.schema, *layout)
-        touched = arrived.select(key).distinct().hint("merge")
-        revised = revise(stored.join(touched, key, "semi")).repartition(layout[1], key)
-        rows = stored.join(touched, key, "anti").withColumns(unchanged).unionByName(revised)
-        write_buckets(self.spark, rows.write, self.path(table), *layout)
-        return read_buckets(self.spark, self.path(table), rows.schema, *layout)
+            stored = read_buckets(self.spark, before.path(table), arrived.schema, key, buckets)
+            arrived = write_lake(arrived, self.path(f"_{table}_arrived"))
+        touched = arrived.select(key)
+        both = stored.join(touched.hint("merge"), key, "semi").withColumn("is_new", F.lit(False))
+        both = both.unionByName(arrived.withColumn("is_new", F.lit(True)))
+        kept = stored.join(touched.hint("merge"), key, "anti").withColumns(unchanged)
+        rows = kept.unionByName(revise(both.repartition(buckets, key)))
+        write_buckets(self.spark, rows.write, self.path(table), key, buckets)
+        return read_buckets(self.spark, self.path(table), rows.schema, key, buckets), touched
 
     def replace_days(self, table: str, rows: DataFrame, days: Iterable[int]) -> None:
         """Replace some days of a table with rows that have each of these numbers as a ``day``."""

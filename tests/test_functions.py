@@ -83,6 +83,6 @@ def test_weeks_start_on_monday(check):
 
 
 def test_a_count_is_narrowed_or_refused_but_never_wraps_around(check):
-    check(lambda _: narrow_count("given"), {0: 0, 2**31 - 1: 2**31 - 1})
+    check(lambda _: narrow_count("given"), "bigint", {0: 0, 2**31 - 1: 2**31 - 1})
     with pytest.raises(PySparkException, match="overflows int"):
-        check(lambda _: narrow_count("given"), {2**31: None})
+        check(lambda _: narrow_count("given"), "bigint", {2**31: None})
