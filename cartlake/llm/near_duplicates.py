@@ -81,9 +81,7 @@ def _key() -> Column:
 
 def _classes(docs: DataFrame, matching: Matching) -> DataFrame:
     keyed = docs.select(_key().alias("key"), text_or_empty().alias("text"))
-    sketches = keyed.select(
-        "key", F.octet_length("text").alias("bytes"), _buckets(matching).alias("buckets")
-    )
+    sketches = keyed.select("key", _buckets(matching).alias("buckets"))
     sketches = materialize(sketches.withColumn("node", F.monotonically_increasing_id()), "sketches")
     seniority = F.struct(F.isnull("key.doc_id"), "key", "node")
     originals = sketches.groupBy("key.digest").agg(F.min(seniority).alias("original"))
@@ -130,14 +128,14 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
     That is the member with the most company over all bands, so that the buckets of one group of
     near copies mostly agree on it.
     """
-    members = sketches.select("node", "bytes", F.explode("buckets").alias("bucket"))
+    members = sketches.select("node", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
     company = F.sum("count").over(Window.partitionBy("node"))
     members = lookup(members, shared, ["bucket"], "inner").withColumn("company", company)
     members = materialize(members, "company")
     pivot = F.max_by("node", F.struct("company", "node"))
     pivots = members.groupBy("bucket").agg(pivot.alias("pivot"))
-    return lookup(members.select("bucket", "node", "bytes"), pivots, ["bucket"])
+    return lookup(members.select("bucket", "node"), pivots, ["bucket"])
 
 
 def _links_to_pivots(members: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
@@ -165,7 +163,8 @@ def _links_between_classes(
     )
     rest = members.where(F.col("node") != F.col("pivot")).join(stars, "node", "left")
     rest = rest.withColumn("component", F.coalesce("component", "node"))
-    mixed = materialize(count_blocks(rest, share).where(F.col("outside") > 0), "mixed")
+    sized = rest.join(texts.select("node", F.octet_length("text").alias("bytes")), "node")
+    mixed = materialize(count_blocks(sized, share).where(F.col("outside") > 0), "mixed")
     tiled = in_tiles(lookup(rest, mixed, ["bucket"], "inner").join(texts, "node"))
     return for_each_tile(tiled, lambda tile: _joining_links(tile, matching), _LINKS)
 
