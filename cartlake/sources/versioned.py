@@ -49,7 +49,7 @@ class Version:
 
         Given a schema, a table reads as empty before the first batch; without one that is an error.
         """
-        return self._scan(self.path(table), schema)
+        return self._scan(self.path(table), schema or self.notes.get(f"{table}.schema"))
 
     def read_appended(self, table: str, schema: Schema | None = None) -> DataFrame:
         """Everything that this and earlier versions appended to a table."""
@@ -96,6 +96,8 @@ class Version:
         kept = stored.join(touched.hint("merge"), key, "anti").withColumns(unchanged)
         rows = kept.unionByName(revise(both.repartition(buckets, key)))
         write_buckets(self.spark, rows.write, self.path(table), key, buckets)
+        # Empty buckets get no file, so an empty table could not tell its columns.
+        self.notes[f"{table}.schema"] = rows.schema.toNullable().toDDL()
         return read_buckets(self.spark, self.path(table), rows.schema, key, buckets), touched
 
     def replace_days(self, table: str, rows: DataFrame, days: Iterable[int]) -> None:
