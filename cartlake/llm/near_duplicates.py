@@ -7,6 +7,9 @@ bucket end up in one class whenever they are similar enough, without their pairs
    of any size in linear time.
 2. Where a bucket still holds several classes, those outside its largest class are compared with all
    its members, tile by tile. A tile reports only links that join two classes.
+
+Texts that share boilerplate crowd a bucket without being alike. Before the second step, one count
+of a crowd's shingles therefore shows which members have too much of their own to link.
 """
 
 from collections.abc import Iterator
@@ -18,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.llm.batches import GOLDEN, chunks, from_texts, lists, mix
+from cartlake.llm.batches import GOLDEN, chunks, from_texts, lists, mix, structs
 from cartlake.llm.columns import text_or_empty
 from cartlake.llm.probminhash import Shingles
 from cartlake.llm.tiles import count_blocks, for_each_tile, in_tiles, own_pairs
@@ -28,13 +31,17 @@ from cartlake.sources.scratch import materialize
 
 _LINKS = "source long, target long"
 
+# Members that cannot link with each other are tiled as this one class, which is no node's number.
+_ALOOF = -1
+
 
 @dataclass(frozen=True)
 class Matching:
     """When two texts are linked, and how they are found.
 
     Texts of similarity s share a bucket with probability 1 - (1 - s ** rows_per_band) ** bands:
-    by default 0.9994 at 0.8 and 0.999997 at 0.85. The block sizes only divide the work.
+    by default 0.9994 at 0.8 and 0.999997 at 0.85. The block sizes, and the number of blocks beyond
+    which a bucket is a crowd, only arrange the work and cannot change a class.
     """
 
     threshold: float = 0.8
@@ -43,6 +50,7 @@ class Matching:
     rows_per_band: int = 8
     texts_per_block: int = 256
     bytes_per_block: int = 1 << 20
+    crowd_blocks: int = 4
 
 
 def duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -91,7 +99,8 @@ def _classes(docs: DataFrame, matching: Matching) -> DataFrame:
     members = materialize(members, "members")
     wanted = originals.join(members, "node", "semi").select("node", "original.key")
     texts = lookup(keyed, wanted, ["key"], "inner")
-    texts = materialize(texts.groupBy("node").agg(F.first("text").alias("text")), "candidates")
+    texts = texts.groupBy("node").agg(F.first("text").alias("text"))
+    texts = materialize(texts.withColumn("bytes", F.octet_length("text")), "candidates")
 
     stars = connected_components(_links_to_pivots(members, texts, matching))
     further = _links_between_classes(members, texts, stars, matching)
@@ -150,7 +159,7 @@ def _links_to_pivots(members: DataFrame, texts: DataFrame, matching: Matching) -
                 yield links.filter(pc.greater_equal(similarity, matching.threshold))
 
     pairs = members.where(F.col("node") != F.col("pivot")).select("node", "pivot").distinct()
-    pivot_texts = texts.toDF("pivot", "pivot_text")
+    pivot_texts = texts.select("node", "text").toDF("pivot", "pivot_text")
     return lookup(pairs.join(texts, "node"), pivot_texts, ["pivot"]).mapInArrow(verify, _LINKS)
 
 
@@ -158,19 +167,63 @@ def _links_between_classes(
     members: DataFrame, texts: DataFrame, stars: DataFrame, matching: Matching
 ) -> DataFrame:
     """Links that the pivots have missed."""
-    share = F.greatest(
-        F.col("bytes") / matching.bytes_per_block, F.lit(1 / matching.texts_per_block)
-    )
+    star = F.coalesce("component", "node")
     rest = members.where(F.col("node") != F.col("pivot")).join(stars, "node", "left")
-    rest = rest.withColumn("component", F.coalesce("component", "node"))
-    sized = rest.join(texts.select("node", F.octet_length("text").alias("bytes")), "node")
-    mixed = materialize(count_blocks(sized, share).where(F.col("outside") > 0), "mixed")
+    rest = rest.select("bucket", "node", star.alias("star"), star.alias("component"))
+    mixed = _mixed_buckets(rest, texts, matching)
+    crowded = mixed.where(F.col("outside") > matching.crowd_blocks)
+    if not crowded.isEmpty():
+        crowds = _thinned(lookup(rest, crowded, ["bucket"], "semi"), texts, matching)
+        rest = materialize(lookup(rest, crowded, ["bucket"], "anti").unionByName(crowds), "thinned")
+        mixed = _mixed_buckets(rest, texts, matching)
     tiled = in_tiles(lookup(rest, mixed, ["bucket"], "inner").join(texts, "node"))
     return for_each_tile(tiled, lambda tile: _joining_links(tile, matching), _LINKS)
 
 
+def _mixed_buckets(members: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+    """The blocks of each bucket that holds several classes."""
+    share = F.greatest(
+        F.col("bytes") / matching.bytes_per_block, F.lit(1 / matching.texts_per_block)
+    )
+    sized = members.join(texts.select("node", "bytes"), "node")
+    return materialize(count_blocks(sized, share).where(F.col("outside") > 0), "mixed")
+
+
+def _thinned(crowds: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+    """The members of crowds that can still link, with those that cannot link each other as a class.
+
+    If other classes hold the shares p and q of two texts, these are at most 1 / (1/p + 1/q - 1)
+    alike. To reach the threshold t, both shares must thus be t or more, and one 2t / (1 + t).
+    """
+    nodes = crowds.select("node", "star").distinct().join(texts, "node")
+    overlap, threshold = F.col("overlap") + 1e-6, matching.threshold
+    is_aloof = overlap < 2 * threshold / (1 + threshold)
+    return (
+        crowds.join(_overlaps(nodes, matching.shingle_words).where(overlap >= threshold), "node")
+        .withColumn("component", F.when(is_aloof, _ALOOF).otherwise(F.col("star")))
+        .select(crowds.columns)
+    )
+
+
+def _overlaps(nodes: DataFrame, shingle_words: int) -> DataFrame:
+    """For each node, the share of its shingles' weight that a node of another ``star`` has too."""
+
+    def weighted(texts: pa.Array) -> pa.Array:
+        found = Shingles.of(texts, shingle_words)
+        shares = found.weights / np.bincount(found.owners, found.weights)[found.owners]
+        entries = structs(shingle=found.hashes.view(np.int64), share=shares)
+        return lists(entries, np.diff(found.bounds))
+
+    shingles = from_texts(weighted, "array<struct<shingle:long,share:double>>")
+    held = nodes.select("node", "star", F.inline_outer(shingles))
+    is_common = (F.min("star") != F.max("star")).alias("is_common")
+    common = materialize(held.groupBy("shingle").agg(is_common).where("is_common"), "common")
+    shared = lookup(held, common, ["shingle"], "semi")
+    return shared.groupBy("node").agg(F.sum("share").alias("overlap"))
+
+
 def _joining_links(tile: pa.Table, matching: Matching) -> pa.Table:
-    classes = tile["component"].to_numpy().copy()
+    classes = tile["star"].to_numpy().copy()
     is_open = own_pairs(tile) & (classes[:, None] != classes)
     askers = np.flatnonzero(is_open.any(axis=1))
     shingles = Shingles.of(tile["text"].combine_chunks(), matching.shingle_words)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cartlake.llm import queries
+from cartlake.llm import near_duplicates, queries, tiles
 from cartlake.llm.near_duplicates import Matching, drop_near_duplicates, duplicate_classes
 from cartlake.llm.probminhash import Shingles
 from tests.llm.texts import ODD_ROWS, corpus_texts, docs_of, prose, scraps, with_clashing_columns
@@ -81,7 +81,12 @@ def test_a_signature_does_not_depend_on_the_texts_beside_it():
 
 
 @pytest.mark.parametrize(
-    "matching", [Matching(), Matching(bands=8, rows_per_band=1, texts_per_block=8)]
+    "matching",
+    [
+        Matching(),
+        Matching(bands=8, rows_per_band=1, texts_per_block=8, crowd_blocks=1_000),
+        Matching(bands=8, rows_per_band=1, texts_per_block=8, crowd_blocks=0),
+    ],
 )
 def test_chains_and_borderline_families_get_the_classes_of_brute_force(spark, matching):
     rng, chain = random.Random(10), [prose(0, 120)]
@@ -119,6 +124,26 @@ def test_large_groups_of_copies_and_near_copies_are_not_compared_pair_by_pair(sp
     )
 
 
+def test_a_crowd_just_under_the_threshold_takes_linear_work_and_loses_no_link(spark, monkeypatch):
+    tiled_rows = []
+
+    def counting(tiled, *arguments):
+        tiled_rows.append(tiled.count())
+        return tiles.for_each_tile(tiled, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "for_each_tile", counting)
+    # All have the same 96 shingles, so two link if they have at most 24 words of their own.
+    own_words = [11, 13, 13, 14, *[15] * 1_500, *[40] * 1_500]
+    texts = [
+        " ".join([prose(7, 100), *(f"w{doc_id}x{n}" for n in range(count))])
+        for doc_id, count in enumerate(own_words)
+    ]
+    matching = Matching(bands=6, rows_per_band=1, texts_per_block=64)
+    classes = duplicate_classes(docs_of(spark, list(enumerate(texts))), matching)
+    assert_rows(classes.where("NOT kept"), [(1, 0, False), (2, 0, False)])
+    assert tiled_rows[0] < matching.bands * len(texts)
+
+
 def test_the_corpus_gets_the_classes_of_brute_force(spark, corpus):
     expected = plain_classes(corpus_texts(corpus))
     assert_rows(queries.near_duplicate_documents(spark, corpus), expected)
