@@ -17,10 +17,10 @@ from cartlake.operators.copies import repeat_rows
 from cartlake.sources.csv import read_csv
 from cartlake.sources.datasets import CATS, EVENTS, PROPS, Dataset
 from cartlake.sources.erased import without_erased
-from cartlake.sources.files import exists, require_separate
+from cartlake.sources.files import require_separate
 from cartlake.sources.lake import write_lake
 from cartlake.sources.rewrites import require_settled
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import secured_for
 from cartlake.sources.versioned import read_tables
 from cartlake.sources.warehouse import Warehouse
 
@@ -61,11 +61,15 @@ def ingest(
 def store_dataset(
     raw: DataFrame, dataset: Dataset, output: str, files: int | None = None
 ) -> DataFrame:
-    """Replace a lake table with delivered rows, split into fields, less erased visitors."""
+    """Replace a lake table with delivered rows, split into fields, less erased visitors.
+
+    An earlier table is not touched until all rows have been read, so it survives a broken delivery.
+    """
     require_settled(raw.sparkSession, output)
     logger.info("storing %s in %s", dataset.name, output)
     rows = without_erased(dataset.to_lake(raw.select(*dataset.fields)), output)
-    return write_lake(rows, output, files)
+    with secured_for(rows, output) as secured:
+        return write_lake(secured, output, files)
 
 
 def build_items(
@@ -86,9 +90,8 @@ def build_items(
     require_separate(spark, output, inputs)
     logger.info("building the item fact in %s", output)
     counted = with_count_type(counted_item_fact(*read_tables(spark, inputs)), count_type)
-    if exists(spark, output):
-        counted = materialize(counted, "item-fact")
-    return write_lake(repeat_rows(counted, files), output)
+    with secured_for(counted, output) as secured:
+        return write_lake(repeat_rows(secured, files), output)
 
 
 def publish(spark: SparkSession, paths: Mapping[str, str], warehouse: Warehouse) -> None:

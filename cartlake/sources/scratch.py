@@ -8,6 +8,8 @@ runs, and whatever a killed application leaves, stay there, so give that folder
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +58,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _store(rows, scratch_path(rows.sparkSession, label))
 
 
+@contextmanager
+def secured_for(rows: DataFrame, table_path: str) -> Iterator[DataFrame]:
+    """Rows that are to replace a table. If it exists, they are first computed in full and stored.
+
+    Spark clears a table before it computes what replaces it, so an unreadable input or an overflow
+    would otherwise leave nothing. The stored rows are freed when the block ends.
+    """
+    spark = rows.sparkSession
+    if not files.exists(spark, files.join(table_path, "*")):
+        yield rows
+        return
+    path = scratch_path(spark, "replacement")
+    yield _store(rows, path)
+    files.remove(spark, path)
+
+
 class Passes:
     """:func:`materialize` for a loop in which each pass needs only the one before it."""
 

@@ -190,3 +190,13 @@ def test_a_failed_day_is_reported_but_does_not_stop_the_next(spark, odd_exports,
     delivered = exports.raw_events.where(f"delivered <= '{day(60)}'").count()
     log = read_lake(spark, f"{lake}/refresh_log")
     assert_rows(log.select("run_date", "event_rows"), [(day(60), delivered)])
+
+
+def test_a_broken_delivery_leaves_the_earlier_table_whole(spark, source, lake):
+    delivery, output = f"{source}/events", f"{lake}/events"
+    before = rows_of(stages.ingest_events(spark, delivery, output, files=2))
+    # A corrupt archive, made up for the test.
+    Path(delivery, "broken.csv.gz").write_bytes(b"not an archive")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        stages.ingest_events(spark, delivery, output, files=2)
+    assert_rows(read_lake(spark, output), before)
