@@ -6,13 +6,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.cli import options
-from cartlake.plans import compaction, erasure, landing, merges, partitioned, refresh, stages
+from cartlake.plans import (
+    compaction,
+    erasure,
+    landing,
+    merges,
+    partitioned,
+    refresh,
+    retention,
+    stages,
+)
 from cartlake.quality.lines import audit_files, quarantine_lines
 from cartlake.quality.publication import compare_published
 from cartlake.sources import files
 from cartlake.sources.csv import read_csv, read_lines
 from cartlake.sources.datasets import CATS, DATASETS, EVENTS, PROPS, Dataset
+from cartlake.sources.exports import Exports
 from cartlake.sources.lake import LAKE_TABLES, read_lake, write_lake
+from cartlake.sources.versioned import VersionedTables
 
 _SOURCE_ROOT = "folder with the CSV folders cats, events and props"
 
@@ -75,6 +86,16 @@ def add_commands(commands) -> None:
     )
     options.add_count_type(command)
 
+    command = options.add_command(commands, "expire", _expire, lake_root="lake of recent events")
+    command.add_argument("--day", required=True, type=date.fromisoformat, help="day of the run")
+    command.add_argument(
+        "--age-days",
+        type=int,
+        default=retention.RETENTION_DAYS,
+        help="age at which a delivery expires (default: %(default)s)",
+    )
+    command.add_argument("--load-from", help="export folder whose new days are loaded first")
+
     options.add_command(
         commands, "check-files", _check, source_root=_SOURCE_ROOT, output="folder for the results"
     )
@@ -159,6 +180,18 @@ def _erase(spark: SparkSession, args: Namespace) -> None:
     erasure.erase_visitors(requests, args.lake_root, args.day, args.count_type)
 
 
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Fold old deliveries of events into item totals, and print the folders that may then go."""
+    if args.load_from:
+        files.require_separate(spark, args.lake_root, [args.load_from])
+        retention.load_deliveries(Exports(spark, args.load_from).events, args.lake_root)
+    elif not VersionedTables(spark, args.lake_root).current().number:
+        raise SystemExit(f"no deliveries have been loaded into {args.lake_root}; see --load-from")
+    retention.expire_events(spark, args.lake_root, args.day, args.age_days)
+    for folder in retention.expired_folders(spark, args.lake_root):
+        print(folder)
+
+
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Audit CSV files, and split their lines into typed tables and a quarantine.
 

@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.plans import erasure, merges, partitioned, refresh
+from cartlake.plans import erasure, merges, partitioned, refresh, retention
 from cartlake.plans.catch_up import catch_up
 from cartlake.plans.stages import ITEM_FILES
 from cartlake.quality.profile import null_counts
@@ -29,6 +29,7 @@ MONTH_ENDS = (date(2024, 1, 31), date(2024, 2, 29), date(2024, 3, 31), date(2024
 BY_QUARTER = split_deliveries(date(2024, 4, 1))
 BACKLOG_THEN_WEEKLY = split_deliveries(date(2024, 4, 22), date(2024, 4, 29))
 WITH_LAST_RETRIED = (*BACKLOG_THEN_WEEKLY, BACKLOG_THEN_WEEKLY[-1])
+EXPIRY_DAYS = (date(2024, 4, 22), date(2024, 5, 6), date(2024, 5, 6))
 
 
 def build_items(
@@ -170,3 +171,23 @@ def erase_visitors(
     paths = refresh.rebuild_lake(spark, exports.raw, lake_root, count_type=count_type)
     write_lake(visitor_fact(read_lake(spark, paths["events"])), join(lake_root, erasure.VISITORS))
     return erasure.erase_visitors(exports.erasure_requests, lake_root, run_day, count_type)
+
+
+def expire_old_events(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    run_days: Sequence[date] = EXPIRY_DAYS,
+    age_days: int = retention.RETENTION_DAYS,
+) -> DataFrame:
+    """Load and expire events on each run day, and give the items' lifetime counts that remain.
+
+    The runs of the last day get all deliveries, and earlier ones those that had come by then.
+    """
+    events = Exports(spark, folder).events
+    root = output or scratch_path(spark, "recent-events")
+    for run_day in run_days:
+        has_come = events["delivered"] <= (run_day if run_day < max(run_days) else date.max)
+        retention.load_deliveries(events.where(has_come), root)
+        retention.expire_events(spark, root, run_day, age_days)
+    return retention.lifetime_counts(spark, root)

@@ -65,9 +65,14 @@ class Version:
         """A table that is replaced day by day, or only the given days of it."""
         sides = self.notes.get(f"{table}.sides", {})
         wanted = sides if days is None else sides.keys() & map(str, days)
-        paths = [files.join(self.root, table, f"day={day}", f"side={sides[day]}") for day in wanted]
+        paths = [files.join(self.day_path(table, day), f"side={sides[day]}") for day in wanted]
+        schema = schema or self.notes.get(f"{table}.schema")
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
 
+    def days(self, table: str) -> list[int]:
+        """The days that a table has which is replaced day by day."""
+        return sorted(map(int, self.notes.get(f"{table}.sides", {})))
+
     def replace(self, **tables: DataFrame) -> list[DataFrame]:
         """Write this version of the named tables side by side, and return a scan of each."""
         writes = [partial(write_lake, rows, self.path(table)) for table, rows in tables.items()]
@@ -107,6 +112,12 @@ class Version:
         side = F.col("day").isin([int(day) for day in sides if sides[day]]).cast("int")
         placed = rows.withColumn("side", side)
         replace_partitions(placed, files.join(self.root, table), "day", "side")
+        self.notes[f"{table}.schema"] = rows.drop("day").schema.toNullable().toDDL()
+
+    def drop_days(self, table: str, days: Iterable[int]) -> None:
+        """Take days out of a table. Their files stay where they are, but are no longer read."""
+        for day in days:
+            del self.notes[f"{table}.sides"][str(day)]
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Write the rows that this version adds to a table."""
@@ -116,6 +127,10 @@ class Version:
         """Where this version of a replaced table lies."""
         return files.join(self.root, table, "odd" if self.number % 2 else "even")
 
+    def day_path(self, table: str, day: int | str) -> str:
+        """Where the states of one day of a table lie."""
+        return files.join(self.root, table, f"day={day}")
+
     def added_path(self, table: str) -> str:
         """Where the rows lie that this version adds to a table."""
         return files.join(self.root, table, f"version={self.number}")
