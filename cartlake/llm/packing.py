@@ -27,6 +27,10 @@ END_ID, PADDING_ID = 2, 0
 LENGTH_STEPS = 512
 MAX_REMEMBERED_WORDS = 600_000
 
+# Words that are encoded in one call each end in this mark, a character that texts hardly ever hold.
+WORDS_PER_CALL = 256
+WORD_MARK = " \a "
+
 # Token ids are stored end to end in a binary column, in this form.
 ID_TYPE = np.dtype("<u4")
 
@@ -158,6 +162,30 @@ def _encoded(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     return pa.array(_encode_all(tokenizer, texts.to_pylist()), pa.binary())
 
 
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+    """The ids of each word. Starting on a text costs more than a word, so many are sent as one.
+
+    Where the marks between them cannot be told from the words' own ids, they are sent one by one.
+    """
+
+    def ids_of(text: str) -> np.ndarray:
+        return np.frombuffer(next(_encode_all(tokenizer, [text])), ID_TYPE)
+
+    mark = ids_of(WORD_MARK)
+    if len(mark) != 1:
+        yield from _encode_all(tokenizer, words)
+        return
+    for start in range(0, len(words), WORDS_PER_CALL):
+        some = words[start : start + WORDS_PER_CALL]
+        ids = ids_of(WORD_MARK.join(some) + WORD_MARK)
+        lengths = np.diff(np.flatnonzero(ids == mark), prepend=-1) - 1
+        if len(lengths) == len(some):
+            bounds = bounds_of(lengths) * ID_TYPE.itemsize
+            yield from binaries(ids[ids != mark], bounds).to_numpy(zero_copy_only=False)
+        else:
+            yield from _encode_all(tokenizer, some)
+
+
 def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
     remembered: dict[str, bytes] = {}
 
@@ -168,7 +196,7 @@ def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
         distinct = words.distinct.to_numpy(zero_copy_only=False)
         known = np.fromiter(map(remembered.get, distinct), object, len(distinct))
         is_new = np.equal(known, None)
-        known[is_new] = np.fromiter(_encode_all(tokenizer, distinct[is_new].tolist()), object)
+        known[is_new] = np.fromiter(_encode_words(tokenizer, distinct[is_new].tolist()), object)
         remembered.update(zip(distinct[is_new], known[is_new]))
         ids, word_bounds = bytes_of(pa.array(known, pa.large_binary()).take(words.codes))
         return binaries(ids, word_bounds[bounds_of(words.counts)])

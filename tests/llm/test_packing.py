@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from cartlake.llm import packing, queries
 from cartlake.llm.cutting_stock import best_patterns, plan_bins, solve_relaxation
@@ -61,6 +61,20 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(spark, word_token
     assert found == token_ids(word_tokenizer, texts)
 
 
+@pytest.mark.parametrize("drops_the_mark", [False, True])
+def test_the_mark_between_words_is_never_mistaken(spark, word_tokenizer, tmp_path, drops_the_mark):
+    tokenizer, path = Tokenizer.from_file(word_tokenizer), str(tmp_path / "tokenizer.json")
+    if drops_the_mark:
+        tokenizer.normalizer = normalizers.BertNormalizer()
+    tokenizer.save(path)
+    mark = packing.WORD_MARK.strip()
+    texts = [" ".join(f"Word{n}," for n in range(700)), mark, f"a{mark}b {mark}{mark} \xa0 c"]
+    docs = docs_of(spark, enumerate(texts)).coalesce(1)
+    pieces = rows_of(packing.cut_documents(docs, path, by_word=True))
+    found = [np.frombuffer(ids, packing.ID_TYPE).tolist() for *_, ids in pieces]
+    assert found == token_ids(path, texts)
+
+
 @pytest.mark.parametrize("length", [64, 1000])
 def test_sequences_give_back_every_id_of_odd_and_long_documents(spark, word_tokenizer, length):
     rows = [(n, prose(n, n % 40)) for n in range(200)] + [(-1, prose(0, 30_000)), *ODD_ROWS]
