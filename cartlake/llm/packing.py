@@ -6,10 +6,11 @@ ranks among the pieces sorted by length, so pieces find their sequences by a joi
 """
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,7 +26,10 @@ END_ID, PADDING_ID = 2, 0
 
 # Lengths are rounded up to this many steps, which bounds the histogram and the broadcast plan.
 LENGTH_STEPS = 512
-MAX_REMEMBERED_WORDS = 600_000
+
+# A worker forgets the words that it has encoded once they reach either limit.
+REMEMBERED_BYTES = 48 << 20
+REMEMBERED_CHUNKS = 256
 
 # Words that are encoded in one call each end in this mark, a character that texts hardly ever hold.
 WORDS_PER_CALL = 256
@@ -51,9 +55,14 @@ def cut_documents(
     A null or empty text gives the end id alone, and a long one as many pieces as it takes. Every
     row is a document, even if it repeats or has no id. Other columns are ignored.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    encode = _word_encoder(tokenizer) if by_word else lambda texts: _encoded(tokenizer, texts)
-    ids = F.concat(from_texts(encode, "binary"), F.lit(_id_bytes([end_id])))
+    # A worker unpacks a broadcast once, so its tasks share the tokenizer and the remembered words.
+    shared = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(tokenizer_path), []))
+
+    def encode(texts: pa.Array) -> pa.Array:
+        tokenizer, remembered = shared.value
+        if by_word:
+            return encode_by_word(tokenizer, texts, remembered)
+        return _encoded(tokenizer, texts.to_pylist())
 
     def pieces(whole: Column, count: Column) -> Column:
         def piece(start: Column) -> Column:
@@ -67,10 +76,35 @@ def cut_documents(
 
         return F.transform(F.sequence(F.lit(0), count - 1, F.lit(sequence_length)), piece)
 
+    ids = F.concat(from_texts(encode, "binary"), F.lit(_id_bytes([end_id])))
     cut = let(ids, lambda whole: pieces(whole, (F.length(whole) / ID_TYPE.itemsize).cast("int")))
     return docs.select("doc_id", cut.alias("pieces")).select("doc_id", F.inline_outer("pieces"))
 
 
+def encode_by_word(
+    tokenizer: Tokenizer, texts: pa.Array, remembered: list[pa.RecordBatch]
+) -> pa.Array:
+    """Each text's ids, from those of its words. New words are encoded and added to ``remembered``.
+
+    That list starts empty and only saves work: no id depends on what it holds.
+    """
+    is_full = sum(chunk.nbytes for chunk in remembered) >= REMEMBERED_BYTES
+    if is_full or len(remembered) >= REMEMBERED_CHUNKS:
+        remembered.clear()
+    words = Words.of(texts.cast(pa.string()))
+    known = pa.Table.from_batches(remembered, _WORD_IDS)
+    known = known.filter(pc.is_in(known["word"], words.distinct))
+    new = words.distinct.filter(pc.invert(pc.is_in(words.distinct, known["word"].combine_chunks())))
+    new_ids = _encode_words(tokenizer, new.to_numpy(zero_copy_only=False).tolist())
+    new_ids = pa.chunked_array(new_ids, pa.binary()).combine_chunks()
+    remembered.append(pa.record_batch([new, new_ids], schema=_WORD_IDS))
+
+    known = pa.Table.from_batches([*known.to_batches(), remembered[-1]])
+    places = pc.index_in(words.distinct, known["word"].combine_chunks()).to_numpy()[words.codes]
+    ids, word_bounds = bytes_of(known["ids"].combine_chunks().take(places))
+    return binaries(ids, word_bounds[bounds_of(words.counts)])
+
+
 def place_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there; both run from 0 without gaps.
 
@@ -130,6 +164,7 @@ def assemble_sequences(
     )
 
 
+_WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _SLOT = pa.schema(
     dict.fromkeys(("size", "first_rank", "pieces", "per_sequence", "first_sequence"), pa.int64())
 )
@@ -158,11 +193,11 @@ def _encode_all(tokenizer: Tokenizer, texts: list[str]) -> Iterator[bytes]:
         yield from (_id_bytes(encoding.ids) for encoding in batch)
 
 
-def _encoded(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    return pa.array(_encode_all(tokenizer, texts.to_pylist()), pa.binary())
+def _encoded(tokenizer: Tokenizer, texts: list[str]) -> pa.Array:
+    return pa.array(_encode_all(tokenizer, texts), pa.binary())
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[pa.Array]:
     """The ids of each word. Starting on a text costs more than a word, so many are sent as one.
 
     Where the marks between them cannot be told from the words' own ids, they are sent one by one.
@@ -173,32 +208,13 @@ def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
 
     mark = ids_of(WORD_MARK)
     if len(mark) != 1:
-        yield from _encode_all(tokenizer, words)
+        yield _encoded(tokenizer, words)
         return
     for start in range(0, len(words), WORDS_PER_CALL):
         some = words[start : start + WORDS_PER_CALL]
         ids = ids_of(WORD_MARK.join(some) + WORD_MARK)
         lengths = np.diff(np.flatnonzero(ids == mark), prepend=-1) - 1
         if len(lengths) == len(some):
-            bounds = bounds_of(lengths) * ID_TYPE.itemsize
-            yield from binaries(ids[ids != mark], bounds).to_numpy(zero_copy_only=False)
+            yield binaries(ids[ids != mark], bounds_of(lengths) * ID_TYPE.itemsize)
         else:
-            yield from _encode_all(tokenizer, some)
-
-
-def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
-    remembered: dict[str, bytes] = {}
-
-    def encode(texts: pa.Array) -> pa.Array:
-        if len(remembered) > MAX_REMEMBERED_WORDS:
-            remembered.clear()
-        words = Words.of(texts)
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        known = np.fromiter(map(remembered.get, distinct), object, len(distinct))
-        is_new = np.equal(known, None)
-        known[is_new] = np.fromiter(_encode_words(tokenizer, distinct[is_new].tolist()), object)
-        remembered.update(zip(distinct[is_new], known[is_new]))
-        ids, word_bounds = bytes_of(pa.array(known, pa.large_binary()).take(words.codes))
-        return binaries(ids, word_bounds[bounds_of(words.counts)])
-
-    return encode
+            yield _encoded(tokenizer, some)

@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers
@@ -61,6 +62,25 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(spark, word_token
     assert found == token_ids(word_tokenizer, texts)
 
 
+@pytest.mark.parametrize(
+    ("limit", "value", "most_chunks"),
+    [("REMEMBERED_CHUNKS", 100, 12), ("REMEMBERED_CHUNKS", 3, 3), ("REMEMBERED_BYTES", 1, 1)],
+)
+def test_remembered_words_are_bounded_and_change_no_id(
+    word_tokenizer, monkeypatch, limit, value, most_chunks
+):
+    monkeypatch.setattr(packing, limit, value)
+    tokenizer, remembered = Tokenizer.from_file(word_tokenizer), []
+    varied = [scraps(seed, [*"  \nabÄ1.", "The"], 30) for seed in range(5)]
+    for texts in [[""], *varied, *varied, [" ", ""]]:
+        encoded = packing.encode_by_word(tokenizer, pa.array(texts), remembered).to_pylist()
+        found = [[*np.frombuffer(ids, packing.ID_TYPE), packing.END_ID] for ids in encoded]
+        assert found == token_ids(word_tokenizer, texts)
+        words = [word for chunk in remembered for word in chunk["word"].to_pylist()]
+        assert len(words) == len(set(words))
+        assert len(remembered) <= most_chunks
+
+
 @pytest.mark.parametrize("drops_the_mark", [False, True])
 def test_the_mark_between_words_is_never_mistaken(spark, word_tokenizer, tmp_path, drops_the_mark):
     tokenizer, path = Tokenizer.from_file(word_tokenizer), str(tmp_path / "tokenizer.json")
