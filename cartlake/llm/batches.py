@@ -17,16 +17,19 @@ from cartlake.llm.columns import text_or_empty
 CHUNK_BYTES = 2 << 20
 CHUNK_ROWS = 2_048
 
+# Work that adds nothing up across texts loses little by smaller chunks.
+TEXT_BY_TEXT_BYTES = 1 << 20
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
-def chunks(*columns: pa.Array) -> list[slice]:
-    """Consecutive slices of rows with about ``CHUNK_BYTES`` of text each. No text is divided."""
+def chunks(*columns: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
+    """Consecutive slices of rows with about ``chunk_bytes`` of text each. No text is divided."""
     sizes = sum(pc.binary_length(texts).to_numpy() for texts in columns)
     weights = np.maximum(sizes, CHUNK_BYTES // CHUNK_ROWS)
-    starts = np.flatnonzero(np.diff(np.cumsum(weights, dtype=np.int64) // CHUNK_BYTES, prepend=-1))
+    starts = np.flatnonzero(np.diff(np.cumsum(weights, dtype=np.int64) // chunk_bytes, prepend=-1))
     return [slice(*bounds) for bounds in pairwise([*starts.tolist(), len(sizes)])]
 
 
@@ -35,8 +38,10 @@ def from_texts(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Col
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in chunks(texts):
+            for rows in chunks(texts, chunk_bytes=TEXT_BY_TEXT_BYTES):
                 yield compute(texts[rows])
+                # Workers outlive their tasks, and Arrow would hold on to what it has freed.
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(text_or_empty())
 

@@ -28,7 +28,7 @@ END_ID, PADDING_ID = 2, 0
 LENGTH_STEPS = 512
 
 # A worker forgets the words that it has encoded once they reach either limit.
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_BYTES = 24 << 20
 REMEMBERED_CHUNKS = 256
 
 # Words that are encoded in one call each end in this mark, a character that texts hardly ever hold.
