@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.batches import GOLDEN, Words, from_texts, mix, owners_of
 from cartlake.llm.columns import text_or_empty
-from cartlake.operators.joins import spread
 from cartlake.sources.scratch import materialize
 
 FEATURES = 1 << 18
@@ -60,7 +59,8 @@ def fit_classifier(
     if not shards:
         return Classifier(np.zeros(FEATURES), 0.0)
 
-    sharded = spread(training.withColumn("shard", F.pmod(F.hash("doc_id"), shards)), ["shard"])
+    training = training.withColumn("shard", F.pmod(F.hash("doc_id"), shards))
+    sharded = training.repartitionById(shards, "shard")
     fits = sharded.groupBy("shard").applyInArrow(_fit_shard, "shard int, weights binary")
     weights = np.mean([np.frombuffer(fit.weights) for fit in sorted(fits.collect())], axis=0)
     raw = Classifier(weights[:FEATURES], weights[FEATURES])
