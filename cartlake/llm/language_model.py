@@ -1,10 +1,12 @@
 """Scoring texts with a probabilistic suffix tree of words, learnt from a whole corpus.
 
 Tokens are the words, with A to Z lower-cased, and then one end token; they go by their 64-bit
-hashes. The root of the tree is the count of every token, which grows with the corpus and stays a
-table. In contexts, each frequent token is a symbol of its own and all others share one more, whose
-probability they divide by their counts. So the contexts travel to the texts, and only the rare
-tokens travel to their counts.
+hashes. In contexts, the end token and each frequent token are symbols of their own and all others
+share one more, whose probability they divide by their counts.
+
+The vocabulary and all levels of the tree grow with the corpus and stay tables. A text's score is a
+sum of weights over its tokens and strings. The commonest weights travel to the texts, and all other
+tokens and strings travel to their weights.
 """
 
 import math
@@ -15,66 +17,128 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.batches import Words, bounds_of, chunks, from_texts, lists, structs
+from cartlake.llm.batches import (
+    TEXT_BY_TEXT_BYTES,
+    Words,
+    bounds_of,
+    chunks,
+    from_texts,
+    lists,
+    owners_of,
+    structs,
+)
 from cartlake.llm.columns import text_or_empty
-from cartlake.llm.suffix_tree import SuffixTree
+from cartlake.llm.key_filter import KeyFilter
+from cartlake.llm.suffix_tree import SuffixTree, walk
+from cartlake.operators.copies import union_all
 from cartlake.operators.joins import lookup
 from cartlake.sources.scratch import materialize
 
-END_TOKEN = 0
+# Arbitrary, but they must look like hashes for the keys of strings to differ.
+END_TOKEN = 0x6A09E667F3BCC908
+RARE_SYMBOL = 0x3C6EF372FE94F82B
 PSEUDO_COUNT = 0.5
 
-_READING = "n_tokens long, frequent_score double, gain double, depth long, rare array<long>"
+# At most so many symbols and weights are sent to the tasks. The others are joined, to equal effect.
+HEAD_SYMBOLS = 1_000_000
+HEAD_WEIGHTS = 250_000
+
+_WEIGHTS = {"n_known": np.int64, "refund": np.float64, "gain": np.float64, "depth": np.int64}
+_READING = "n_tokens long, n_known long, refund double, gain double, depth long, rest array<long>"
 
 
 @dataclass(frozen=True)
 class Growth:
     """How far the tree grows.
 
-    A string is frequent if it occurs ``min_count`` times and at ``min_share`` of all tokens. So no
-    level has more than 1 / ``min_share`` entries, which bounds what is collected and sent to the
-    tasks. Rarer strings keep their probability through the shorter context. For the last two
-    settings see :meth:`SuffixTree.grown`.
+    A string is frequent if it occurs ``min_count`` times, in a corpus of any size. Rarer strings
+    keep their probability through the shorter context. For the last two settings see
+    :meth:`SuffixTree.grown`.
     """
 
     max_context: int = 3
-    min_share: float = 1e-6
     min_count: int = 5
     prior_weight: float = 20.0
     min_divergence: float = 2.0
 
 
+@dataclass(frozen=True)
+class Alphabet:
+    """The symbols: an index of the commonest as ``head``, and the keys of any others."""
+
+    head: Broadcast
+    tail: DataFrame
+
+    def annotated(self, texts: DataFrame) -> DataFrame:
+        """Add the ``tail_symbols`` that each ``text`` holds."""
+        if self.tail.isEmpty():
+            return texts.withColumn("tail_symbols", F.array().cast("array<long>"))
+        head = self.head
+
+        def others(chunk: pa.Array) -> pa.Array:
+            tokens, starts = _tokens(chunk)
+            is_other = head.value.get_indexer(tokens) < 0
+            return lists(tokens[is_other], np.add.reduceat(is_other, starts, dtype=np.int64))
+
+        keys = F.array_distinct(from_texts(others, "array<long>"))
+        numbered = texts.withColumns({"keys": keys, "row": F.monotonically_increasing_id()})
+        numbered = materialize(numbered, "texts")
+        asked = numbered.select("row", F.explode("keys").alias("key"))
+        found = lookup(asked, self.tail, ["key"], "inner")
+        found = found.groupBy("row").agg(F.collect_list("key").alias("tail_symbols"))
+        return numbered.join(found, "row", "left").drop("row", "keys")
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``vocabulary`` of every training token's ``key`` and ``count``, and the tree."""
+    """The tree, and the ``weights`` that each token's or string's ``key`` adds to a text."""
 
-    vocabulary: DataFrame
+    weights: DataFrame
     train_tokens: int
     distinct_tokens: int
-    alphabet: pd.Index
+    alphabet: Alphabet
     tree: SuffixTree
 
 
 def fit_language_model(docs: DataFrame, growth: Growth = Growth()) -> LanguageModel:
     """Learn from every ``text``, with one pass for each level. Repeated rows count each time."""
-    vocabulary = materialize(_count(docs, lambda tokens, _: tokens), "vocabulary")
+    texts, key, count = docs.select(text_or_empty().alias("text")), F.col("key"), F.col("count")
+    vocabulary = materialize(_count(texts, _count_tokens, "key"), "vocabulary")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    min_count = max(growth.min_count, math.ceil(growth.min_share * total))
 
-    tokens, counts = _frequent(vocabulary, min_count)
-    alphabet, counts = pd.Index(tokens), np.append(counts, total - counts.sum())
-    kinds = np.append(np.ones(len(tokens)), distinct + 1 - len(tokens))
-    probabilities = (counts + PSEUDO_COUNT * kinds) / _smoothed_total(total, distinct)
-    tree = SuffixTree.root(counts, probabilities, _symbols(alphabet, np.array([END_TOKEN]))[0])
+    symbol = F.when((count >= growth.min_count) | (key == END_TOKEN), key).otherwise(RARE_SYMBOL)
+    symbols = vocabulary.groupBy(symbol.alias("key")).agg(
+        F.sum(count).alias("count"), F.count("*").alias("kinds")
+    )
+    kinds = F.col("kinds") + (key == RARE_SYMBOL).cast("int")
+    probability = (count + PSEUDO_COUNT * kinds) / _smoothed_total(total, distinct)
+    tree = SuffixTree.root(symbols.select(key, count, probability.alias("probability")))
+    head, tail = (part.select(key) for part in _split(tree.levels[0], HEAD_SYMBOLS))
+    alphabet = Alphabet(_broadcast(docs, pd.Index(head.toArrow()["key"].to_numpy())), tail)
+
+    texts = alphabet.annotated(texts)
     for _ in range(growth.max_context):
-        keys, counts = _frequent(_count_candidates(docs, alphabet, tree), min_count)
-        if not len(keys):
+        counted = _count_candidates(texts, alphabet.head, tree)
+        frequent = materialize(counted.where(count >= growth.min_count), "frequent")
+        if frequent.isEmpty():
             break
-        tree = tree.grown(keys, counts, growth.prior_weight, growth.min_divergence)
-    return LanguageModel(vocabulary, total, distinct, alphabet, tree)
+        tree = tree.grown(frequent, growth.prior_weight, growth.min_divergence)
+
+    # Every token is first charged as unseen; those from training get the difference back.
+    refund = F.log10(1 + count / PSEUDO_COUNT)
+    tokens = vocabulary.withColumns(
+        {"n_known": F.lit(1), "refund": refund, "gain": F.lit(0.0), "depth": F.lit(0)}
+    )
+    # Listed even without a weight, so that its many occurrences stay out of the join.
+    rare = tree.levels[0].where(key == RARE_SYMBOL).select(key, count)
+    terms = union_all([tokens, rare, *tree.terms()]).fillna(0, list(_WEIGHTS))
+    sums = [F.sum(name).alias(name) for name in _WEIGHTS]
+    weights = terms.groupBy(key).agg(F.max(count).alias("count"), *sums)
+    return LanguageModel(materialize(weights, "weights"), total, distinct, alphabet, tree)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -89,32 +153,32 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     other, other columns are ignored, and an empty table gives an empty one. A model that has
     learnt from nothing scores everything 0.
     """
-    read = from_texts(_reader(model.alphabet, model.tree), _READING)
-    readings = docs.select("doc_id", read.alias("reading")).select(
+    head, tail = _split(model.weights, HEAD_WEIGHTS)
+    texts = model.alphabet.annotated(docs.select("doc_id", text_or_empty().alias("text")))
+    read = F.arrow_udf(_reader(model, head), _READING)("text", "tail_symbols")
+    readings = texts.select("doc_id", read.alias("reading")).select(
         "doc_id", "reading.*", F.monotonically_increasing_id().alias("row")
     )
-    readings = materialize(readings.withColumn("n_rare", F.size("rare")), "readings")
+    readings = materialize(readings, "readings")
 
-    # Every rare token is first charged as unseen; those that are found get the difference back.
-    rare = readings.select("row", F.explode("rare").alias("key"))
+    rest = readings.select("row", F.explode("rest").alias("key"))
     found = (
-        lookup(rare, model.vocabulary, ["key"], "inner")
+        lookup(rest, tail, ["key"], "inner")
         .groupBy("row")
-        .agg(
-            F.count("*").alias("n_found"),
-            F.sum(F.log10(1 + F.col("count") / PSEUDO_COUNT)).alias("refund"),
-        )
+        .agg(*(F.sum(name).alias(f"tail_{name}") for name in _WEIGHTS))
     )
+    sums = {name: F.col(name) + F.coalesce(f"tail_{name}", F.lit(0)) for name in _WEIGHTS}
     unseen = math.log10(PSEUDO_COUNT / _smoothed_total(model.train_tokens, model.distinct_tokens))
-    base_score = F.col("frequent_score") + unseen * F.col("n_rare") + F.col("refund")
-    score, n_tokens = base_score + F.col("gain"), F.col("n_tokens")
+    n_tokens = F.col("n_tokens")
+    base_score = unseen * n_tokens + F.col("refund")
+    score = base_score + F.col("gain")
     return (
         readings.join(found, "row", "left")
-        .fillna(0, ["n_found", "refund"])
+        .withColumns(sums)
         .select(
             "doc_id",
             n_tokens,
-            (n_tokens - F.col("n_rare") + F.col("n_found")).alias("n_known"),
+            "n_known",
             F.lit(model.train_tokens).cast("long").alias("train_tokens"),
             base_score.alias("base_score"),
             score.alias("score"),
@@ -128,6 +192,20 @@ def _smoothed_total(tokens: int, kinds: int) -> float:
     return tokens + PSEUDO_COUNT * (kinds + 1)
 
 
+def _broadcast(rows: DataFrame, value: object) -> Broadcast:
+    return rows.sparkSession.sparkContext.broadcast(value)
+
+
+def _split(counted: DataFrame, head_size: int) -> tuple[DataFrame, DataFrame]:
+    """At most ``head_size`` rows with the highest ``count``, and all the others."""
+    # Counts that add up to n take fewer than sqrt(2 * n) different values.
+    sizes = counted.groupBy("count").agg(F.count("*").alias("rows")).toArrow()
+    sizes = sizes.sort_by([("count", "descending")])
+    too_many = sizes["rows"].to_numpy().cumsum() > head_size
+    in_head = F.col("count") > int(sizes["count"].to_numpy()[too_many].max(initial=0))
+    return counted.where(in_head), counted.where(~in_head)
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of the texts end to end, and where each text starts."""
     words = Words.of(pc.ascii_lower(texts))
@@ -135,48 +213,81 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(tokens, words.counts.cumsum(), END_TOKEN), bounds_of(words.counts + 1)[:-1]
 
 
-def _symbols(alphabet: pd.Index, tokens: np.ndarray) -> np.ndarray:
-    places = alphabet.get_indexer(tokens)
-    return np.where(places < 0, len(alphabet), places)
+def _symbols(head: pd.Index, tail_symbols: pa.Array, tokens: np.ndarray) -> np.ndarray:
+    is_own = head.get_indexer(tokens) >= 0
+    is_own[~is_own] = pd.Index(tokens[~is_own]).isin(tail_symbols.flatten().to_numpy())
+    return np.where(is_own, tokens, RARE_SYMBOL)
 
 
-def _count(docs: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """The ``count`` of each ``key`` that ``keys_of(tokens, starts)`` finds in the texts."""
+def _count(
+    texts: DataFrame, count_chunk: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]], *keys: str
+) -> DataFrame:
+    """The ``count`` by ``keys``, from the keys and counts that ``count_chunk`` finds."""
+    names = [*keys, "count"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in chunks(batch["text"]):
-                found = keys_of(*_tokens(batch["text"][rows]))
-                yield pa.record_batch(list(np.unique(found, return_counts=True)), ["key", "count"])
+                yield pa.record_batch(list(count_chunk(batch[rows])), names)
 
-    partial = docs.select(text_or_empty().alias("text")).mapInArrow(count, "key long, count long")
-    return partial.groupBy("key").agg(F.sum("count").alias("count"))
+    partial = texts.mapInArrow(count, ", ".join(f"{name} long" for name in names))
+    return partial.groupBy(*keys).agg(F.sum("count").alias("count"))
 
 
-def _count_candidates(docs: DataFrame, alphabet: pd.Index, tree: SuffixTree) -> DataFrame:
-    return _count(docs, lambda tokens, starts: tree.candidates(_symbols(alphabet, tokens), starts))
+def _count_tokens(chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    return np.unique(_tokens(chunk["text"])[0], return_counts=True)
 
 
-def _frequent(counted: DataFrame, min_count: int) -> tuple[np.ndarray, np.ndarray]:
-    frequent = counted.where(F.col("count") >= min_count).toArrow().sort_by("key")
-    return frequent["key"].to_numpy(), frequent["count"].to_numpy()
+def _count_candidates(texts: DataFrame, alphabet: Broadcast, tree: SuffixTree) -> DataFrame:
+    """Count the strings for the next level, but for some whose prefix or suffix is not frequent."""
+    depth, listed = len(tree.levels), _broadcast(texts, KeyFilter.of(tree.levels[-1]))
 
+    def count(chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        tokens, starts = _tokens(chunk["text"])
+        symbols = _symbols(alphabet.value, chunk["tail_symbols"], tokens)
+        *shorter, (contexts, strings, wanted) = walk(symbols, starts, END_TOKEN, depth)
+        if shorter:
+            _, suffixes, _ = shorter[-1]
+            is_listed = listed.value.passes(suffixes)
+            wanted = wanted & is_listed & np.roll(is_listed, 1)
+        codes, distinct = pd.factorize(strings[wanted])
+        places = np.empty(len(distinct), np.int64)
+        places[codes] = np.flatnonzero(wanted)
+        return contexts[places], symbols[places], np.bincount(codes)
 
-def _reader(alphabet: pd.Index, tree: SuffixTree) -> Callable[[pa.Array], pa.Array]:
-    """All that can be said of a text without the vocabulary. ``gain`` is what contexts add."""
+    return _count(texts, count, "context", "symbol")
 
-    def read(texts: pa.Array) -> pa.Array:
-        tokens, starts = _tokens(texts)
-        symbols = _symbols(alphabet, tokens)
-        is_rare = symbols == len(alphabet)
-        alone = np.log10(tree.levels[0].probabilities)[symbols]
-        in_context, depths = tree.predict(symbols, starts)
-        return structs(
-            n_tokens=np.diff(starts, append=len(tokens)),
-            frequent_score=np.add.reduceat(np.where(is_rare, 0, alone), starts),
-            gain=np.add.reduceat(np.log10(in_context) - alone, starts),
-            depth=np.add.reduceat(depths, starts),
-            rare=lists(tokens[is_rare], np.add.reduceat(is_rare, starts, dtype=np.int64)),
-        )
 
-    return read
+def _reader(model: LanguageModel, head: DataFrame) -> Callable:
+    """Sums the weights in ``head`` for each text, and lists the ``rest`` of its keys."""
+    alphabet, max_context = model.alphabet.head, len(model.tree.states)
+    common = _broadcast(head, head.select("key", *_WEIGHTS).toArrow().to_pandas().set_index("key"))
+    weighted = _broadcast(head, KeyFilter.of(model.weights.where(F.col("n_known") == 0)))
+
+    def read(texts: pa.Array, tail_symbols: pa.Array) -> pa.Array:
+        tokens, starts = _tokens(texts)
+        symbols = _symbols(alphabet.value, tail_symbols, tokens)
+        # A text's end token also stands for the context that opens it.
+        keys, wanted = [tokens, symbols], [np.ones(len(tokens), bool), symbols != tokens]
+        for _, strings, exists in walk(symbols, starts, END_TOKEN, max_context):
+            keys.append(strings)
+            wanted.append(exists & weighted.value.passes(strings))
+        owners = owners_of(np.add.reduceat(np.sum(wanted, axis=0), starts))
+        keys = np.column_stack(keys)[np.column_stack(wanted)]
+        places = common.value.index.get_indexer(keys)
+        is_rest = places < 0
+        rest = lists(keys[is_rest], np.bincount(owners[is_rest], minlength=len(texts)))
+        owners, places = owners[~is_rest], places[~is_rest]
+        sums = {
+            name: np.bincount(owners, common.value[name].values[places], len(texts)).astype(kind)
+            for name, kind in _WEIGHTS.items()
+        }
+        return structs(n_tokens=np.diff(starts, append=len(tokens)), **sums, rest=rest)
+
+    def read_all(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, tail_symbols in batches:
+            for rows in chunks(texts, chunk_bytes=TEXT_BY_TEXT_BYTES):
+                yield read(texts[rows], tail_symbols[rows])
+                pa.default_memory_pool().release_unused()
+
+    return read_all

@@ -1,112 +1,112 @@
-"""A probabilistic suffix tree over numbered symbols (Ron, Singer and Tishby, 1996).
+"""A probabilistic suffix tree over hashed symbols (Ron, Singer and Tishby, 1996), held in tables.
 
 Level d holds the frequent strings of d + 1 symbols: a context and the symbol that follows it. A
 context is retained as a state if its next symbols diverge enough from what its suffix predicts.
 It then has smoothed estimates for its frequent successors and shares the rest of its probability
 in its suffix's proportions. Any other context predicts exactly what its suffix does.
+
+A string's 64-bit key is its context's key, rotated by one bit, xor its last symbol. The empty
+string's key is 0.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-
-
-@dataclass(frozen=True)
-class Level:
-    """The strings of one length, each keyed by context number * alphabet size + last symbol."""
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-    keys: pd.Index
-    counts: np.ndarray
-    probabilities: np.ndarray  # Of each string's last symbol, after its context.
-    suffixes: np.ndarray  # Each string's number, one level up, without its first symbol.
-    is_state: np.ndarray  # For each context, whether it is retained,
-    backoffs: np.ndarray  # and the factor on its suffix's prediction of an unlisted symbol.
+from cartlake.operators.joins import lookup
+from cartlake.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The levels from the root down. The symbol ``opening`` is taken to precede every text."""
+    """The ``levels`` from the root down, and the ``states`` of each level below the root.
+
+    A level has each string's ``key`` and ``count``, the key of its ``suffix``, the ``probability``
+    of its last symbol, and the ``depth`` of the state that predicts it. A state has its
+    ``context`` and ``count``, the ``backoff`` factor on its suffix's prediction of an unlisted
+    symbol, and by how much it is ``deeper`` than the longest state among its suffixes.
+    """
 
-    levels: tuple[Level, ...]
-    opening: int
+    levels: tuple[DataFrame, ...]
+    states: tuple[DataFrame, ...] = ()
 
     @classmethod
-    def root(cls, counts: np.ndarray, probabilities: np.ndarray, opening: int) -> "SuffixTree":
-        """A tree that knows no context yet."""
-        keys, no_suffixes = pd.RangeIndex(len(counts)), np.zeros(len(counts), np.int64)
-        level = Level(keys, counts, probabilities, no_suffixes, np.ones(1, bool), np.ones(1))
-        return cls((level,), opening)
-
-    @property
-    def alphabet_size(self) -> int:
-        """How many symbols there are."""
-        return len(self.levels[0].keys)
-
-    def candidates(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The keys of the texts' strings for the next level, where prefix and suffix are known."""
-        *_, (_, _, strings) = self._walk(symbols, starts)
-        contexts = self._contexts(strings, starts, len(self.levels))
-        return (contexts * self.alphabet_size + symbols)[(contexts >= 0) & (strings >= 0)]
-
-    def grown(
-        self, keys: np.ndarray, counts: np.ndarray, prior_weight: float, min_divergence: float
-    ) -> "SuffixTree":
-        """The tree with a further level, from the counts of the frequent candidates.
+    def root(cls, symbols: DataFrame) -> "SuffixTree":
+        """A tree without contexts, from each symbol's ``key``, ``count`` and ``probability``."""
+        level = symbols.withColumns({"suffix": F.lit(0).cast("long"), "depth": F.lit(0)})
+        return cls((materialize(level, "symbols"),))
+
+    def grown(self, counted: DataFrame, prior_weight: float, min_divergence: float) -> "SuffixTree":
+        """The tree with a further level, from its strings' ``context``, ``symbol`` and ``count``.
 
         A context's estimates are smoothed with ``prior_weight`` draws from its suffix's. It is
         retained if their Kullback-Leibler divergence from these, summed over its occurrences, is
         at least ``min_divergence`` nats for each successor that it lists.
         """
-        above = self.levels[-1]
-        contexts, symbols = np.divmod(keys, self.alphabet_size)
-        suffixes = above.keys.get_indexer(above.suffixes[contexts] * self.alphabet_size + symbols)
-        inherited = above.probabilities[suffixes]
-        own = (counts + prior_weight * inherited) / (above.counts[contexts] + prior_weight)
-
-        def by_context(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(contexts, values, len(above.keys))
-
-        inherited_rest = np.maximum(1 - by_context(inherited), 1e-15)
-        unlisted = above.counts - by_context(counts)
-        own_rest = (unlisted + prior_weight * inherited_rest) / (above.counts + prior_weight)
-        backoffs = own_rest / inherited_rest
-        divergence = by_context(own * np.log(own / inherited)) + own_rest * np.log(backoffs)
-        listed = by_context(None)
-        is_state = (listed > 0) & (above.counts * divergence >= min_divergence * listed)
-        probabilities = np.where(is_state[contexts], own, inherited)
-        backoffs = np.where(is_state, backoffs, 1.0)
-        level = Level(pd.Index(keys), counts, probabilities, suffixes, is_state, backoffs)
-        return SuffixTree((*self.levels, level), self.opening)
-
-    def predict(self, symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each symbol's probability in the longest state that precedes it, and that state's length.
-
-        The texts lie end to end and begin at ``starts``.
+        above, depth = self.levels[-1], len(self.levels)
+        count, seen, own, inherited = map(F.col, ("count", "seen", "own", "inherited"))
+        contexts = above.selectExpr("key AS context", "count AS seen", "suffix AS shorter")
+        suffixes = above.selectExpr("key AS suffix", "probability AS inherited", "depth")
+        strings = lookup(counted, contexts, ["context"]).withColumn("suffix", _extended("shorter"))
+        strings = lookup(strings, suffixes, ["suffix"]).drop("shorter")
+        estimate = (count + prior_weight * inherited) / (seen + prior_weight)
+        strings = materialize(strings.withColumn("own", estimate), "strings")
+
+        inherited_rest = F.greatest(1 - F.sum(inherited), F.lit(1e-15))
+        own_rest = (seen - F.sum(count) + prior_weight * inherited_rest) / (seen + prior_weight)
+        backoff = own_rest / inherited_rest
+        divergence = F.sum(own * F.log(own / inherited)) + own_rest * F.log(backoff)
+        tested = strings.groupBy("context", "seen").agg(
+            backoff.alias("backoff"),
+            (depth - F.max("depth")).alias("deeper"),
+            (seen * divergence >= min_divergence * F.count("*")).alias("is_state"),
+        )
+        states = tested.where("is_state").drop("is_state").withColumnRenamed("seen", "count")
+        states = materialize(states, "states")
+
+        in_state = F.isnotnull("backoff")
+        level = lookup(strings, states.select("context", "backoff"), ["context"]).select(
+            _extended("context").alias("key"),
+            "count",
+            "suffix",
+            F.when(in_state, own).otherwise(inherited).alias("probability"),
+            F.when(in_state, depth).otherwise(F.col("depth")).alias("depth"),
+            (own / inherited / F.col("backoff")).alias("lift"),
+        )
+        return SuffixTree((*self.levels, materialize(level, "level")), (*self.states, states))
+
+    def terms(self) -> Iterator[DataFrame]:
+        """What each occurrence of a ``key`` adds to a text's log10 ``gain`` and summed ``depth``.
+
+        A state charges its backoff whatever follows, and the ``lift`` of a listed successor turns
+        that into the state's own estimate. Over all strings of a text, the terms thus add up to
+        the predictions of the longest states, less those of the root.
         """
-        probabilities, depths = np.ones(len(symbols)), np.zeros(len(symbols), np.int64)
-        for depth, (level, contexts, strings) in enumerate(self._walk(symbols, starts)):
-            known, listed = np.flatnonzero(contexts >= 0), np.flatnonzero(strings >= 0)
-            probabilities[known] *= level.backoffs[contexts[known]]
-            probabilities[listed] = level.probabilities[strings[listed]]
-            depths[known[level.is_state[contexts[known]]]] = depth
-        return probabilities, depths
-
-    def _walk(
-        self, symbols: np.ndarray, starts: np.ndarray
-    ) -> Iterator[tuple[Level, np.ndarray, np.ndarray]]:
-        """Each level with the context before, and the string ending at, each position, or -1."""
-        strings = symbols
-        yield self.levels[0], np.zeros_like(symbols), strings
-        for depth, level in enumerate(self.levels[1:], 1):
-            contexts = self._contexts(strings, starts, depth)
-            known, strings = np.flatnonzero(contexts >= 0), np.full(len(symbols), -1)
-            keys = contexts[known] * self.alphabet_size + symbols[known]
-            strings[known] = level.keys.get_indexer(keys)
-            yield level, contexts, strings
-
-    def _contexts(self, strings: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
-        contexts = np.roll(strings, 1)
-        contexts[starts] = self.opening if depth == 1 else -1
-        return contexts
+        for level, states in zip(self.levels[1:], self.states, strict=True):
+            yield level.where("lift IS NOT NULL").selectExpr("key", "count", "log10(lift) AS gain")
+            yield states.selectExpr(
+                "context AS key", "count", "log10(backoff) AS gain", "deeper AS depth"
+            )
+
+
+def walk(
+    symbols: np.ndarray, starts: np.ndarray, opening: int, max_context: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each level below the root: every position's context and string, and whether it has them.
+
+    The texts lie end to end and begin at ``starts``. The symbol ``opening`` precedes each of them.
+    """
+    strings, exists = symbols, np.ones(len(symbols), bool)
+    for depth in range(1, max_context + 1):
+        contexts, exists = np.roll(strings, 1), np.roll(exists, 1)
+        contexts[starts], exists[starts] = opening, depth == 1
+        strings = ((contexts << 1) | (contexts < 0)) ^ symbols
+        yield contexts, strings, exists
+
+
+def _extended(context: str) -> Column:
+    rotated = F.shiftleft(context, 1).bitwiseOR(F.shiftrightunsigned(context, 63))
+    return rotated.bitwiseXOR(F.col("symbol"))
