@@ -30,7 +30,11 @@ CANDIDATE_ALPHABET = string.ascii_letters + string.digits + "+/_-"
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Candidates that match ``pattern`` are secrets if some ``window`` has ``min_bits`` entropy."""
+    """Candidates that match ``pattern`` are secrets if some ``window`` has ``min_bits`` entropy.
+
+    A shorter candidate is one window of its own length, and needs the same share of the most
+    entropy that this length can hold.
+    """
 
     name: str
     pattern: str
@@ -57,14 +61,18 @@ ALLOW_LIST = (
 )
 
 
-def peak_entropy(candidate: Column, window: int) -> Column:
+def peak_entropy(candidate: Column, window: int, shrink: bool = False) -> Column:
     """The highest entropy, in bits a character, of any ``window`` characters in a row.
 
     With counts c, the entropy is log2(window) - sum(c * log2(c)) / window, and a step changes only
-    two terms of that sum. The result is null for a string shorter than the window.
+    two terms of that sum. The result is null for a string shorter than the window, unless the
+    window may ``shrink`` to the string's length.
     """
     terms = F.lit([0.0, *(count * math.log2(count) for count in range(1, window + 1))])
 
+    def width(length: Column) -> Column:
+        return F.least(length, F.lit(window)) if shrink else F.lit(window)
+
     def window_state(counts: Column, load: Column, lowest: Column) -> Column:
         return F.struct(counts.alias("counts"), load.alias("load"), lowest.alias("lowest"))
 
@@ -85,7 +93,7 @@ def peak_entropy(candidate: Column, window: int) -> Column:
             lambda symbol, i: F.struct(
                 symbol.alias("enters"),
                 F.get(symbols, i - window).alias("leaves"),
-                (i >= window - 1).alias("is_full"),
+                (i >= width(F.size(symbols)) - 1).alias("is_full"),
             ),
         )
 
@@ -94,7 +102,8 @@ def peak_entropy(candidate: Column, window: int) -> Column:
     no_counts = F.array_repeat(F.lit(0), len(CANDIDATE_ALPHABET) + 1)
     empty = window_state(no_counts, F.lit(0.0), F.lit(None).cast("double"))
     lowest = F.aggregate(let(symbols, steps), empty, slide)["lowest"]
-    return F.round(math.log2(window) - lowest / window, 6)
+    size = width(F.length(candidate))
+    return F.round(F.log2(size) - F.try_divide(lowest, size), 6)
 
 
 def secret_spans(
@@ -147,9 +156,11 @@ def _random_spans(
     text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str]
 ) -> Column:
     def randomness(candidate: Column, judge: CharacterClass) -> Column:
+        most = F.log2(F.least(F.length(candidate), F.lit(judge.window)))
+        bar = judge.min_bits * (most / F.log2(F.lit(judge.window)))
         return let(
-            peak_entropy(candidate, judge.window),
-            lambda bits: F.when(bits >= judge.min_bits, bits / math.log2(judge.window)),
+            peak_entropy(candidate, judge.window, shrink=True),
+            lambda bits: F.when(bits >= bar, bits / most),
         )
 
     def score(candidate: Column, _before: Column, _after: Column) -> Column:
