@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.columns import let, text_or_empty, total
-from cartlake.llm.spans import by_start, redact_documents, scored_matches
+from cartlake.llm.spans import by_start, redact_documents, scored_matches, surroundings
 
 MIN_SCORE = 0.5
 CHARS_BEFORE, CHARS_AFTER = 40, 20
@@ -32,20 +32,25 @@ class Recognizer:
     is_valid: Callable[[Column], Column] | None = None
 
     def spans(self, text: Column) -> Column:
-        """The valid matches with their scores."""
-        return scored_matches(text, self.kind, self.pattern, self._score)
+        """The valid matches with their scores. A match's context reaches across its neighbours."""
 
-    def _score(self, match: Column, before: Column, after: Column) -> Column:
-        context = F.concat_ws(
-            " ", F.right(before, F.lit(CHARS_BEFORE)), F.left(after, F.lit(CHARS_AFTER))
-        )
+        def in_context(found: Column) -> Column:
+            contexts = surroundings(text, found, CHARS_BEFORE, CHARS_AFTER)
+            scored = F.zip_with(found, contexts, self._adjusted)
+            return F.when(F.size(found) == 0, found).otherwise(scored)
 
+        return let(scored_matches(text, self.kind, self.pattern, self._prior), in_context)
+
+    def _prior(self, match: Column) -> Column:
+        return F.when(self.is_valid(match), self.prior) if self.is_valid else F.lit(self.prior)
+
+    def _adjusted(self, span: Column, context: Column) -> Column:
         def mentions(words: Sequence[str]) -> Column:
             return context.rlike(rf"(?iu)\b(?:{'|'.join(words)})\b").cast("int")
 
-        score = self.prior + SUPPORT_BONUS * mentions(self.supporting_words)
+        score = span["score"] + SUPPORT_BONUS * mentions(self.supporting_words)
         score = F.round(F.least(score - DOUBT_PENALTY * mentions(DOUBTING_WORDS), F.lit(1.0)), 2)
-        return F.when(self.is_valid(match), score) if self.is_valid else score
+        return span.withField("score", score)
 
 
 def passes_luhn(digits: Column) -> Column:

@@ -144,7 +144,7 @@ def redact_secrets(
 
 
 def _known_spans(text: Column, kind: str, pattern: str) -> Column:
-    def score(match: Column, _before: Column, _after: Column) -> Column:
+    def score(match: Column) -> Column:
         if kind != "assign":
             return F.lit(1.0)
         return F.when(F.length(F.regexp_extract(match, pattern, 1)) >= MIN_ASSIGNED_CHARS, 1.0)
@@ -163,7 +163,7 @@ def _random_spans(
             lambda bits: F.when(bits >= bar, bits / most),
         )
 
-    def score(candidate: Column, _before: Column, _after: Column) -> Column:
+    def score(candidate: Column) -> Column:
         is_allowed = candidate.rlike("|".join(f"(?:{entry})" for entry in allow_list) or "(?!)")
         verdict = F.when(is_allowed, F.lit(None))
         for judge in classes:

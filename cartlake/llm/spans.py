@@ -13,24 +13,24 @@ from cartlake.llm.columns import excerpts, let, running, text_or_empty
 
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 
-# Scores a match, given the text between it and its neighbouring matches. Null rejects the match.
-Scorer = Callable[[Column, Column, Column], Column]
+# Scores a match. Null rejects it.
+Scorer = Callable[[Column], Column]
 
 
 def scored_matches(text: Column, kind: str, pattern: str, score: Scorer) -> Column:
-    """A span for each leftmost non-overlapping match that ``score(match, before, after)`` accepts.
+    """A span for each leftmost non-overlapping match that ``score(match)`` accepts.
 
     Matches and the gaps between them tile the text, so positions are running sums of lengths.
     """
 
-    def span(match: Column, before: Column, after: Column, end: Column) -> Column:
-        return F.struct(F.lit(kind), end - F.length(match), end, score(match, before, after))
+    def span(match: Column, end: Column) -> Column:
+        return F.struct(F.lit(kind), end - F.length(match), end, score(match))
 
     def locate(matches: Column, gaps: Column) -> Column:
         steps = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
         return let(
             running(steps),
-            lambda ends: F.transform(matches, lambda m, i: span(m, gaps[i], gaps[i + 1], ends[i])),
+            lambda ends: F.transform(matches, lambda m, i: span(m, ends[i])),
         ).cast(SPANS)
 
     def accepted(matches: Column) -> Column:
@@ -41,6 +41,20 @@ def scored_matches(text: Column, kind: str, pattern: str, score: Scorer) -> Colu
     return F.coalesce(found, F.array().cast(SPANS))
 
 
+def surroundings(text: Column, spans: Column, before: int, after: int) -> Column:
+    """For each span, so many characters before and after it, with a space in place of the span."""
+
+    def sides(span: Column) -> Column:
+        start, end = span["start"], span["end"]
+        bounds = [(F.greatest(start - before, F.lit(0)), start), (end, end + after)]
+        return F.array(*(F.struct(a.alias("start"), b.alias("end")) for a, b in bounds))
+
+    def paired(parts: Column) -> Column:
+        return F.transform(spans, lambda _, i: F.concat_ws(" ", parts[2 * i], parts[2 * i + 1]))
+
+    return let(excerpts(text, F.flatten(F.transform(spans, sides))), paired)
+
+
 def by_start(lists: Sequence[Column]) -> Column:
     """Merge lists of spans by their starts. Spans that start together keep the lists' order."""
     return F.array_sort(F.concat(*lists), lambda a, b: a["start"] - b["start"])

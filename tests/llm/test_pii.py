@@ -75,6 +75,22 @@ def test_validators_confirm_and_context_adjusts(spark):
     }
 
 
+def test_context_reaches_across_neighbouring_matches(spark):
+    # Made up for the test.
+    expected = {
+        "SSN 123-45-6789, 234-56-7890": ["123-45-6789", "234-56-7890"],
+        "\U0001f600 call 202-555-0100 or 202-555-0101": ["202-555-0100", "202-555-0101"],
+        "123-45-6789, 234-56-7890 (SSN)": ["123-45-6789", "234-56-7890"],
+        "SSN 666-45-6789, 234-56-7890": ["234-56-7890"],
+        f"SSN 123-45-6789{' ' * 25}234-56-7890": ["123-45-6789", "234-56-7890"],
+        f"SSN 123-45-6789{' ' * 26}234-56-7890": ["123-45-6789"],
+    }
+    assert expected == {
+        text: [text[start:end] for _, start, end, _ in spans]
+        for text, spans in zip(expected, spans_of(spark, list(expected)))
+    }
+
+
 def test_very_long_runs_and_very_many_matches_take_linear_time(spark):
     runs = ["a" * 500_000, "7" * 500_000, "1 " * 250_000, "+1" + " " * 500_000, "AB12" * 100_000]
     *ends, many = spans_of(spark, [*(f"{run}\nx@y.z" for run in runs), "é a@b.c " * 20_000])
