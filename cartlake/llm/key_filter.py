@@ -7,7 +7,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BLOCKS = 1 << 19
+KEYS_PER_BLOCK = 4
+MAX_BLOCKS = 1 << 22
 
 # A key picks a 64-bit block, and within it the bits that these parts of the key name.
 _SHIFTS = (40, 48, 56)
@@ -22,7 +23,7 @@ class KeyFilter:
     @classmethod
     def of(cls, table: DataFrame) -> "KeyFilter":
         """The filter of the 64-bit hashes in the column ``key``."""
-        blocks = np.zeros(min(table.count() + 1, MAX_BLOCKS), np.int64)
+        blocks = np.zeros(min(table.count() // KEYS_PER_BLOCK + 1, MAX_BLOCKS), np.int64)
         bits = [F.expr(f"shiftleft(1L, int(shiftright(key, {n}) & 63))") for n in _SHIFTS]
         filled = (
             table.groupBy(F.pmod("key", F.lit(len(blocks))).cast("int").alias("block"))

@@ -6,11 +6,12 @@ share one more, whose probability they divide by their counts.
 
 The vocabulary and all levels of the tree grow with the corpus and stay tables. A text's score is a
 sum of weights over its tokens and strings. The commonest weights travel to the texts, and all other
-tokens and strings travel to their weights.
+tokens and strings travel to their weights, in parcels and for one share of the texts at a time.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,10 +34,11 @@ from cartlake.llm.batches import (
 )
 from cartlake.llm.columns import text_or_empty
 from cartlake.llm.key_filter import KeyFilter
-from cartlake.llm.suffix_tree import SuffixTree, walk
+from cartlake.llm.parcels import packed, unpacked
+from cartlake.llm.suffix_tree import SuffixTree, context_of, walk
 from cartlake.operators.copies import union_all
 from cartlake.operators.joins import lookup
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import freeing_shuffles, materialize, materialized
 
 # Arbitrary, but they must look like hashes for the keys of strings to differ.
 END_TOKEN = 0x6A09E667F3BCC908
@@ -47,8 +49,18 @@ PSEUDO_COUNT = 0.5
 HEAD_SYMBOLS = 1_000_000
 HEAD_WEIGHTS = 250_000
 
+# A task works on about so many weights, and so many keys to count or look up, at a time.
+SHARD_WEIGHTS = 500_000
+GROUP_KEYS = 2_000_000
+
+# A large model is asked about more of each text, so the texts are scored in more turns. Each turn
+# shuffles the weights again.
+SHARDS_PER_TURN = 5
+MAX_TURNS = 8
+
 _WEIGHTS = {"n_known": np.int64, "refund": np.float64, "gain": np.float64, "depth": np.int64}
-_READING = "n_tokens long, n_known long, refund double, gain double, depth long, rest array<long>"
+_SUMS = "n_known long, refund double, gain double, depth long"
+_READING = f"n_tokens long, {_SUMS}, rest array<struct<shard: long, keys: binary>>"
 
 
 @dataclass(frozen=True)
@@ -84,13 +96,14 @@ class Alphabet:
             is_other = head.value.get_indexer(tokens) < 0
             return lists(tokens[is_other], np.add.reduceat(is_other, starts, dtype=np.int64))
 
+        # Texts with the same digest share a list, in which further symbols do no harm.
+        digested = texts.withColumn("digest", F.xxhash64("text"))
         keys = F.array_distinct(from_texts(others, "array<long>"))
-        numbered = texts.withColumns({"keys": keys, "row": F.monotonically_increasing_id()})
-        numbered = materialize(numbered, "texts")
-        asked = numbered.select("row", F.explode("keys").alias("key"))
+        asked = digested.select("digest", keys.alias("keys"))
+        asked = asked.select("digest", F.explode("keys").alias("key"))
         found = lookup(asked, self.tail, ["key"], "inner")
-        found = found.groupBy("row").agg(F.collect_list("key").alias("tail_symbols"))
-        return numbered.join(found, "row", "left").drop("row", "keys")
+        found = found.groupBy("digest").agg(F.collect_set("key").alias("tail_symbols"))
+        return lookup(digested, found, ["digest"]).drop("digest")
 
 
 @dataclass(frozen=True)
@@ -106,8 +119,13 @@ class LanguageModel:
 
 def fit_language_model(docs: DataFrame, growth: Growth = Growth()) -> LanguageModel:
     """Learn from every ``text``, with one pass for each level. Repeated rows count each time."""
+    with freeing_shuffles(docs.sparkSession):
+        return _fit(docs, growth)
+
+
+def _fit(docs: DataFrame, growth: Growth) -> LanguageModel:
     texts, key, count = docs.select(text_or_empty().alias("text")), F.col("key"), F.col("count")
-    vocabulary = materialize(_count(texts, _count_tokens, "key"), "vocabulary")
+    vocabulary = materialize(_count_tokens(texts), "vocabulary")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
     symbol = F.when((count >= growth.min_count) | (key == END_TOKEN), key).otherwise(RARE_SYMBOL)
@@ -121,12 +139,13 @@ def fit_language_model(docs: DataFrame, growth: Growth = Growth()) -> LanguageMo
     alphabet = Alphabet(_broadcast(docs, pd.Index(head.toArrow()["key"].to_numpy())), tail)
 
     texts = alphabet.annotated(texts)
-    for _ in range(growth.max_context):
-        counted = _count_candidates(texts, alphabet.head, tree)
-        frequent = materialize(counted.where(count >= growth.min_count), "frequent")
-        if frequent.isEmpty():
-            break
-        tree = tree.grown(frequent, growth.prior_weight, growth.min_divergence)
+    with nullcontext(texts) if tail.isEmpty() else materialized(texts, "texts") as texts:
+        for _ in range(growth.max_context):
+            frequent = _frequent_strings(texts, alphabet.head, tree, total, growth.min_count)
+            frequent = materialize(frequent, "frequent")
+            if frequent.isEmpty():
+                break
+            tree = tree.grown(frequent, growth.prior_weight, growth.min_divergence)
 
     # Every token is first charged as unseen; those from training get the difference back.
     refund = F.log10(1 + count / PSEUDO_COUNT)
@@ -153,39 +172,73 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     other, other columns are ignored, and an empty table gives an empty one. A model that has
     learnt from nothing scores everything 0.
     """
-    head, tail = _split(model.weights, HEAD_WEIGHTS)
-    texts = model.alphabet.annotated(docs.select("doc_id", text_or_empty().alias("text")))
-    read = F.arrow_udf(_reader(model, head), _READING)("text", "tail_symbols")
-    readings = texts.select("doc_id", read.alias("reading")).select(
-        "doc_id", "reading.*", F.monotonically_increasing_id().alias("row")
-    )
-    readings = materialize(readings, "readings")
-
-    rest = readings.select("row", F.explode("rest").alias("key"))
-    found = (
-        lookup(rest, tail, ["key"], "inner")
-        .groupBy("row")
-        .agg(*(F.sum(name).alias(f"tail_{name}") for name in _WEIGHTS))
-    )
-    sums = {name: F.col(name) + F.coalesce(f"tail_{name}", F.lit(0)) for name in _WEIGHTS}
+    with freeing_shuffles(docs.sparkSession):
+        sums = _summed_weights(docs.select("doc_id", text_or_empty().alias("text")), model)
     unseen = math.log10(PSEUDO_COUNT / _smoothed_total(model.train_tokens, model.distinct_tokens))
     n_tokens = F.col("n_tokens")
     base_score = unseen * n_tokens + F.col("refund")
     score = base_score + F.col("gain")
-    return (
-        readings.join(found, "row", "left")
-        .withColumns(sums)
-        .select(
-            "doc_id",
-            n_tokens,
-            "n_known",
-            F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-            base_score.alias("base_score"),
-            score.alias("score"),
-            F.pow(10, -score / n_tokens).alias("perplexity"),
-            (F.col("depth") / n_tokens).alias("mean_context"),
+    return sums.select(
+        "doc_id",
+        n_tokens,
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        base_score.alias("base_score"),
+        score.alias("score"),
+        F.pow(10, -score / n_tokens).alias("perplexity"),
+        (F.col("depth") / n_tokens).alias("mean_context"),
+    )
+
+
+def _summed_weights(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each text's ``doc_id``, ``n_tokens`` and sums of weights. A turn leaves only these behind."""
+    head, tail = _split(model.weights, HEAD_WEIGHTS)
+    shards = 1 + tail.count() // SHARD_WEIGHTS
+    turns = min(math.ceil(shards / SHARDS_PER_TURN), MAX_TURNS)
+    tail = tail.select(F.pmod("key", F.lit(shards)).alias("shard"), "key", *_WEIGHTS)
+    read = F.arrow_udf(_reader(model, head, shards), _READING)("text", "tail_symbols")
+    sums = []
+    for turn in range(turns):
+        share = model.alphabet.annotated(texts.where(F.pmod(F.xxhash64("doc_id"), turns) == turn))
+        readings = share.select("doc_id", read.alias("reading")).select(
+            "doc_id", "reading.*", F.monotonically_increasing_id().alias("row")
         )
+        with materialized(readings, "readings") as readings:
+            sums.append(materialize(_completed(readings, tail), "sums"))
+    return union_all(sums)
+
+
+def _completed(readings: DataFrame, tail: DataFrame) -> DataFrame:
+    """Add to each reading's sums the weights that the shards of ``tail`` have for its ``rest``.
+
+    A shard that is asked for many keys answers them in several lanes.
+    """
+    asked = readings.select("row", F.inline("rest"))
+    loads = asked.groupBy("shard").agg(F.sum(F.octet_length("keys") / 8).alias("keys"))
+    lanes = 1 + int(loads.agg(F.max("keys")).first()[0] or 0) // GROUP_KEYS
+    asked = asked.withColumn("lane", F.pmod(F.hash("row"), lanes))
+    copies = tail.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    groups = asked.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
+    found = (
+        groups.applyInArrow(_look_up, f"row long, {_SUMS}")
+        .groupBy("row")
+        .agg(*(F.sum(name).alias(f"tail_{name}") for name in _WEIGHTS))
     )
+    sums = ((F.col(name) + F.zeroifnull(f"tail_{name}")).alias(name) for name in _WEIGHTS)
+    return readings.join(found, "row", "left").select("doc_id", "n_tokens", *sums)
+
+
+def _look_up(asked: pa.Table, weights: pa.Table) -> pa.Table:
+    """For each parcel's ``row``, the summed weights of those of its ``keys`` that have any."""
+    keys = unpacked(asked["keys"], np.int64) if len(asked) else np.empty(0, np.int64)
+    places = pd.Index(weights["key"].to_numpy()).get_indexer(keys)
+    owners = owners_of(pc.binary_length(asked["keys"]).to_numpy() // keys.itemsize)
+    owners, places = owners[places >= 0], places[places >= 0]
+    sums = {
+        name: np.bincount(owners, weights[name].to_numpy()[places], len(asked)).astype(kind)
+        for name, kind in _WEIGHTS.items()
+    }
+    return pa.table({"row": asked["row"], **sums})
 
 
 def _smoothed_total(tokens: int, kinds: int) -> float:
@@ -219,47 +272,75 @@ def _symbols(head: pd.Index, tail_symbols: pa.Array, tokens: np.ndarray) -> np.n
     return np.where(is_own, tokens, RARE_SYMBOL)
 
 
-def _count(
-    texts: DataFrame, count_chunk: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]], *keys: str
-) -> DataFrame:
-    """The ``count`` by ``keys``, from the keys and counts that ``count_chunk`` finds."""
-    names = [*keys, "count"]
+def _chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in chunks(batch["text"]):
+            yield batch[rows]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in chunks(batch["text"]):
-                yield pa.record_batch(list(count_chunk(batch[rows])), names)
 
-    partial = texts.mapInArrow(count, ", ".join(f"{name} long" for name in names))
-    return partial.groupBy(*keys).agg(F.sum("count").alias("count"))
+def _count_tokens(texts: DataFrame) -> DataFrame:
+    """The ``count`` of each token's ``key``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks_of(batches):
+            keys, counts = np.unique(_tokens(chunk["text"])[0], return_counts=True)
+            yield pa.record_batch({"key": keys, "count": counts})
 
+    partial = texts.mapInArrow(count, "key long, count long")
+    return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
-def _count_tokens(chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    return np.unique(_tokens(chunk["text"])[0], return_counts=True)
 
+def _frequent_strings(
+    texts: DataFrame, alphabet: Broadcast, tree: SuffixTree, n_tokens: int, min_count: int
+) -> DataFrame:
+    """The ``context``, last ``symbol`` and ``count`` of every frequent string of the next level.
 
-def _count_candidates(texts: DataFrame, alphabet: Broadcast, tree: SuffixTree) -> DataFrame:
-    """Count the strings for the next level, but for some whose prefix or suffix is not frequent."""
+    Each chunk's counts are dealt out by key into buckets, whose number grows with the corpus.
+    """
     depth, listed = len(tree.levels), _broadcast(texts, KeyFilter.of(tree.levels[-1]))
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(partitions, 2 * n_tokens // GROUP_KEYS)
 
-    def count(chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
         tokens, starts = _tokens(chunk["text"])
         symbols = _symbols(alphabet.value, chunk["tail_symbols"], tokens)
-        *shorter, (contexts, strings, wanted) = walk(symbols, starts, END_TOKEN, depth)
+        *shorter, (_, strings, wanted) = walk(symbols, starts, END_TOKEN, depth)
         if shorter:
+            # A string cannot be frequent unless its prefix and its suffix are.
             _, suffixes, _ = shorter[-1]
             is_listed = listed.value.passes(suffixes)
             wanted = wanted & is_listed & np.roll(is_listed, 1)
-        codes, distinct = pd.factorize(strings[wanted])
-        places = np.empty(len(distinct), np.int64)
-        places[codes] = np.flatnonzero(wanted)
-        return contexts[places], symbols[places], np.bincount(codes)
-
-    return _count(texts, count, "context", "symbol")
+        codes, keys = pd.factorize(strings[wanted])
+        last = np.empty(len(keys), np.int64)
+        last[codes] = symbols[wanted]
+        # A symbol of the head goes by its place there, and the zeros in its stead compress away.
+        places = alphabet.value.get_indexer(last).astype(np.int32)
+        counts, tail = np.bincount(codes).astype(np.int32), np.where(places < 0, last, 0)
+        bucket, parcels = packed(keys % buckets, keys=keys, counts=counts, places=places, tail=tail)
+        return pa.record_batch({"bucket": bucket, **parcels})
+
+    def add_up(parcels: pa.Table) -> pa.Table:
+        codes, keys = pd.factorize(unpacked(parcels["keys"], np.int64))
+        counts = np.bincount(codes, unpacked(parcels["counts"], np.int32)).astype(np.int64)
+        entries = np.empty(len(keys), np.int64)
+        entries[codes] = np.arange(len(codes))
+        keys, entries, counts = (values[counts >= min_count] for values in (keys, entries, counts))
+        places = unpacked(parcels["places"], np.int32)[entries]
+        symbols = unpacked(parcels["tail"], np.int64)[entries]
+        symbols[places >= 0] = alphabet.value.values[places[places >= 0]]
+        return pa.table({"key": keys, "symbol": symbols, "count": counts})
+
+    schema = "bucket long, keys binary, counts binary, places binary, tail binary"
+    return (
+        texts.mapInArrow(lambda batches: map(count, _chunks_of(batches)), schema)
+        .groupBy("bucket")
+        .applyInArrow(add_up, "key long, symbol long, count long")
+        .select(context_of(F.col("key"), F.col("symbol")).alias("context"), "symbol", "count")
+    )
 
 
-def _reader(model: LanguageModel, head: DataFrame) -> Callable:
-    """Sums the weights in ``head`` for each text, and lists the ``rest`` of its keys."""
+def _reader(model: LanguageModel, head: DataFrame, shards: int) -> Callable:
+    """Sums the weights in ``head`` for each text, and packs the ``rest`` of its keys by shard."""
     alphabet, max_context = model.alphabet.head, len(model.tree.states)
     common = _broadcast(head, head.select("key", *_WEIGHTS).toArrow().to_pandas().set_index("key"))
     weighted = _broadcast(head, KeyFilter.of(model.weights.where(F.col("n_known") == 0)))
@@ -276,7 +357,10 @@ def _reader(model: LanguageModel, head: DataFrame) -> Callable:
         keys = np.column_stack(keys)[np.column_stack(wanted)]
         places = common.value.index.get_indexer(keys)
         is_rest = places < 0
-        rest = lists(keys[is_rest], np.bincount(owners[is_rest], minlength=len(texts)))
+        keys = keys[is_rest]
+        addresses, parcels = packed(owners[is_rest] * shards + keys % shards, keys=keys)
+        senders, shard = np.divmod(addresses, shards)
+        rest = lists(structs(shard=shard, **parcels), np.bincount(senders, minlength=len(texts)))
         owners, places = owners[~is_rest], places[~is_rest]
         sums = {
             name: np.bincount(owners, common.value[name].values[places], len(texts)).astype(kind)

@@ -107,6 +107,12 @@ def walk(
         yield contexts, strings, exists
 
 
+def context_of(key: Column, symbol: Column) -> Column:
+    """The key of a string without its last symbol."""
+    rotated = key.bitwiseXOR(symbol)
+    return F.shiftrightunsigned(rotated, 1).bitwiseOR(F.shiftleft(rotated, 63))
+
+
 def _extended(context: str) -> Column:
     rotated = F.shiftleft(context, 1).bitwiseOR(F.shiftrightunsigned(context, 63))
     return rotated.bitwiseXOR(F.col("symbol"))

@@ -1,5 +1,6 @@
 """Building small tables, and comparing results as multisets of rows."""
 
+import os
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -76,6 +77,13 @@ def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def shuffle_files() -> set[Path]:
+    """The shuffle files that this process's Spark holds on disk."""
+    context = SparkSession.active().sparkContext
+    folders = os.environ.get("SPARK_LOCAL_DIRS") or context.getConf().get("spark.local.dir")
+    return {path for top in folders.split(",") for path in Path(top).glob("blockmgr-*/*/*.data")}
+
+
 def forget_tables(spark: SparkSession, dataset: str) -> None:
     """Leave tables as a new application finds them: unknown to the catalog, with their files."""
     for known in spark.catalog.listTables(dataset):
