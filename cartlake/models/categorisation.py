@@ -13,9 +13,16 @@ from pyspark.sql import functions as F
 from cartlake.functions.nulls import filled
 from cartlake.items.properties import CATEGORY, current_categories, current_properties
 from cartlake.models.common import millionths
-from cartlake.operators.joins import lookup, spread
+from cartlake.operators.joins import lookup
+from cartlake.operators.ranking import with_global_rank
 from cartlake.sources.scratch import materialize
 
+# A task adds up the votes of one tile: so many items by so many bands of so many categories.
+TILE_ITEMS = 20_000
+TILE_BANDS = 16
+BAND_CATEGORIES = 32
+MIN_BLOCKS = 2
+
 
 def suggest_categories(props: DataFrame, established_before: date) -> DataFrame:
     """A ``predicted_category`` for each new or uncategorised item, beside its ``known_category``.
@@ -58,7 +65,7 @@ def item_words(props: DataFrame) -> DataFrame:
 
 
 def learn_votes(words: DataFrame, categorised: DataFrame) -> DataFrame:
-    """Each word's ``votes``: one for every category that has it, as a sparse array.
+    """Each word's ``vote`` for every category that has it.
 
     An item's votes add up to its cosine with the category's centroid, times the length of its own
     vector, which is the same for all categories.
@@ -76,20 +83,54 @@ def learn_votes(words: DataFrame, categorised: DataFrame) -> DataFrame:
     centroids = materialize(centroids, "centroids")
     lengths = centroids.groupBy(CATEGORY).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     vote = millionths(F.col("rarity") * F.col("weight") / F.col("length")).alias("vote")
-    votes = F.collect_list(F.struct(CATEGORY, vote)).alias("votes")
-    return lookup(centroids, lengths, [CATEGORY]).groupBy("word").agg(votes)
+    return lookup(centroids, lengths, [CATEGORY]).select("word", CATEGORY, vote)
 
 
 def count_votes(words: DataFrame, votes: DataFrame) -> DataFrame:
     """The ``winner`` for each item that has a word with a vote; the smaller id wins a tie.
 
-    The arrays travel to their item whole, so single votes are added up where they are unpacked.
+    Common words vote for nearly every category, so votes are never sent to single items. A tile
+    gets each word's items and votes once, and only each item's best total leaves it.
     """
+    words, votes = materialize(words, "asked-words"), materialize(votes, "votes")
+    ranked = with_global_rank(votes.select(CATEGORY).distinct(), [CATEGORY], "rank")
+    places = materialize(ranked.select(CATEGORY, (F.col("rank") - 1).alias("place")), "places")
+    blocks = max(MIN_BLOCKS, 1 + words.select("itemid").distinct().count() // TILE_ITEMS)
+    shelves = 1 + places.count() // (TILE_BANDS * BAND_CATEGORIES)
+    slots = [f"slot_{n}" for n in range(BAND_CATEGORIES)]
+
+    block = F.pmod(F.xxhash64("itemid"), blocks).alias("block")
+    holders = words.groupBy("word", block).agg(F.collect_list("itemid").alias("items"))
+    shelved = _shelved(lookup(votes, places, [CATEGORY]), slots)
+    tile = (F.col("block") * shelves + F.col("shelf")).cast("int").alias("tile")
+    totals = (
+        lookup(holders, shelved, ["word"], "inner")
+        .select(tile, "items", "bands")
+        .repartitionById(blocks * shelves, "tile")
+        .select("tile", "items", F.inline("bands"))
+        .select("tile", "band", *slots, F.explode("items").alias("itemid"))
+        .groupBy("tile", "band", "itemid")
+        .agg(*(F.sum(slot).alias(slot) for slot in slots))
+    )
+    best = F.greatest(*slots)
+    place = F.col("band") * BAND_CATEGORIES + F.array_position(F.array(*slots), best) - 1
+    first = F.min(F.struct(-best, place.alias("place")))["place"]
+    winners = lookup(totals.groupBy("itemid").agg(first.alias("place")), places, ["place"])
+    return winners.select("itemid", F.col(CATEGORY).alias("winner"))
+
+
+def _shelved(votes: DataFrame, slots: list[str]) -> DataFrame:
+    """Each word's ``bands`` on each ``shelf``, the categories of a tile. No vote is a null slot."""
+    place = F.col("place")
+    in_slots = (
+        F.max(F.when(place % len(slots) == n, F.col("vote"))).alias(slot)
+        for n, slot in enumerate(slots)
+    )
     return (
-        spread(lookup(words, votes, ["word"], "inner"), ["itemid"])
-        .select("itemid", F.inline("votes"))
-        .groupBy("itemid", CATEGORY)
-        .agg(F.sum("vote").alias("total"))
-        .groupBy("itemid")
-        .agg(F.min(F.struct(-F.col("total"), CATEGORY))[CATEGORY].alias("winner"))
+        votes.select("word", place, "vote", F.floor(place / len(slots) / TILE_BANDS).alias("shelf"))
+        .repartition("word", "shelf")
+        .groupBy("word", "shelf", F.floor(place / len(slots)).alias("band"))
+        .agg(*in_slots)
+        .groupBy("word", "shelf")
+        .agg(F.collect_list(F.struct("band", *slots)).alias("bands"))
     )

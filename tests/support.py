@@ -2,6 +2,8 @@
 
 import os
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -84,6 +86,17 @@ def shuffle_files() -> set[Path]:
     return {path for top in folders.split(",") for path in Path(top).glob("blockmgr-*/*/*.data")}
 
 
+@contextmanager
+def shuffling_under(megabytes: float) -> Iterator[None]:
+    """A context whose shuffle files must stay below a size."""
+    before, written = shuffle_files(), 0
+    yield
+    for path in shuffle_files() - before:
+        with suppress(FileNotFoundError):
+            written += path.stat().st_size
+    assert written / 1e6 < megabytes, f"{written / 1e6:.1f} MB were shuffled"
+
+
 def forget_tables(spark: SparkSession, dataset: str) -> None:
     """Leave tables as a new application finds them: unknown to the catalog, with their files."""
     for known in spark.catalog.listTables(dataset):
