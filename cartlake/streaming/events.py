@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,9 +15,13 @@ from cartlake.sources.erased import without_erased
 from cartlake.sources.versioned import Version, VersionedTables
 from cartlake.streaming.run import Progress, append_to_table, commit_each_batch
 
-# Unless their number is given, the buckets keep the first batch's files below this size.
+# A day is cut into lots of at most about this size, going by the first batch that has it.
 EVENTS_PER_FILE = 2_000_000
 
+# Unless the number of buckets is given, it follows from the size of the first batch.
+EVENTS_PER_BUCKET = 250_000
+MIN_BUCKETS = 32
+
 
 def ingest_events(
     spark: SparkSession,
@@ -40,18 +44,23 @@ def dedupe_events(
 
     No watermark can tell when an event may be forgotten, so ``dropDuplicates`` would keep a second
     copy of all history in its state. The table is the memory instead. It is stored by day of the
-    event's clock and bucketed by a hash of the event, so a batch is compared only with the days
-    that it touches, and no stored event is ever shuffled.
+    event's clock, and each day in one or a few lots, which are dealt out over the buckets. So a
+    batch is compared only with the days that it touches, a task gets only a few of those, and no
+    stored event is ever shuffled.
     """
 
     def append_new(batch: DataFrame, old: Version, new: Version) -> None:
         days = dict(batch.groupBy("day").count().collect())
-        busiest = max(days.values(), default=0)
-        count = new.notes.setdefault("buckets", buckets or 1 + busiest // EVENTS_PER_FILE)
-        unseen = _unseen(batch, old, days).withColumn("bucket", F.pmod(F.hash("hash"), count))
+        enough = max(MIN_BUCKETS, sum(days.values()) // EVENTS_PER_BUCKET)
+        count = new.notes.setdefault("buckets", buckets or enough)
+        # A table that was begun without lots stays bucketed by the events' hash.
+        key = new.notes.setdefault("bucket_key", "hash" if old.number else "lot")
+        if key == "lot":
+            batch = batch.withColumn("lot", _lot(days, new.notes))
+        unseen = _unseen(batch, old, days, key).withColumn("bucket", F.pmod(F.hash(key), count))
         by_file = unseen.hint("rebalance", "day", "bucket").drop("bucket")
         writer = by_file.write.partitionBy("day").option("partitionOverwriteMode", "static")
-        write_buckets(new.spark, writer, new.added_path("events"), "hash", count)
+        write_buckets(new.spark, writer, new.added_path("events"), key, count)
 
     day = F.zeroifnull(period_number(epoch_timestamp("timestamp"), DAY)).alias("day")
     events = raw_events.select(*EVENTS.fields, F.hash(*EVENTS.fields).alias("hash"), day)
@@ -64,15 +73,27 @@ def read_distinct_events(spark: SparkSession, output: str) -> DataFrame:
     return stored.select(*EVENTS.fields)
 
 
-def _unseen(batch: DataFrame, old: Version, days: Iterable[int]) -> DataFrame:
+def _lot(days: dict[int, int], notes: dict) -> Column:
+    """Each event's lot. The ``notes`` keep each day's number of lots, so repeats get the same."""
+    usual = notes.setdefault("usual_lots", 1 + max(days.values(), default=0) // EVENTS_PER_FILE)
+    noted, unusual = notes.setdefault("lots", {}), []
+    for day, size in days.items():
+        lots = noted.setdefault(str(day), max(usual, 1 + size // EVENTS_PER_FILE))
+        unusual += [F.lit(day).cast("long"), F.lit(lots)] if lots != usual else []
+    own = F.try_element_at(F.create_map(*unusual), F.col("day")) if unusual else F.lit(None)
+    return F.hash("day", F.pmod("hash", F.coalesce(own, F.lit(usual))))
+
+
+def _unseen(batch: DataFrame, old: Version, days: Iterable[int], key: str) -> DataFrame:
     """The distinct events of a batch that are not stored yet."""
     versions, wanted = (",".join(map(str, some)) for some in (range(old.number + 1), days))
     folders = files.join(old.root, "events", f"version={{{versions}}}", f"day={{{wanted}}}")
     if not files.exists(old.spark, folders):
         return batch.distinct()
     schema = batch.drop("day").schema
-    stored = read_buckets(old.spark, folders, schema, "hash", old.notes["buckets"])
+    stored = read_buckets(old.spark, folders, schema, key, old.notes["buckets"])
     event, known = (F.struct(*(rows[name] for name in EVENTS.fields)) for rows in (batch, stored))
-    # An equality would become a second join key, by which the stored events are not bucketed.
-    is_repeat = (batch["hash"] == stored["hash"]) & event.between(known, known)
+    # Lets the buckets serve a join that has further keys. The session is the stream's own copy.
+    old.spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+    is_repeat = [batch[name] == stored[name] for name in sorted({"hash", key})] + [event == known]
     return batch.distinct().join(stored.hint("merge"), is_repeat, "anti")
