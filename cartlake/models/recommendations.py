@@ -4,13 +4,13 @@ The model is a sparse table of association rules, learned from the way visitors
 shop. Scoring is a join with it, where a factor model would compare every visitor with every item.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.events import CART, PURCHASE, VIEW, is_counted_event, is_event
 from cartlake.functions.nulls import filled
 from cartlake.operators.copies import number_copies, union_all
-from cartlake.operators.joins import lookup, salted_lookup
+from cartlake.operators.joins import MAX_HOT_KEYS, lookup, salted_lookup, spread
 from cartlake.operators.ranking import top_per_group, with_global_rank, with_group_rank
 from cartlake.sources.scratch import materialize
 from cartlake.visitors.browsing import adjacent_items
@@ -22,6 +22,13 @@ EVENT_WEIGHTS = {VIEW: 1, CART: 3, PURCHASE: 5}
 # Each further pass reads this many times as deep into an item's rules.
 DEEPENING = 8
 
+# A first look reads so many more of an item's rules than a list holds, as some lead to seen items.
+SPARE_RULES = 2
+OFFERS_PER_TASK = 2_000_000
+
+# The rows of a visitor or item with more than so many are not gathered in one task.
+HOT_ROWS = 10_000
+
 
 def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     """For each visitor in ``history``, the ``count`` best of its items that are new to them.
@@ -33,9 +40,22 @@ def recommend(history: DataFrame, count: int = 10) -> DataFrame:
     interactions = history.where(is_counted_event() & filled(*VISITOR_ITEM, "timestamp"))
     interests = materialize(visitor_interests(interactions), "interests")
     rules = materialize(item_rules(interactions), "item-rules")
-    related = _related_items(interests, rules, count)
-    best = _best_unseen([related, _popular_items(interests, related, count)], interests, count)
-    return best.select("visitorid", "item_rank", "itemid", "score")
+    sizes = materialize(interests.groupBy("visitorid").count(), "visitors")
+    hot = _hot_keys(sizes, "visitorid")
+    ordinary = interests.join(F.broadcast(hot), "visitorid", "left_anti")
+    first = materialize(_first_lists(ordinary, rules, count), "first-lists")
+
+    def interests_of(visitors: DataFrame) -> DataFrame:
+        visitors = materialize(visitors.select("visitorid").distinct(), "visitors")
+        return materialize(lookup(interests, visitors, ["visitorid"], "left_semi"), "interests")
+
+    deep = _related_items(interests_of(union_all([hot, first.where("is_open")])), rules, count)
+    deep = deep.withColumn("listed", F.count("*").over(Window.partitionBy("visitorid")))
+    related = union_all([first.where("NOT is_open"), materialize(deep, "deep-lists")])
+    full, short = related.where(F.col("listed") == count), related.where(F.col("listed") < count)
+    wanting = interests_of(sizes.join(full.where("item_rank = 1"), "visitorid", "left_anti"))
+    filled_up = _best_unseen([short, _popular_items(interests, wanting, count)], wanting, count)
+    return union_all([full, filled_up]).select("visitorid", "item_rank", "itemid", "score")
 
 
 def visitor_interests(interactions: DataFrame) -> DataFrame:
@@ -50,11 +70,56 @@ def item_rules(interactions: DataFrame) -> DataFrame:
     ``confidence`` is the share of the item's steps that lead there; one unseen step is added, so
     that nothing is taken as certain. ``depth`` ranks an item's rules from 1, the most confident.
     """
-    pairs = materialize(adjacent_items(interactions), "adjacent-items")
-    totals = pairs.groupBy("itemid").agg((F.sum("steps") + 1).alias("all_steps"))
-    ranked = with_group_rank(pairs, "itemid", [F.desc("steps"), "neighbour"], "depth")
-    confidence = (F.col("steps") / F.col("all_steps")).alias("confidence")
-    return lookup(ranked, totals, ["itemid"]).select("itemid", "neighbour", confidence, "depth")
+    pairs, order = adjacent_items(interactions), [F.desc("steps"), "neighbour"]
+    hubs = F.broadcast(_hot_keys(pairs.groupBy("itemid").count(), "itemid"))
+    of_hubs, others = (pairs.join(hubs, "itemid", how) for how in ("left_semi", "left_anti"))
+    totals = F.broadcast(of_hubs.groupBy("itemid").agg(F.sum("steps").alias("all_steps")))
+    of_hubs = with_group_rank(of_hubs, "itemid", order, "depth").join(totals, "itemid")
+    item = Window.partitionBy("itemid")
+    others = others.withColumn("depth", F.row_number().over(item.orderBy(*order)))
+    others = others.withColumn("all_steps", F.sum("steps").over(item))
+    confidence = (F.col("steps") / (F.col("all_steps") + 1)).alias("confidence")
+    return union_all([of_hubs, others]).select("itemid", "neighbour", confidence, "depth")
+
+
+def _hot_keys(sizes: DataFrame, key: str) -> DataFrame:
+    """The keys with a ``count`` too high for one task; few enough to be broadcast."""
+    hot = sizes.where(F.col("count") > HOT_ROWS).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
+    return materialize(hot.select(key), "hot-keys")
+
+
+def _first_lists(interests: DataFrame, rules: DataFrame, count: int) -> DataFrame:
+    """Each visitor's best items by the top rules of their own, and how many are ``listed``.
+
+    An item's rules travel to the visitor as one row, and single offers are never shuffled. The last
+    rule stands for all that are unread: a list that it would enter ``is_open``, the rest are final.
+    """
+    depth = count + SPARE_RULES + 1
+    top = F.sort_array(F.collect_list(F.struct("depth", "neighbour", "confidence"))).alias("top")
+    tops = rules.where(F.col("depth") <= depth).groupBy("itemid").agg(top)
+    tops = tops.select("itemid", "top.neighbour", "top.confidence")
+    sources = lookup(interests, tops, ["itemid"])
+    cores = interests.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, interests.count() * depth // OFFERS_PER_TASK)
+
+    # The visitor's own item comes first, at depth 0, which marks it as seen.
+    met = F.concat(F.array("itemid"), F.coalesce("neighbour", F.array()))
+    score = F.col("interest") * F.get("confidence", F.col("depth") - 1)
+    scored = (
+        spread(sources, ["visitorid"], tasks)
+        .select("visitorid", "interest", "confidence", F.posexplode(met).alias("depth", "itemid"))
+        .groupBy(*VISITOR_ITEM, (F.col("depth") == depth).alias("unread"))
+        .agg(F.max(score).alias("score"), F.min("depth").alias("depth"))
+        .where(F.col("depth") > 0)
+    )
+    order, visitor = [F.desc("score"), "itemid", "unread"], Window.partitionBy("visitorid")
+    return top_per_group(scored, ["visitorid"], order, count, "item_rank").select(
+        *VISITOR_ITEM,
+        "item_rank",
+        "score",
+        F.max("unread").over(visitor).alias("is_open"),
+        F.count("*").over(visitor).alias("listed"),
+    )
 
 
 def _related_items(interests: DataFrame, rules: DataFrame, count: int) -> DataFrame:
@@ -103,12 +168,11 @@ def _best_unseen(offers: list[DataFrame], interests: DataFrame, count: int) -> D
     return top_per_group(scored, ["visitorid"], [F.desc("score"), "itemid"], count, "item_rank")
 
 
-def _popular_items(interests: DataFrame, related: DataFrame, count: int) -> DataFrame:
-    """For each visitor with a short list, so many popular items that ``count`` must be new."""
+def _popular_items(interests: DataFrame, wanting: DataFrame, count: int) -> DataFrame:
+    """For each visitor in ``wanting``, so many popular items that ``count`` must be new."""
     audiences = interests.groupBy("itemid").count()
     ranking = with_global_rank(audiences, [F.desc("count"), "itemid"], "popularity").drop("count")
-    needs = interests.groupBy("visitorid").agg((F.count("*") + count).alias("copies"))
-    needs = needs.join(related.where(F.col("item_rank") == count), "visitorid", "left_anti")
+    needs = wanting.groupBy("visitorid").agg((F.count("*") + count).alias("copies"))
     wanted = materialize(number_copies(needs, "popularity"), "wanted-items")
     sizes = wanted.groupBy("popularity").agg(F.count("*").alias("key_rows"))
     offers = salted_lookup(wanted, ranking, ["popularity"], sizes).where(filled("itemid"))
