@@ -21,6 +21,9 @@ from cartlake.visitors.browsing import adjacent_items
 PAIRS_PER_BLOCK = 2_000_000
 MIN_BLOCKS = 8
 
+# A task adds up the neighbours' vectors of about so many items.
+ITEMS_PER_TASK = 400_000
+
 # How much an item's own factors count beside the mean of its neighbours'.
 OWN_WEIGHT = 0.5
 
@@ -36,20 +39,18 @@ def item_embeddings(
     learnt share one neutral vector.
     """
     views = events.where(is_event(VIEW) & filled("itemid"))
-    pairs = materialize(adjacent_items(views), "adjacent-items")
+    pairs = adjacent_items(views)
     factors = materialize(_factors(pairs, dimensions, iterations, seed), "item-factors")
     own, axes = F.col("own"), range(dimensions)
     centre = factors.agg(*(F.avg(own[axis]) for axis in axes)).first()
     factors = factors.withColumn("own", F.array(*(own[axis] - centre[axis] for axis in axes)))
 
-    around = lookup(pairs, factors.toDF("neighbour", "own"), ["neighbour"]).groupBy("itemid")
-    pulls = F.array(*(F.sum(F.zeroifnull(own[axis]) * F.col("steps")) for axis in axes))
     blend = F.zip_with(_unit(own), _unit(F.col("pull")), lambda a, b: OWN_WEIGHT * a + b)
     neutral, vector = F.array_repeat(F.lit(1.0), dimensions), F.col("vector")
     return (
         views.select("itemid")
         .distinct()
-        .join(around.agg(pulls.alias("pull"), F.sum("steps").alias("steps")), "itemid", "left")
+        .join(_pulls(pairs, factors, dimensions), "itemid", "left")
         .join(factors, "itemid", "left")
         .withColumn("vector", F.coalesce(blend, "pull"))
         .withColumn("vector", F.when(F.exists(vector, lambda x: x != 0), vector).otherwise(neutral))
@@ -58,6 +59,32 @@ def item_embeddings(
     )
 
 
+def _pulls(pairs: DataFrame, factors: DataFrame, dimensions: int) -> DataFrame:
+    """Each item's ``steps``, and as ``pull`` the sum of its neighbours' vectors weighted by them.
+
+    A vector travels once to each block of items that needs it, instead of once for every pair.
+    """
+    blocks = max(MIN_BLOCKS, factors.count() // ITEMS_PER_TASK)
+    block = F.pmod(F.xxhash64("itemid"), blocks).cast("int")
+    askers = (
+        pairs.withColumn("block", block)
+        .repartition("neighbour", "block")
+        .groupBy("neighbour", "block")
+        .agg(F.collect_list(F.struct("itemid", "steps")).alias("askers"))
+        .select("neighbour", "block", "askers.itemid", "askers.steps")
+    )
+    weighted = (F.zeroifnull(F.col("own")[axis]) * F.col("steps") for axis in range(dimensions))
+    return (
+        lookup(askers, factors.toDF("neighbour", "own"), ["neighbour"])
+        .drop("neighbour")
+        .repartitionById(blocks, "block")
+        .select("block", "own", F.inline(F.arrays_zip("itemid", "steps")))
+        .groupBy("block", "itemid")
+        .agg(F.array(*map(F.sum, weighted)).alias("pull"), F.sum("steps").alias("steps"))
+        .drop("block")
+    )
+
+
 def _factors(pairs: DataFrame, dimensions: int, iterations: int, seed: int) -> DataFrame:
     """The ``own`` vector of each item that is associated with another."""
     items = pairs.groupBy("itemid").agg(F.sum("steps").alias("steps"))
@@ -99,12 +126,17 @@ def _associations(pairs: DataFrame, numbered: DataFrame) -> DataFrame:
     the count only weighs the evidence.
     """
     items = numbered.select("itemid", "id", F.col("steps").cast("double"))
-    cells = lookup(pairs, items.toDF("itemid", "user", "user_steps"), ["itemid"], "inner")
+    cells = pairs.where(F.col("itemid") < F.col("neighbour"))
+    cells = lookup(cells, items.toDF("itemid", "user", "user_steps"), ["itemid"], "inner")
     cells = lookup(cells, items.toDF("neighbour", "item", "item_steps"), ["neighbour"], "inner")
     by_chance = F.col("user_steps") * F.col("item_steps") / numbered.agg(F.sum("steps")).scalar()
     association = F.log(F.col("steps") / by_chance) * F.log1p("steps")
     cells = cells.select("user", "item", association.alias("association"))
-    return cells.where(F.col("association") > 0)
+    mirrored = F.struct(F.col("item").alias("user"), F.col("user").alias("item"))
+    both_ways = F.inline(F.array(F.struct("user", "item"), mirrored))
+    # Stored, as ALS would run the joins twice.
+    cells = materialize(cells.where(F.col("association") > 0), "associations")
+    return cells.select(both_ways, "association")
 
 
 def _unit(vector: Column) -> Column:
