@@ -1,7 +1,8 @@
 """Crediting orders to the items that their buyers viewed beforehand.
 
-Joining each order to its views would be quadratic in a busy visitor. Every figure is instead read
-off a running total along the visitor's timeline, at the two ends of a span.
+Most buyers order so little that their views can be joined to their orders. That would be quadratic
+in a busy buyer, whose figures are instead read off running totals along their timeline, at the two
+ends of a span.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,10 +19,14 @@ from cartlake.visitors.funnel import VISITOR_ITEM
 
 _VISITOR = ["visitorid"]
 _MOMENT = ["visitorid", "timestamp"]
+_ORDER = ["visitorid", "transactionid"]
 
 # Fractions of orders are added up as decimals, so that differences of large totals stay exact.
 _FRACTION = "decimal(28,18)"
 
+# Buyers with more order lines than this count as busy. No result depends on this number.
+BUSY_LINES = 200
+
 
 def attribute_orders(events: DataFrame, lookback_seconds: int = 7 * DAY) -> DataFrame:
     """For each item that was viewed within the lookback before an order, what it is owed for it.
@@ -32,42 +37,83 @@ def attribute_orders(events: DataFrame, lookback_seconds: int = 7 * DAY) -> Data
     orders that it touches without being bought in them. Orders without touches go to the null item.
     """
     dated = events.where(filled(*_MOMENT))
-    order = ["visitorid", "transactionid"]
-    lines = dated.where(is_event(PURCHASE) & filled("transactionid")).groupBy(*order, "itemid")
+    lines = dated.where(is_event(PURCHASE) & filled("transactionid")).groupBy(*_ORDER, "itemid")
     lines = materialize(lines.agg(F.min("timestamp").alias("timestamp")), "order-lines")
-    orders = lines.groupBy(order).agg(F.min("timestamp").alias("timestamp"))
+    views = dated.where(is_event(VIEW) & filled("itemid")).select(*_MOMENT, "itemid")
+    busy = lines.groupBy(_VISITOR).count().where(F.col("count") > BUSY_LINES)
+    busy = materialize(busy.select(_VISITOR), "busy-buyers")
+    credits = [_joined_credits(lookup(lines, busy, _VISITOR, "anti"), views, lookback_seconds)]
+    if not busy.isEmpty():
+        lines, views = (lookup(rows, busy, _VISITOR, "semi") for rows in (lines, views))
+        credits += _running_credits(lines, views, lookback_seconds)
+    first_touch, last_touch, assists = sum_counts(["first_touch", "last_touch", "assists"])
+    shared_credit = F.sum("shared_credit").cast("double").alias("shared_credit")
+    by_item = union_all(credits).groupBy("itemid")
+    totals = by_item.agg(first_touch, last_touch, shared_credit, assists)
+    return totals.where(F.col("shared_credit") > 0)
+
+
+def _joined_credits(lines: DataFrame, views: DataFrame, lookback: int) -> DataFrame:
+    """What each order owes to each item, for buyers with few order lines."""
+    orders = lines.groupBy(_ORDER).agg(
+        F.min("timestamp").alias("ordered"), F.collect_list("itemid").alias("bought")
+    )
+    is_bought = F.array_contains("bought", F.col("itemid"))
+    touches = (
+        lookup(views, orders, _VISITOR, "inner")
+        .where(F.col("timestamp").between(_moved(-lookback, "ordered"), F.col("ordered")))
+        .select(*_ORDER, "itemid", "timestamp", (~is_bought).cast("long").alias("assists"))
+        .distinct()
+    )
+    items = touches.groupBy(*_ORDER, "itemid", "assists").agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count("*").alias("n")
+    )
+    items = materialize(items, "touched-items")
+    ends = items.groupBy(_ORDER).agg(
+        F.min(F.struct("first", "itemid"))["itemid"].alias("first_item"),
+        F.max(F.struct("last", "itemid"))["itemid"].alias("last_item"),
+        F.sum("n").alias("touches"),
+    )
+    touched = lookup(items, ends, _ORDER).select(
+        "itemid",
+        (F.col("itemid") == F.col("first_item")).cast("long").alias("first_touch"),
+        (F.col("itemid") == F.col("last_item")).cast("long").alias("last_touch"),
+        (F.col("n") / F.col("touches")).cast(_FRACTION).alias("shared_credit"),
+        "assists",
+    )
+    whole = [F.lit(1).alias(name) for name in ("first_touch", "last_touch", "shared_credit")]
+    return union_all([touched, orders.join(ends, _ORDER, "anti").select(whole)])
+
+
+def _running_credits(lines: DataFrame, views: DataFrame, lookback_seconds: int) -> list[DataFrame]:
+    """What items are owed, in parts to be added up, without pairing any order with a view."""
+    orders = lines.groupBy(_ORDER).agg(F.min("timestamp").alias("timestamp"))
     moments = materialize(orders.groupBy(_MOMENT).agg(F.count("*").alias("orders")), "orders")
-    touches = materialize(_views_near(dated, moments, lookback_seconds), "touches")
+    touches = materialize(_views_near(views, moments, lookback_seconds), "touches")
 
     ones = touches.withColumn("touches", F.lit(1))
     counted = _total_between(moments, ones, "touches", _moved(-lookback_seconds), _moved(0))
     counted = materialize(counted, "touch-counts")
     touched = counted.where(F.col("touches") > 0)
     whole = [F.col("orders").alias(name) for name in ("first_touch", "last_touch", "shared_credit")]
-    bought = lookup(lines.drop("timestamp").where(filled("itemid")), orders, order)
-    credits = [
+    bought = lookup(lines.drop("timestamp").where(filled("itemid")), orders, _ORDER)
+    return [
         _end_touches(touched, touches, "first_touch", _moved(-lookback_seconds), F.min, F.desc),
         _end_touches(touched, touches, "last_touch", _moved(0), F.max, F.asc),
         _shares(touched, touches, lookback_seconds),
         _assists(touched, touches, bought, lookback_seconds),
         counted.where(F.col("touches") == 0).select(whole),
     ]
-    first_touch, last_touch, assists = sum_counts(["first_touch", "last_touch", "assists"])
-    shared_credit = F.sum("shared_credit").cast("double").alias("shared_credit")
-    by_item = union_all(credits).groupBy("itemid")
-    totals = by_item.agg(first_touch, last_touch, shared_credit, assists)
-    return totals.where(F.col("shared_credit") > 0)
 
 
 def _moved(seconds: int, time: Column | str = "timestamp") -> Column:
     return F.timestamp_seconds(F.unix_seconds(time) + seconds)
 
 
-def _views_near(events: DataFrame, moments: DataFrame, lookback: int) -> DataFrame:
+def _views_near(views: DataFrame, moments: DataFrame, lookback: int) -> DataFrame:
     """The distinct views in the period of one of their visitor's orders or in the one before."""
     period = period_number("timestamp", max(lookback, 1))
     periods = moments.select("visitorid", F.explode(F.array(period - 1, period)).alias("period"))
-    views = events.where(is_event(VIEW) & filled("itemid")).select(*_MOMENT, "itemid")
     near = lookup(views.withColumn("period", period), periods.distinct(), periods.columns, "semi")
     return near.drop("period").distinct()
 

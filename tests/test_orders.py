@@ -4,8 +4,9 @@ from decimal import Decimal
 
 import pytest
 
-from cartlake.orders import fact, revenue
-from tests.support import assert_rows, day, events_of, millis, props_of
+from cartlake.crosscheck import sql_for
+from cartlake.orders import attribution, fact, queries, revenue
+from tests.support import assert_agrees_with_sql, assert_rows, day, events_of, millis, props_of
 
 
 @pytest.fixture
@@ -44,3 +45,10 @@ def test_buyers_with_equal_figures_share_the_lower_score(spark, props):
         scores.select("visitorid", *revenue.SCORED_MEASURES),
         [(1, 1, 1, 1), (2, 2, 1, 2), (3, 2, 1, 2), (4, 4, 4, 4)],
     )
+
+
+@pytest.mark.parametrize("busy_lines", [0, 5])
+def test_attribution_does_not_depend_on_who_is_busy(spark, odd_exports, monkeypatch, busy_lines):
+    monkeypatch.setattr(attribution, "BUSY_LINES", busy_lines)
+    query = queries.order_attribution
+    assert_agrees_with_sql(query(spark, odd_exports), sql_for(query), odd_exports)
