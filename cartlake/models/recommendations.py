@@ -73,8 +73,8 @@ def item_rules(interactions: DataFrame) -> DataFrame:
     pairs, order = adjacent_items(interactions), [F.desc("steps"), "neighbour"]
     hubs = F.broadcast(_hot_keys(pairs.groupBy("itemid").count(), "itemid"))
     of_hubs, others = (pairs.join(hubs, "itemid", how) for how in ("left_semi", "left_anti"))
-    totals = F.broadcast(of_hubs.groupBy("itemid").agg(F.sum("steps").alias("all_steps")))
-    of_hubs = with_group_rank(of_hubs, "itemid", order, "depth").join(totals, "itemid")
+    totals = of_hubs.groupBy("itemid").agg(F.sum("steps").alias("all_steps"))
+    of_hubs = lookup(with_group_rank(of_hubs, "itemid", order, "depth"), totals, ["itemid"])
     item = Window.partitionBy("itemid")
     others = others.withColumn("depth", F.row_number().over(item.orderBy(*order)))
     others = others.withColumn("all_steps", F.sum("steps").over(item))
@@ -84,8 +84,8 @@ def item_rules(interactions: DataFrame) -> DataFrame:
 
 def _hot_keys(sizes: DataFrame, key: str) -> DataFrame:
     """The keys with a ``count`` too high for one task; few enough to be broadcast."""
-    hot = sizes.where(F.col("count") > HOT_ROWS).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
-    return materialize(hot.select(key), "hot-keys")
+    hot = materialize(sizes.where(F.col("count") > HOT_ROWS), "hot-keys")
+    return hot.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).select(key)
 
 
 def _first_lists(interests: DataFrame, rules: DataFrame, count: int) -> DataFrame:
