@@ -5,13 +5,12 @@ hashes. In contexts, the end token and each frequent token are symbols of their
 share one more, whose probability they divide by their counts.
 
 The vocabulary and all levels of the tree grow with the corpus and stay tables. A text's score is a
-sum of weights over its tokens and strings. The commonest weights travel to the texts, and all other
-tokens and strings travel to their weights, in parcels and for one share of the texts at a time.
+sum of weights over its tokens and strings. The commonest weights are sent to every task. Blocks of
+texts fetch all others from the model's shards, in parcels and for one share of the texts at a time.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import nullcontext
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +24,9 @@ from pyspark.sql import functions as F
 from cartlake.llm.batches import (
     TEXT_BY_TEXT_BYTES,
     Words,
+    binaries,
     bounds_of,
+    bytes_of,
     chunks,
     from_texts,
     lists,
@@ -53,6 +54,11 @@ HEAD_WEIGHTS = 250_000
 SHARD_WEIGHTS = 500_000
 GROUP_KEYS = 2_000_000
 
+# A block of texts sends a parcel to every shard. Blocks grow with the number of shards, as far as a
+# task can hold them, so that a larger model does not mean more and emptier parcels for each text.
+BLOCK_BYTES_PER_SHARD = 128 << 10
+MAX_BLOCK_BYTES = 16 << 20
+
 # A large model is asked about more of each text, so the texts are scored in more turns. Each turn
 # shuffles the weights again.
 SHARDS_PER_TURN = 5
@@ -60,7 +66,9 @@ MAX_TURNS = 8
 
 _WEIGHTS = {"n_known": np.int64, "refund": np.float64, "gain": np.float64, "depth": np.int64}
 _SUMS = "n_known long, refund double, gain double, depth long"
-_READING = f"n_tokens long, {_SUMS}, rest array<struct<shard: long, keys: binary>>"
+_PARCEL = "struct<shard: long, keys: binary, owners: binary>"
+_READING = f"n_tokens long, {_SUMS}, rest array<{_PARCEL}>"
+_ANSWER = np.dtype([("n_known", "i1"), ("depth", "i2"), ("refund", "f8"), ("gain", "f8")])
 
 
 @dataclass(frozen=True)
@@ -92,9 +100,9 @@ class Alphabet:
         head = self.head
 
         def others(chunk: pa.Array) -> pa.Array:
-            tokens, starts = _tokens(chunk)
-            is_other = head.value.get_indexer(tokens) < 0
-            return lists(tokens[is_other], np.add.reduceat(is_other, starts, dtype=np.int64))
+            tokens, codes, starts = _tokens(chunk)
+            is_other = (head.value.get_indexer(tokens) < 0)[codes]
+            return lists(tokens[codes[is_other]], np.add.reduceat(is_other, starts, dtype=np.int64))
 
         # Texts with the same digest share a list, in which further symbols do no harm.
         digested = texts.withColumn("digest", F.xxhash64("text"))
@@ -138,8 +146,7 @@ def _fit(docs: DataFrame, growth: Growth) -> LanguageModel:
     head, tail = (part.select(key) for part in _split(tree.levels[0], HEAD_SYMBOLS))
     alphabet = Alphabet(_broadcast(docs, pd.Index(head.toArrow()["key"].to_numpy())), tail)
 
-    texts = alphabet.annotated(texts)
-    with nullcontext(texts) if tail.isEmpty() else materialized(texts, "texts") as texts:
+    with materialized(_spelt(alphabet.annotated(texts), alphabet.head), "texts") as texts:
         for _ in range(growth.max_context):
             frequent = _frequent_strings(texts, alphabet.head, tree, total, growth.min_count)
             frequent = materialize(frequent, "frequent")
@@ -209,36 +216,52 @@ def _summed_weights(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _completed(readings: DataFrame, tail: DataFrame) -> DataFrame:
-    """Add to each reading's sums the weights that the shards of ``tail`` have for its ``rest``.
+    """Add to each reading's sums the weights that its block fetches from the shards of ``tail``.
 
-    A shard that is asked for many keys answers them in several lanes.
+    A block goes by the ``row`` of its first text. A shard that is asked for many keys answers them
+    in several lanes.
     """
-    asked = readings.select("row", F.inline("rest"))
+    asked = readings.select(F.col("row").alias("block"), F.inline("rest"))
     loads = asked.groupBy("shard").agg(F.sum(F.octet_length("keys") / 8).alias("keys"))
     lanes = 1 + int(loads.agg(F.max("keys")).first()[0] or 0) // GROUP_KEYS
-    asked = asked.withColumn("lane", F.pmod(F.hash("row"), lanes))
+    asked = asked.withColumn("lane", F.pmod(F.hash("block"), lanes))
     copies = tail.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     groups = asked.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
     found = (
-        groups.applyInArrow(_look_up, f"row long, {_SUMS}")
-        .groupBy("row")
-        .agg(*(F.sum(name).alias(f"tail_{name}") for name in _WEIGHTS))
+        groups.applyInArrow(_look_up, "block long, owners binary, weights binary")
+        .groupBy("block")
+        .applyInArrow(_sum_by_text, f"row long, {_SUMS}")
+        .withColumnsRenamed({name: f"tail_{name}" for name in _WEIGHTS})
     )
     sums = ((F.col(name) + F.zeroifnull(f"tail_{name}")).alias(name) for name in _WEIGHTS)
     return readings.join(found, "row", "left").select("doc_id", "n_tokens", *sums)
 
 
 def _look_up(asked: pa.Table, weights: pa.Table) -> pa.Table:
-    """For each parcel's ``row``, the summed weights of those of its ``keys`` that have any."""
-    keys = unpacked(asked["keys"], np.int64) if len(asked) else np.empty(0, np.int64)
-    places = pd.Index(weights["key"].to_numpy()).get_indexer(keys)
-    owners = owners_of(pc.binary_length(asked["keys"]).to_numpy() // keys.itemsize)
-    owners, places = owners[places >= 0], places[places >= 0]
+    """The parcels with their ``keys`` exchanged for ``weights``."""
+    listed, answers = _indexed(weights)
+    places = (listed.get_indexer(np.frombuffer(keys.as_py(), np.int64)) for keys in asked["keys"])
+    parcels = [pa.array([answers.take(parcel).tobytes()]) for parcel in places]
+    found = pa.chunked_array(parcels, pa.binary())
+    return pa.table({"block": asked["block"], "owners": asked["owners"], "weights": found})
+
+
+def _sum_by_text(parcels: pa.Table) -> pa.Table:
+    """The summed ``weights`` of one block's parcels, for the ``row`` of each of its texts."""
+    owners = unpacked(parcels["owners"], np.int32).astype(np.int64)
+    weights = unpacked(parcels["weights"], _ANSWER)
     sums = {
-        name: np.bincount(owners, weights[name].to_numpy()[places], len(asked)).astype(kind)
-        for name, kind in _WEIGHTS.items()
+        name: np.bincount(owners, weights[name]).astype(kind) for name, kind in _WEIGHTS.items()
     }
-    return pa.table({"row": asked["row"], **sums})
+    return pa.table({"row": parcels["block"][0].as_py() + np.arange(owners.max() + 1), **sums})
+
+
+def _indexed(weights: pa.Table) -> tuple[pd.Index, np.ndarray]:
+    """The keys, and their weights followed by zeros, which an unlisted key finds at place -1."""
+    answers = np.zeros(len(weights) + 1, _ANSWER)
+    for name in _WEIGHTS:
+        answers[name][:-1] = weights[name].to_numpy()
+    return pd.Index(weights["key"].to_numpy()), answers
 
 
 def _smoothed_total(tokens: int, kinds: int) -> float:
@@ -259,11 +282,12 @@ def _split(counted: DataFrame, head_size: int) -> tuple[DataFrame, DataFrame]:
     return counted.where(in_head), counted.where(~in_head)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of the texts end to end, and where each text starts."""
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct tokens, the texts end to end as places among them, and where each one starts."""
     words = Words.of(pc.ascii_lower(texts))
-    tokens = words.hashes().view(np.int64)[words.codes]
-    return np.insert(tokens, words.counts.cumsum(), END_TOKEN), bounds_of(words.counts + 1)[:-1]
+    tokens = np.append(words.hashes().view(np.int64), END_TOKEN)
+    codes = np.insert(words.codes.astype(np.int64), words.counts.cumsum(), len(tokens) - 1)
+    return tokens, codes, bounds_of(words.counts + 1)[:-1]
 
 
 def _symbols(head: pd.Index, tail_symbols: pa.Array, tokens: np.ndarray) -> np.ndarray:
@@ -272,9 +296,9 @@ def _symbols(head: pd.Index, tail_symbols: pa.Array, tokens: np.ndarray) -> np.n
     return np.where(is_own, tokens, RARE_SYMBOL)
 
 
-def _chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks_of(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in chunks(batch["text"]):
+        for rows in chunks(batch[column]):
             yield batch[rows]
 
 
@@ -282,28 +306,53 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     """The ``count`` of each token's ``key``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks_of(batches):
-            keys, counts = np.unique(_tokens(chunk["text"])[0], return_counts=True)
-            yield pa.record_batch({"key": keys, "count": counts})
+        for chunk in _chunks_of(batches, "text"):
+            tokens, codes, _ = _tokens(chunk["text"])
+            counts = np.bincount(codes)
+            yield pa.record_batch({"key": tokens[counts > 0], "count": counts[counts > 0]})
 
     partial = texts.mapInArrow(count, "key long, count long")
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 
+def _spelt(texts: DataFrame, alphabet: Broadcast) -> DataFrame:
+    """Each text as the ``places`` of its symbols in the head, with -1 for those in its ``tail``."""
+
+    def spell(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        tokens, codes, starts = _tokens(chunk["text"])
+        symbols = _symbols(alphabet.value, chunk["tail_symbols"], tokens)
+        places = alphabet.value.get_indexer(symbols).astype(np.int32)[codes]
+        bounds, in_tail = np.append(starts, len(codes)), np.flatnonzero(places < 0)
+        tail, tail_bounds = symbols[codes[in_tail]], np.searchsorted(in_tail, bounds)
+        return pa.record_batch(
+            {
+                "places": binaries(places.view(np.uint8), bounds * places.itemsize),
+                "tail": binaries(tail.view(np.uint8), tail_bounds * tail.itemsize),
+            }
+        )
+
+    schema = "places binary, tail binary"
+    return texts.mapInArrow(lambda batches: map(spell, _chunks_of(batches, "text")), schema)
+
+
 def _frequent_strings(
     texts: DataFrame, alphabet: Broadcast, tree: SuffixTree, n_tokens: int, min_count: int
 ) -> DataFrame:
     """The ``context``, last ``symbol`` and ``count`` of every frequent string of the next level.
 
-    Each chunk's counts are dealt out by key into buckets, whose number grows with the corpus.
+    The texts come from :func:`_spelt`. Each chunk's counts are dealt out by key into buckets, whose
+    number grows with the corpus.
     """
     depth, listed = len(tree.levels), _broadcast(texts, KeyFilter.of(tree.levels[-1]))
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(partitions, 2 * n_tokens // GROUP_KEYS)
 
     def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        tokens, starts = _tokens(chunk["text"])
-        symbols = _symbols(alphabet.value, chunk["tail_symbols"], tokens)
+        places, bounds = bytes_of(chunk["places"])
+        places = places.view(np.int32)
+        symbols, starts = np.empty(len(places), np.int64), bounds[:-1] // places.itemsize
+        symbols[places >= 0] = alphabet.value.values.take(places[places >= 0])
+        symbols[places < 0] = bytes_of(chunk["tail"])[0].view(np.int64)
         *shorter, (_, strings, wanted) = walk(symbols, starts, END_TOKEN, depth)
         if shorter:
             # A string cannot be frequent unless its prefix and its suffix are.
@@ -312,10 +361,10 @@ def _frequent_strings(
             wanted = wanted & is_listed & np.roll(is_listed, 1)
         codes, keys = pd.factorize(strings[wanted])
         last = np.empty(len(keys), np.int64)
-        last[codes] = symbols[wanted]
+        last[codes] = np.flatnonzero(wanted)
         # A symbol of the head goes by its place there, and the zeros in its stead compress away.
-        places = alphabet.value.get_indexer(last).astype(np.int32)
-        counts, tail = np.bincount(codes).astype(np.int32), np.where(places < 0, last, 0)
+        places = places[last]
+        counts, tail = np.bincount(codes).astype(np.int32), np.where(places < 0, symbols[last], 0)
         bucket, parcels = packed(keys % buckets, keys=keys, counts=counts, places=places, tail=tail)
         return pa.record_batch({"bucket": bucket, **parcels})
 
@@ -332,7 +381,7 @@ def _frequent_strings(
 
     schema = "bucket long, keys binary, counts binary, places binary, tail binary"
     return (
-        texts.mapInArrow(lambda batches: map(count, _chunks_of(batches)), schema)
+        texts.mapInArrow(lambda batches: map(count, _chunks_of(batches, "places")), schema)
         .groupBy("bucket")
         .applyInArrow(add_up, "key long, symbol long, count long")
         .select(context_of(F.col("key"), F.col("symbol")).alias("context"), "symbol", "count")
@@ -340,38 +389,48 @@ def _frequent_strings(
 
 
 def _reader(model: LanguageModel, head: DataFrame, shards: int) -> Callable:
-    """Sums the weights in ``head`` for each text, and packs the ``rest`` of its keys by shard."""
+    """Sums the weights in ``head`` for each text, and packs a block's other keys by shard.
+
+    The block's first text carries this ``rest``, whose ``owners`` are counted from that text.
+    """
     alphabet, max_context = model.alphabet.head, len(model.tree.states)
-    common = _broadcast(head, head.select("key", *_WEIGHTS).toArrow().to_pandas().set_index("key"))
+    common = _broadcast(head, _indexed(head.select("key", *_WEIGHTS).toArrow()))
     weighted = _broadcast(head, KeyFilter.of(model.weights.where(F.col("n_known") == 0)))
+    block_bytes = min(shards * BLOCK_BYTES_PER_SHARD, MAX_BLOCK_BYTES)
 
-    def read(texts: pa.Array, tail_symbols: pa.Array) -> pa.Array:
-        tokens, starts = _tokens(texts)
-        symbols = _symbols(alphabet.value, tail_symbols, tokens)
+    def read(texts: pa.Array, tail_symbols: pa.Array) -> dict[str, np.ndarray]:
+        tokens, codes, starts = _tokens(texts)
+        tokens, symbols = tokens[codes], _symbols(alphabet.value, tail_symbols, tokens)[codes]
         # A text's end token also stands for the context that opens it.
         keys, wanted = [tokens, symbols], [np.ones(len(tokens), bool), symbols != tokens]
         for _, strings, exists in walk(symbols, starts, END_TOKEN, max_context):
             keys.append(strings)
             wanted.append(exists & weighted.value.passes(strings))
-        owners = owners_of(np.add.reduceat(np.sum(wanted, axis=0), starts))
-        keys = np.column_stack(keys)[np.column_stack(wanted)]
-        places = common.value.index.get_indexer(keys)
-        is_rest = places < 0
-        keys = keys[is_rest]
-        addresses, parcels = packed(owners[is_rest] * shards + keys % shards, keys=keys)
-        senders, shard = np.divmod(addresses, shards)
-        rest = lists(structs(shard=shard, **parcels), np.bincount(senders, minlength=len(texts)))
-        owners, places = owners[~is_rest], places[~is_rest]
+        firsts = bounds_of(np.add.reduceat(np.sum(wanted, axis=0), starts))[:-1]
+        keys = np.column_stack(keys).compress(np.column_stack(wanted).ravel())
+        listed, answers = common.value
+        places = listed.get_indexer(keys)
+        weights, is_rest = answers.take(places), places < 0
         sums = {
-            name: np.bincount(owners, common.value[name].values[places], len(texts)).astype(kind)
+            name: np.add.reduceat(weights[name], firsts, dtype=kind)
             for name, kind in _WEIGHTS.items()
         }
-        return structs(n_tokens=np.diff(starts, append=len(tokens)), **sums, rest=rest)
+        rest = {"keys": keys.compress(is_rest), "n_keys": np.add.reduceat(is_rest, firsts)}
+        return {"n_tokens": np.diff(starts, append=len(tokens)), **sums, **rest}
+
+    def read_block(texts: pa.Array, tail_symbols: pa.Array) -> pa.Array:
+        slices = chunks(texts, chunk_bytes=TEXT_BY_TEXT_BYTES)
+        parts = [read(texts[rows], tail_symbols[rows]) for rows in slices]
+        columns = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+        keys, owners = columns.pop("keys"), owners_of(columns.pop("n_keys")).astype(np.int32)
+        shard, parcels = packed(keys % shards, keys=keys, owners=owners)
+        carried = np.where(np.arange(len(texts)) == 0, len(shard), 0)
+        return structs(**columns, rest=lists(structs(shard=shard, **parcels), carried))
 
     def read_all(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, tail_symbols in batches:
-            for rows in chunks(texts, chunk_bytes=TEXT_BY_TEXT_BYTES):
-                yield read(texts[rows], tail_symbols[rows])
+            for rows in chunks(texts, chunk_bytes=block_bytes):
+                yield read_block(texts[rows], tail_symbols[rows])
                 pa.default_memory_pool().release_unused()
 
     return read_all

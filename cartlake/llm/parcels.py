@@ -11,7 +11,9 @@ from cartlake.llm.batches import binaries, bytes_of
 
 def packed(addresses: np.ndarray, **columns: np.ndarray) -> tuple[np.ndarray, dict[str, pa.Array]]:
     """The distinct addresses, which must not be negative, and each column's parcels for them."""
-    order = np.argsort(addresses)
+    # A stable sort of narrow integers takes linear time.
+    narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
+    order = np.argsort(narrow, kind="stable")
     starts = np.flatnonzero(np.diff(addresses[order], prepend=-1))
     bounds = np.append(starts, len(order))
     return addresses[order[starts]], {
