@@ -11,7 +11,9 @@ texts fetch all others from the model's shards, in parcels and for one share of
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -39,7 +41,7 @@ from cartlake.llm.parcels import packed, unpacked
 from cartlake.llm.suffix_tree import SuffixTree, context_of, walk
 from cartlake.operators.copies import union_all
 from cartlake.operators.joins import lookup
-from cartlake.sources.scratch import freeing_shuffles, materialize, materialized
+from cartlake.sources.scratch import bucketed, freeing_shuffles, materialize, materialized
 
 # Arbitrary, but they must look like hashes for the keys of strings to differ.
 END_TOKEN = 0x6A09E667F3BCC908
@@ -59,11 +61,13 @@ GROUP_KEYS = 2_000_000
 BLOCK_BYTES_PER_SHARD = 128 << 10
 MAX_BLOCK_BYTES = 16 << 20
 
-# A large model is asked about more of each text, so the texts are scored in more turns. Each turn
-# shuffles the weights again.
+# A large model is asked about more of each text, so the texts are scored in more turns.
 SHARDS_PER_TURN = 5
 MAX_TURNS = 8
 
+# Lanes fall into buckets by their hash. With buckets to spare, a task seldom gets more than one.
+BUCKETS_PER_LANE = 8
+
 _WEIGHTS = {"n_known": np.int64, "refund": np.float64, "gain": np.float64, "depth": np.int64}
 _SUMS = "n_known long, refund double, gain double, depth long"
 _PARCEL = "struct<shard: long, keys: binary, owners: binary>"
@@ -204,29 +208,40 @@ def _summed_weights(texts: DataFrame, model: LanguageModel) -> DataFrame:
     turns = min(math.ceil(shards / SHARDS_PER_TURN), MAX_TURNS)
     tail = tail.select(F.pmod("key", F.lit(shards)).alias("shard"), "key", *_WEIGHTS)
     read = F.arrow_udf(_reader(model, head, shards), _READING)("text", "tail_symbols")
-    sums = []
-    for turn in range(turns):
-        share = model.alphabet.annotated(texts.where(F.pmod(F.xxhash64("doc_id"), turns) == turn))
-        readings = share.select("doc_id", read.alias("reading")).select(
-            "doc_id", "reading.*", F.monotonically_increasing_id().alias("row")
-        )
-        with materialized(readings, "readings") as readings:
-            sums.append(materialize(_completed(readings, tail), "sums"))
+    sums, stored = [], ExitStack()
+
+    @cache
+    def tail_in(lanes: int) -> DataFrame:
+        first = F.col("shard") * lanes
+        copies = tail.withColumn("lane", F.explode(F.sequence(first, first + lanes - 1)))
+        copies, buckets = copies.drop("shard"), shards * lanes * BUCKETS_PER_LANE
+        if turns == 1:
+            return copies.repartition(buckets, "lane")
+        return stored.enter_context(bucketed(copies, "lanes", "lane", buckets))
+
+    with stored:
+        for turn in range(turns):
+            share = texts.where(F.pmod(F.xxhash64("doc_id"), turns) == turn)
+            share = model.alphabet.annotated(share)
+            readings = share.select("doc_id", read.alias("reading")).select(
+                "doc_id", "reading.*", F.monotonically_increasing_id().alias("row")
+            )
+            with materialized(readings, "readings") as readings:
+                sums.append(materialize(_completed(readings, tail_in), "sums"))
     return union_all(sums)
 
 
-def _completed(readings: DataFrame, tail: DataFrame) -> DataFrame:
-    """Add to each reading's sums the weights that its block fetches from the shards of ``tail``.
+def _completed(readings: DataFrame, tail_in: Callable[[int], DataFrame]) -> DataFrame:
+    """Add to each reading's sums the weights that its block fetches from the model's shards.
 
     A block goes by the ``row`` of its first text. A shard that is asked for many keys answers them
-    in several lanes.
+    in several lanes. ``tail_in`` gives each ``lane`` its weights, for so many lanes to a shard.
     """
     asked = readings.select(F.col("row").alias("block"), F.inline("rest"))
     loads = asked.groupBy("shard").agg(F.sum(F.octet_length("keys") / 8).alias("keys"))
     lanes = 1 + int(loads.agg(F.max("keys")).first()[0] or 0) // GROUP_KEYS
-    asked = asked.withColumn("lane", F.pmod(F.hash("block"), lanes))
-    copies = tail.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    groups = asked.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
+    asked = asked.withColumn("lane", F.col("shard") * lanes + F.pmod(F.hash("block"), lanes))
+    groups = asked.groupBy("lane").cogroup(tail_in(lanes).groupBy("lane"))
     found = (
         groups.applyInArrow(_look_up, "block long, owners binary, weights binary")
         .groupBy("block")
