@@ -13,7 +13,7 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -38,7 +38,7 @@ from cartlake.llm.batches import (
 from cartlake.llm.columns import text_or_empty
 from cartlake.llm.key_filter import KeyFilter
 from cartlake.llm.parcels import packed, unpacked
-from cartlake.llm.suffix_tree import SuffixTree, context_of, walk
+from cartlake.llm.suffix_tree import SuffixTree, context_of, keys_of, walk
 from cartlake.operators.copies import union_all
 from cartlake.operators.joins import lookup
 from cartlake.sources.scratch import bucketed, freeing_shuffles, materialize, materialized
@@ -350,13 +350,21 @@ def _spelt(texts: DataFrame, alphabet: Broadcast) -> DataFrame:
     return texts.mapInArrow(lambda batches: map(spell, _chunks_of(batches, "text")), schema)
 
 
+def _unspelt(head: pd.Index, places: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    """The symbols at these ``places`` of the head, with the next one of ``tail`` for each -1."""
+    symbols = np.append(head.values, 0).take(places)
+    symbols[places < 0] = tail
+    return symbols
+
+
 def _frequent_strings(
     texts: DataFrame, alphabet: Broadcast, tree: SuffixTree, n_tokens: int, min_count: int
 ) -> DataFrame:
     """The ``context``, last ``symbol`` and ``count`` of every frequent string of the next level.
 
     The texts come from :func:`_spelt`. Each chunk's counts are dealt out by key into buckets, whose
-    number grows with the corpus.
+    number grows with the corpus. The strings travel spelt like the texts, as places are narrow and
+    compress. Their keys, which do neither, are worked out again where the counts are added up.
     """
     depth, listed = len(tree.levels), _broadcast(texts, KeyFilter.of(tree.levels[-1]))
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -365,9 +373,8 @@ def _frequent_strings(
     def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
         places, bounds = bytes_of(chunk["places"])
         places = places.view(np.int32)
-        symbols, starts = np.empty(len(places), np.int64), bounds[:-1] // places.itemsize
-        symbols[places >= 0] = alphabet.value.values.take(places[places >= 0])
-        symbols[places < 0] = bytes_of(chunk["tail"])[0].view(np.int64)
+        symbols = _unspelt(alphabet.value, places, bytes_of(chunk["tail"])[0].view(np.int64))
+        starts = bounds[:-1] // places.itemsize
         *shorter, (_, strings, wanted) = walk(symbols, starts, END_TOKEN, depth)
         if shorter:
             # A string cannot be frequent unless its prefix and its suffix are.
@@ -377,24 +384,34 @@ def _frequent_strings(
         codes, keys = pd.factorize(strings[wanted])
         last = np.empty(len(keys), np.int64)
         last[codes] = np.flatnonzero(wanted)
-        # A symbol of the head goes by its place there, and the zeros in its stead compress away.
-        places = places[last]
-        counts, tail = np.bincount(codes).astype(np.int32), np.where(places < 0, symbols[last], 0)
-        bucket, parcels = packed(keys % buckets, keys=keys, counts=counts, places=places, tail=tail)
-        return pa.record_batch({"bucket": bucket, **parcels})
+        dealt = (keys % buckets).astype(np.min_scalar_type(buckets))
+        order, (bucket, sizes) = dealt.argsort(kind="stable"), np.unique(dealt, return_counts=True)
+        # A text opens with the end token before it, which for the first one is at position -1.
+        positions = np.column_stack([last[order] - back for back in range(depth, -1, -1)]).ravel()
+        places, lengths = places[positions], sizes * (depth + 1)
+        in_tail = np.flatnonzero(places < 0)
+        tail_lengths = np.diff(np.searchsorted(in_tail, bounds_of(lengths)))
+        return pa.record_batch(
+            {
+                "bucket": bucket.astype(np.int64),
+                "counts": lists(np.bincount(codes).astype(np.int32)[order], sizes),
+                "places": lists(places, lengths),
+                "tail": lists(symbols[positions[in_tail]], tail_lengths),
+            }
+        )
 
     def add_up(parcels: pa.Table) -> pa.Table:
-        codes, keys = pd.factorize(unpacked(parcels["keys"], np.int64))
-        counts = np.bincount(codes, unpacked(parcels["counts"], np.int32)).astype(np.int64)
-        entries = np.empty(len(keys), np.int64)
-        entries[codes] = np.arange(len(codes))
-        keys, entries, counts = (values[counts >= min_count] for values in (keys, entries, counts))
-        places = unpacked(parcels["places"], np.int32)[entries]
-        symbols = unpacked(parcels["tail"], np.int64)[entries]
-        symbols[places >= 0] = alphabet.value.values[places[places >= 0]]
-        return pa.table({"key": keys, "symbol": symbols, "count": counts})
-
-    schema = "bucket long, keys binary, counts binary, places binary, tail binary"
+        def flat(name: str) -> np.ndarray:
+            return pc.list_flatten(parcels[name]).to_numpy()
+
+        symbols = _unspelt(alphabet.value, flat("places"), flat("tail")).reshape(-1, depth + 1).T
+        codes, keys = pd.factorize(reduce(keys_of, symbols))
+        counts = np.bincount(codes, flat("counts")).astype(np.int64)
+        last = np.empty(len(keys), np.int64)
+        last[codes] = symbols[-1]
+        return pa.table({"key": keys, "symbol": last, "count": counts}).filter(counts >= min_count)
+
+    schema = "bucket long, counts array<int>, places array<int>, tail array<long>"
     return (
         texts.mapInArrow(lambda batches: map(count, _chunks_of(batches, "places")), schema)
         .groupBy("bucket")

@@ -103,10 +103,15 @@ def walk(
     for depth in range(1, max_context + 1):
         contexts, exists = np.roll(strings, 1), np.roll(exists, 1)
         contexts[starts], exists[starts] = opening, depth == 1
-        strings = ((contexts << 1) | (contexts < 0)) ^ symbols
+        strings = keys_of(contexts, symbols)
         yield contexts, strings, exists
 
 
+def keys_of(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The keys of the strings in which these symbols follow these contexts."""
+    return ((contexts << 1) | (contexts < 0)) ^ symbols
+
+
 def context_of(key: Column, symbol: Column) -> Column:
     """The key of a string without its last symbol."""
     rotated = key.bitwiseXOR(symbol)
