Hold less for the visitor table in erase_visitors

Symptom: erase_visitors spilled to disk on large event tables, while building the table of visitors.
Evidence: visitor_fact tripled each event into one wide hash aggregate and then sorted the result to find the favourite item. These two stages held the most, 134 MB a task on 0.06 GB, and caused all 2,615 MB of spill in the event log of a local run on 45 million events.
Fix: Reduce days, orders and items separately, each with only its own columns, and settle ties between items first so that no step sorts. Rows are still reduced before every shuffle, so a busy visitor stays spread.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 928 -> 841 s, shuffle 3.13 -> 1.89 GB, spill 0.83 -> 0.00 GB, read 4.20 -> 4.49 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 772 -> 470 MB; at 6 GB of input CPU 3712 -> 3290 s, shuffle 21.43 -> 12.51 GB, spill 6.58 -> 0.00 GB, read 25.35 -> 27.12 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 1544 -> 1074 MB; with hot keys, at 1 GB of input CPU 842 -> 870 s, shuffle 2.80 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 4.38 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 604 -> 369 MB.

@@ -3,34 +3,40 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.events import COUNTS, PURCHASE, count_events, is_event
+from cartlake.functions.events import PURCHASE, VIEW, count_events, is_event, sum_counts
 from cartlake.functions.nulls import filled
 from cartlake.functions.time import utc_date, week_start
+from cartlake.operators.copies import union_all
 
 
 def visitor_fact(events: DataFrame) -> DataFrame:
     """One row for each visitor: when they were seen, what they did, and their most viewed item."""
-    rows = events.where(filled("visitorid")).withColumns(
-        {"date": utc_date("timestamp"), "order": F.when(is_event(PURCHASE), F.col("transactionid"))}
-    )
-    # One scan reduces a visitor's events three ways: by item, by day and by order.
-    facets = ["itemid", "date", "order"]
-    reduced = rows.groupingSets([["visitorid", name] for name in facets], "visitorid", *facets).agg(
-        (F.grouping("itemid") == 0).alias("by_item"),
+    rows = events.where(filled("visitorid"))
+    # Days, orders and items each scan and hold only their own columns. In one pass, a task would
+    # hold every figure for all three at once.
+    days = rows.groupBy("visitorid", utc_date("timestamp").alias("date")).agg(
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
         *count_events(),
     )
-    viewed = filled("itemid") & (F.col("views") > 0)
-    most_viewed = F.min(F.when(viewed, F.struct(-F.col("views"), "itemid")))
+    orders = rows.where(is_event(PURCHASE)).select("visitorid", "transactionid").distinct()
+    # With ties settled here, the favourite depends on one number and is found without a sort.
+    items = (
+        rows.where(filled("itemid"))
+        .groupBy("visitorid", "itemid")
+        .agg(F.count_if(is_event(VIEW)).alias("item_views"))
+        .groupBy("visitorid", "item_views")
+        .agg(F.count("*").alias("item_count"), F.min("itemid").alias("itemid"))
+    )
+    reduced = union_all([days, orders, items])
     return reduced.groupBy("visitorid").agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.count("date").alias("active_days"),
-        F.count("itemid").alias("item_count"),
-        *(F.sum(F.when(F.col("by_item"), F.col(name))).alias(name) for name in COUNTS),
-        F.count("order").alias("order_count"),
-        most_viewed["itemid"].alias("favourite_item"),
+        *sum_counts(["item_count"]),
+        *sum_counts(),
+        F.count("transactionid").alias("order_count"),
+        F.max_by("itemid", F.nullifzero("item_views")).alias("favourite_item"),
     )
 
 

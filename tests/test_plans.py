@@ -20,6 +20,7 @@ from cartlake.sources.deliveries import stream_deliveries
 from cartlake.sources.exports import Exports
 from cartlake.streaming.events import dedupe_events
 from cartlake.streaming.run import Progress, wait_for
+from cartlake.visitors import queries as visitors
 from tests.support import day, events_of, millis, props_of, table
 
 
@@ -107,6 +108,13 @@ def test_the_item_fact_reads_each_table_once_and_only_what_it_needs(spark, odd_e
     assert len(re.findall("WindowGroupLimit .*Partial", plan)) == 2
 
 
+def test_the_visitor_table_neither_multiplies_nor_sorts_rows(spark, odd_exports):
+    plan = plan_of(visitors.visitor_fact(spark, odd_exports))
+    assert not re.search("Expand|Sort", plan)
+    # Rows are reduced before every shuffle, so that no task gets all events of a busy visitor.
+    assert len(re.findall(r"Exchange .*\n.*HashAggregate", plan)) == plan.count("Exchange ")
+
+
 def test_a_top_list_is_cut_before_the_shuffle(spark, odd_exports):
     plan = plan_of(items.top_items_per_category(spark, odd_exports))
     assert re.search(r"Exchange hashpartitioning\(categoryid.*\n.*WindowGroupLimit", plan)

@@ -1,12 +1,32 @@
 """The visitor jobs at their boundaries, against results worked out by hand."""
 
 from cartlake.operators.timelines import BLOCK_SECONDS
-from cartlake.visitors import browsing, funnel, sessions
+from cartlake.visitors import browsing, fact, funnel, sessions
 from tests.support import assert_rows, at, events_of, millis
 
 NAMES = {"v": "view", "c": "addtocart", "p": "transaction"}
 
 
+def test_the_visitor_table_copes_with_nulls_repeats_and_ties(spark):
+    events = [
+        (millis(), None, "view", 1, None),
+        (None, 1, None, None, None),
+        *[(millis(5), 2, "view", None, 7)] * 3,
+        (millis(days=1), 2, "addtocart", 4, None),
+        *[(millis(9), 3, "view", item, None) for item in (2**63 - 1, -5, -6, 2**63 - 1, -5)],
+        *[(None, 3, "transaction", -6, order) for order in (8, 8, 9, None)],
+    ]
+    assert_rows(
+        fact.visitor_fact(events_of(spark, events)),
+        [
+            (1, None, None, 0, 0, 0, 0, 0, 0, None),
+            (2, at(5), at(days=1), 2, 1, 3, 1, 0, 0, None),
+            (3, at(9), at(9), 1, 3, 5, 0, 4, 2, -5),
+        ],
+    )
+    assert fact.visitor_fact(events_of(spark, [])).isEmpty()
+
+
 def test_a_visit_survives_exactly_the_gap_and_enters_on_its_first_item(spark):
     items = {0: None, 1800: 7, 3600: 5, 5401: None}
     events = events_of(spark, [(millis(s), 1, "view", item, None) for s, item in items.items()])
