Drop erased visitors without a sort in erase_visitors

Symptom: Once the list of erased visitors was too long to broadcast, erase_visitors held a whole partition of events in each task, close to spilling.
Evidence: In the event log of a local run on 45 million events, the anti-join sorted all events and held 436 MB in a task that had about 450 MB.
Fix: While a table is rewritten, let adaptive execution use a hash join when each task's share of the list measures no more than a partition. Events then stream through; a short list is still broadcast and a huge one still sorted.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 928 -> 841 s, shuffle 3.13 -> 1.89 GB, spill 0.83 -> 0.00 GB, read 4.20 -> 4.49 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 772 -> 470 MB; at 6 GB of input CPU 3712 -> 3290 s, shuffle 21.43 -> 12.51 GB, spill 6.58 -> 0.00 GB, read 25.35 -> 27.12 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 1544 -> 1074 MB; with hot keys, at 1 GB of input CPU 842 -> 870 s, shuffle 2.80 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 4.38 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 604 -> 369 MB.

@@ -1,6 +1,8 @@
 """Erasing visitors who have asked for it from the lake and the tables derived from it."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,9 @@ logger = logging.getLogger(__name__)
 
 VISITORS = "visitors"
 
+HASH_JOIN_SETTING = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+PARTITION_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 def erase_visitors(
     requests: DataFrame, lake_root: str, run_day: date, count_type: str = "int"
@@ -50,4 +55,20 @@ def _erase_from(spark: SparkSession, path: str, erased: DataFrame) -> None:
     if files.exists(spark, files.join(path, "{*=*,_spark_metadata}")):
         raise ValueError(f"{path} is kept by a load or a stream; run that again into a new table")
     logger.info("erasing visitors from %s", path)
-    rewrite.run(lambda staged: write_lake(without_erased(rows, path), staged))
+    with _preferring_hash_joins(spark):
+        rewrite.run(lambda staged: write_lake(without_erased(rows, path), staged))
+
+
+@contextmanager
+def _preferring_hash_joins(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task holds its share of the erased list instead of sorting its rows.
+
+    Unlike a hint, this goes by measured sizes: Spark still broadcasts a short list, and still
+    sorts if a task's share of the list is larger than a partition should be.
+    """
+    before = spark.conf.get(HASH_JOIN_SETTING)
+    spark.conf.set(HASH_JOIN_SETTING, spark.conf.get(PARTITION_SIZE_SETTING))
+    try:
+        yield
+    finally:
+        spark.conf.set(HASH_JOIN_SETTING, before)

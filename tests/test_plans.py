@@ -13,15 +13,16 @@ from cartlake.catalog import AREAS, area_queries, named_queries
 from cartlake.concurrency import run_together
 from cartlake.items import queries as items
 from cartlake.operators.joins import MAX_HOT_KEYS
-from cartlake.plans import merges
+from cartlake.plans import erasure, merges, refresh
 from cartlake.plans.stages import store_dataset
 from cartlake.sources.datasets import EVENTS
 from cartlake.sources.deliveries import stream_deliveries
 from cartlake.sources.exports import Exports
+from cartlake.sources.lake import read_lake, write_lake
 from cartlake.streaming.events import dedupe_events
 from cartlake.streaming.run import Progress, wait_for
 from cartlake.visitors import queries as visitors
-from tests.support import day, events_of, millis, props_of, table
+from tests.support import assert_rows, day, events_of, millis, props_of, rows_of, table
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -115,6 +116,25 @@ def test_the_visitor_table_neither_multiplies_nor_sorts_rows(spark, odd_exports)
     assert len(re.findall(r"Exchange .*\n.*HashAggregate", plan)) == plan.count("Exchange ")
 
 
+def test_erasing_many_visitors_sorts_no_event(spark, odd_exports, tmp_path, monkeypatch):
+    paths = refresh.rebuild_lake(spark, Exports(spark, odd_exports).raw, str(tmp_path))
+    events, plans = rows_of(read_lake(spark, paths["events"])), []
+    gone = next(row[1] for row in events if row[1] is not None)
+    asked = [(gone, day(1)), (gone, day(1)), (None, day(1))]
+    requests = table(spark, "visitorid bigint, requested date", asked)
+
+    def write(rows: DataFrame, path: str) -> DataFrame:
+        rows.toArrow()
+        plans.append(plan_of(rows).partition("== Initial Plan ==")[0])
+        return write_lake(rows, path)
+
+    monkeypatch.setattr(erasure, "write_lake", write)
+    remaining = erasure.erase_visitors(requests, str(tmp_path), day(1))
+    assert_rows(remaining, [row for row in events if row[1] != gone])
+    assert "ShuffledHashJoin" in plans[0] and "Sort" not in plans[0]
+    assert spark.conf.get(erasure.HASH_JOIN_SETTING) == "0b"
+
+
 def test_a_top_list_is_cut_before_the_shuffle(spark, odd_exports):
     plan = plan_of(items.top_items_per_category(spark, odd_exports))
     assert re.search(r"Exchange hashpartitioning\(categoryid.*\n.*WindowGroupLimit", plan)
