@@ -5,11 +5,11 @@ The lake gets one file for each split of its input, so loading it shuffles nothi
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.concurrency import run_together
@@ -24,6 +24,9 @@ from cartlake.sources.warehouse import Warehouse
 
 RawReader = Callable[[Dataset], DataFrame]
 
+# Formats that Spark writes itself, in one pass. A connector may not report what it has written.
+OBSERVED_FORMATS = ("parquet", "orc")
+
 
 class FailedRuns(RuntimeError):
     """Some runs of a daily refresh failed; ``errors`` has the cause for each of their dates."""
@@ -59,15 +62,16 @@ def refresh(
     warehouse: Warehouse,
     run_id: str | None = None,
     count_type: str = "int",
+    row_counts: Mapping[str, Observation] | None = None,
 ) -> DataFrame:
     """Rebuild the lake, publish its four tables, and return the published item fact.
 
     A failing stage raises its error and no later stage runs. To restart from that stage, call
     again with the same ``run_id``. All four tables are then published anew, so that the warehouse
-    never ends up with tables of different runs.
+    never ends up with tables of different runs. For ``row_counts`` see :func:`publish`.
     """
     paths = rebuild_lake(spark, read_raw, lake_root, run_id, count_type)
-    publish(spark, paths, warehouse)
+    publish(spark, paths, warehouse, row_counts)
     return warehouse.read(spark, ITEMS)
 
 
@@ -117,13 +121,15 @@ def daily_refresh(
     run does not hold up the later ones, and is reported as :class:`FailedRuns` at the end.
     """
     log_path = files.join(lake_root, "refresh_log")
+    observed = ("events", "props") if warehouse.format in OBSERVED_FORMATS else ()
     errors = {}
     for run_date in sorted(run_dates):
         try:
             read_so_far = delivered_by(read_raw, run_date)
-            refresh(spark, read_so_far, lake_root, warehouse, count_type=count_type)
+            row_counts = {table: Observation() for table in observed}
+            refresh(spark, read_so_far, lake_root, warehouse, None, count_type, row_counts)
             entry = files.join(log_path, f"run_date={run_date}")
-            write_lake(_published_totals(spark, warehouse), entry)
+            write_lake(_published_totals(spark, warehouse, row_counts), entry)
         except Exception as error:
             errors[run_date] = error
     if errors:
@@ -144,12 +150,22 @@ def delivered_by(read_raw: RawReader, day: date) -> RawReader:
     return read_so_far
 
 
-def _published_totals(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+def _published_totals(
+    spark: SparkSession, warehouse: Warehouse, row_counts: Mapping[str, Observation]
+) -> DataFrame:
+    """The log's figures. A table whose rows were counted as they were written is not read back."""
     one = F.lit(1)
+
+    def tally(table: str, name: str) -> DataFrame:
+        if table not in row_counts:
+            return warehouse.read(spark, table).select(one.alias(name))
+        written = F.lit(row_counts[table].get["rows"])
+        return spark.range(1, numPartitions=1).select(written.alias(name))
+
     tallies = union_all(
         [
-            warehouse.read(spark, "events").select(one.alias("event_rows")),
-            warehouse.read(spark, "props").select(one.alias("prop_rows")),
+            tally("events", "event_rows"),
+            tally("props", "prop_rows"),
             warehouse.read(spark, ITEMS).select(
                 one.alias("fact_rows"), F.col("views").alias("total_views")
             ),

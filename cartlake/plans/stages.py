@@ -9,7 +9,8 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cartlake.concurrency import run_together
 from cartlake.items.fact import counted_item_fact, with_count_type
@@ -94,16 +95,24 @@ def build_items(
         return write_lake(repeat_rows(secured, files), output)
 
 
-def publish(spark: SparkSession, paths: Mapping[str, str], warehouse: Warehouse) -> None:
+def publish(
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    warehouse: Warehouse,
+    row_counts: Mapping[str, Observation] | None = None,
+) -> None:
     """Copy lake tables unchanged into the warehouse; ``paths`` maps table names to lake paths.
 
     All inputs are opened before the first write, so a missing one leaves the warehouse as it was.
-    The tables are replaced separately; after a failure, publish again.
+    The tables are replaced separately; after a failure, publish again. A table that has an
+    observation in ``row_counts`` reports to it how many ``rows`` were written.
     """
     if warehouse.location:
         for name in paths:
             require_separate(spark, warehouse.table_path(name), paths.values())
     tables = dict(zip(paths, read_tables(spark, paths.values())))
+    for name, observation in (row_counts or {}).items():
+        tables[name] = tables[name].observe(observation, F.count("*").alias("rows"))
     logger.info("publishing %s to %s", ", ".join(tables), warehouse.dataset)
     warehouse.create_dataset(spark)
     run_together(spark, [partial(warehouse.write, rows, name) for name, rows in tables.items()])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from cartlake.plans import queries, refresh, stages
-from cartlake.sources.datasets import CATS, EVENTS
+from cartlake.sources.datasets import CATS, EVENTS, PROPS
 from cartlake.sources.exports import Exports
 from cartlake.sources.lake import LAKE_TABLES, lake_paths, read_lake
 from cartlake.sources.warehouse import Warehouse
@@ -21,6 +21,7 @@ from tests.support import (
     forget_tables,
     millis,
     rows_of,
+    table,
     write_csv,
 )
 
@@ -192,6 +193,31 @@ def test_a_failed_day_is_reported_but_does_not_stop_the_next(spark, odd_exports,
     assert_rows(log.select("run_date", "event_rows"), [(day(60), delivered)])
 
 
+@pytest.mark.parametrize(
+    ("kind", "read_back"),
+    [("parquet", {"items"}), ("orc", {"items"}), ("json", {"events", "props", "items"})],
+)
+def test_the_log_counts_odd_rows_as_they_are_published(spark, lake, warehouse, kind, read_back):
+    history = [(millis(), 1, name, "1", day(2)) for name in ("categoryid", "available", None)]
+    events = [(None, None, None, None, None, day(1)), (millis(), 1, "view", 1, None, day(2))]
+    source = {
+        "cats": table(spark, CATS.schema, []),
+        "events": table(spark, EVENTS.delivery_schema, events * 2),
+        "props": table(spark, PROPS.delivery_schema, history),
+    }
+    opened = set()
+
+    class Watched(Warehouse):
+        def read(self, spark, name):
+            opened.add(name)
+            return super().read(spark, name)
+
+    watched, days = Watched(warehouse.dataset, kind), [day(0), day(1), day(2)]
+    log = refresh.daily_refresh(spark, lambda dataset: source[dataset.name], days, lake, watched)
+    assert_rows(log, [(day(0), 0, 0, 0, 0), (day(1), 2, 0, 0, 0), (day(2), 4, 3, 1, 2)])
+    assert opened == read_back
+
+
 def test_a_broken_delivery_leaves_the_earlier_table_whole(spark, source, lake):
     delivery, output = f"{source}/events", f"{lake}/events"
     before = rows_of(stages.ingest_events(spark, delivery, output, files=2))
